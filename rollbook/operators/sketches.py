@@ -25,7 +25,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant keeps empty input away from the merge, which fails on it.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("total").alias("total"),
     )
