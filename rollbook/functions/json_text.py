@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers make Java match in a loop, so a long document cannot overflow its stack.
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\[^\x00-\x1f])*+'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+'
 _STRICTLY_QUOTED_CONTAINER = rf"""\A[ \t\n\r]*+[\[{{](?:[^"']++|"{_STRING_BODY}")*+\z"""
 _SCALAR_TOKEN = rf'"({_STRING_BODY})"|(-?[0-9][0-9.eE+-]*+|true|false)|(null)'
 

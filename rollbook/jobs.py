@@ -1,4 +1,4 @@
-"""The list of jobs: every public function of a job module that starts with a session and a folder."""
+"""The list of jobs: the public functions that take a session and an input folder."""
 
 import inspect
 from collections.abc import Callable

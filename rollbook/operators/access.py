@@ -29,6 +29,11 @@ def with_scopes(objects: DataFrame, scopes: Sequence[str] = SCOPES) -> DataFrame
     return objects.withColumn("scope_id", F.explode(covering)).where(F.isnotnull("scope_id"))
 
 
+def deny_wins(entries: DataFrame, *group: str) -> DataFrame:
+    """The verdict ``is_deny`` of each group of entries."""
+    return entries.groupBy(*group).agg(F.bool_or("is_deny").alias("is_deny"))
+
+
 def nested_memberships(memberships: DataFrame) -> DataFrame:
     """Memberships through chains of roles of any length; a pair may occur more than once.
 
@@ -46,13 +51,13 @@ def held_entries(entries: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each principal's verdict per scope, from its own entries and those of its roles; stored."""
     inherited = fan_out(memberships, entries, "holder").drop("holder")
     held = inherited.unionByName(entries.withColumnRenamed("holder", "principal_name"))
-    return materialize(_deny_wins(held, "principal_name", "scope_id"))
+    return materialize(deny_wins(held, "principal_name", "scope_id"))
 
 
 def object_verdicts(held: DataFrame, objects: DataFrame) -> DataFrame:
     """``principal_name``, ``object_id`` and ``is_deny`` wherever a held entry covers the object."""
     covered = fan_out(held, with_scopes(objects).select("scope_id", "object_id"), "scope_id")
-    return _deny_wins(covered, "principal_name", "object_id")
+    return deny_wins(covered, "principal_name", "object_id")
 
 
 def count_objects(held: DataFrame, objects: DataFrame) -> DataFrame:
@@ -87,10 +92,10 @@ def count_objects(held: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def verdicts_at_the_time(
+def entries_at_the_time(
     requests: DataFrame, entry_log: DataFrame, membership_log: DataFrame, order: Sequence[str]
 ) -> DataFrame:
-    """Judge each request by the entries and memberships in force just before it.
+    """The entries that each request's principal held, on a covering scope, just before it.
 
     Args:
         requests: ``principal_name``, ``scope_id`` and ``order``, one row per covering scope.
@@ -99,7 +104,7 @@ def verdicts_at_the_time(
         order: The columns that put all three in one sequence and identify a request.
 
     Returns:
-        ``order`` and ``is_deny`` for the requests to which some entry applied.
+        ``order``, ``holder``, ``scope_id`` and ``is_deny``.
     """
     asked = ["principal_name", "scope_id"]
     routes = _possible_holders(
@@ -112,7 +117,7 @@ def verdicts_at_the_time(
     in_force = with_entry.where(F.col("action") != "revoke")
     judged = as_of_join(in_force, membership_log, ["principal_name", "holder"], order, "is_member")
     held = judged.where(F.col("is_member") | (F.col("holder") == F.col("principal_name")))
-    return _deny_wins(held.withColumn("is_deny", F.col("action") == "deny"), *order)
+    return held.select(*order, "holder", "scope_id", (F.col("action") == "deny").alias("is_deny"))
 
 
 def _possible_holders(asked: DataFrame, roles: DataFrame, grantees: DataFrame) -> DataFrame:
@@ -134,7 +139,3 @@ def _possible_holders(asked: DataFrame, roles: DataFrame, grantees: DataFrame) -
         lookup(by_grantee, roles, roles.columns, "left_semi"),
     ]
     return union_all(routes).select(*itself.columns)
-
-
-def _deny_wins(entries: DataFrame, *group: str) -> DataFrame:
-    return entries.groupBy(*group).agg(F.bool_or("is_deny").alias("is_deny"))

@@ -23,7 +23,7 @@ def clear_references(rows: DataFrame, deleted_keys: DataFrame) -> DataFrame:
 
 
 def referenced_keys(keys: DataFrame, children: DataFrame) -> DataFrame:
-    """Those of ``keys`` (one column) that ``children`` refer to, with their ``referencing_rows``."""
+    """Those of ``keys`` (one column) that ``children`` refer to, with ``referencing_rows``."""
     references = children.groupBy(*keys.columns).agg(F.count("*").alias("referencing_rows"))
     return references.join(keys, keys.columns, "left_semi")
 

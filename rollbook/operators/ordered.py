@@ -70,9 +70,11 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the ``value`` of the last state with its key that precedes it in ``order``.
 
-    Rows and states are merged into one timeline, so the cost is their sum, not their product.
+    Rows and states are merged into one timeline, so the cost is their sum, not their product. A
+    state's value must not be null.
     """
-    timeline = union_all([rows, states.select(*on, *order, F.col(value).alias("_state"))])
+    distinct_states = states.select(*on, *order, F.col(value).alias("_state")).distinct()
+    timeline = union_all([rows, distinct_states])
     found = with_preceding(timeline, on, [*order, "_state"], "_state", value)
     return found.where(F.col("_state").isNull()).drop("_state")
 
@@ -88,12 +90,10 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _carried_into_slices(sliced: DataFrame, value: str) -> DataFrame:
     """For the group that opens each slice, its last value in the slices before."""
-    valued_position = F.when(F.col(value).isNotNull(), F.col("_position"))
+    head, tail = (F.struct("_group", value, F.lit(end).alias("_opens")) for end in (True, False))
+    valued_position = F.when(F.isnotnull(value), F.col("_position"))
     ends = sliced.groupBy("_slice").agg(
-        F.min_by(F.struct("_group", value, F.lit(True).alias("_opens")), "_position").alias("head"),
-        F.max_by(F.struct("_group", value, F.lit(False).alias("_opens")), valued_position).alias(
-            "tail"
-        ),
+        F.min_by(head, "_position").alias("head"), F.max_by(tail, valued_position).alias("tail")
     )
     earlier_slices = (
         Window.partitionBy("_group").orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)

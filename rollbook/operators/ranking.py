@@ -39,7 +39,7 @@ def top_per_group(
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that comes last in ``order``. Tasks reduce their rows before shuffling."""
+    """The row of each key that comes last in ``order``. Rows are reduced before the shuffle."""
     return _one_per_key(rows, key, F.max, order)
 
 

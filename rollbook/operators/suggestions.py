@@ -26,11 +26,13 @@ def suggest_items(history: DataFrame, step: int, count: int) -> DataFrame:
     An item's score is its best share among the next baskets of the member's clusters. One cluster
     holds everyone and lists every item, so a member falls short only when no new item is left.
     """
+    history = materialize(history)
     clusters = materialize(_clusters(history))
     best_first = ["cluster", F.desc("share"), "item"]
     lists = number_rows(_next_item_shares(history, clusters), best_first, "position", start=0).rows
     asking = clusters.where(F.col("step") == step).select("member", "cluster")
-    known = history.select("member", "item").distinct()
+    members = asking.where(F.col("cluster") == _EVERYONE).select("member")
+    known = lookup(history, members, "member", "left_semi").select("member", "item").distinct()
     candidates = _list_heads(asking, lists, known, count)
     best = candidates.groupBy("member", "item").agg(F.max("share").alias("share"))
     new = best.join(known, ["member", "item"], "left_anti")

@@ -13,5 +13,6 @@ second_attempt AS (
         NOT bool_or(offends) OVER () AS second_committed
     FROM first_attempt
 )
-SELECT student_id, years + second_committed::INTEGER AS age, offends, first_committed, second_committed
+SELECT
+    student_id, years + second_committed::INTEGER AS age, offends, first_committed, second_committed
 FROM second_attempt

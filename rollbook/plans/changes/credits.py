@@ -65,7 +65,8 @@ def savepoint_credit_update(
     courses, rules = _read_courses(spark, input_dir), value_rules(COURSES, ["credits"])
     course_id = F.col("course_id")
     kept = _add_a_credit("before the savepoint", course_id <= kept_up_to_id)
-    undone = _add_a_credit("after the savepoint", course_id.between(kept_up_to_id + 1, undone_up_to_id))
+    later_ids = course_id.between(kept_up_to_id + 1, undone_up_to_id)
+    undone = _add_a_credit("after the savepoint", later_ids)
 
     savepoint, first = guarded_update(courses, kept, rules)
     pending, second = guarded_update(savepoint.withColumn("saved", F.col("credits")), undone, rules)
@@ -87,7 +88,7 @@ def staged_credit_updates(
     *,
     credit_ranges: Sequence[Sequence[int]] = ((1, 3), (7, 10), (4, 6)),
 ) -> DataFrame:
-    """Add a credit to the courses of each credit range in turn, dropping steps that break the check.
+    """Add a credit to the courses of each range in turn, dropping steps that break the check.
 
     Each step sees the credits that the kept steps before it left. ``courses`` is written once.
     """

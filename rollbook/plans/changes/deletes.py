@@ -9,7 +9,7 @@ from rollbook.operators.constraints import breaks
 from rollbook.operators.deletes import clear_references, delete_rows, delete_where, referenced_keys
 from rollbook.operators.joins import lookup, mark_present, union_all
 from rollbook.operators.loading import conform
-from rollbook.registry.enrollments import HEADLINE_COUNTS, KEY, valid_enrollments
+from rollbook.registry.enrollments import HEADLINE_COUNTS, KEY, PER_STUDENT_TERM, valid_enrollments
 from rollbook.registry.tables import (
     CONTACTS,
     COURSES,
@@ -37,7 +37,8 @@ def delete_enrollments_by_key(
     term_key = stored_term("term").alias("term_key")
     deletes = inputs.read(ENROLLMENT_CHANGES).where(F.col("change_kind") == "delete")
     keys = deletes.select("student_id", "course_id", term_key).distinct()
-    survivors = lookup(inputs.read(ENROLLMENTS).select("*", term_key), keys, keys.columns, "left_anti")
+    enrollments = inputs.read(ENROLLMENTS).select("*", term_key)
+    survivors = lookup(enrollments, keys, keys.columns, "left_anti")
     outputs.write(ENROLLMENTS.name, survivors.select(*KEY))
     outputs.publish()
     return outputs.read(ENROLLMENTS.name)
@@ -81,8 +82,9 @@ def delete_courses_cascade(
     counts = {c.name: c.laid_out(c.adjust(c.count(before), deletes)) for c in HEADLINE_COUNTS}
     outputs.write_all({COURSES.name: delete_where(courses, impossible), **counts})
     outputs.publish()
-    return before.groupBy("student_id", "term").agg(
-        F.count_if("deleted").alias("removed"), F.count_if(~F.col("deleted")).alias("total_courses")
+    loads = union_all([outputs.read(PER_STUDENT_TERM.name), deletes]).fillna(0, ["total_courses"])
+    return loads.groupBy("student_id", "term").agg(
+        F.count("delta").alias("removed"), F.sum("total_courses").alias("total_courses")
     )
 
 

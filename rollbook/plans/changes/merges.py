@@ -44,12 +44,14 @@ def merge_enrollment_changes(
     )
     reason = F.when(has_valid_key(), "unknown_kind").otherwise("invalid_key")
     unusable = feed.where(~is_counted_change()).distinct().withColumn("reason", reason)
-    outputs.write(quarantine_of(ENROLLMENT_CHANGES), unusable)
+    outputs.write(quarantine_of(ENROLLMENT_CHANGES.name), unusable)
     outputs.publish()
     return merged
 
 
-def upsert_contacts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_contacts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Update contacts' phones from admission forms by email, and add contacts for new emails.
 
     An email's phone is the one on its latest form that gives any. New contacts get the next

@@ -3,7 +3,8 @@ WITH steps AS (
         course_id,
         credits::INTEGER AS credits_before,
         CASE WHEN course_id <= 3 THEN 1 WHEN course_id <= 6 THEN 2 ELSE 0 END AS step,
-        (bool_or(credits_before + 1 NOT BETWEEN 1 AND 10) OVER (PARTITION BY step)) IS NOT TRUE AS holds
+        (bool_or(credits_before + 1 NOT BETWEEN 1 AND 10) OVER (PARTITION BY step)) IS NOT TRUE
+            AS holds
     FROM courses
 )
 SELECT

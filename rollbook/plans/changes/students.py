@@ -59,11 +59,9 @@ def swap_misfiled_names(
     """Swap back names typed as "Surname, Given", which leave a comma at the end of the first."""
     outputs = Outputs(spark, output_dir)
     first_name = F.col("first_name")
-    swap = Update(
-        "swap names",
-        first_name.endswith(","),
-        {"first_name": F.col("last_name"), "last_name": F.left(first_name, F.length(first_name) - 1)},
-    )
+    without_comma = F.left(first_name, F.length(first_name) - 1)
+    swapped = {"first_name": F.col("last_name"), "last_name": without_comma}
+    swap = Update("swap names", first_name.endswith(","), swapped)
     marked = Inputs(spark, input_dir).read(STUDENTS).withColumn("changed", swap.matches)
     repaired = conform(apply_update(marked, swap), STUDENTS, keep=["changed"])
     outputs.write(STUDENTS.name, repaired.drop("changed"))

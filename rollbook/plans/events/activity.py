@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.json_text import json_scalar
 from rollbook.operators.history import build_timeline, current_versions, live_per_day
 from rollbook.operators.joins import lookup
-from rollbook.registry.events import ENTITY, ENTITY_ID, KIND, STUDENT_ENTITY, effective_writes
-from rollbook.registry.tables import APP_EVENT_WRITES, STUDENTS
+from rollbook.registry.events import ENTITY, ENTITY_ID, KIND, STUDENT_ENTITY, event_writes
+from rollbook.registry.tables import STUDENTS
 from rollbook.sources.inputs import Inputs
 
 
@@ -21,7 +21,7 @@ def daily_live_events(
     last_day: date = date(2026, 1, 1),
 ) -> DataFrame:
     """Count the events of each kind that existed at the start of each day."""
-    writes = effective_writes(Inputs(spark, input_dir).read(APP_EVENT_WRITES))
+    writes = event_writes(Inputs(spark, input_dir))
     kinds = writes.withColumn(KIND, json_scalar("payload", KIND)).drop("payload").distinct()
     live = live_per_day(build_timeline(kinds, "event_id"), KIND, first_day, last_day)
     return live.withColumnsRenamed({"day": "snapshot_day", "live": "live_events"})
@@ -31,7 +31,7 @@ def student_event_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the current events about known students, and those students, by program and kind."""
     inputs = Inputs(spark, input_dir)
     properties = {name: json_scalar("payload", name) for name in (KIND, ENTITY, ENTITY_ID)}
-    writes = effective_writes(inputs.read(APP_EVENT_WRITES)).withColumns(properties).drop("payload")
+    writes = event_writes(inputs).withColumns(properties).drop("payload")
     per_student = (
         current_versions(writes, "event_id")
         .where(F.col(ENTITY) == STUDENT_ENTITY)

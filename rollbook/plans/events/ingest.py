@@ -19,7 +19,7 @@ def ingest_json_events(
     """
     outputs = Outputs(spark, output_dir)
     writes = Inputs(spark, input_dir).read(APP_EVENT_WRITES).where(carries_document())
-    written = write_documents(outputs, writes.distinct())
+    written = write_documents(outputs, "event_documents", writes.distinct())
     outputs.publish()
     is_json = F.when(F.isnull("reason"), True).when(F.col("reason") != "missing_payload", False)
     return written.select("write_id", "event_id", is_json.alias("is_json"), KIND, SOURCE)

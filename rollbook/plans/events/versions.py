@@ -16,13 +16,16 @@ from rollbook.operators.history import (
     current_versions,
     merge_writes,
     repairs,
+    versions_as_of,
     with_period,
 )
 from rollbook.operators.joins import union_all
 from rollbook.operators.ranking import first_per_key
 from rollbook.registry.events import (
+    HISTORY,
     as_writes,
     effective_writes,
+    event_writes,
     read_timeline,
     write_fault,
     write_timeline,
@@ -61,7 +64,7 @@ def version_app_events(
     outputs = Outputs(spark, output_dir)
     feed = Inputs(spark, input_dir).read(APP_EVENT_WRITES)
     judged = materialize(feed.distinct().withColumn("reason", write_fault()))
-    outputs.write(quarantine_of(APP_EVENT_WRITES), judged.where(F.isnotnull("reason")))
+    outputs.write(quarantine_of(APP_EVENT_WRITES.name), judged.where(F.isnotnull("reason")))
     writes = as_writes(judged.where(F.isnull("reason")))
     written = write_timeline(outputs, build_timeline(writes, "event_id"))
     outputs.publish()
@@ -74,10 +77,9 @@ def version_app_events(
 def scan_current_events(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the current events with their periods, and read them as an application does: without."""
+    """Store the current events with their periods, and read them back with those hidden."""
     outputs = Outputs(spark, output_dir)
-    writes = effective_writes(Inputs(spark, input_dir).read(APP_EVENT_WRITES))
-    current = with_period(current_versions(writes, "event_id"))
+    current = with_period(current_versions(event_writes(Inputs(spark, input_dir)), "event_id"))
     outputs.write(APP_EVENTS.name, current.select(*APP_EVENTS.columns))
     outputs.publish()
     return Inputs(spark, str(outputs.folder)).read(APP_EVENTS)
@@ -88,10 +90,14 @@ def events_as_of(
 ) -> DataFrame:
     """Show the events as they stood at an instant, whenever their writes were received.
 
-    This works from the feed. On stored version tables, ``versions_as_of`` gives the same rows.
+    A folder with version tables needs only a filter on their periods. One with just the feed needs
+    each event's last write up to the instant.
     """
-    writes = effective_writes(Inputs(spark, input_dir).read(APP_EVENT_WRITES))
-    then = current_versions(writes, "event_id", at)
+    inputs = Inputs(spark, input_dir)
+    if HISTORY in inputs.release:
+        then = versions_as_of(read_timeline(inputs.release), at)
+    else:
+        then = current_versions(event_writes(inputs), "event_id", at)
     return then.select("event_id", "payload", F.col("changed_at").alias("valid_from"))
 
 
@@ -109,8 +115,8 @@ def restore_events(
     also published as ``app_event_repairs``.
     """
     outputs = Outputs(spark, output_dir)
-    writes = effective_writes(Inputs(spark, input_dir).read(APP_EVENT_WRITES))
-    timeline = build_timeline(writes.distinct(), "event_id")
+    writes = materialize(event_writes(Inputs(spark, input_dir)).distinct())
+    timeline = build_timeline(writes, "event_id")
     outputs.write("app_event_repairs", repairs(writes, "event_id", ["payload"], to, now))
     needed = outputs.read("app_event_repairs")
     write_timeline(outputs, apply_repairs(timeline, needed, "event_id"))
@@ -141,12 +147,14 @@ def merge_late_event_writes(
 
 
 def merge_event_writes(outputs: Outputs, arrivals: DataFrame) -> DataFrame:
-    """Merge feed records into a folder's version tables and publish them. Repeats change nothing."""
+    """Merge feed records into a folder's version tables and publish them. A retry is harmless."""
     writes = materialize(effective_writes(arrivals))
-    written = write_timeline(outputs, union_all(merge_writes(read_timeline(outputs), writes, "event_id")))
+    merged = union_all(merge_writes(read_timeline(outputs), writes, "event_id"))
+    written = write_timeline(outputs, merged)
     outputs.publish()
     return written
 
 
 def _with_period_as_text(versions: DataFrame) -> DataFrame:
-    return versions.withColumns({end: instant_text(F.col(end)) for end in ("valid_from", "valid_to")})
+    bounds = ("valid_from", "valid_to")
+    return versions.withColumns({bound: instant_text(F.col(bound)) for bound in bounds})

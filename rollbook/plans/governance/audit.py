@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold
 from rollbook.operators.runs import with_run_start
-from rollbook.registry.security import AUDIT_TRAIL, FAILED_LOGIN, audited_records
+from rollbook.registry.security import FAILED_LOGIN, audited_records
 from rollbook.registry.tables import SECURITY_LOG
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
@@ -15,9 +15,9 @@ def audit_trail(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Publish ``audit_trail``: each audited record once, in a folder for the day it was logged."""
     outputs = Outputs(spark, output_dir)
     records = audited_records(Inputs(spark, input_dir).read(SECURITY_LOG)).distinct()
-    outputs.write(AUDIT_TRAIL, records, partition_by="log_day")
+    outputs.write("audit_trail", records, partition_by="log_day")
     outputs.publish()
-    return outputs.read(AUDIT_TRAIL)
+    return outputs.read("audit_trail")
 
 
 def failed_login_bursts(

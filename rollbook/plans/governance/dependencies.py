@@ -32,7 +32,8 @@ def direct_dependents(
     catalog = inputs.read(CATALOG_OBJECTS)
     uses = inputs.read(OBJECT_DEPENDENCIES).toDF("object_id", "target_id")
     targets = find_objects(catalog, schema, name).toDF("target_id")
-    dependents = lookup(lookup(uses, targets, "target_id", "left_semi"), catalog, "object_id", "inner")
+    uses_of_targets = lookup(uses, targets, "target_id", "left_semi")
+    dependents = lookup(uses_of_targets, catalog, "object_id", "inner")
     return with_parents(dependents, catalog).select(
         "target_id",
         F.col("parent_name").alias("referencing_schema"),
@@ -50,6 +51,22 @@ def transitive_dependents(
     return reachable(targets, used_by).toDF("target_id", "object_id", "distance")
 
 
+def broken_dependencies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the objects whose definition uses something that is gone or was never resolved.
+
+    Views and synonyms that aren't bound to their tables survive a drop, and fail only when read.
+    """
+    inputs = Inputs(spark, input_dir)
+    catalog = inputs.read(CATALOG_OBJECTS)
+    uses = inputs.read(OBJECT_DEPENDENCIES).toDF("user_id", "object_id")
+    dangling = lookup(uses, catalog.select("object_id"), "object_id", "left_anti").distinct()
+    per_user = dangling.groupBy(F.col("user_id").alias("object_id")).agg(
+        F.count("object_id").alias("missing_objects"),
+        F.bool_or(F.isnull("object_id")).alias("has_unresolved"),
+    )
+    return catalog.drop("parent_id").join(per_user, "object_id")
+
+
 def object_build_order(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put objects in waves: create them in rising order, and drop them in falling order.
 

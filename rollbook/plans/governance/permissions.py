@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from rollbook.operators.access import (
     SCOPES,
     count_objects,
+    deny_wins,
+    entries_at_the_time,
     held_entries,
     nested_memberships,
     object_verdicts,
-    verdicts_at_the_time,
     with_scopes,
 )
 from rollbook.operators.joins import fan_out, lookup
@@ -20,6 +21,7 @@ from rollbook.registry.catalog import READABLE_TYPES, objects_of_type, with_pare
 from rollbook.registry.security import (
     LOG_ORDER,
     entry_log,
+    last_entry_changes,
     membership_log,
     standing_entries,
     standing_memberships,
@@ -46,39 +48,91 @@ def nested_role_permissions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def denied_tables_behind_views(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show where a principal is denied a table but can read a view that uses it directly."""
+    """Show where a principal is denied a table but can read a view that uses it directly.
+
+    The search starts from the readable views, each of which uses a few tables. Starting from the
+    denied tables would pair everyone who is denied a central table with every view over it.
+    """
     inputs = Inputs(spark, input_dir)
     catalog, held = inputs.read(CATALOG_OBJECTS), _directly_held(inputs)
     denies = held.where("is_deny").drop("is_deny")
 
-    uses = inputs.read(OBJECT_DEPENDENCIES).toDF("view_id", "object_id")
-    table_scopes = with_scopes(lookup(uses, objects_of_type(catalog, "table"), "object_id", "inner"))
-    exposed = lookup(table_scopes, denies.select("scope_id").distinct(), "scope_id", "left_semi")
-    exposed = materialize(exposed.select("view_id", F.col("object_id").alias("table_id"), "scope_id").distinct())
+    def with_some_deny(rows: DataFrame, column: str) -> DataFrame:
+        return lookup(rows, denies.select(column).distinct(), column, "left_semi")
+
+    uses = inputs.read(OBJECT_DEPENDENCIES).toDF("view_id", "table_id").distinct()
+    tables = with_some_deny(with_scopes(objects_of_type(catalog, "table")), "scope_id")
+    table_scopes = tables.select(F.col("object_id").alias("table_id"), "scope_id")
+    exposed = materialize(lookup(uses, table_scopes, "table_id", "inner"))
 
-    restricted = lookup(held, denies.select("principal_name").distinct(), "principal_name", "left_semi")
+    restricted = with_some_deny(held, "principal_name")
     views = object_verdicts(restricted, objects_of_type(catalog, "view")).where(~F.col("is_deny"))
     readable = materialize(views.select("principal_name", F.col("object_id").alias("view_id")))
     leaks = lookup(fan_out(readable, exposed, "view_id"), denies, denies.columns, "left_semi")
     return leaks.select("principal_name", "table_id", "view_id").distinct()
 
 
+def ineffective_revokes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List revokes on a table or view that the grantee can read all the same.
+
+    A revoke removes one entry. A grant on the schema or database, or to one of the grantee's
+    roles, outlives it; only a deny would shut the grantee out.
+    """
+    inputs = Inputs(spark, input_dir)
+    last_changes = last_entry_changes(inputs.read(SECURITY_LOG))
+    revokes = last_changes.where(F.col("action") == "revoke").select(
+        F.col("holder").alias("principal_name"),
+        F.col("scope_id").alias("object_id"),
+        F.col("logged_at").alias("revoked_at"),
+    )
+    objects = objects_of_type(inputs.read(CATALOG_OBJECTS), *READABLE_TYPES)
+    scoped = with_scopes(lookup(revokes, objects, "object_id", "inner"))
+    covering = lookup(scoped, _directly_held(inputs), ["principal_name", "scope_id"], "inner")
+    return deny_wins(covering, *revokes.columns).where(~F.col("is_deny")).drop("is_deny")
+
+
 def reads_without_permission(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the logged reads that were denied, or not granted, at the moment they were made."""
     inputs = Inputs(spark, input_dir)
-    log = inputs.read(SECURITY_LOG)
-    reads = log.where(F.col("action_name") == "read").select(*LOG_ORDER, "actor_name", "object_id")
-    reads = reads.dropna().distinct()
-    catalog = inputs.read(CATALOG_OBJECTS)
-    located = lookup(reads, with_parents(catalog, catalog).select(*SCOPES), "object_id")
-    located = materialize(located)
-    requests = with_scopes(located).select(F.col("actor_name").alias("principal_name"), "scope_id", *LOG_ORDER)
-    verdicts = verdicts_at_the_time(requests, entry_log(log), membership_log(log), LOG_ORDER)
+    reads = _logged_reads(inputs)
+    verdicts = deny_wins(_entries_behind(reads, inputs), *LOG_ORDER)
     reason = F.when(F.col("is_deny"), "denied").when(F.isnull("is_deny"), "no_grant")
-    judged = located.join(verdicts, list(LOG_ORDER), "left").withColumn("reason", reason)
+    judged = reads.join(verdicts, list(LOG_ORDER), "left").withColumn("reason", reason)
     return judged.where(F.isnotnull("reason")).select("log_id", "actor_name", "object_id", "reason")
 
 
+def unused_grants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the standing grants that no logged read has drawn on: the first ones to withdraw.
+
+    A read draws on a grant if, at that moment, the grant stood, covered the object, and was the
+    reader's own or that of one of their roles.
+    """
+    inputs = Inputs(spark, input_dir)
+    grants = last_entry_changes(inputs.read(SECURITY_LOG)).where(F.col("action") == "grant")
+    drawn_on = _entries_behind(_logged_reads(inputs), inputs).where(~F.col("is_deny"))
+    used = drawn_on.select("holder", "scope_id").distinct()
+    return grants.join(used, used.columns, "left_anti").select(
+        F.col("holder").alias("grantee_name"),
+        F.col("scope_id").alias("object_id"),
+        F.col("logged_at").alias("granted_at"),
+    )
+
+
 def _directly_held(inputs: Inputs) -> DataFrame:
     log = inputs.read(SECURITY_LOG)
     return held_entries(standing_entries(log), standing_memberships(log))
+
+
+def _logged_reads(inputs: Inputs) -> DataFrame:
+    """Each read that names an actor and an object once, with the object's scopes."""
+    catalog = inputs.read(CATALOG_OBJECTS)
+    reads = inputs.read(SECURITY_LOG).where(F.col("action_name") == "read")
+    once = reads.select(*LOG_ORDER, "actor_name", "object_id").dropna().distinct()
+    return materialize(lookup(once, with_parents(catalog, catalog).select(*SCOPES), "object_id"))
+
+
+def _entries_behind(reads: DataFrame, inputs: Inputs) -> DataFrame:
+    log = inputs.read(SECURITY_LOG)
+    reader = F.col("actor_name").alias("principal_name")
+    requests = with_scopes(reads).select(reader, "scope_id", *LOG_ORDER)
+    return entries_at_the_time(requests, entry_log(log), membership_log(log), LOG_ORDER)

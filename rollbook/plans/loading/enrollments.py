@@ -13,7 +13,9 @@ from rollbook.sources.outputs import Outputs
 from rollbook.sources.scratch import materialize
 
 
-def load_enrollments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_enrollments(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the enrollment export, setting bad rows aside so that the load goes on.
 
     Publishes ``enrollments`` with each good key once, and ``enrollments_quarantine`` with bad keys
@@ -41,8 +43,8 @@ def insert_enrollment_batches(
     inserts = materialize(_judged_inserts(inputs))
     outputs.write("enrollment_batches", _batch_verdicts(inserts))
     verdicts = outputs.read("enrollment_batches")
-    accepted = lookup(inserts, verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
-    added = accepted.select(*KEY).distinct()
+    accepted = verdicts.where("accepted").select("batch_id")
+    added = lookup(inserts, accepted, "batch_id", "left_semi").select(*KEY).distinct()
     outputs.write(ENROLLMENTS.name, inputs.read(ENROLLMENTS).unionByName(added))
     outputs.publish()
     return verdicts.drop("error")
@@ -52,7 +54,8 @@ def _judged_inserts(inputs: Inputs) -> DataFrame:
     """One row per batch and key, with the number of inserts as ``copies`` and any ``fault``."""
     feed = inputs.read(ENROLLMENT_CHANGES).where(F.col("change_kind") == "insert")
     once = feed.select("change_id", "batch_id", *KEY).distinct().drop("change_id")
-    judged = with_fault(count_copies(once, ENROLLMENTS), inputs.read_all(STUDENTS, COURSES), "fault")
+    parents = inputs.read_all(STUDENTS, COURSES)
+    judged = with_fault(count_copies(once, ENROLLMENTS), parents, "fault")
     asked = well_formed(feed).select(*KEY).distinct()
     taken = lookup(well_formed(inputs.read(ENROLLMENTS)), asked, KEY, "left_semi").distinct()
     fault = F.coalesce(
@@ -72,5 +75,6 @@ def _batch_verdicts(inserts: DataFrame) -> DataFrame:
         F.min(F.when(is_bad, example)).alias("example"),
     )
     accepted = F.col("bad_rows") == 0
-    error = F.format_string("%d of %d rows are bad, such as: %s", "bad_rows", "batch_rows", "example")
-    return batches.withColumns({"accepted": accepted, "error": F.when(~accepted, error)}).drop("example")
+    error = F.format_string("%d of %d rows are bad, e.g. %s", "bad_rows", "batch_rows", "example")
+    verdict = {"accepted": accepted, "error": F.when(~accepted, error)}
+    return batches.withColumns(verdict).drop("example")

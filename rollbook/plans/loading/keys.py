@@ -28,7 +28,7 @@ def link_new_programs(
     forms = inputs.read(APPLICATIONS).drop("program_id").select("*", name_key)
 
     listed = programs.groupBy(name_key).agg(F.min("program_id").alias("program_id"))
-    named = forms.where(F.isnotnull("name_key")).select("name_key", "application_id", "program_name")
+    named = forms.select("name_key", "application_id", "program_name").dropna()
     first_forms = first_per_key(named, ["name_key"], ["application_id"])
     unlisted = first_forms.join(listed, "name_key", "left_anti")
     last = last_identity(inputs, PROGRAMS)

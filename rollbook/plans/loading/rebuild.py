@@ -15,7 +15,9 @@ from rollbook.sources.outputs import Outputs
 from rollbook.spec import TableSpec
 
 
-def rebuild_registry(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def rebuild_registry(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the six exports under all declared constraints, and count what loaded.
 
     Children are checked against the parents that loaded, so a rejected student takes their
@@ -38,8 +40,8 @@ def rebuild_registry(spark: SparkSession, input_dir: str, output_dir: str | None
 def write_judged(outputs: Outputs, spec: TableSpec, judged: DataFrame) -> DataFrame:
     """Write rows without a ``reason`` to their table, once each, and the rest to its quarantine."""
     rows = with_computed(with_surplus_copies(judged), spec)
-    table = F.when(F.isnull("reason"), spec.name).otherwise(quarantine_of(spec))
-    columns = {spec.name: spec.columns, quarantine_of(spec): judged.columns}
+    table = F.when(F.isnull("reason"), spec.name).otherwise(quarantine_of(spec.name))
+    columns = {spec.name: spec.columns, quarantine_of(spec.name): judged.columns}
     return outputs.write_split(rows, table, columns)
 
 
@@ -54,7 +56,7 @@ def _parents_first(specs: Sequence[TableSpec]) -> Iterator[list[TableSpec]]:
 
 def _load_figures(outputs: Outputs, spec: TableSpec) -> DataFrame:
     loaded = outputs.read(spec.name).select(F.lit(1).alias("loaded"))
-    rejected = outputs.read(quarantine_of(spec)).select("copies")
+    rejected = outputs.read(quarantine_of(spec.name)).select("copies")
     rows_loaded, rows_rejected = F.count("loaded"), F.coalesce(F.sum("copies"), F.lit(0))
     return union_all([loaded, rejected]).agg(
         F.lit(spec.name).alias("table_name"),

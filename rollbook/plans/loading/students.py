@@ -41,8 +41,8 @@ def quarantine_students(
     accepted = F.col("reasons") == ""
     written = outputs.write_split(
         judged,
-        F.when(accepted, STUDENTS.name).otherwise(quarantine_of(STUDENTS)),
-        {STUDENTS.name: STUDENTS.columns, quarantine_of(STUDENTS): judged.columns},
+        F.when(accepted, STUDENTS.name).otherwise(quarantine_of(STUDENTS.name)),
+        {STUDENTS.name: STUDENTS.columns, quarantine_of(STUDENTS.name): judged.columns},
     )
     outputs.publish()
     return written.select("student_id", "reasons", accepted.alias("accepted"))
@@ -70,7 +70,7 @@ def admit_applications(
     outputs.write_all(
         {
             STUDENTS.name: students.unionByName(admitted.select(*STUDENTS.columns)),
-            quarantine_of(APPLICATIONS): rejected,
+            quarantine_of(APPLICATIONS.name): rejected,
         }
     )
     outputs.publish()

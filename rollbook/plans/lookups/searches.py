@@ -1,9 +1,9 @@
-"""Finding students by surname and by email, ignoring case and trailing spaces."""
+"""Finding students by surname, email and full name, ignoring case and trailing spaces."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import fold, fold_non_empty
+from rollbook.functions.text import fold, fold_non_empty, full_name
 from rollbook.operators.joins import lookup
 from rollbook.registry.students import student_names
 from rollbook.registry.tables import APPLICATIONS, STUDENTS
@@ -26,3 +26,19 @@ def find_students_by_email(spark: SparkSession, input_dir: str) -> DataFrame:
         "student_id", fold("email").alias("email"), "first_name", "last_name", "program_id"
     )
     return lookup(students, sought, "email", "left_semi")
+
+
+def find_students_by_full_name(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the forms whose full name is already a student's, for applicants with a new email.
+
+    A common name has many bearers, so a form gets their number and the lowest id, not a list.
+    """
+    inputs = Inputs(spark, input_dir)
+    name_key = fold(full_name()).alias("name_key")
+    namesakes = (
+        inputs.read(STUDENTS)
+        .groupBy(name_key)
+        .agg(F.count("*").alias("namesakes"), F.min("student_id").alias("first_student_id"))
+    )
+    forms = inputs.read(APPLICATIONS).select("application_id", name_key).distinct()
+    return lookup(forms, namesakes, "name_key", "inner")

@@ -13,7 +13,13 @@ from rollbook.operators.normalization import (
     list_entries,
     with_conflicts_marked,
 )
-from rollbook.registry.tables import APPLICATIONS, CONTACTS, PROGRAMS, STUDENT_LANGUAGES, quarantine_of
+from rollbook.registry.tables import (
+    APPLICATIONS,
+    CONTACTS,
+    PROGRAMS,
+    STUDENT_LANGUAGES,
+    quarantine_of,
+)
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
 from rollbook.spec import Field, ForeignKey, OnDelete, TableSpec
@@ -39,7 +45,9 @@ PROGRAM_LOOKUP = TableSpec("program_lookup", PROGRAMS.fields, key=("program_id",
 PROGRAM_CONFLICTS = TableSpec("program_conflicts", PROGRAMS.fields, key=tuple(PROGRAMS.columns))
 
 
-def extract_contacts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_contacts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Move each distinct pair of email and phone to ``contacts``, and leave its key on the forms.
 
     Also publishes ``applications_without_contacts``. Returns each form with its contact;
@@ -65,7 +73,7 @@ def explode_languages(
     outputs = Outputs(spark, output_dir)
     languages, rejected = _split_languages(Inputs(spark, input_dir).read(APPLICATIONS))
     outputs.write_all(
-        {APPLICANT_LANGUAGES.name: languages, quarantine_of(APPLICANT_LANGUAGES): rejected}
+        {APPLICANT_LANGUAGES.name: languages, quarantine_of(APPLICANT_LANGUAGES.name): rejected}
     )
     outputs.publish()
     return outputs.read(APPLICANT_LANGUAGES.name)
@@ -104,7 +112,7 @@ def normalize_applications(
             APPLICANTS.name: applicants,
             CONTACTS.name: contacts,
             APPLICANT_LANGUAGES.name: languages.select(*APPLICANT_LANGUAGES.columns),
-            quarantine_of(APPLICANT_LANGUAGES): rejected,
+            quarantine_of(APPLICANT_LANGUAGES.name): rejected,
         }
     )
     specs = (APPLICANTS, CONTACTS, APPLICANT_LANGUAGES, PROGRAM_LOOKUP, PROGRAM_CONFLICTS)

@@ -17,7 +17,9 @@ MIGRATED_COURSES = COURSES.with_column_renamed("credits", "credits_ects").with_f
 )
 
 
-def migrate_courses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def migrate_courses(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rename ``credits`` to ``credits_ects``, check it again, and give each course a visible code.
 
     No course is dropped. Publishes ``migrated_courses``, those of them that fail the check as

@@ -37,7 +37,8 @@ def predict_inactive_students(spark: SparkSession, input_dir: str, *, folds: int
     newest = students.agg(F.max("last_term")).first()[0]
 
     terms_away = F.lit(newest) - F.col("last_term")
-    measures = [terms_away, F.log1p(terms_away), F.log("terms"), F.least("last_load", F.lit(FULL_LOAD))]
+    last_load = F.least("last_load", F.lit(FULL_LOAD))
+    measures = [terms_away, F.log1p(terms_away), F.log("terms"), last_load]
     never_enrolled = F.isnull("last_term")
     features = [
         F.lit(1),
@@ -97,6 +98,7 @@ def suggest_next_courses(
     """
     target = TERMS.index(parse_term(term))
     valid = valid_enrollments(Inputs(spark, input_dir).read(ENROLLMENTS))
-    taken = valid.select("student_id", term_index("term"), "course_id").toDF("member", "step", "item")
-    suggested = suggest_items(materialize(taken.where(F.col("step") < target)), target - 1, count)
+    earlier = valid.where(F.col("term") < TERMS[target])
+    history = earlier.select("student_id", term_index("term"), "course_id")
+    suggested = suggest_items(history.toDF("member", "step", "item"), target - 1, count)
     return suggested.select("member", "place", "item").toDF("student_id", "place", "course_id")

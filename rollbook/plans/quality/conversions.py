@@ -30,7 +30,9 @@ def convert_application_fields(spark: SparkSession, input_dir: str) -> DataFrame
     )
 
 
-def parse_terms(spark: SparkSession, input_dir: str, *, today: date = date(2024, 10, 15)) -> DataFrame:
+def parse_terms(
+    spark: SparkSession, input_dir: str, *, today: date = date(2024, 10, 15)
+) -> DataFrame:
     """Count every spelling of the term column and say which year and semester it means."""
     enrollments = Inputs(spark, input_dir).read(ENROLLMENTS)
     spellings = enrollments.groupBy("term").agg(F.count("*").alias("row_count"))

@@ -1,4 +1,4 @@
-"""Reports on courses: the largest ones, and enrollments with the terms side by side."""
+"""Reports on courses: the largest ones, retakes, and enrollments with the terms side by side."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,13 @@ from rollbook.functions.terms import parse_term
 from rollbook.functions.text import alphabetical
 from rollbook.operators.joins import lookup_few
 from rollbook.operators.ranking import top_per_group, top_rows
-from rollbook.registry.enrollments import PER_CLASS, PER_COURSE, PER_TERM, valid_enrollments
+from rollbook.registry.enrollments import (
+    PER_CLASS,
+    PER_COURSE,
+    PER_TERM,
+    valid_enrollments,
+    well_formed,
+)
 from rollbook.registry.tables import COURSES, ENROLLMENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, partitions_of
@@ -30,7 +36,7 @@ def top_courses(spark: SparkSession, input_dir: str, *, count: int = 10) -> Data
 def top_courses_per_term(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
     """List each term's largest courses with their share of the term's enrollments."""
     inputs = Inputs(spark, input_dir)
-    classes = PER_CLASS.count(valid_enrollments(inputs.read(ENROLLMENTS)))
+    classes = materialize(PER_CLASS.count(valid_enrollments(inputs.read(ENROLLMENTS))))
     leaders = top_per_group(classes, ["term"], [F.desc("total"), "course_id"], count)
     share = (F.col("total") / F.col(PER_TERM.total)).alias("term_share")
     return (
@@ -40,20 +46,46 @@ def top_courses_per_term(spark: SparkSession, input_dir: str, *, count: int = 10
     )
 
 
+def course_retakes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each course's distinct students, and how many of them took it in several terms.
+
+    The stored count per course counts a student once per term; this says how much of it is retakes.
+    """
+    valid = valid_enrollments(Inputs(spark, input_dir).read(ENROLLMENTS))
+    attempts = valid.groupBy("course_id", "student_id").agg(F.count("*").alias("attempts"))
+    return attempts.groupBy("course_id").agg(
+        F.count("*").alias("student_count"),
+        F.count_if(F.col("attempts") > 1).alias("retaking_students"),
+        F.max("attempts").alias("most_attempts"),
+    )
+
+
 def report_course_by_term(
     spark: SparkSession, input_dir: str, *, terms: Sequence[str] = REPORT_TERMS
 ) -> DataFrame:
     """Show each course's enrollments in the chosen terms as columns, sorted by course name."""
     inputs = Inputs(spark, input_dir)
-    return course_by_term(valid_enrollments(inputs.read(ENROLLMENTS)), inputs.read(COURSES), terms)
+    return course_by_term(well_formed(inputs.read(ENROLLMENTS)), inputs.read(COURSES), terms)
+
 
+def course_by_term(enrollments: DataFrame, courses: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """One zero-filled count per term for each course that well-formed ``enrollments`` name.
 
-def course_by_term(valid: DataFrame, courses: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """One zero-filled count per term for every course that was ever taken, in any term."""
-    cells = {term_column(term): F.col("term") == term for term in map(parse_term, terms)}
-    wide = valid.groupBy("course_id").agg(*[F.count_if(c).alias(name) for name, c in cells.items()])
-    named = wide.join(courses, "course_id")
-    return named.orderBy(alphabetical("course_name"), "course_id").select("course_name", *cells)
+    Rows of other terms only show that a course was taken at all. They are blanked, so that each
+    task sends one of them per course into the shuffle that removes repeats.
+    """
+    terms = [parse_term(term) for term in terms]
+    chosen = F.col("term").isin(terms)
+    blanked = enrollments.withColumns({c: F.when(chosen, F.col(c)) for c in ("student_id", "term")})
+    cells = [F.count_if(F.col("term") == term).alias(term_column(term)) for term in terms]
+    return (
+        blanked.distinct()
+        .groupBy("course_id")
+        .agg(*cells)
+        .join(courses, "course_id")
+        .orderBy(alphabetical("course_name"), "course_id")
+        .select("course_name", *map(term_column, terms))
+    )
 
 
 def report_course_by_all_terms(

@@ -10,7 +10,6 @@ from rollbook.operators.counts import StoredCount
 from rollbook.operators.joins import union_all
 from rollbook.operators.merging import net_changes
 from rollbook.registry.enrollments import (
-    APPLIED_CHANGES,
     CHANGE_ORDER,
     HEADLINE_COUNTS,
     KEY,
@@ -27,6 +26,8 @@ from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
 from rollbook.sources.scratch import materialize
 
+APPLIED_CHANGES = "applied_enrollment_changes"
+
 
 def enrollments_per_course(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -35,7 +36,9 @@ def enrollments_per_course(
     return _store(PER_COURSE, Inputs(spark, input_dir), Outputs(spark, output_dir))
 
 
-def load_per_student(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_per_student(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store and return ``per_student_term``: each student's number of courses in each term."""
     return _store(PER_STUDENT_TERM, Inputs(spark, input_dir), Outputs(spark, output_dir))
 
@@ -87,15 +90,18 @@ def refresh_stored_counts(
         outputs.create(APPLIED_CHANGES, changes.schema)
         outputs.publish(refreshed_counts=stamp())
 
-    net = net_changes(well_formed(enrollments), outputs.read(APPLIED_CHANGES), changes, CHANGE_ORDER)
+    applied = outputs.read(APPLIED_CHANGES)
+    net = net_changes(well_formed(enrollments), applied, changes, CHANGE_ORDER)
     outputs.write_all(
         {c.name: c.laid_out(c.adjust(outputs.read(c.name), net)) for c in HEADLINE_COUNTS}
     )
     outputs.append(APPLIED_CHANGES, net.drop("delta"))
     outputs.publish(refreshed_counts=stamp())
     stacked = union_all(
-        outputs.read(c.name).withColumnRenamed(c.total, "total").withColumn("count_name", F.lit(c.name))
-        for c in HEADLINE_COUNTS
+        outputs.read(count.name)
+        .withColumnRenamed(count.total, "total")
+        .withColumn("count_name", F.lit(count.name))
+        for count in HEADLINE_COUNTS
     )
     return stacked.select("count_name", *KEY, "total")
 

@@ -13,13 +13,13 @@ def program_occupancy_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     loads = PER_STUDENT_TERM.count(valid_enrollments(inputs.read(ENROLLMENTS)))
     by_term = Window.partitionBy("program_id").orderBy("term")
-    previous = F.lag("total_enrollments", default=0).over(by_term).alias("previous_enrollments")
     return (
         loads.join(inputs.read(STUDENTS), "student_id")
         .groupBy("program_id", "term")
         .agg(F.sum("total_courses").alias("total_enrollments"), F.count("*").alias("student_count"))
         .join(inputs.read(PROGRAMS), "program_id", "left")
-        .select("program_id", "term", "program_name", "total_enrollments", "student_count", previous)
+        .select("program_id", "term", "program_name", "total_enrollments", "student_count")
+        .withColumn("previous_enrollments", F.lag("total_enrollments", default=0).over(by_term))
     )
 
 

@@ -12,7 +12,6 @@ from rollbook.registry.tables import ENROLLMENTS
 
 KEY = ENROLLMENTS.key
 CHANGE_ORDER = ("changed_at", "change_id")
-APPLIED_CHANGES = "applied_enrollment_changes"
 
 PER_COURSE = StoredCount("per_course", ("course_id",))
 PER_STUDENT_TERM = StoredCount("per_student_term", ("student_id", "term"), "total_courses")

@@ -1,24 +1,22 @@
 """Writes to the application's JSON events, and the three tables that keep their versions.
 
 ``app_events`` holds the current versions and ``app_events_history`` the closed ones.
-``app_event_deletes`` remembers the deletes, because a write that arrives late may be closed by one.
+``app_event_deletes`` remembers the deletes, since a write that arrives late may be closed by one.
 """
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rollbook.functions.json_text import is_json, json_scalar
 from rollbook.functions.times import instant
 from rollbook.operators.history import with_period
 from rollbook.operators.joins import union_all
-from rollbook.registry.tables import APP_EVENTS
+from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS, quarantine_of
+from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, Release
 
-DOCUMENTS = "event_documents"
-REJECTED_DOCUMENTS = "event_documents_quarantine"
 CURRENT = APP_EVENTS.name
 HISTORY = "app_events_history"
 DELETES = "app_event_deletes"
@@ -60,23 +58,24 @@ def effective_writes(feed: DataFrame) -> DataFrame:
     return as_writes(feed.where(write_fault().isNull()))
 
 
-def write_documents(outputs: Outputs, writes: DataFrame, append: bool = False) -> DataFrame:
-    """Store well-formed documents with their kind and source, and the others with a ``reason``."""
+def write_documents(
+    outputs: Outputs, name: str, writes: DataFrame, append: bool = False
+) -> DataFrame:
+    """Store well-formed documents with their kind and source, and quarantine the others."""
     document = F.when(F.isnull("reason"), F.col("payload"))
     judged = writes.withColumn("reason", write_fault()).withColumns(
-        {name: json_scalar(document, name) for name in (KIND, SOURCE)}
+        {column: json_scalar(document, column) for column in (KIND, SOURCE)}
     )
-    table = F.when(F.isnull("reason"), DOCUMENTS).otherwise(REJECTED_DOCUMENTS)
-    columns = {
-        DOCUMENTS: [*writes.columns, KIND, SOURCE],
-        REJECTED_DOCUMENTS: [*writes.columns, "reason"],
-    }
+    rejects = quarantine_of(name)
+    table = F.when(F.isnull("reason"), name).otherwise(rejects)
+    columns = {name: [*writes.columns, KIND, SOURCE], rejects: [*writes.columns, "reason"]}
     return outputs.write_split(judged, table, columns, append)
 
 
 def version_table() -> Column:
     """The name of the table in which a row of a timeline is stored."""
-    return F.when(F.col("is_delete"), DELETES).when(F.isnull("closed_at"), CURRENT).otherwise(HISTORY)
+    version = F.when(F.isnull("closed_at"), CURRENT).otherwise(HISTORY)
+    return F.when(F.col("is_delete"), DELETES).otherwise(version)
 
 
 def write_timeline(outputs: Outputs, timeline: DataFrame) -> DataFrame:
@@ -84,13 +83,6 @@ def write_timeline(outputs: Outputs, timeline: DataFrame) -> DataFrame:
     return outputs.write_split(with_period(timeline), version_table(), VERSION_TABLES)
 
 
-def create_version_tables(outputs: Outputs) -> None:
-    """Create those of the three version tables that the folder lacks."""
-    schema = StructType.fromDDL(APP_EVENTS.supplied_schema)
-    for name, columns in VERSION_TABLES.items():
-        outputs.create(name, StructType([schema[column] for column in columns]), if_absent=True)
-
-
 def read_timeline(release: Release, since: datetime | None = None) -> DataFrame:
     """The timeline in the three version tables, leaving out what was over before ``since``."""
     current, history, deletes = (release.read(n).select(*c) for n, c in VERSION_TABLES.items())
@@ -100,3 +92,10 @@ def read_timeline(release: Release, since: datetime | None = None) -> DataFrame:
     versions = union_all([current.drop("valid_to"), history]).withColumn("is_delete", F.lit(False))
     stored = union_all([versions, deletes.withColumn("is_delete", F.lit(True))])
     return stored.withColumnsRenamed({"valid_from": "changed_at", "valid_to": "closed_at"})
+
+
+def event_writes(inputs: Inputs) -> DataFrame:
+    """A folder's effective writes: from its version tables if it has them, else from its feed."""
+    if HISTORY in inputs.release:
+        return read_timeline(inputs.release).drop("closed_at")
+    return effective_writes(inputs.read(APP_EVENT_WRITES))

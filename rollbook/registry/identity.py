@@ -19,7 +19,7 @@ def identity_note(spec: TableSpec) -> str:
 def last_identity(inputs: Inputs, spec: TableSpec) -> int:
     """The greatest id in the table, or 0; the noted value if the newest rows have been deleted."""
     greatest = inputs.read(spec).agg(F.max(spec.id_column)).first()[0]
-    used = [greatest, inputs.notes.get(identity_note(spec))]
+    used = [greatest, inputs.release.notes.get(identity_note(spec))]
     return max((value for value in used if value is not None), default=0)
 
 

@@ -9,7 +9,6 @@ LOG_ORDER = ("logged_at", "log_id")
 PERMISSION_CHANGES = ("grant", "deny", "revoke")
 MEMBERSHIP_CHANGES = ("add_member", "drop_member")
 FAILED_LOGIN = "login_failed"
-AUDIT_TRAIL = "audit_trail"
 
 
 def entry_log(log: DataFrame) -> DataFrame:
@@ -34,10 +33,14 @@ def membership_log(log: DataFrame) -> DataFrame:
     ).where(F.isnotnull("principal_name") & F.isnotnull("holder"))
 
 
+def last_entry_changes(log: DataFrame) -> DataFrame:
+    """The last grant, deny or revoke of each holder on each scope."""
+    return last_per_key(entry_log(log), ["holder", "scope_id"], LOG_ORDER)
+
+
 def standing_entries(log: DataFrame) -> DataFrame:
     """The grants and denies in force now. A revoke removes only the entry at its own scope."""
-    last = last_per_key(entry_log(log), ["holder", "scope_id"], LOG_ORDER)
-    standing = last.where(F.col("action") != "revoke")
+    standing = last_entry_changes(log).where(F.col("action") != "revoke")
     return standing.select("holder", "scope_id", (F.col("action") == "deny").alias("is_deny"))
 
 

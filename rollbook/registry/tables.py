@@ -201,6 +201,6 @@ APP_EVENTS = TableSpec(
 )
 
 
-def quarantine_of(spec: TableSpec) -> str:
+def quarantine_of(table: str) -> str:
     """The name of the table that holds a table's rejected rows."""
-    return f"{spec.name}_quarantine"
+    return f"{table}_quarantine"

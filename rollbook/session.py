@@ -25,7 +25,7 @@ def session_builder(app_name: str) -> SparkSession.Builder:
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Call ``action`` on every item at once, so that small jobs fill the gaps that large ones leave.
+    """Call ``action`` on every item at once, so small jobs fill the gaps that large ones leave.
 
     The threads inherit the caller's job group and scratch scope.
     """

@@ -25,25 +25,19 @@ class Inputs:
         self, spark: SparkSession, folder: str, policies: Mapping[str, RowPolicy] | None = None
     ):
         self.spark = spark
-        self._release = Release(spark, folder)
+        self.release = Release(spark, folder)
         self._policies = policies or {}
 
-    @property
-    def notes(self) -> Mapping[str, object]:
-        """What earlier jobs noted in this folder; nothing for a folder of plain exports."""
-        return self._release.notes
-
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's declared columns, without the hidden and the computed ones."""
-        if spec.name in self._release:
-            rows = self._release.read(spec.name)
+        if spec.name in self.release:
+            rows = self.release.read(spec.name)
         else:
-            export = self._release.folder / f"{spec.name}.parquet"
+            export = self.release.folder / f"{spec.name}.parquet"
             rows = self.spark.read.schema(spec.supplied_schema).parquet(str(export))
         if spec.name in self._policies:
             rows = self._policies[spec.name](rows)
-        shown = [f.name for f in spec.fields if not f.hidden and f.computed is None]
-        return rows if rows.columns == shown else rows.select(*shown)
+        return rows.select(*[f.name for f in spec.fields if not f.hidden and f.computed is None])
 
     def read_all(self, *specs: TableSpec) -> dict[str, DataFrame]:
         """Several tables by name."""
@@ -52,7 +46,7 @@ class Inputs:
     def stream(self, spec: TableSpec, batch_bytes: int) -> DataFrame:
         """A feed as a stream of its files, about ``batch_bytes`` of them per batch."""
         # Spark streams only from folders, but a pattern may match a single file too.
-        pattern = self._release.folder / f"{{{spec.name}.parquet}}"
+        pattern = self.release.folder / f"{{{spec.name}.parquet}}"
         reader = self.spark.readStream.schema(spec.supplied_schema)
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(str(pattern))
 
@@ -60,8 +54,8 @@ class Inputs:
         """A digest that changes when one of the tables does. No rows are read for it."""
         stamps = []
         for spec in specs:
-            if spec.name in self._release:
-                stamps.extend(self._release.paths(spec.name))
+            if spec.name in self.release:
+                stamps.extend(self.release.paths(spec.name))
             else:
-                stamps.append((self._release.folder / f"{spec.name}.parquet").stamp())
+                stamps.append((self.release.folder / f"{spec.name}.parquet").stamp())
         return hashlib.sha256("\n".join(stamps).encode()).hexdigest()

@@ -65,7 +65,7 @@ class Release:
         return reader.parquet(*self.paths(name)).select(*schema.names)
 
     def unused_paths(self) -> list[str]:
-        """Folders of replaced or abandoned writes, for the owner's retention policy to remove."""
+        """Folders of replaced or unfinished writes, which the owner may remove between jobs."""
         used = {part.split("/")[0] for table in self._tables.values() for part in table["parts"]}
         writes = [name for name in self.folder.names() if name.startswith("write=")]
         return [str(self.folder / name) for name in writes if name not in used]

@@ -6,21 +6,24 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import fold
 from rollbook.functions.times import hour_start, month_start
 from rollbook.operators.counts import StoredCount
-from rollbook.registry.security import AUDIT_TRAIL, audited_records
+from rollbook.registry.security import audited_records
 from rollbook.registry.tables import SECURITY_LOG
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, partitions_of
 from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 
-HOURLY = StoredCount("audit_counts", ("month", "hour_start", "audit_group", "actor_name"), "records")
+AUDIT_TRAIL = "live_audit_trail"
+HOURLY = StoredCount(
+    "live_audit_counts", ("month", "hour_start", "audit_group", "actor_name"), "records"
+)
 
 
 def stream_audit_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each audited record once to ``audit_trail``, and keep hourly counts per actor.
+    """Append each audited record once to ``live_audit_trail``, and keep hourly counts per actor.
 
-    The counts are stored as ``audit_counts``; a batch rewrites only the months that it touches.
+    The counts go to ``live_audit_counts``; a batch rewrites only the months that it touches.
     """
     outputs = Outputs(spark, output_dir)
     log = Inputs(spark, input_dir).stream(SECURITY_LOG, pace.batch_bytes)

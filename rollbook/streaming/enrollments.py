@@ -23,7 +23,7 @@ from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 OPENING = "opening_enrollments"
 COURSE_COUNTS = "live_course_counts"
 STUDENT_LOADS = "live_student_loads"
-DAILY_CHANGES = "daily_term_changes"
+DAILY_CHANGES = "live_term_changes"
 ACCEPTED, REJECTED = "accepted_enrollments", "rejected_enrollments"
 
 
@@ -73,7 +73,7 @@ def stream_student_load(
 def stream_daily_term_changes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``daily_term_changes``: requested adds and drops per day and term.
+    """Keep ``live_term_changes``: requested adds and drops per day and term.
 
     A late record corrects its own day. The table has at most forty rows a day, so it is rewritten.
     """

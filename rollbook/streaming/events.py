@@ -2,32 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.functions.times import month_start
 from rollbook.operators.history import merge_writes, with_period
 from rollbook.operators.joins import union_all
 from rollbook.registry.events import (
     CURRENT,
-    DOCUMENTS,
     HISTORY,
     KIND,
-    REJECTED_DOCUMENTS,
     SOURCE,
     VERSION_TABLES,
     carries_document,
-    create_version_tables,
     effective_writes,
     read_timeline,
     version_table,
     write_documents,
 )
-from rollbook.registry.tables import APP_EVENT_WRITES
+from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS, quarantine_of
 from rollbook.session import run_concurrently
 from rollbook.sources.inputs import Inputs
-from rollbook.sources.outputs import Outputs, partitions_of
+from rollbook.sources.outputs import Outputs, no_rows, partitions_of
 from rollbook.sources.scratch import materialize
 from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 
+DOCUMENTS = "live_event_documents"
+
 # The effect of a merge by which a stored row of each table goes out of date.
 _OUTDATED_BY = {CURRENT: "closed", HISTORY: "shortened"}
 
@@ -37,17 +37,17 @@ def stream_validated_events(
 ) -> DataFrame:
     """Check each arriving payload and read its kind and source, and return every verdict so far.
 
-    Each insert or update goes once to ``event_documents`` or ``event_documents_quarantine``.
+    Each insert or update goes once to ``live_event_documents`` or to that table's quarantine.
     """
     outputs = Outputs(spark, output_dir)
     feed = Inputs(spark, input_dir).stream(APP_EVENT_WRITES, pace.batch_bytes)
     writes = feed.where(carries_document()).dropDuplicates(["write_id"])
 
     def sort_out(batch: DataFrame) -> None:
-        write_documents(outputs, batch, append=True)
+        write_documents(outputs, DOCUMENTS, batch, append=True)
 
     run_stream(DOCUMENTS, writes, outputs, sort_out, pace)
-    judged = union_all(map(outputs.read, (DOCUMENTS, REJECTED_DOCUMENTS)))
+    judged = union_all(map(outputs.read, (DOCUMENTS, quarantine_of(DOCUMENTS))))
     return judged.select("write_id", F.isnull("reason").alias("accepted"), KIND, SOURCE)
 
 
@@ -69,12 +69,22 @@ def stream_event_history(
         changed = materialize(changed.withColumn("month", month_start("valid_from")))
         run_concurrently(spark, lambda name: _revise(outputs, name, changed), VERSION_TABLES)
 
-    create_version_tables(outputs)
+    _partition_by_month(outputs)
     run_stream(HISTORY, writes, outputs, merge, pace)
     versions = read_timeline(outputs).where(~F.col("is_delete"))
     return with_period(versions).select("write_id", "event_id", "valid_from", "closed_at")
 
 
+def _partition_by_month(outputs: Outputs) -> None:
+    """Start from empty version tables, or from those that a batch job has left in the folder."""
+    no_versions = no_rows(outputs.spark, StructType.fromDDL(APP_EVENTS.supplied_schema))
+    month = month_start("valid_from").alias("month")
+    for name, columns in VERSION_TABLES.items():
+        outputs.create(name, no_versions.select(*columns, month).schema, if_absent=True)
+        if "month" not in outputs.read(name).columns:
+            outputs.write(name, outputs.read(name).select(*columns, month), partition_by="month")
+
+
 def _revise(outputs: Outputs, name: str, changed: DataFrame) -> None:
     """Add the changed versions that belong in a table, and take out those they make outdated."""
     rows = changed.where(version_table() == name).select(*VERSION_TABLES[name], "month")

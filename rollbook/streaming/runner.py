@@ -77,7 +77,7 @@ def run_stream(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB: without a watermark the ids seen are kept for good, and outgrow a heap."""
+    """Default to RocksDB: with no watermark, ids seen are kept for good and outgrow a heap."""
     if spark.conf.get(_STATE_STORE, None):
         yield
         return

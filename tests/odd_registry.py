@@ -10,8 +10,8 @@ from random import Random
 
 from tests.support import write_registry
 
-NAMES = ["Ana", "ANA ", " Ana", "Ruiz,", ",", "Quelmán", "QUELMÁN  ", "Quelmán", "Gil  de Sol"]
-ODD_NAMES = [None, "", "  ", "Sol Paz", "Мир\tИва", "𠮷" * 60, "x" * 61, "a\nb c\nd"]
+NAMES = ["Ana", "ANA ", " Ana", "Paz,", ",", "Quelmán", "QUELMÁN  ", "Quelma\u0301n", "Gil  de Sol"]
+ODD_NAMES = [None, "", "  ", "Sol\u00a0Paz", "Мир\tИва", "𠮷" * 60, "x" * 61, "a\nb c\nd"]
 EMAILS = [None, "", " ", "SIN-correo@campus.example", "é@x.example", "É@x.example ", "e" * 121]
 PHONES = [None, "", "000000", "555", "555 ", "1" * 21, "u1@x.example"]
 TERMS = ["23S2", "24S1", "24s1", "24S1  ", "24S2", "25S1", "25S1", "25S2", "10S1", "29S2"]
@@ -33,8 +33,8 @@ DOCUMENTS = [
     '[{"tipo":"in a list"},%d]',
 ]
 BAD_DOCUMENTS = [None, "", "7", '"s"', "{'a':1}", '{"a":1} x', '{"a":1}]', "[1,]", '{"a":NaN}', "{"]
-MOMENTS = [datetime(2025, 3, 9, 0, 30), datetime(2025, 7, 1), datetime(2025, 10, 1), datetime(2026, 1, 1)]
-NUDGES = [timedelta(0), timedelta(0), timedelta(microseconds=1), timedelta(minutes=5), timedelta(days=2)]
+MOMENTS = ["2025-03-09 00:30", "2025-07-01", "2025-10-01", "2026-01-01"]
+NUDGES = [timedelta(seconds=seconds) for seconds in (0, 0, 0.000001, 300, 2 * 86400)]
 PRINCIPALS = [None, "ana", "Ana ", "luis", "readers", "tutors", "deans"]
 ACTIONS = ["grant", "grant", "grant", "deny", "revoke", "revoke", "add_member", "drop_member"]
 OBJECT_TYPES = ["table", "table", "view", "view", "view", "schema", "synonym", "database"]
@@ -55,7 +55,7 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         return mostly(list(range(-1, highest)), [None, 2**40])
 
     def moment() -> datetime:
-        return pick(MOMENTS) + pick(NUDGES) * random.randint(-2, 2)
+        return datetime.fromisoformat(pick(MOMENTS)) + pick(NUDGES) * random.randint(-2, 2)
 
     def email() -> str | None:
         return pick([*EMAILS, *[f"u{number}@x.example" for number in range(40)]])
@@ -73,14 +73,17 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         person = mostly(NAMES, ODD_NAMES), mostly(NAMES, ODD_NAMES), email()
         age = mostly([16, 30, 254], [None, -1, 15, 255, 256, 32767])
         handles = pick([None, None, "", "@t"]), pick([None, None, "@i"])
-        return *person, age, mostly([True, True, False], [None]), reference(7), reference(20), *handles
+        active = mostly([True, True, False], [None])
+        return *person, age, active, reference(7), reference(20), *handles
 
     def application() -> tuple:
-        entries = [mostly([(pick(LANGUAGES), pick(LEVELS))], [None]) for _ in range(pick([0, 2, 6]))]
+        spoken = range(pick([0, 2, 6]))
+        entries = [mostly([(pick(LANGUAGES), pick(LEVELS))], [None]) for _ in spoken]
         phone = pick([*PHONES, *map(str, range(40))])
         person = mostly(NAMES, ODD_NAMES), mostly(NAMES, ODD_NAMES), email(), phone
         program = reference(20), pick([*PROGRAM_NAMES, "Nuevo", "nuevo ", "Otro"])
-        return *person, pick([*AGES, *["018"] * 20]), pick(SIGNED), *program, mostly([entries], [None])
+        age = pick([*AGES, *["018"] * 20])
+        return *person, age, pick(SIGNED), *program, mostly([entries], [None])
 
     def event_write() -> tuple:
         kind = mostly(["insert", "update", "update", "delete"], ["touch", "INSERT"])
@@ -101,7 +104,7 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
 
     course_names = [None, "Big DATA", "data ", "Dáta", "Data", "c" * 101, *"ABCDEFGHIJ"]
     credits = [None, -32768, 0, 10, 11, 32767]
-    containers = [(0, None, "campus", "database"), (1, 0, "Registry ", "schema"), (2, 0, "s", "schema")]
+    containers = [(0, None, "d", "database"), (1, 0, "Registry ", "schema"), (2, 0, "s", "schema")]
     return {
         "programs": [(number, pick(PROGRAM_NAMES)) for number in range(-1, 8)],
         "courses": [(n, pick(course_names), mostly([1, 3, 6, 7, 9], credits)) for n in range(14)],

@@ -59,7 +59,8 @@ def test_class_size_quantiles_are_within_half_a_percentile(spark, any_dir):
     assert {row[0]: row[1] for row in estimates} == {t: len(sizes) for t, sizes in exact.items()}
     for term, count, *quantiles in estimates:
         for share, size in zip((0.5, 0.9, 0.99), quantiles):
-            first, last = max(1, math.floor((share - 0.005) * count)), math.ceil((share + 0.005) * count)
+            first = max(1, math.floor((share - 0.005) * count))
+            last = math.ceil((share + 0.005) * count)
             assert size in exact[term][first - 1 : last]
 
 
@@ -146,8 +147,14 @@ def test_forecast_beats_repeating_the_previous_term(spark, realistic_dir):
 def test_the_target_term_influences_neither_forecast_nor_suggestions(spark, tmp_path):
     known = odd_rows(1)["enrollments"]
     future = [(student, 3, term) for student in range(50) for term in ("25S2", "26S1")]
-    folders = [write_registry(tmp_path / str(len(rows)), enrollments=rows) for rows in (known, known + future)]
-    forecasts = [dict(rows_of(forecast_course_demand(spark, f).select("course_id", "predicted_total"))) for f in folders]
+    folders = [
+        write_registry(tmp_path / "known", enrollments=known),
+        write_registry(tmp_path / "future", enrollments=known + future),
+    ]
+    forecasts = [
+        {row[0]: row[-1] for row in rows_of(forecast_course_demand(spark, folder))}
+        for folder in folders
+    ]
     suggestions = [sorted(rows_of(suggest_next_courses(spark, folder))) for folder in folders]
     assert forecasts[0] == pytest.approx(forecasts[1])
     assert suggestions[0] == suggestions[1]
@@ -155,7 +162,8 @@ def test_the_target_term_influences_neither_forecast_nor_suggestions(spark, tmp_
 
 def suggestion_hits(spark, folder) -> tuple[int, int]:
     """Check the suggestions' form; count the students they suit, and those popular courses suit."""
-    taken, next_courses, continuing, popularity = defaultdict(set), defaultdict(set), set(), Counter()
+    taken, next_courses = defaultdict(set), defaultdict(set)
+    continuing, popularity = set(), Counter()
     for student, course, term in duck(folder).execute("FROM valid_enrollments").fetchall():
         if term < "25S2":
             taken[student].add(course)
@@ -172,7 +180,7 @@ def suggestion_hits(spark, folder) -> tuple[int, int]:
     most_popular = sorted(popularity, key=lambda course: (-popularity[course], course))
     hits = popular_hits = 0
     for student in continuing:
-        eligible = [c for c in most_popular[: 5 + len(taken[student])] if c not in taken[student]][:5]
+        eligible = [course for course in most_popular if course not in taken[student]][:5]
         offered = set(suggested[student])
         assert len(offered) == len(suggested[student]) == len(eligible)
         assert offered <= popularity.keys() and not offered & taken[student]

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollbook.registry import tables
 from rollbook.spec import TableSpec
@@ -114,3 +114,17 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was executed."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> list:
+    """The value of an expression over the column ``text`` for each of the texts."""
+    rows = frame(spark, "position int, text string", enumerate(texts))
+    return [value for _, value in sorted(rows_of(rows.select("position", expression)))]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*args, **kwargs):
+    raise Stopped
