@@ -9,8 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.sources.outputs import clustered
-
 
 @dataclass(frozen=True)
 class StoredCount:
@@ -33,7 +31,3 @@ class StoredCount:
         amounts = changes.select(*self.group, F.col("delta").alias(self.total))
         totals = self.roll_up(self, stored.unionByName(amounts))
         return totals if keep_zeros else totals.where(F.col(self.total) != 0)
-
-    def laid_out(self, counts: DataFrame) -> DataFrame:
-        """The counts arranged for lookups by their group."""
-        return clustered(counts, *self.group)

@@ -43,16 +43,16 @@ def net_changes(
     when Spark finds those few enough to broadcast.
     """
     key = table.columns
-    latest = materialize(last_per_key(changes, key, order))
+    changed_keys = changes.select(*key).distinct()
     change = F.struct(*order, "present")
 
     def touched(rows: DataFrame) -> DataFrame:
-        return lookup(rows, latest.select(*key), key, "left_semi")
+        return lookup(rows, changed_keys, key, "left_semi")
 
     facts = [
         touched(table).withColumn("in_table", F.lit(True)),
         touched(applied).select(*key, change.alias("old")),
-        latest.select(*key, change.alias("new")),
+        changes.select(*key, change.alias("new")),
     ]
     states = (
         union_all(facts)

@@ -9,7 +9,8 @@ from rollbook.operators.constraints import breaks
 from rollbook.operators.deletes import clear_references, delete_rows, delete_where, referenced_keys
 from rollbook.operators.joins import lookup, mark_present, union_all
 from rollbook.operators.loading import conform
-from rollbook.registry.enrollments import HEADLINE_COUNTS, KEY, PER_STUDENT_TERM, valid_enrollments
+from rollbook.registry.counts import HEADLINE_COUNTS, PER_STUDENT_TERM, holds_count, write_counts
+from rollbook.registry.enrollments import KEY, valid_enrollments
 from rollbook.registry.tables import (
     CONTACTS,
     COURSES,
@@ -68,7 +69,8 @@ def delete_courses_cascade(
     """Delete courses with impossible credits and their enrollments, and show the loads' change.
 
     Publishes ``courses``, the valid ``enrollments`` that are left, ``enrollments_deleted``, and the
-    three stored counts with the deleted enrollments taken off.
+    three stored counts with the deleted enrollments taken off. Counts that the input folder doesn't
+    hold yet are taken first.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     courses, impossible = inputs.read(COURSES), breaks(CREDITS_CHECK)
@@ -79,8 +81,13 @@ def delete_courses_cascade(
         {ENROLLMENTS.name: KEY, "enrollments_deleted": KEY},
     )
     deletes = outputs.read("enrollments_deleted").withColumn("delta", F.lit(-1))
-    counts = {c.name: c.laid_out(c.adjust(c.count(before), deletes)) for c in HEADLINE_COUNTS}
-    outputs.write_all({COURSES.name: delete_where(courses, impossible), **counts})
+    counts, source = {}, inputs.fingerprint(ENROLLMENTS)
+    for count in HEADLINE_COUNTS:
+        is_stored = holds_count(inputs.release, count, source)
+        stored = inputs.release.read(count.name) if is_stored else count.count(before)
+        counts[count] = count.adjust(stored, deletes)
+    write_counts(outputs, counts, outputs.stamp(ENROLLMENTS.name))
+    outputs.write(COURSES.name, delete_where(courses, impossible))
     outputs.publish()
     loads = union_all([outputs.read(PER_STUDENT_TERM.name), deletes]).fillna(0, ["total_courses"])
     return loads.groupBy("student_id", "term").agg(

@@ -43,8 +43,9 @@ def nested_role_permissions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the tables and views open and closed to each principal, through roles of roles."""
     inputs = Inputs(spark, input_dir)
     log = inputs.read(SECURITY_LOG)
-    held = held_entries(standing_entries(log), nested_memberships(standing_memberships(log)))
-    return count_objects(held, objects_of_type(inputs.read(CATALOG_OBJECTS), *READABLE_TYPES))
+    memberships = nested_memberships(standing_memberships(log))
+    objects = objects_of_type(inputs.read(CATALOG_OBJECTS), *READABLE_TYPES)
+    return count_objects(standing_entries(log), memberships, objects)
 
 
 def denied_tables_behind_views(spark: SparkSession, input_dir: str) -> DataFrame:

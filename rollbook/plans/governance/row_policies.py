@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.operators.joins import lookup
 from rollbook.operators.policies import FLAG_IS_SET
 from rollbook.plans.reporting.student_reports import load_ranking
-from rollbook.registry.enrollments import PER_STUDENT_TERM, valid_enrollments
+from rollbook.registry.counts import PER_STUDENT_TERM
+from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.students import student_names
 from rollbook.registry.tables import COURSES, ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.terms import term_year
 from rollbook.operators.joins import union_all
 from rollbook.operators.sketches import frequent_values
-from rollbook.registry.enrollments import PER_CLASS, valid_enrollments, well_formed
+from rollbook.registry.counts import PER_CLASS
+from rollbook.registry.enrollments import valid_enrollments, well_formed
 from rollbook.registry.tables import ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.terms import TERMS, parse_term, term_index
 from rollbook.operators.regression import fit_least_squares, weighted_sum, with_held_out_probability
 from rollbook.operators.suggestions import suggest_items
-from rollbook.registry.enrollments import PER_STUDENT_TERM, valid_enrollments
+from rollbook.registry.counts import PER_STUDENT_TERM
+from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.scratch import materialize

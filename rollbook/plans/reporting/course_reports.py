@@ -9,13 +9,8 @@ from rollbook.functions.terms import parse_term
 from rollbook.functions.text import alphabetical
 from rollbook.operators.joins import lookup_few
 from rollbook.operators.ranking import top_per_group, top_rows
-from rollbook.registry.enrollments import (
-    PER_CLASS,
-    PER_COURSE,
-    PER_TERM,
-    valid_enrollments,
-    well_formed,
-)
+from rollbook.registry.counts import PER_CLASS, PER_COURSE, PER_TERM
+from rollbook.registry.enrollments import valid_enrollments, well_formed
 from rollbook.registry.tables import COURSES, ENROLLMENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, partitions_of

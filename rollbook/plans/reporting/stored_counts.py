@@ -9,14 +9,18 @@ from rollbook.functions.terms import terms_of_year
 from rollbook.operators.counts import StoredCount
 from rollbook.operators.joins import union_all
 from rollbook.operators.merging import net_changes
-from rollbook.registry.enrollments import (
-    CHANGE_ORDER,
+from rollbook.registry.counts import (
     HEADLINE_COUNTS,
-    KEY,
     PER_CLASS,
     PER_COURSE,
     PER_STUDENT_TERM,
     PER_TERM,
+    holds_count,
+    write_counts,
+)
+from rollbook.registry.enrollments import (
+    CHANGE_ORDER,
+    KEY,
     counted_changes,
     valid_enrollments,
     well_formed,
@@ -59,11 +63,13 @@ def current_year_counts(
 ) -> DataFrame:
     """Count each course's enrollments in the year of ``today``.
 
-    The stored table ``per_class`` has all terms, so it doesn't go stale at New Year. It is laid out
-    by term, and the year is applied as a filter that skips the other terms' files.
+    The stored table ``per_class`` has all terms, so it is counted again only when the enrollments
+    change and not at New Year. The year is a filter that skips the other terms' files.
     """
-    classes = _store(PER_CLASS, Inputs(spark, input_dir), Outputs(spark, output_dir))
-    this_year = classes.where(F.col("term").isin(terms_of_year(today.year)))
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    if not holds_count(outputs, PER_CLASS, inputs.fingerprint(ENROLLMENTS)):
+        _store(PER_CLASS, inputs, outputs)
+    this_year = outputs.read(PER_CLASS.name).where(F.col("term").isin(terms_of_year(today.year)))
     return PER_COURSE.roll_up(PER_CLASS, this_year)
 
 
@@ -80,23 +86,20 @@ def refresh_stored_counts(
     enrollments, export = inputs.read(ENROLLMENTS), inputs.fingerprint(ENROLLMENTS)
     changes = counted_changes(inputs.read(ENROLLMENT_CHANGES))
 
-    def stamp() -> list[str]:
-        """Ties the ledger of changes to the export and to the very counts that it went into."""
-        return [export, *(path for c in HEADLINE_COUNTS for path in outputs.paths(c.name))]
-
-    if outputs.notes.get("refreshed_counts") != stamp():
-        valid = materialize(valid_enrollments(enrollments))
-        outputs.write_all({count.name: count.count(valid) for count in HEADLINE_COUNTS})
+    refreshed = f"{export} with {APPLIED_CHANGES}"
+    if not all(holds_count(outputs, count, refreshed) for count in HEADLINE_COUNTS):
+        if missing := [c for c in HEADLINE_COUNTS if not holds_count(outputs, c, export)]:
+            valid = materialize(valid_enrollments(enrollments))
+            write_counts(outputs, {count: count.count(valid) for count in missing}, export)
+            outputs.publish()
         outputs.create(APPLIED_CHANGES, changes.schema)
-        outputs.publish(refreshed_counts=stamp())
 
     applied = outputs.read(APPLIED_CHANGES)
     net = net_changes(well_formed(enrollments), applied, changes, CHANGE_ORDER)
-    outputs.write_all(
-        {c.name: c.laid_out(c.adjust(outputs.read(c.name), net)) for c in HEADLINE_COUNTS}
-    )
+    adjusted = {count: count.adjust(outputs.read(count.name), net) for count in HEADLINE_COUNTS}
+    write_counts(outputs, adjusted, refreshed)
     outputs.append(APPLIED_CHANGES, net.drop("delta"))
-    outputs.publish(refreshed_counts=stamp())
+    outputs.publish()
     stacked = union_all(
         outputs.read(count.name)
         .withColumnRenamed(count.total, "total")
@@ -108,6 +111,6 @@ def refresh_stored_counts(
 
 def _store(count: StoredCount, inputs: Inputs, outputs: Outputs) -> DataFrame:
     counts = count.count(valid_enrollments(inputs.read(ENROLLMENTS)))
-    outputs.write(count.name, count.laid_out(counts))
+    write_counts(outputs, {count: counts}, inputs.fingerprint(ENROLLMENTS))
     outputs.publish()
     return outputs.read(count.name)

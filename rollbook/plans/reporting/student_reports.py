@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.terms import latest_term
 from rollbook.operators.joins import lookup
 from rollbook.operators.ranking import with_dense_rank
-from rollbook.registry.enrollments import PER_STUDENT_TERM, valid_enrollments, well_formed
+from rollbook.registry.counts import PER_STUDENT_TERM
+from rollbook.registry.enrollments import valid_enrollments, well_formed
 from rollbook.registry.students import student_names
 from rollbook.registry.tables import COURSES, CREDIT_RANGE, ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs

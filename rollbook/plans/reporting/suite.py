@@ -1,26 +1,28 @@
 """The whole reporting deliverable as one resumable job."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.counts import StoredCount
 from rollbook.operators.joins import union_all
 from rollbook.plans.reporting.course_reports import REPORT_TERMS, course_by_term, term_column
 from rollbook.plans.reporting.student_reports import latest_enrollment, load_ranking
-from rollbook.registry.enrollments import (
+from rollbook.registry.counts import (
     HEADLINE_COUNTS,
     PER_COURSE,
     PER_STUDENT_TERM,
     PER_TERM,
-    valid_enrollments,
+    write_counts,
 )
+from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import COURSES, ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, Release
 
 _VALID = "valid_enrollments"
+_COUNTS = {count.name: count for count in HEADLINE_COUNTS}
 
 
 def run_reporting_suite(
@@ -39,7 +41,11 @@ def run_reporting_suite(
     pending = (same_input and outputs.notes["suite_pending"]) or list(steps)
     while pending:
         name, *pending = pending
-        outputs.write(name, steps[name]())
+        rows = steps[name]()
+        if name in _COUNTS:
+            write_counts(outputs, {_COUNTS[name]: rows}, inputs.fingerprint(ENROLLMENTS))
+        else:
+            outputs.write(name, rows)
         outputs.publish(suite_input=fingerprint, suite_pending=pending)
     return _figures(outputs)
 
@@ -47,21 +53,15 @@ def run_reporting_suite(
 def _steps(inputs: Inputs, stored: Release) -> dict[str, Callable[[], DataFrame]]:
     """How to build each table, in order. The export is cleaned once; later steps read that."""
     students, courses = inputs.read(STUDENTS), inputs.read(COURSES)
-
-    def counted(count: StoredCount) -> DataFrame:
-        return count.laid_out(count.count(stored.read(_VALID)))
-
-    def loads() -> DataFrame:
-        return stored.read(PER_STUDENT_TERM.name)
-
+    valid, loads = partial(stored.read, _VALID), partial(stored.read, PER_STUDENT_TERM.name)
     return {
         _VALID: lambda: valid_enrollments(inputs.read(ENROLLMENTS)),
-        PER_COURSE.name: lambda: counted(PER_COURSE),
-        PER_STUDENT_TERM.name: lambda: counted(PER_STUDENT_TERM),
-        PER_TERM.name: lambda: PER_TERM.laid_out(PER_TERM.roll_up(PER_STUDENT_TERM, loads())),
+        PER_COURSE.name: lambda: PER_COURSE.count(valid()),
+        PER_STUDENT_TERM.name: lambda: PER_STUDENT_TERM.count(valid()),
+        PER_TERM.name: lambda: PER_TERM.roll_up(PER_STUDENT_TERM, loads()),
         "load_ranking": lambda: load_ranking(loads(), students).drop("student_id"),
-        "course_by_term": lambda: course_by_term(stored.read(_VALID), courses, REPORT_TERMS),
-        "latest_enrollment": lambda: latest_enrollment(stored.read(_VALID), students, courses),
+        "course_by_term": lambda: course_by_term(valid(), courses, REPORT_TERMS),
+        "latest_enrollment": lambda: latest_enrollment(valid(), students, courses),
     }
 
 

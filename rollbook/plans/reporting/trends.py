@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.registry.enrollments import PER_STUDENT_TERM, valid_enrollments, well_formed
+from rollbook.registry.counts import PER_STUDENT_TERM
+from rollbook.registry.enrollments import valid_enrollments, well_formed
 from rollbook.registry.tables import ENROLLMENTS, PROGRAMS, STUDENTS
 from rollbook.sources.inputs import Inputs
 

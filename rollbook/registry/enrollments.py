@@ -1,4 +1,4 @@
-"""Which enrollments and enrollment changes count, and the counts that are kept of them."""
+"""Which enrollments and enrollment changes count, and why the others don't."""
 
 from collections.abc import Mapping
 
@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.terms import is_term, stored_term
 from rollbook.operators.constraints import first_broken, row_rules, with_parents_marked
-from rollbook.operators.counts import StoredCount
 from rollbook.registry.tables import ENROLLMENTS
 
 KEY = ENROLLMENTS.key
 CHANGE_ORDER = ("changed_at", "change_id")
 
-PER_COURSE = StoredCount("per_course", ("course_id",))
-PER_STUDENT_TERM = StoredCount("per_student_term", ("student_id", "term"), "total_courses")
-PER_TERM = StoredCount("per_term", ("term",), "total_enrollments")
-PER_CLASS = StoredCount("per_class", ("term", "course_id"))
-HEADLINE_COUNTS = (PER_COURSE, PER_STUDENT_TERM, PER_TERM)
-
 # How each rule of the enrollment table is reported, in order of precedence.
 _FAULTS = {
     "required": "missing_value",

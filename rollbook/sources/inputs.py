@@ -1,10 +1,10 @@
 """Input folders, read by declared schema."""
 
-import hashlib
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.sources.files import SharedPath
 from rollbook.sources.outputs import Release
 from rollbook.spec import TableSpec
 
@@ -33,8 +33,7 @@ class Inputs:
         if spec.name in self.release:
             rows = self.release.read(spec.name)
         else:
-            export = self.release.folder / f"{spec.name}.parquet"
-            rows = self.spark.read.schema(spec.supplied_schema).parquet(str(export))
+            rows = self.spark.read.schema(spec.supplied_schema).parquet(str(self._export(spec)))
         if spec.name in self._policies:
             rows = self._policies[spec.name](rows)
         return rows.select(*[f.name for f in spec.fields if not f.hidden and f.computed is None])
@@ -51,11 +50,11 @@ class Inputs:
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(str(pattern))
 
     def fingerprint(self, *specs: TableSpec) -> str:
-        """A digest that changes when one of the tables does. No rows are read for it."""
-        stamps = []
-        for spec in specs:
-            if spec.name in self.release:
-                stamps.extend(self.release.paths(spec.name))
-            else:
-                stamps.append((self.release.folder / f"{spec.name}.parquet").stamp())
-        return hashlib.sha256("\n".join(stamps).encode()).hexdigest()
+        """Text that changes when one of the tables does. No rows are read for it."""
+        return " ".join(
+            self.release.stamp(s.name) if s.name in self.release else self._export(s).stamp()
+            for s in specs
+        )
+
+    def _export(self, spec: TableSpec) -> SharedPath:
+        return self.release.folder / f"{spec.name}.parquet"

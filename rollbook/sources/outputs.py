@@ -12,6 +12,7 @@ Nothing is overwritten or deleted. One job at a time may write to a folder.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -56,6 +57,10 @@ class Release:
         """The Parquet folders that make up a table, for tools that read the files directly."""
         return [str(self.folder / part) for part in self._parts(name)]
 
+    def stamp(self, name: str) -> str:
+        """Text that changes whenever the table is written."""
+        return hashlib.sha256(" ".join(self._parts(name)).encode()).hexdigest()
+
     def read(self, name: str) -> DataFrame:
         """A table with the schema it was written with."""
         schema = StructType.fromJson(self._tables[name]["schema"])

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup, union_all
 from rollbook.operators.merging import net_changes
+from rollbook.registry.counts import PER_COURSE, PER_STUDENT_TERM
 from rollbook.registry.enrollments import (
     CHANGE_ORDER,
-    PER_COURSE,
-    PER_STUDENT_TERM,
     counted_changes,
     valid_enrollments,
     with_fault,

@@ -11,6 +11,17 @@ from rollbook.session import session_builder
 from tests.odd_registry import write_odd_registry
 from tests.support import write_registry
 
+# The tests run thousands of tiny Spark jobs, so their fixed cost is what counts.
+QUICK_ON_TINY_TABLES = {
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -22,8 +33,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/Havana")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "20")
+        .config(map=QUICK_ON_TINY_TABLES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -21,7 +21,8 @@ from rollbook.plans.changes.students import (
     swap_misfiled_names,
 )
 from rollbook.plans.quality.checks import check_foreign_keys
-from rollbook.registry.enrollments import HEADLINE_COUNTS
+from rollbook.plans.reporting.stored_counts import load_per_student
+from rollbook.registry.counts import HEADLINE_COUNTS
 from rollbook.registry.tables import COURSES, STUDENTS
 from rollbook.sources.outputs import Release
 from tests.odd_registry import write_odd_registry
@@ -107,11 +108,12 @@ def test_deletes_in_place_leave_no_orphans(spark, school_dir):
     assert spark.read.parquet(f"{school_dir}/enrollments.parquet").count() == 12
 
 
-def test_counts_after_a_cascade_equal_a_recount(spark, school_dir, output_dir):
+def test_counts_after_a_cascade_equal_a_recount_whether_stored_before_or_not(spark, school_dir):
     courses = [(1, "a", 5), (2, "b", None), (4, "c", 0)]
     write_file(Path(school_dir) / "courses.parquet", COURSES, courses)
-    delete_courses_cascade(spark, school_dir, output_dir)
-    release = Release(spark, output_dir)
+    load_per_student(spark, school_dir, school_dir)
+    delete_courses_cascade(spark, school_dir, school_dir)
+    release = Release(spark, school_dir)
     assert stored(release, "courses", "credits") == [5, None]
     assert rows_of(release.read("enrollments_deleted")) == [(4, 4, "13S2")]
     for count in HEADLINE_COUNTS:

@@ -78,10 +78,11 @@ def test_the_catalog_inventory_is_sorted(spark, small_dir):
 
 
 def test_the_clock_is_applied_to_stored_counts_when_they_are_read(spark, school_dir, output_dir):
+    current_year_counts(spark, school_dir, output_dir)
     counts = current_year_counts(spark, school_dir, output_dir, today=date(2013, 1, 1))
     assert rows_of(counts) == [(4, 1)]
     assert "In(term, [13S1,13S2])" in final_plan(counts)
-    assert Release(spark, output_dir).read("per_class").count() == 7
+    assert Release(spark, output_dir).number == 1
 
 
 def test_a_refresh_applies_each_change_once_and_never_recounts(spark, tmp_path, monkeypatch):
