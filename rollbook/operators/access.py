@@ -60,64 +60,6 @@ def object_verdicts(held: DataFrame, objects: DataFrame) -> DataFrame:
     return deny_wins(covered, "principal_name", "object_id")
 
 
-def count_objects(entries: DataFrame, memberships: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per principal, the numbers of ``readable_objects`` and ``denied_objects``.
-
-    Neither a schema's objects nor a large role's entries are ever listed per principal. A principal
-    starts from the totals of its *base*, the holder with the most claims, which are worked out once
-    for all its members. Only the claims of its other holders are then held against the base.
-    """
-    claims = materialize(_claims(entries, objects))
-    themselves = entries.select(F.col("holder").alias("principal_name"), "holder").distinct()
-    weights = claims.groupBy("holder").agg(F.count("*").alias("weight"))
-    holders = materialize(lookup(memberships.union(themselves), weights, "holder", "inner"))
-    heaviest = F.max(F.struct("weight", "holder"))["holder"].alias("base")
-    bases = holders.groupBy("principal_name").agg(heaviest)
-    others = lookup(holders, bases, "principal_name").where(F.col("holder") != F.col("base"))
-
-    base_claims = claims.withColumnRenamed("holder", "base")
-    offered = fan_out(materialize(others), claims, "holder").drop("holder", "weight").distinct()
-    added = lookup(offered, base_claims, base_claims.columns, "left_anti", nulls_match=True)
-
-    siblings = ["base", "measure", "parent_id"]
-    whole, singles = F.max("size"), F.count("object_id")
-    in_base = base_claims.groupBy(*siblings).agg(
-        F.greatest(whole, singles).alias("base_count"), singles.alias("base_singles")
-    )
-    beyond = added.groupBy("principal_name", *siblings).agg(
-        whole.alias("whole"), singles.alias("singles")
-    )
-    compared = lookup(beyond, in_base, siblings, nulls_match=True).fillna(0)
-    together = F.greatest("base_count", "whole", F.col("singles") + F.col("base_singles"))
-    gains = compared.withColumn("objects", together - F.col("base_count"))
-    base_totals = in_base.groupBy("base", "measure").agg(F.sum("base_count").alias("objects"))
-
-    covered, denied = (
-        F.sum(F.when(F.col("measure") == measure, F.col("objects")).otherwise(0))
-        for measure in ("covered", "denied")
-    )
-    return (
-        union_all([lookup(bases, base_totals, "base", "inner"), gains])
-        .groupBy("principal_name")
-        .agg((covered - denied).alias("readable_objects"), denied.alias("denied_objects"))
-    )
-
-
-def _claims(entries: DataFrame, objects: DataFrame) -> DataFrame:
-    """What each holder has ``covered`` and ``denied``, told apart by ``measure``.
-
-    A claim is on one ``object_id`` or, where that is null, on all ``size`` objects of a parent.
-    """
-    siblings = objects.groupBy(*SCOPES[1:]).agg(F.count("*").alias("size"))
-    targets = union_all([with_scopes(siblings, SCOPES[1:]), with_scopes(objects, SCOPES[:1])])
-    measures = F.when(F.col("is_deny"), F.lit(["covered", "denied"])).otherwise(F.lit(["covered"]))
-    return (
-        fan_out(entries, targets, "scope_id")
-        .select("holder", F.explode(measures).alias("measure"), "parent_id", "object_id", "size")
-        .distinct()
-    )
-
-
 def entries_at_the_time(
     requests: DataFrame, entry_log: DataFrame, membership_log: DataFrame, order: Sequence[str]
 ) -> DataFrame:

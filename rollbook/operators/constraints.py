@@ -130,6 +130,14 @@ def orphans(rows: DataFrame, fk: ForeignKey, parent: DataFrame) -> DataFrame:
     return lookup(referring, parent.select(fk.column), fk.column, "left_anti")
 
 
+def refuse_violations(violations: Iterable[DataFrame]) -> None:
+    """Raise :class:`ConstraintViolation` if any of these one-column frames names a broken rule."""
+    named = union_all(rows.toDF("rule") for rows in violations)
+    counts = dict(sorted(named.groupBy("rule").count().collect()))
+    if counts:
+        raise ConstraintViolation(f"violations per rule: {counts}")
+
+
 def require_integrity(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> None:
     """Raise :class:`ConstraintViolation` unless all primary keys and references hold."""
     faults = {}
@@ -137,10 +145,7 @@ def require_integrity(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec
         faults[f"key of {spec.name}"] = bad_keys(tables[spec.name], spec)
         for fk in spec.foreign_keys:
             faults[f"{spec.name}.{fk.column}"] = orphans(tables[spec.name], fk, tables[fk.parent])
-    labelled = union_all(rows.select(F.lit(name).alias("name")) for name, rows in faults.items())
-    counts = dict(labelled.groupBy("name").count().collect())
-    if counts:
-        raise ConstraintViolation(f"violations per constraint: {counts}")
+    refuse_violations(rows.select(F.lit(rule)) for rule, rows in faults.items())
 
 
 def with_repeats_marked(

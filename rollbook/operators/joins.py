@@ -37,6 +37,7 @@ def lookup(
     matched = [f"_matched_{key}" for key in keys]
     equals = "<=>" if nulls_match else "="
     conditions = [f"`{key}` {equals} `{match}`" for key, match in zip(keys, matched)]
+    # The seed keeps two lookups in a row on one key from sharing a partitioning.
     seed = len(rows.columns)
     conditions.append(f"hash(`{keys[0]}`, {seed}) = hash(`{matched[0]}`, {seed})")
     renamed = table.withColumnsRenamed(dict(zip(keys, matched)))
@@ -77,12 +78,12 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1024)
             F.ceil(F.count_if("is_left") / tile_rows).alias("_left_bands"),
             F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_right_bands"),
         )
-        .where(F.col("_left_bands") * F.col("_right_bands") > 1)
+        .where(F.greatest("_left_bands", "_right_bands") > 1)
     )
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         sized = lookup(rows, large_keys, key).fillna(1, ["_left_bands", "_right_bands"])
-        return sized.select(
+        return sized.where(F.col(f"_{other}_bands") > 0).select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_bands")).alias(f"_{own}_band"),
             F.explode(F.sequence(F.lit(0), F.col(f"_{other}_bands") - 1)).alias(f"_{other}_band"),

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.constraints import (
+    all_broken,
     compared,
     first_broken,
+    refuse_violations,
     row_rules,
     with_parents_marked,
     with_repeats_marked,
 )
+from rollbook.operators.joins import union_all
+from rollbook.sources.outputs import Outputs
 from rollbook.spec import TableSpec
 
 SURPLUS_COPY = "surplus_copy"
@@ -35,10 +39,29 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataF
     return with_computed(rows.select(*supplied, *keep), spec).select(*spec.columns, *keep)
 
 
+def insert_rows(
+    table: DataFrame, rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The table with ``rows`` added, all or nothing. Faults already in the table block nothing.
+
+    Raises:
+        ConstraintViolation: A new row breaks a rule, lacks a parent, or repeats a unique value.
+    """
+    table, new = conform(table, spec), _in_stored_spelling(conform(rows, spec), spec)
+    marked, reference_rules = with_parents_marked(new, spec.foreign_keys, parents)
+    violations = [marked.select(F.explode(all_broken(row_rules(spec) | reference_rules)))]
+    both = union_all([table, new.withColumn("_is_new", F.lit(True))])
+    for name, columns in {"key": spec.key, **{column: [column] for column in spec.unique}}.items():
+        values = both.groupBy(*[compared(spec[column]) for column in columns])
+        clashes = values.agg(((F.count("*") > 1) & F.bool_or("_is_new")).alias("clash"))
+        violations.append(clashes.where("clash").select(F.lit(f"repeated_{name}")))
+    refuse_violations(violations)
+    return both.drop("_is_new")
+
+
 def count_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The distinct rows in their stored spelling, each with its number of ``copies``."""
-    spelled = rows.withColumns({f.name: f.stored_as(f.name) for f in spec.fields if f.stored_as})
-    return spelled.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return _in_stored_spelling(rows, spec).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def judge_rows(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,7 +82,23 @@ def judge_rows(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame
     return judged
 
 
-def with_surplus_copies(judged: DataFrame) -> DataFrame:
+def quarantine_of(table: str) -> str:
+    """The name of the table that holds a table's rejected rows."""
+    return f"{table}_quarantine"
+
+
+def write_judged(outputs: Outputs, spec: TableSpec, judged: DataFrame) -> DataFrame:
+    """Write rows without a ``reason`` to their table, once each, and the rest to its quarantine."""
+    rows, quarantine = with_computed(_with_surplus_copies(judged), spec), quarantine_of(spec.name)
+    table = F.when(F.isnull("reason"), spec.name).otherwise(quarantine)
+    return outputs.write_split(rows, table, {spec.name: spec.columns, quarantine: judged.columns})
+
+
+def _in_stored_spelling(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.withColumns({f.name: f.stored_as(f.name) for f in spec.fields if f.stored_as})
+
+
+def _with_surplus_copies(judged: DataFrame) -> DataFrame:
     """Add a rejected row for the extra copies of each good row, since only one of them loads."""
     verdict = F.struct("copies", "reason")
     surplus = F.struct((F.col("copies") - 1).alias("copies"), F.lit(SURPLUS_COPY).alias("reason"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold_non_empty
 from rollbook.operators.joins import lookup
+from rollbook.operators.loading import quarantine_of
 from rollbook.operators.merging import merge_changes
 from rollbook.registry.enrollments import (
     CHANGE_ORDER,
@@ -15,13 +16,7 @@ from rollbook.registry.enrollments import (
     well_formed,
 )
 from rollbook.registry.identity import last_identity, with_identity
-from rollbook.registry.tables import (
-    APPLICATIONS,
-    CONTACTS,
-    ENROLLMENT_CHANGES,
-    ENROLLMENTS,
-    quarantine_of,
-)
+from rollbook.registry.tables import APPLICATIONS, CONTACTS, ENROLLMENT_CHANGES, ENROLLMENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
 from rollbook.sources.scratch import materialize

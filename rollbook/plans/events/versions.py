@@ -20,6 +20,7 @@ from rollbook.operators.history import (
     with_period,
 )
 from rollbook.operators.joins import union_all
+from rollbook.operators.loading import quarantine_of
 from rollbook.operators.ranking import first_per_key
 from rollbook.registry.events import (
     HISTORY,
@@ -30,7 +31,7 @@ from rollbook.registry.events import (
     write_fault,
     write_timeline,
 )
-from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS, quarantine_of
+from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
 from rollbook.sources.scratch import materialize

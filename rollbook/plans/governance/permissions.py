@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.access import (
     SCOPES,
-    count_objects,
     deny_wins,
     entries_at_the_time,
     held_entries,
@@ -16,6 +15,7 @@ from rollbook.operators.access import (
     object_verdicts,
     with_scopes,
 )
+from rollbook.operators.access_counts import count_objects
 from rollbook.operators.joins import fan_out, lookup
 from rollbook.registry.catalog import READABLE_TYPES, objects_of_type, with_parents
 from rollbook.registry.security import (

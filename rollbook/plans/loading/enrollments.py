@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup, mark_present
-from rollbook.operators.loading import SURPLUS_COPY, count_copies
-from rollbook.plans.loading.rebuild import write_judged
+from rollbook.operators.loading import SURPLUS_COPY, count_copies, write_judged
 from rollbook.registry.enrollments import KEY, well_formed, with_fault
 from rollbook.registry.tables import COURSES, ENROLLMENT_CHANGES, ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs

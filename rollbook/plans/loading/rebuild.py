@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import union_all
-from rollbook.operators.loading import judge_rows, with_computed, with_surplus_copies
-from rollbook.registry.tables import REGISTRY, quarantine_of
+from rollbook.operators.loading import judge_rows, quarantine_of, write_judged
+from rollbook.registry.tables import REGISTRY
 from rollbook.session import run_concurrently
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
@@ -37,14 +37,6 @@ def rebuild_registry(
     return union_all(_load_figures(outputs, spec) for spec in REGISTRY)
 
 
-def write_judged(outputs: Outputs, spec: TableSpec, judged: DataFrame) -> DataFrame:
-    """Write rows without a ``reason`` to their table, once each, and the rest to its quarantine."""
-    rows = with_computed(with_surplus_copies(judged), spec)
-    table = F.when(F.isnull("reason"), spec.name).otherwise(quarantine_of(spec.name))
-    columns = {spec.name: spec.columns, quarantine_of(spec.name): judged.columns}
-    return outputs.write_split(rows, table, columns)
-
-
 def _parents_first(specs: Sequence[TableSpec]) -> Iterator[list[TableSpec]]:
     """Groups of tables that refer only to tables of earlier groups."""
     sorter = TopologicalSorter({s.name: [fk.parent for fk in s.foreign_keys] for s in specs})

@@ -15,9 +15,9 @@ from rollbook.operators.constraints import (
     with_sharing_rows,
 )
 from rollbook.operators.joins import mark_present, union_all
-from rollbook.operators.loading import conform, with_computed
+from rollbook.operators.loading import conform, quarantine_of, with_computed
 from rollbook.registry.identity import last_identity, with_identity
-from rollbook.registry.tables import APPLICATIONS, CONTACTS, PROGRAMS, STUDENTS, quarantine_of
+from rollbook.registry.tables import APPLICATIONS, CONTACTS, PROGRAMS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
 from rollbook.sources.scratch import materialize

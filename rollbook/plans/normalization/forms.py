@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import fold, fold_non_empty
 from rollbook.operators.constraints import first_broken, require_integrity
 from rollbook.operators.joins import lookup, union_all
+from rollbook.operators.loading import quarantine_of
 from rollbook.operators.normalization import (
     Split,
     dependent_values,
@@ -13,13 +14,7 @@ from rollbook.operators.normalization import (
     list_entries,
     with_conflicts_marked,
 )
-from rollbook.registry.tables import (
-    APPLICATIONS,
-    CONTACTS,
-    PROGRAMS,
-    STUDENT_LANGUAGES,
-    quarantine_of,
-)
+from rollbook.registry.tables import APPLICATIONS, CONTACTS, PROGRAMS, STUDENT_LANGUAGES
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
 from rollbook.spec import Field, ForeignKey, OnDelete, TableSpec

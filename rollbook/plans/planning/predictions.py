@@ -58,30 +58,18 @@ def forecast_course_demand(spark: SparkSession, input_dir: str, *, term: str = "
     One linear model on logarithms serves all courses. It learns how the same semester of recent
     years followed from the terms before it, which captures growth and the rhythm of semesters.
     """
-    target = TERMS.index(parse_term(term))
     valid = valid_enrollments(Inputs(spark, input_dir).read(ENROLLMENTS))
-    dated = valid.select("course_id", (target - term_index("term")).alias("terms_back"))
-    totals = [
-        F.count_if(F.col("terms_back") == back).alias(f"back_{back}")
-        for back in range(2 * TRAINING_YEARS + LOOKBACK_TERMS + 1)
-    ]
-    courses = dated.groupBy("course_id").agg(F.max("terms_back").alias("age"), *totals)
-    courses = materialize(courses.where(F.col("age") > 0))
-
-    def seen_from(back: int) -> Column:
-        """A course's totals from ``back`` terms before the target on, if it existed by then."""
-        earlier = F.array(*[f"back_{back + lag}" for lag in range(LOOKBACK_TERMS + 1)])
-        return F.when(F.col("age") > back, earlier)
+    courses = materialize(_recent_totals(valid, TERMS.index(parse_term(term))))
 
     outcome, *lags = [F.col("totals")[lag] for lag in range(LOOKBACK_TERMS + 1)]
     features = [*map(F.log1p, lags[:4]), F.log1p(sum(lags[:2])), F.log1p(sum(lags)), F.lit(1.0)]
     same_as_last_term = [1.0] + [0.0] * (len(features) - 1)
-    past_years = F.array(*[seen_from(2 * year) for year in range(1, TRAINING_YEARS + 1)])
+    past_years = F.array(*[_totals_from(2 * year) for year in range(1, TRAINING_YEARS + 1)])
     examples = courses.select(F.explode(F.array_compact(past_years)).alias("totals"))
     weights = fit_least_squares(examples, features, F.log1p(outcome), same_as_last_term)
 
     predicted = F.expm1(F.greatest(weighted_sum(features, weights), F.lit(0.0)))
-    return courses.withColumn("totals", seen_from(0)).select(
+    return courses.withColumn("totals", _totals_from(0)).select(
         "course_id",
         lags[0].alias("previous_total"),
         outcome.alias("actual_total"),
@@ -89,6 +77,23 @@ def forecast_course_demand(spark: SparkSession, input_dir: str, *, term: str = "
     )
 
 
+def _recent_totals(valid: DataFrame, target: int) -> DataFrame:
+    """Per course older than the target term: its ``age`` in terms, and ``back_<n>`` totals."""
+    dated = valid.select("course_id", (target - term_index("term")).alias("terms_back"))
+    totals = [
+        F.count_if(F.col("terms_back") == back).alias(f"back_{back}")
+        for back in range(2 * TRAINING_YEARS + LOOKBACK_TERMS + 1)
+    ]
+    courses = dated.groupBy("course_id").agg(F.max("terms_back").alias("age"), *totals)
+    return courses.where(F.col("age") > 0)
+
+
+def _totals_from(back: int) -> Column:
+    """The total ``back`` terms before the target and those before it, if the course is older."""
+    totals = F.array(*[f"back_{back + lag}" for lag in range(LOOKBACK_TERMS + 1)])
+    return F.when(F.col("age") > back, totals)
+
+
 def suggest_next_courses(
     spark: SparkSession, input_dir: str, *, term: str = "25S2", count: int = 5
 ) -> DataFrame:

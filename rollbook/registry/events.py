@@ -13,7 +13,8 @@ from rollbook.functions.json_text import is_json, json_scalar
 from rollbook.functions.times import instant
 from rollbook.operators.history import with_period
 from rollbook.operators.joins import union_all
-from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS, quarantine_of
+from rollbook.operators.loading import quarantine_of
+from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, Release
 

@@ -199,8 +199,3 @@ APP_EVENTS = TableSpec(
     key=("event_id",),
     checks=APP_EVENT_WRITES.checks,
 )
-
-
-def quarantine_of(table: str) -> str:
-    """The name of the table that holds a table's rejected rows."""
-    return f"{table}_quarantine"

@@ -29,7 +29,10 @@ ACCEPTED, REJECTED = "accepted_enrollments", "rejected_enrollments"
 def stream_course_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``live_course_counts`` current as enrollments come and go; empty courses drop out."""
+    """Keep ``live_course_counts`` current as enrollments come and go; empty courses drop out.
+
+    The enrollments are counted once. Each batch then rewrites the counts with its net effect.
+    """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     opening = _opening_enrollments(inputs, outputs)
     if COURSE_COUNTS not in outputs:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from rollbook.functions.times import month_start
 from rollbook.operators.history import merge_writes, with_period
 from rollbook.operators.joins import union_all
+from rollbook.operators.loading import quarantine_of
 from rollbook.registry.events import (
     CURRENT,
     HISTORY,
@@ -19,7 +20,7 @@ from rollbook.registry.events import (
     version_table,
     write_documents,
 )
-from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS, quarantine_of
+from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS
 from rollbook.session import run_concurrently
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, no_rows, partitions_of

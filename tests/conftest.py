@@ -14,6 +14,8 @@ from tests.support import write_registry
 # The tests run thousands of tiny Spark jobs, so their fixed cost is what counts.
 QUICK_ON_TINY_TABLES = {
     "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "4g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.shuffle.sort.bypassMergeThreshold": "1",
     "spark.sql.codegen.cache.maxEntries": "4000",

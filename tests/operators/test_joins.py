@@ -58,6 +58,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
 
 
 def test_fan_out_equals_a_plain_join(spark):
+    """Keys 1 and 2 are large on both sides, 3 only on the left, and 7 on neither."""
     left = frame(spark, "key int, a int", [(n % 4 or None, n % 50) for n in range(80)] + [(7, 0)])
     right = frame(spark, "key int, b int", [(n % 3 or None, n) for n in range(40)] + [(7, 0)])
     assert bag_of(fan_out(left, right, "key", tile_rows=4)) == bag_of(left.join(right, "key"))

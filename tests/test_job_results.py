@@ -1,5 +1,8 @@
 """Every job with a fixed result against its SQL definition."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from rollbook.jobs import all_jobs
@@ -11,11 +14,27 @@ FIXED = [name for name, job in JOBS.items() if sql_definition(job)]
 OPEN = sorted(set(JOBS) - set(FIXED))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run several at a time: on tiny tables a job mostly waits."""
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(JOBS[name], JOBS[name](spark, folder), folder)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["tables"], test.callspec.params["name"]) for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (tables, name): pool.submit(compare, name, request.getfixturevalue(tables))
+        for tables, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", FIXED)
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_result_equals_the_sql_definition(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name], JOBS[name](spark, folder), folder)
+def test_result_equals_the_sql_definition(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize("name", OPEN)
