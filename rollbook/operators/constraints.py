@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import is_integer_text, parse_integer
 from rollbook.functions.text import fold
-from rollbook.operators.joins import lookup, mark_present, union_all
+from rollbook.operators.joins import lookup, mark_present, salted_lookup, union_all
 from rollbook.spec import Check, Field, ForeignKey, TableSpec
 
 Rules = dict[str, Column]
@@ -127,7 +127,7 @@ def with_sharing_rows(rows: DataFrame, field: Field) -> DataFrame:
 def orphans(rows: DataFrame, fk: ForeignKey, parent: DataFrame) -> DataFrame:
     """The rows whose reference is set and has no parent."""
     referring = rows.where(F.isnotnull(fk.column))
-    return lookup(referring, parent.select(fk.column), fk.column, "left_anti")
+    return salted_lookup(referring, parent.select(fk.column), [fk.column], "left_anti")
 
 
 def refuse_violations(violations: Iterable[DataFrame]) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.constraints import ConstraintViolation
-from rollbook.operators.joins import lookup, mark_present
+from rollbook.operators.joins import lookup, mark_present, salted_lookup
 from rollbook.spec import OnDelete, TableSpec
 
 
@@ -49,7 +49,7 @@ def delete_rows(
         for child, fk in references:
             rows, keys = after[child], deleted.select(fk.column)
             if fk.on_delete is OnDelete.CASCADE:
-                after[child] = lookup(rows, keys, fk.column, "left_anti")
+                after[child] = salted_lookup(rows, keys, [fk.column], "left_anti")
                 pending.append((child, lookup(rows, keys, fk.column, "left_semi")))
             elif fk.on_delete is OnDelete.SET_NULL:
                 after[child] = clear_references(rows, keys).drop("cleared")

@@ -44,7 +44,7 @@ def longest_chains(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     nodes whose bound stops rising are settled and drop out. Lengths have no gaps, so once a pass
     settles no node at its last length, only those that reach a cycle are left.
     """
-    edges = materialize(edges.distinct())
+    edges = materialize(edges)
     rising = edges.select("node", F.lit(1).alias("length")).distinct()
     settled = []
     for bound in count(1 + HOPS_PER_PASS, HOPS_PER_PASS):
@@ -69,7 +69,7 @@ def linked_groups(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     Rows are linked by an equal non-null value in one of ``columns``. Each row is tied only to the
     first row with its value, which connects the same groups with no more edges than values.
     """
-    values = rows.select(key, F.posexplode(F.array(*columns))).dropna()
+    values = rows.select(key, F.posexplode(F.array(*columns))).dropna().distinct()
     shared = values.groupBy("pos", "col").agg(F.min(key).alias("first"), F.max(key).alias("last"))
     ties = lookup(values, shared.where(F.col("first") < F.col("last")), ["pos", "col"], "inner")
     labels = materialize(components(ties.select(key, "first").toDF("node", "neighbor")))

@@ -10,8 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.sketches import frequent_values
+
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
+# No key with under about this share of the rows is salted, which bounds the list of salted keys.
+_LOWEST_SALTED_SHARE = 0.001
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null."""
@@ -34,6 +39,8 @@ def lookup(
     hot keys can always be split.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")
     matched = [f"_matched_{key}" for key in keys]
     equals = "<=>" if nulls_match else "="
     conditions = [f"`{key}` {equals} `{match}`" for key, match in zip(keys, matched)]
@@ -45,6 +52,25 @@ def lookup(
     return joined if how in _FILTERING_JOINS else joined.drop(*matched)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """:func:`lookup` for raw ``rows`` whose exact copies cannot be merged first.
+
+    Copies compress to almost nothing, so adaptive execution, which goes by bytes, overlooks them.
+    One scan with a sketch finds the keys that would fill two partitions. Their rows are spread by
+    the task that read them, and their row of ``table`` is sent to every partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*keys)
+    share = max(2 / partitions, _LOWEST_SALTED_SHARE)
+    hot = frequent_values(rows.select(key_hash.alias("key_hash")), "key_hash", share).collect()
+    if not hot:
+        return lookup(rows, table, keys, how)
+    salts = F.when(key_hash.isin([row.key_hash for row in hot]), partitions).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_few(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a large ``table`` to ``rows`` of a bounded number, such as a top ten.
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup, union_all
+from rollbook.operators.joins import union_all
 from rollbook.operators.ranking import last_per_key
 from rollbook.sources.scratch import materialize
 
@@ -45,13 +45,9 @@ def net_changes(
     key = table.columns
     changed_keys = changes.select(*key).distinct()
     change = F.struct(*order, "present")
-
-    def touched(rows: DataFrame) -> DataFrame:
-        return lookup(rows, changed_keys, key, "left_semi")
-
     facts = [
-        touched(table).withColumn("in_table", F.lit(True)),
-        touched(applied).select(*key, change.alias("old")),
+        table.distinct().join(changed_keys, key, "left_semi").withColumn("in_table", F.lit(True)),
+        applied.join(changed_keys, key, "left_semi").select(*key, change.alias("old")),
         changes.select(*key, change.alias("new")),
     ]
     states = (

@@ -7,7 +7,7 @@ from rollbook.functions.terms import stored_term
 from rollbook.functions.text import contains_text
 from rollbook.operators.constraints import breaks
 from rollbook.operators.deletes import clear_references, delete_rows, delete_where, referenced_keys
-from rollbook.operators.joins import lookup, mark_present, union_all
+from rollbook.operators.joins import mark_present, salted_lookup, union_all
 from rollbook.operators.loading import conform
 from rollbook.registry.counts import HEADLINE_COUNTS, PER_STUDENT_TERM, holds_count, write_counts
 from rollbook.registry.enrollments import KEY, valid_enrollments
@@ -39,7 +39,7 @@ def delete_enrollments_by_key(
     deletes = inputs.read(ENROLLMENT_CHANGES).where(F.col("change_kind") == "delete")
     keys = deletes.select("student_id", "course_id", term_key).distinct()
     enrollments = inputs.read(ENROLLMENTS).select("*", term_key)
-    survivors = lookup(enrollments, keys, keys.columns, "left_anti")
+    survivors = salted_lookup(enrollments, keys, keys.columns, "left_anti")
     outputs.write(ENROLLMENTS.name, survivors.select(*KEY))
     outputs.publish()
     return outputs.read(ENROLLMENTS.name)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold
 from rollbook.operators.graphs import longest_chains, reachable
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, salted_lookup
 from rollbook.registry.catalog import CONTAINER_TYPES, find_objects, with_parents
 from rollbook.registry.tables import CATALOG_OBJECTS, OBJECT_DEPENDENCIES
 from rollbook.sources.inputs import Inputs
@@ -32,9 +32,9 @@ def direct_dependents(
     catalog = inputs.read(CATALOG_OBJECTS)
     uses = inputs.read(OBJECT_DEPENDENCIES).toDF("object_id", "target_id")
     targets = find_objects(catalog, schema, name).toDF("target_id")
-    uses_of_targets = lookup(uses, targets, "target_id", "left_semi")
-    dependents = lookup(uses_of_targets, catalog, "object_id", "inner")
-    return with_parents(dependents, catalog).select(
+    distinct_uses = lookup(uses.distinct(), targets, "target_id", "left_semi")
+    named = with_parents(lookup(distinct_uses, catalog, "object_id", "inner"), catalog)
+    return salted_lookup(uses, named, uses.columns, "inner").select(
         "target_id",
         F.col("parent_name").alias("referencing_schema"),
         F.col("object_name").alias("referencing_object"),
@@ -58,8 +58,8 @@ def broken_dependencies(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, input_dir)
     catalog = inputs.read(CATALOG_OBJECTS)
-    uses = inputs.read(OBJECT_DEPENDENCIES).toDF("user_id", "object_id")
-    dangling = lookup(uses, catalog.select("object_id"), "object_id", "left_anti").distinct()
+    uses = inputs.read(OBJECT_DEPENDENCIES).toDF("user_id", "object_id").distinct()
+    dangling = lookup(uses, catalog.select("object_id"), "object_id", "left_anti")
     per_user = dangling.groupBy(F.col("user_id").alias("object_id")).agg(
         F.count("object_id").alias("missing_objects"),
         F.bool_or(F.isnull("object_id")).alias("has_unresolved"),
@@ -75,7 +75,7 @@ def object_build_order(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     catalog = inputs.read(CATALOG_OBJECTS)
     uses = inputs.read(OBJECT_DEPENDENCIES).toDF("node", "neighbor")
-    uses = uses.where(F.col("node") != F.col("neighbor"))
+    uses = uses.where(F.col("node") != F.col("neighbor")).distinct()
     for end in uses.columns:
         uses = lookup(uses, catalog.select(F.col("object_id").alias(end)), end, "left_semi")
     buildable = catalog.where(~F.col("object_type").isin(*CONTAINER_TYPES))

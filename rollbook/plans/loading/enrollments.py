@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup, mark_present
 from rollbook.operators.loading import SURPLUS_COPY, count_copies, write_judged
-from rollbook.registry.enrollments import KEY, well_formed, with_fault
+from rollbook.registry.enrollments import KEY, valid_enrollments, well_formed, with_fault
 from rollbook.registry.tables import COURSES, ENROLLMENT_CHANGES, ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
@@ -56,7 +56,7 @@ def _judged_inserts(inputs: Inputs) -> DataFrame:
     parents = inputs.read_all(STUDENTS, COURSES)
     judged = with_fault(count_copies(once, ENROLLMENTS), parents, "fault")
     asked = well_formed(feed).select(*KEY).distinct()
-    taken = lookup(well_formed(inputs.read(ENROLLMENTS)), asked, KEY, "left_semi").distinct()
+    taken = valid_enrollments(inputs.read(ENROLLMENTS)).join(asked, asked.columns, "left_semi")
     fault = F.coalesce(
         "fault",
         F.when(F.col("taken"), "already_enrolled"),

@@ -22,7 +22,9 @@ from rollbook.registry.tables import (
     STUDENT_LANGUAGES,
     STUDENTS,
 )
+from rollbook.session import run_concurrently
 from rollbook.sources.inputs import Inputs
+from rollbook.spec import ForeignKey
 
 # The column of the registry that each typed form field is bound for.
 FORM_FIELD_TARGETS = {
@@ -109,13 +111,15 @@ def check_unique_values(spark: SparkSession, input_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find references without a parent, one row per child row and reference. Null passes."""
     tables = Inputs(spark, input_dir).read_all(*REGISTRY)
-    return union_all(
-        orphans(tables[spec.name], fk, tables[fk.parent]).select(
-            F.lit(spec.name).alias("table_name"),
+
+    def unmatched(reference: tuple[str, ForeignKey]) -> DataFrame:
+        child, fk = reference
+        return orphans(tables[child], fk, tables[fk.parent]).select(
+            F.lit(child).alias("table_name"),
             F.lit(fk.column).alias("column_name"),
             "student_id",
             F.col(fk.column).alias("missing_id"),
         )
-        for spec in REGISTRY
-        for fk in spec.foreign_keys
-    )
+
+    references = [(spec.name, fk) for spec in REGISTRY for fk in spec.foreign_keys]
+    return union_all(run_concurrently(spark, unmatched, references))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.terms import latest_term
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, salted_lookup
 from rollbook.operators.ranking import with_dense_rank
 from rollbook.registry.counts import PER_STUDENT_TERM
 from rollbook.registry.enrollments import valid_enrollments, well_formed
@@ -69,7 +69,7 @@ def latest_enrollment(enrollments: DataFrame, students: DataFrame, courses: Data
     """
     last_terms = enrollments.groupBy("student_id").agg(latest_term("term").alias("term"))
     named = last_terms.join(student_names(students), "student_id")
-    latest = lookup(enrollments, named, ["student_id", "term"], "inner").distinct()
+    latest = salted_lookup(enrollments, named, ["student_id", "term"], "inner").distinct()
     return lookup(latest, courses, "course_id", "inner").select("full_name", "course_name", "term")
 
 

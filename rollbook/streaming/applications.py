@@ -6,6 +6,7 @@ from rollbook.registry.identity import identity_note, last_identity, with_identi
 from rollbook.registry.tables import APPLICATIONS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
+from rollbook.streaming.copies import without_copies
 from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 NUMBERED = "numbered_applications"
@@ -28,6 +29,6 @@ def stream_application_identity(
         last = outputs.notes[counter]
         outputs.append(NUMBERED, with_identity(batch, STUDENTS, APPLICATIONS.key, last, outputs))
 
-    forms = inputs.stream(APPLICATIONS, pace.batch_bytes).dropDuplicates(["application_id"])
+    forms = without_copies(inputs.stream(APPLICATIONS, pace.batch_bytes), "application_id")
     run_stream(NUMBERED, forms, outputs, number, pace)
     return outputs.read(NUMBERED).select("application_id", "student_id")

@@ -10,6 +10,7 @@ from rollbook.registry.security import audited_records
 from rollbook.registry.tables import SECURITY_LOG
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, partitions_of
+from rollbook.streaming.copies import without_copies
 from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 AUDIT_TRAIL = "live_audit_trail"
@@ -41,5 +42,5 @@ def stream_audit_counts(
         stored = outputs.read(HOURLY.name).where(F.col("month").isin(months))
         outputs.append(HOURLY.name, HOURLY.adjust(stored, added), "month", replacing=months)
 
-    run_stream(AUDIT_TRAIL, audited_records(log).dropDuplicates(["log_id"]), outputs, record, pace)
+    run_stream(AUDIT_TRAIL, without_copies(audited_records(log), "log_id"), outputs, record, pace)
     return outputs.read(HOURLY.name).drop("month")

@@ -17,6 +17,7 @@ from rollbook.registry.enrollments import (
 from rollbook.registry.tables import COURSES, ENROLLMENT_CHANGES, ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, partitions_of
+from rollbook.streaming.copies import without_copies
 from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 OPENING = "opening_enrollments"
@@ -82,8 +83,7 @@ def stream_daily_term_changes(
     outputs = Outputs(spark, output_dir)
     feed = Inputs(spark, input_dir).stream(ENROLLMENT_CHANGES, pace.batch_bytes)
     daily = (
-        counted_changes(feed)
-        .dropDuplicates(["change_id"])
+        without_copies(counted_changes(feed), "change_id")
         .groupBy(F.to_date("changed_at").alias("change_day"), "term")
         .agg(F.count_if("present").alias("inserts"), F.count_if(~F.col("present")).alias("deletes"))
         .withColumn("net_change", F.col("inserts") - F.col("deletes"))
@@ -106,7 +106,7 @@ def stream_enrollment_validation(
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     parents = inputs.read_all(STUDENTS, COURSES)
     feed = inputs.stream(ENROLLMENT_CHANGES, pace.batch_bytes)
-    inserts = feed.where(F.col("change_kind") == "insert").dropDuplicates(["change_id"])
+    inserts = without_copies(feed.where(F.col("change_kind") == "insert"), "change_id")
     columns = dict.fromkeys([ACCEPTED, REJECTED], [*feed.columns, "status"])
 
     def sort_out(batch: DataFrame) -> None:

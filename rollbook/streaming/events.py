@@ -25,6 +25,7 @@ from rollbook.session import run_concurrently
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, no_rows, partitions_of
 from rollbook.sources.scratch import materialize
+from rollbook.streaming.copies import without_copies
 from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 DOCUMENTS = "live_event_documents"
@@ -42,7 +43,7 @@ def stream_validated_events(
     """
     outputs = Outputs(spark, output_dir)
     feed = Inputs(spark, input_dir).stream(APP_EVENT_WRITES, pace.batch_bytes)
-    writes = feed.where(carries_document()).dropDuplicates(["write_id"])
+    writes = without_copies(feed.where(carries_document()), "write_id")
 
     def sort_out(batch: DataFrame) -> None:
         write_documents(outputs, DOCUMENTS, batch, append=True)

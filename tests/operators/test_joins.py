@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import fan_out, lookup, lookup_few, mark_present
+from rollbook.operators.joins import fan_out, lookup, lookup_few, mark_present, salted_lookup
 from tests.support import bag_of, final_plan, frame, settings
 
 # What a cluster sees when no table is small enough to broadcast, scaled down to test size.
@@ -57,6 +57,21 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
         assert largest_task_share(lookup(rows, sizes, "key").where("value <> count")) < 0.2
 
 
+def test_keys_of_different_types_are_refused(spark, rows):
+    with pytest.raises(TypeError):
+        lookup(rows, spark.range(3).toDF("key"), "key")
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_a_salted_lookup_keeps_and_spreads_a_mass_of_copies(spark, how):
+    key = F.when(F.col("id") % 5 < 4, F.col("id") % 2).otherwise(F.col("id")).alias("key")
+    rows, table = spark.range(6000, numPartitions=8).select(key), spark.range(1, 3000).toDF("key")
+    with settings(spark, ALL_TABLES_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = salted_lookup(rows, table, ["key"], how)
+        assert bag_of(joined) == bag_of(rows.join(table, "key", how))
+        assert largest_task_share(joined) < 0.4
+
+
 def test_fan_out_equals_a_plain_join(spark):
     """Keys 1 and 2 are large on both sides, 3 only on the left, and 7 on neither."""
     left = frame(spark, "key int, a int", [(n % 4 or None, n % 50) for n in range(80)] + [(7, 0)])
