@@ -39,23 +39,23 @@ def net_changes(
 
     The state before is ``table`` with the changes in ``applied``. A change that is no later than
     one applied to its key is left out, so feeding the result back into ``applied`` makes a retry
-    harmless. The two large inputs are only filtered by the changed keys, and are not even shuffled
-    when Spark finds those few enough to broadcast.
+    harmless. ``table`` is asked only about keys that change for the first time, and is not even
+    shuffled when Spark finds those few enough to broadcast.
     """
     key = table.columns
-    changed_keys = changes.select(*key).distinct()
     change = F.struct(*order, "present")
-    facts = [
-        table.distinct().join(changed_keys, key, "left_semi").withColumn("in_table", F.lit(True)),
-        applied.join(changed_keys, key, "left_semi").select(*key, change.alias("old")),
-        changes.select(*key, change.alias("new")),
-    ]
-    states = (
-        union_all(facts)
+    earlier = applied.join(changes.select(*key).distinct(), key, "left_semi")
+    both = [earlier.select(*key, change.alias("old")), changes.select(*key, change.alias("new"))]
+    deciding = materialize(
+        union_all(both)
         .groupBy(*key)
-        .agg(*[F.max(column).alias(column) for column in ("in_table", "old", "new")])
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .where(F.isnull("old") | (F.col("new") > F.col("old")))
+        .select(*key, "new.*", F.col("old.present").alias("was_present"))
     )
-    existed = F.coalesce("old.present", "in_table", F.lit(False))
-    delta = F.col("new.present").cast("int") - existed.cast("int")
-    deciding = states.where(F.isnull("old") | (F.col("new") > F.col("old")))
-    return materialize(deciding.select(*key, "new.*", delta.alias("delta")))
+    first_changed = deciding.where(F.isnull("was_present")).select(*key)
+    found = table.distinct().join(first_changed, key, "left_semi")
+    known = deciding.join(found.withColumn("in_table", F.lit(True)), key, "left")
+    existed = F.coalesce("was_present", "in_table", F.lit(False))
+    delta = F.col("present").cast("int") - existed.cast("int")
+    return materialize(known.select(*key, *order, "present", delta.alias("delta")))

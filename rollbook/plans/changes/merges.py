@@ -71,8 +71,7 @@ def upsert_contacts(
         F.col("offered_phone").alias("phone"),
         F.lit("inserted").alias("outcome"),
     )
-    merged = updated.unionByName(inserted)
-    outputs.write(CONTACTS.name, merged.drop("outcome"))
+    merged = outputs.write_annotated(CONTACTS.name, updated.unionByName(inserted), CONTACTS.columns)
     outputs.publish()
     return merged
 

@@ -11,7 +11,6 @@ from rollbook.registry.enrollments import well_formed
 from rollbook.registry.tables import ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
-from rollbook.sources.scratch import materialize
 
 
 def atomic_age_increment(
@@ -76,10 +75,10 @@ def deactivate_lapsed_students(
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     lapse = Update("lapse", F.col("last_term") < parse_term(cutoff), {"active": F.lit(False)})
     enrolled = well_formed(inputs.read(ENROLLMENTS)).groupBy("student_id")
-    last_terms = materialize(enrolled.agg(latest_term("term").alias("last_term")))
+    last_terms = enrolled.agg(latest_term("term").alias("last_term"))
     students = inputs.read(STUDENTS).join(last_terms, "student_id", "left")
     marked = students.withColumn("changed", lapse.matches & ~F.col("active").eqNullSafe(False))
-    updated = apply_update(marked, lapse)
-    outputs.write(STUDENTS.name, conform(updated, STUDENTS))
+    updated = conform(apply_update(marked, lapse), STUDENTS, keep=["last_term", "changed"])
+    written = outputs.write_annotated(STUDENTS.name, updated, STUDENTS.columns)
     outputs.publish()
-    return updated.select("student_id", "last_term", "active", "changed")
+    return written.select("student_id", "last_term", "active", "changed")

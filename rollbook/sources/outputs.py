@@ -122,7 +122,8 @@ class Outputs(Release):
     ) -> DataFrame:
         """Send each row to the table that ``table`` names, all in one pass over ``rows``.
 
-        ``columns`` lists the columns of each table. Returns all of ``rows`` as read back.
+        ``columns`` lists the columns of each table. The files keep the other columns too, and all
+        of ``rows`` is returned as read back from them.
         """
         write = self._new_write()
         folder = self.folder / write
@@ -134,6 +135,10 @@ class Outputs(Release):
             self._record(name, schema, self._parts(name) + parts if append else parts)
         return self.spark.read.schema(rows.schema).parquet(str(folder)).select(*rows.columns)
 
+    def write_annotated(self, name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Write ``columns`` as a table, and return all of ``rows`` without computing them again."""
+        return self.write_split(rows, F.lit(name), {name: columns})
+
     def publish(self, **notes: Any) -> None:
         """Make everything written so far, and the given notes, visible to readers at once."""
         self.notes.update(notes)

@@ -90,9 +90,10 @@ def _partition_by_month(outputs: Outputs) -> None:
 def _revise(outputs: Outputs, name: str, changed: DataFrame) -> None:
     """Add the changed versions that belong in a table, and take out those they make outdated."""
     rows = changed.where(version_table() == name).select(*VERSION_TABLES[name], "month")
-    outdated = changed.where(F.col("effect") == _OUTDATED_BY.get(name))
-    months = partitions_of(outdated, "month")
-    if months:
+    months = []
+    if name in _OUTDATED_BY:
+        outdated = changed.where(F.col("effect") == _OUTDATED_BY[name])
+        months = partitions_of(outdated, "month")
         stored = outputs.read(name).where(F.col("month").isin(months))
         rows = rows.unionByName(stored.join(outdated, "write_id", "left_anti"))
     outputs.append(name, rows, partition_by="month", replacing=months)
