@@ -17,6 +17,9 @@ _FILTERING_JOINS = ("left_semi", "left_anti")
 # No key with under about this share of the rows is salted, which bounds the list of salted keys.
 _LOWEST_SALTED_SHARE = 0.001
 
+# The 64-bit words of a key filter. It passes one stranger in fifty at a million keys.
+_FILTER_WORDS = 1 << 18
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null."""
@@ -81,6 +84,25 @@ def lookup_few(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(needed, key, "left")
 
 
+def thinned(rows: DataFrame, keys: DataFrame, filter_words: int = _FILTER_WORDS) -> DataFrame:
+    """Drop most of the rows whose key is not among ``keys``, and no other, without a shuffle.
+
+    The keys are folded into a Bloom filter of at most ``filter_words`` rows, so the broadcast has
+    a fixed size however many keys there are. An exact join of what is left must follow.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.pmod(key_hash, F.lit(filter_words))
+    one = F.lit(1).cast("bigint")
+    first, second = (
+        F.call_function("shiftleft", one, F.shiftrightunsigned(key_hash, shift).cast("int"))
+        for shift in (52, 58)
+    )
+    bits = first.bitwiseOR(second)
+    key_filter = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(key_filter), passes, "left_semi")
+
+
 def mark_present(
     rows: DataFrame, keys: DataFrame, flag: str, nulls_match: bool = False
 ) -> DataFrame:

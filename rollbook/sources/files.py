@@ -21,6 +21,11 @@ class SharedPath:
     def __str__(self) -> str:
         return self.location
 
+    def uri(self) -> str:
+        """The absolute, escaped form with its scheme, for libraries other than Spark."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         system, path = self._resolve()
@@ -46,11 +51,15 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a small text file, which appears whole or not at all."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
         system, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
