@@ -39,6 +39,8 @@ _FURNITURE_NAMES = frozenset(
     "sidebar social sponsor sponsored subscribe widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
+# What can mark the article, strongest first: two elements, and any other that is named like them.
+_ARTICLE_MARKS = ("article", "main", "named")
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -48,15 +50,15 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class _Context:
     """What the open elements say about the text in them.
 
-    ``article`` is 3 in an article element, 2 in a main element and 1 in one named like them.
-    ``furniture`` numbers the innermost element of furniture.
+    ``marks`` has those of ``_ARTICLE_MARKS`` that it lies in, and ``furniture`` numbers the
+    innermost element of furniture.
     """
 
     tag: str = ""
     unseen: bool = False
     link: bool = False
     heading: int = 0
-    article: int = 0
+    marks: frozenset[str] = frozenset()
     furniture: int | None = None
 
 
@@ -81,25 +83,30 @@ def flatten(html: str) -> list[tuple]:
     # A form or a "with-sidebar" that holds the headline and most of the text wraps the page.
     wrappers = {n for n in parser.headlined if 2 * by_furniture[n] > by_furniture.total()}
     open_page = {None, *wrappers}
-    by_article: Counter = Counter()
-    for context, words, link_words in blocks:
-        by_article[context.article] += (len(words) - link_words) * (context.furniture in open_page)
-    # The strongest mark counts that holds a fair share of the text, and not just some teaser.
-    marks = [mark for mark, size in by_article.items() if size and 5 * size >= by_article.total()]
-    article = max(marks, default=0) or max(by_article, default=0) + 1
+    sizes = [(c.marks, len(words) - links) for c, words, links in blocks if c.furniture in open_page]
+    article = _article_mark(sizes)
     return [
         (
             " ".join(words),
             len(words),
             min(link_words, len(words)),
             context.heading,
-            context.article >= article,
+            article in context.marks,
             context.furniture not in open_page,
         )
         for context, words, link_words in blocks
     ]
 
 
+def _article_mark(sizes: list[tuple[frozenset[str], int]]) -> str | None:
+    """The strongest mark that holds a fifth of the words, and so is more than some teaser."""
+    total = sum(size for _, size in sizes)
+    for mark in _ARTICLE_MARKS:
+        if 5 * sum(size for marks, size in sizes if mark in marks) >= total:
+            return mark
+    return None
+
+
 class _Flattener(HTMLParser):
     """Collects ``blocks``, and the furniture by name only that is ``headlined`` like a page."""
 
@@ -163,13 +170,15 @@ class _Flattener(HTMLParser):
         if tag in ("h1", "main") and furniture is not None:
             if self._furniture_tags[furniture] not in _FURNITURE:
                 self.headlined.add(furniture)
-        named = bool(names & _ARTICLE_NAMES) and tag not in _INLINE
+        marks = outer.marks
+        if names & _ARTICLE_NAMES and tag not in _INLINE:
+            marks |= {tag if tag in _ARTICLE_MARKS else "named"}
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         return _Context(
             tag=tag,
             unseen=outer.unseen or hidden or tag in _UNSEEN,
             link=outer.link or (tag == "a" and "href" in attributes),
             heading=_HEADINGS.get(tag, outer.heading),
-            article=max(outer.article, {"article": 3, "main": 2}.get(tag, int(named))),
+            marks=marks,
             furniture=furniture,
         )

@@ -18,6 +18,8 @@ from rollbook.llm.html_blocks import BLOCK_TYPE, flatten
 from rollbook.llm.tasks import in_tasks
 from rollbook.llm.thresholds import DecisionTree, fit_decision_tree
 
+_FLAGS = ("in_furniture", "in_article", "beside_article", "is_headline")
+
 
 def labelled_blocks(spark: SparkSession) -> DataFrame:
     """The library's own small table: the blocks of a few made-up pages, labelled by hand."""
@@ -39,7 +41,7 @@ def learn_block_tree(labelled: DataFrame, max_depth: int = 8, max_pages: int = 5
     features = _features(blocks, F.col("pos"), _has_article(blocks))
     examples = sample.select("blocks", F.posexplode("blocks")).withColumns(features)
     table = examples.select(*features, F.col("col.main").cast("boolean").alias("main")).toPandas()
-    return fit_decision_tree(table.drop(columns="main"), table["main"], max_depth)
+    return fit_decision_tree(table.drop(columns="main"), table["main"], max_depth, _FLAGS)
 
 
 def extract_main_text(pages: DataFrame, tree: DecisionTree, html_column: str = "html") -> DataFrame:
@@ -69,13 +71,9 @@ def _has_article(blocks: Column) -> Column:
 
 def _features(blocks: Column, position: Column, has_article: Column) -> dict[str, Column]:
     own = blocks[position]
-    flags = {
-        "in_furniture": own["in_furniture"],
-        "in_article": own["in_article"],
-        "beside_article": has_article & ~own["in_article"].cast("boolean"),
-        "is_headline": own["heading"] == 1,
-    }
-    features = {name: flag.cast("int") for name, flag in flags.items()}
+    beside_article = has_article & ~own["in_article"].cast("boolean")
+    flags = (own["in_furniture"], own["in_article"], beside_article, own["heading"] == 1)
+    features = {name: flag.cast("int") for name, flag in zip(_FLAGS, flags)}
     for prefix, shift in (("", 0), ("previous_", -1), ("next_", 1)):
         block = F.get(blocks, position + shift)
         link_density = F.try_divide(block["link_words"], block["words"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -113,13 +113,21 @@ def fit_decision_list(
     return DecisionList(tuple(rules))
 
 
-def fit_decision_tree(table: pd.DataFrame, positive: pd.Series, max_depth: int) -> DecisionTree:
-    """Split on the greatest fall in Gini impurity until the rows agree. A tie is positive."""
-    condition = _best_condition(table, positive, _gini_gain) if max_depth else None
+def fit_decision_tree(
+    table: pd.DataFrame, positive: pd.Series, max_depth: int, asked_first: Sequence[str] = ()
+) -> DecisionTree:
+    """Split on the greatest fall in Gini impurity until the rows agree. A tie is positive.
+
+    The features ``asked_first`` are tried in their order before any other. On a small table that
+    keeps a chance pattern in a count from standing in for a flag that is known to matter.
+    """
+    choices = [table[[feature]] for feature in asked_first] + [table] if max_depth else []
+    conditions = (_best_condition(choice, positive, _gini_gain) for choice in choices)
+    condition = next(filter(None, conditions), None)
     if condition is None:
         return Leaf(bool(2 * positive.sum() >= len(positive)))
     met = condition.holds(table)
-    sides = [fit_decision_tree(table[side], positive[side], max_depth - 1) for side in (met, ~met)]
+    sides = [fit_decision_tree(table[s], positive[s], max_depth - 1, asked_first) for s in (met, ~met)]
     return sides[0] if sides[0] == sides[1] else Fork(condition, *sides)
 
 
