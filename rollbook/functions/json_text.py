@@ -1,33 +1,37 @@
 """Strict JSON (RFC 8259) over text columns.
 
 Spark's JSON functions are forgiving: they take single quotes, ignore trailing text, rewrite
-``1.50`` as ``1.5`` and return a nested object as if it were a string. These expressions close
-those gaps and still leave the parsing to Spark.
+``1.50`` as ``1.5`` and return a nested object as if it were a string. Yet they refuse very long
+numbers, very long names and deep nesting. These expressions close those gaps and still leave the
+parsing to Spark: a long text that it refuses is parsed again as a working copy within its limits.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers make Java match in a loop, so a long document cannot overflow its stack.
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _STRICTLY_QUOTED_CONTAINER = rf"""\A[ \t\n\r]*+[\[{{](?:[^"']++|"{_STRING_BODY}")*+\z"""
 _SCALAR_TOKEN = rf'"({_STRING_BODY})"|(-?[0-9][0-9.eE+-]*+|true|false)|(null)'
+_STRING_OR_DIGITS = rf'("){_STRING_BODY}"|([0-9]{{2}})[0-9]++'
+_LONG_NAME_OR_STRING = rf'"(?:(?:[^"\\]|\\.){{10000,}}+(?="\s*+:)|({_STRING_BODY}))"'
+_BRACKET_AND_FOLLOWING = rf'[\[\]{{}}](?:[^"\[\]{{}}]++|"{_STRING_BODY}")*+'
+
+# No text of up to so many bytes can exceed a limit of the parser.
+_ALWAYS_WITHIN_LIMITS = 1000
 
 
 def is_json(text: Column | str) -> Column:
-    """Whether the whole text is one JSON object or array. Null stays null.
+    """Whether the whole text is one JSON object or array, of any size and depth. Null stays null.
 
     The text is parsed inside an array and inside an object. Trailing text can close one of these
     early and so escape the parser, but it cannot close both.
     """
-    in_array = F.concat(F.lit("["), text, F.lit("]"))
-    in_object = F.concat(F.lit('[{"":'), text, F.lit("}]"))
-    return F.when(
-        F.isnotnull(text),
-        F.rlike(text, F.lit(_STRICTLY_QUOTED_CONTAINER))
-        & F.json_array_length(in_array).eqNullSafe(1)
-        & F.json_array_length(in_object).eqNullSafe(1),
-    )
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    in_object = F.json_array_length(F.concat(F.lit('[{"":'), text, F.lit("}]"))).eqNullSafe(1)
+    outline = F.regexp_replace(text, _STRING_OR_DIGITS, "$1$1$2")
+    parses = (in_array & in_object) | (_may_exceed_limits(text) & _parses_unnested(outline))
+    return F.when(F.isnotnull(text), F.rlike(text, F.lit(_STRICTLY_QUOTED_CONTAINER)) & parses)
 
 
 def json_scalar(document: Column | str, *path: str | int) -> Column:
@@ -41,8 +45,10 @@ def json_scalar(document: Column | str, *path: str | int) -> Column:
     tells a scalar from the text of a container.
     """
     marked = F.regexp_replace(document, _SCALAR_TOKEN, '"$3=$1$2"')
-    found = F.get_json_object(marked, "$" + "".join(_path_step(step) for step in path))
-    return F.get(F.split(found, r"\A=", 2), 1)
+    reduced = _emptied_below(F.regexp_replace(marked, _LONG_NAME_OR_STRING, '"$1"'), len(path))
+    steps = "$" + "".join(_path_step(step) for step in path)
+    second_try = F.when(_may_exceed_limits(document), F.get_json_object(reduced, steps))
+    return F.get(F.split(F.coalesce(F.get_json_object(marked, steps), second_try), r"\A=", 2), 1)
 
 
 def _path_step(step: str | int) -> str:
@@ -51,3 +57,60 @@ def _path_step(step: str | int) -> str:
     if "'" in step or "?" in step:
         raise ValueError(f"Spark's JSON paths cannot name the property {step!r}")
     return f"['={step}']"
+
+
+def _may_exceed_limits(text: Column | str) -> Column:
+    return F.octet_length(text) > _ALWAYS_WITHIN_LIMITS
+
+
+def _parses_unnested(text: Column) -> Column:
+    """Whether the containers parse when laid side by side, each with a 0 for those inside it."""
+
+    def shares(piece: Column) -> Column:
+        """A closing bracket belongs to its container, and the text after it to the one around."""
+        bracket, rest = F.left(piece["text"], F.lit(1)), F.substr(piece["text"], F.lit(2))
+        opens, depth, position = bracket.isin("[", "{"), piece["depth"], piece["position"]
+        inner = F.when(opens, "").otherwise(F.concat(bracket, F.lit(",")))
+        outer = F.when(opens, piece["text"]).when(depth > 0, F.concat(F.lit(" 0 "), rest))
+        levels = ((depth + 1, inner), (depth, outer))
+        return F.array(*[F.struct(d.alias("depth"), position, t.alias("text")) for d, t in levels])
+
+    def parses(pieces: Column) -> Column:
+        outside = F.filter(pieces, lambda piece: piece["depth"] <= 0)
+        last = F.try_element_at(pieces, F.lit(-1))
+        ends_once = (outside == F.array(last)) & last["text"].rlike(r"\A.[ \t\n\r]*\z")
+        unnested = F.array_join(F.sort_array(F.flatten(F.transform(pieces, shares)))["text"], "")
+        return ends_once & F.json_array_length(F.format_string("[%s0]", unnested)).isNotNull()
+
+    return F.exists(F.array(_pieces(text)), parses)
+
+
+def _emptied_below(text: Column, depth: int) -> Column:
+    """A well-formed text with nothing in its containers deeper than ``depth``."""
+
+    def kept(piece: Column) -> Column:
+        opening = F.regexp_extract(piece["text"], r"\A[\[{]", 0)
+        shallow = F.when(piece["depth"] <= depth, piece["text"])
+        return shallow.when(piece["depth"] == depth + 1, opening)
+
+    return F.array_join(F.transform(_pieces(text), kept), "")
+
+
+def _pieces(text: Column) -> Column:
+    """Each bracket's ``position``, its ``text`` up to the next one, and the ``depth`` after it.
+
+    The depth follows from a bracket's place among all brackets and among those of its own kind.
+    """
+
+    def with_depths(pieces: Column, brackets: str, sign: int) -> Column:
+        alike = F.filter(pieces, lambda piece: F.left(piece["text"], F.lit(1)).isin(*brackets))
+        return F.transform(
+            alike, lambda piece, n: piece.withField("depth", sign * (2 * n + 1 - piece["position"]))
+        )
+
+    def in_order(pieces: Column) -> Column:
+        return F.sort_array(F.concat(with_depths(pieces, "[{", 1), with_depths(pieces, "]}", -1)))
+
+    texts = F.regexp_extract_all(text, F.lit(_BRACKET_AND_FOLLOWING), 0)
+    numbered = F.transform(texts, lambda part, n: F.struct(n.alias("position"), part.alias("text")))
+    return F.transform(F.array(numbered), in_order)[0]

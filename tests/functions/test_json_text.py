@@ -66,6 +66,23 @@ def test_long_and_deep_documents_are_read_to_the_end(spark):
     assert found == ["end", "end", "a\U0001f514" * 20_000]
 
 
+BEYOND_THE_PARSERS_LIMITS = [
+    "-" + "9" * 1001 + "." + "5" * 2000 + "e+" + "1" * 1500,
+    '[{"a":' * 2500 + '"]"' + ',"k":"inner"}]' * 2500,
+    json.dumps({'"[' * 30_000: 1}),
+]
+
+
+@pytest.mark.parametrize("value", BEYOND_THE_PARSERS_LIMITS, ids=["number", "depth", "name"])
+def test_no_limit_of_the_parser_changes_a_verdict_or_hides_a_property(spark, value):
+    good = f'{{"large":{value},"k":"end"}}'
+    broken = [good[:-1], good + "]", good + " x", good + ",{}", good[:-1] + "]", f"[{value} 1]"]
+    broken += [f"[{value},{inner}]" for inner in ("[1}", "{1:2}", "[1,]", "01", '"\\u12"', "1[]")]
+    assert evaluate(spark, is_json("text"), [good, *broken]) == [True] + [False] * len(broken)
+    assert evaluate(spark, json_scalar("text", "k"), [good]) == ["end"]
+    assert evaluate(spark, json_scalar("text", "absent"), [good]) == [None]
+
+
 def parse_strictly(text: str) -> dict | list | None:
     def refuse(constant: str):
         raise ValueError(constant)
@@ -108,6 +125,7 @@ def nearly_json(draw) -> str:
 @settings(max_examples=20, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(nearly_json(), min_size=50, max_size=50))
 def test_agrees_with_python_on_documents_with_one_slip(spark, texts):
+    texts = texts + [text.replace('{"a"', f'{{"n":{"7" * 1001},"a"', 1) for text in texts]
     parsed = {text: parse_strictly(text) for text in texts}
     good = [text for text, document in parsed.items() if document is not None]
     assert evaluate(spark, is_json("text"), parsed) == [text in good for text in parsed]
