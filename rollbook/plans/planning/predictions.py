@@ -12,19 +12,15 @@ from rollbook.registry.tables import ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.scratch import materialize
 
-# Heavier loads than this are told apart no further.
-FULL_LOAD = 6
 
-# A forecast looks this many terms back, and is trained on the last so many years' same semester.
-LOOKBACK_TERMS = 6
-TRAINING_YEARS = 2
-
-
-def predict_inactive_students(spark: SparkSession, input_dir: str, *, folds: int = 10) -> DataFrame:
+def predict_inactive_students(
+    spark: SparkSession, input_dir: str, *, folds: int = 10, full_load: int = 6
+) -> DataFrame:
     """Estimate for every student how likely they are to be inactive, without using their own flag.
 
     A logistic model reads the student's last term, the load in it, and their number of terms. Since
     no student is scored by a model that saw them, a score far from the flag marks a doubtful flag.
+    Loads from ``full_load`` courses up all look alike to the model.
     """
     inputs = Inputs(spark, input_dir)
     loads = PER_STUDENT_TERM.count(valid_enrollments(inputs.read(ENROLLMENTS)))
@@ -38,7 +34,7 @@ def predict_inactive_students(spark: SparkSession, input_dir: str, *, folds: int
     newest = students.agg(F.max("last_term")).first()[0]
 
     terms_away = F.lit(newest) - F.col("last_term")
-    last_load = F.least("last_load", F.lit(FULL_LOAD))
+    last_load = F.least("last_load", F.lit(full_load))
     measures = [terms_away, F.log1p(terms_away), F.log("terms"), last_load]
     never_enrolled = F.isnull("last_term")
     features = [
@@ -52,24 +48,31 @@ def predict_inactive_students(spark: SparkSession, input_dir: str, *, folds: int
     return scored.select("student_id", "inactive_probability")
 
 
-def forecast_course_demand(spark: SparkSession, input_dir: str, *, term: str = "25S2") -> DataFrame:
+def forecast_course_demand(
+    spark: SparkSession, input_dir: str, *, term: str = "25S2", lookback_terms: int = 6
+) -> DataFrame:
     """Forecast each course's enrollments in ``term`` from earlier terms, next to what happened.
 
-    One linear model on logarithms serves all courses. It learns how the same semester of recent
-    years followed from the terms before it, which captures growth and the rhythm of semesters.
+    One linear model on logarithms serves all courses. It learns how the same semester of every
+    earlier year followed from the ``lookback_terms`` before it, which captures growth and the
+    rhythm of semesters.
     """
+    target = TERMS.index(parse_term(term))
     valid = valid_enrollments(Inputs(spark, input_dir).read(ENROLLMENTS))
-    courses = materialize(_recent_totals(valid, TERMS.index(parse_term(term))))
+    courses = materialize(_histories(valid, target))
 
-    outcome, *lags = [F.col("totals")[lag] for lag in range(LOOKBACK_TERMS + 1)]
+    outcome, *lags = [
+        F.coalesce(F.get("totals", F.col("back") + lag), F.lit(0))
+        for lag in range(lookback_terms + 1)
+    ]
     features = [*map(F.log1p, lags[:4]), F.log1p(sum(lags[:2])), F.log1p(sum(lags)), F.lit(1.0)]
     same_as_last_term = [1.0] + [0.0] * (len(features) - 1)
-    past_years = F.array(*[_totals_from(2 * year) for year in range(1, TRAINING_YEARS + 1)])
-    examples = courses.select(F.explode(F.array_compact(past_years)).alias("totals"))
+    years = courses.withColumn("back", F.explode(F.sequence(F.lit(0), F.col("age") - 1, F.lit(2))))
+    examples = years.where(F.col("back") > 0)
     weights = fit_least_squares(examples, features, F.log1p(outcome), same_as_last_term)
 
     predicted = F.expm1(F.greatest(weighted_sum(features, weights), F.lit(0.0)))
-    return courses.withColumn("totals", _totals_from(0)).select(
+    return courses.withColumn("back", F.lit(0)).select(
         "course_id",
         lags[0].alias("previous_total"),
         outcome.alias("actual_total"),
@@ -77,23 +80,15 @@ def forecast_course_demand(spark: SparkSession, input_dir: str, *, term: str = "
     )
 
 
-def _recent_totals(valid: DataFrame, target: int) -> DataFrame:
-    """Per course older than the target term: its ``age`` in terms, and ``back_<n>`` totals."""
+def _histories(valid: DataFrame, target: int) -> DataFrame:
+    """Per course older than the target term: its ``age`` in terms, and all ``totals`` backwards."""
     dated = valid.select("course_id", (target - term_index("term")).alias("terms_back"))
-    totals = [
-        F.count_if(F.col("terms_back") == back).alias(f"back_{back}")
-        for back in range(2 * TRAINING_YEARS + LOOKBACK_TERMS + 1)
-    ]
-    courses = dated.groupBy("course_id").agg(F.max("terms_back").alias("age"), *totals)
+    totals = F.array(*[F.count_if(F.col("terms_back") == back) for back in range(target + 1)])
+    by_course = dated.groupBy("course_id")
+    courses = by_course.agg(F.max("terms_back").alias("age"), totals.alias("totals"))
     return courses.where(F.col("age") > 0)
 
 
-def _totals_from(back: int) -> Column:
-    """The total ``back`` terms before the target and those before it, if the course is older."""
-    totals = F.array(*[f"back_{back + lag}" for lag in range(LOOKBACK_TERMS + 1)])
-    return F.when(F.col("age") > back, totals)
-
-
 def suggest_next_courses(
     spark: SparkSession, input_dir: str, *, term: str = "25S2", count: int = 5
 ) -> DataFrame:
