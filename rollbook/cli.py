@@ -3,8 +3,8 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timezone
 
 from rollbook.jobs import Job, all_jobs
 from rollbook.session import session_builder
@@ -38,11 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword parameters."""
-    parser = argparse.ArgumentParser(prog="rollbook", description="Run a registry job on Spark.")
+    parser = argparse.ArgumentParser(prog="rollbook", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_arguments(command, job)
@@ -50,6 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    """The job's defaults hold, except that its clock is the real one, in UTC."""
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    clock = {"now": now, "today": now.date()}
     command.set_defaults(job=job)
     command.add_argument("input_dir", help="the folder with the input tables")
     command.add_argument("output_dir", nargs="?", help="the folder to publish to")
@@ -61,7 +64,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=_parser_for(parameter.default),
-                default=parameter.default,
+                default=clock.get(name, parameter.default),
                 help="default: %(default)s",
             )
 

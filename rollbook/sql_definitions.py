@@ -12,8 +12,8 @@ from importlib.resources import files
 
 def sql_definition(job: Callable) -> str | None:
     """One self-contained statement for the job's result, or None if the result isn't fixed."""
-    source = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not source.is_file():
+    package = job.__module__.rpartition(".")[0]
+    if not package or not (source := files(package) / f"{job.__name__}.sql").is_file():
         return None
     query = source.read_text(encoding="utf-8")
     derived = _derived_tables(query)
