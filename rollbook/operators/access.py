@@ -34,17 +34,31 @@ def deny_wins(entries: DataFrame, *group: str) -> DataFrame:
     return entries.groupBy(*group).agg(F.bool_or("is_deny").alias("is_deny"))
 
 
-def nested_memberships(memberships: DataFrame) -> DataFrame:
-    """Memberships through chains of roles of any length. Cycles do no harm.
+def models_of(entries: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each ``principal_name`` with the ``model`` that stands for all who draw on the same holders.
+
+    Those are a principal's direct roles, and itself if it has entries. They are compared by a
+    128-bit hash, so that no principal's roles have to be gathered.
+    """
+    themselves = entries.select(F.col("holder").alias("principal_name"), "holder")
+    sources = memberships.unionByName(themselves).distinct()
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "holder")) for seed in range(2)]
+    profiles = materialize(sources.groupBy("principal_name").agg(F.array(*halves).alias("profile")))
+    models = profiles.groupBy("profile").agg(F.min("principal_name").alias("model"))
+    return lookup(profiles, models, "profile").drop("profile")
+
+
+def nested_memberships(memberships: DataFrame, principals: DataFrame) -> DataFrame:
+    """The memberships of ``principals`` through chains of roles of any length. Cycles do no harm.
 
     Only roles are walked. Users, who are most of the principals, are attached at the end.
     """
-    memberships = materialize(memberships)
     roles = memberships.select(F.col("holder").alias("node")).distinct()
     links = lookup(memberships.toDF("node", "neighbor"), roles, "node", "left_semi")
     above = reachable(roles.toDF("origin"), links).select(F.col("origin").alias("holder"), "node")
-    inherited = fan_out(memberships, above, "holder").select("principal_name", "node")
-    return memberships.union(inherited).distinct()
+    direct = lookup(memberships, principals, "principal_name", "left_semi")
+    inherited = fan_out(direct, above, "holder").select("principal_name", "node")
+    return direct.union(inherited).distinct()
 
 
 def held_entries(entries: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import sift
+
 
 @dataclass(frozen=True)
 class StoredCount:
@@ -27,7 +29,18 @@ class StoredCount:
         return counts.groupBy(*self.group).agg(F.sum(finer.total).alias(self.total))
 
     def adjust(self, stored: DataFrame, changes: DataFrame, keep_zeros: bool = False) -> DataFrame:
-        """The ``stored`` counts after ``changes``, which are rows with a signed ``delta``."""
+        """The ``stored`` counts after ``changes``, which are rows with a signed ``delta``.
+
+        Groups that no change touches pass through without a shuffle.
+        """
+        touched, untouched = sift(stored, changes.select(*self.group))
         amounts = changes.select(*self.group, F.col("delta").alias(self.total))
-        totals = self.roll_up(self, stored.unionByName(amounts))
+        totals = untouched.unionByName(self.roll_up(self, touched.unionByName(amounts)))
         return totals if keep_zeros else totals.where(F.col(self.total) != 0)
+
+    def drift(self, stored: DataFrame, actual: DataFrame) -> DataFrame:
+        """The groups whose ``stored_total`` is not their ``actual_total``; an absent one is 0."""
+        claimed = stored.select(*self.group, self.total, F.lit(0).alias("found"))
+        both = claimed.union(actual.select(*self.group, F.lit(0), self.total))
+        totals = F.sum(self.total).alias("stored_total"), F.sum("found").alias("actual_total")
+        return both.groupBy(*self.group).agg(*totals).where("stored_total <> actual_total")

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup, union_all
+from rollbook.operators.joins import lookup, thinned, union_all
 from rollbook.sources.scratch import materialize
 
 # Hops within a pass share one shuffle or broadcast of the edges, and one write.
@@ -20,21 +20,48 @@ HOPS_PER_PASS = 4
 def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Every other ``node`` that each ``origin`` reaches, with the shortest ``distance``."""
     edges = materialize(edges.dropna().distinct())
-    known = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("distance"))
-    frontier = known
+    pair = ["origin", "node"]
+    frontier = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("distance"))
+    passes = []
     for depth in count(HOPS_PER_PASS, HOPS_PER_PASS):
-        found = [known]
+        hops = []
         for _ in range(HOPS_PER_PASS):
             steps = lookup(frontier, edges, "node", "inner").select(
                 "origin", F.col("neighbor").alias("node"), (F.col("distance") + 1).alias("distance")
             )
-            frontier = steps.distinct()
-            found.append(frontier)
-        nearest = union_all(found).groupBy("origin", "node")
-        known = materialize(nearest.agg(F.min("distance").alias("distance")))
-        frontier = known.where(F.col("distance") == depth)
+            frontier = steps.where(F.col("node") != F.col("origin")).distinct()
+            hops.append(frontier)
+        found = materialize(union_all(hops).groupBy(*pair).agg(F.min("distance").alias("distance")))
+        if passes:
+            known = thinned(union_all(passes), found.select(*pair))
+            found = materialize(found.join(known, pair, "left_anti"))
+        passes.append(found)
+        frontier = found.where(F.col("distance") == depth)
         if frontier.isEmpty():
-            return known.where(F.col("distance") > 0)
+            return union_all(passes)
+
+
+def chain_ends(edges: DataFrame) -> DataFrame:
+    """For edges with one ``neighbor`` per ``node``: the ``end`` of its chain, and the ``hops``.
+
+    Both are null where the chain runs into a cycle. Each pass doubles the length that an unfinished
+    node has followed, and a pass that finishes none has only cycles left.
+    """
+    steps = edges.select("node", F.col("neighbor").alias("end"), F.lit(1).cast("bigint").alias("hops"))
+    chains = materialize(steps.withColumn("done", F.lit(False)))
+    unfinished, before = chains.count(), None
+    while unfinished not in (0, before):
+        onward = chains.select(F.col("node").alias("end"), F.struct("*").alias("onward"))
+        longer = lookup(chains.where("not done"), onward, "end").select(
+            "node",
+            F.coalesce("onward.end", "end"),
+            F.col("hops") + F.coalesce("onward.hops", F.lit(0)),
+            F.coalesce("onward.done", F.lit(True)),
+        )
+        chains = materialize(chains.where("done").union(longer))
+        unfinished, before = chains.where("not done").count(), unfinished
+    ended = [F.when(F.col("done"), F.col(column)).alias(column) for column in ("end", "hops")]
+    return chains.select("node", *ended)
 
 
 def longest_chains(nodes: DataFrame, edges: DataFrame) -> DataFrame:

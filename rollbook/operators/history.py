@@ -8,25 +8,20 @@ Michels, "Temporal features in SQL:2011" (SIGMOD Record, 2012).
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import instant, next_midnight
-from rollbook.operators.joins import lookup, union_all
-from rollbook.operators.ordered import with_preceding
+from rollbook.operators.joins import lookup, thinned, union_all
+from rollbook.operators.ordered import number_rows, with_preceding
 from rollbook.operators.ranking import last_per_key
 
 OPEN_END = datetime(9999, 12, 31)
 WRITE_ORDER = ("changed_at", "write_id")
 
-
-class Merged(NamedTuple):
-    """A timeline in two parts. ``effect`` is new, closed, shortened or unchanged."""
-
-    untouched: DataFrame
-    revised: DataFrame
+# The write ids that are kept for repairs, far below any that a source hands out.
+REPAIR_IDS = range(-(2**62), -(2**61))
 
 
 def build_timeline(writes: DataFrame, key: str) -> DataFrame:
@@ -58,30 +53,35 @@ def versions_as_of(timeline: DataFrame, at: datetime) -> DataFrame:
     return timeline.where(~F.col("is_delete") & (F.col("changed_at") <= instant(at)) & still_open)
 
 
-def merge_writes(timeline: DataFrame, arrivals: DataFrame, key: str) -> Merged:
-    """Merge newly arrived writes, however late or repeated, into a stored timeline.
+def merge_writes(timeline: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored timeline that newly arrived writes, however late or repeated, change.
+
+    Each has its ``effect`` (new, closed or shortened) and, in ``replaces``, the ``changed_at`` and
+    ``closed_at`` under which it was stored, if it was. A write that is stored under another time
+    than it arrives with moves to that time, and counts as new.
 
     A write cannot affect periods that ended before it. So of each touched key only the stretch
-    from its earliest arrival on is put in order again; the rest is passed through.
+    from its earliest arrival on is put in order again.
     """
     earliest = arrivals.groupBy(key).agg(F.min("changed_at").alias("_since"))
-    stored = lookup(timeline, earliest, key)
+    touched = lookup(thinned(timeline, arrivals.select(key)), earliest, key, "inner")
     ends_at = F.when(F.col("is_delete"), F.col("changed_at")).otherwise(F.col("closed_at"))
-    affected = F.isnotnull("_since") & F.coalesce(ends_at >= F.col("_since"), F.lit(True))
+    affected = touched.where(F.coalesce(ends_at >= F.col("_since"), F.lit(True)))
 
-    was_stored = F.struct("closed_at").alias("_stored")
-    candidates = union_all([stored.where(affected).select(*arrivals.columns, was_stored), arrivals])
-    writes = last_per_key(candidates, [key, *WRITE_ORDER], ["_stored"])
+    as_stored = F.struct("changed_at", "closed_at").alias("replaces")
+    candidates = union_all([affected.select(*arrivals.columns, as_stored), arrivals])
+    values = F.struct(*arrivals.drop(key, "write_id").columns)
+    writes = candidates.groupBy(key, "write_id").agg(
+        F.max_by(values, F.isnull("replaces")).alias("_write"), F.max("replaces").alias("replaces")
+    )
+    revised = build_timeline(writes.select(key, "write_id", "_write.*", "replaces"), key)
     effect = (
-        F.when(F.isnull("_stored"), "new")
-        .when(F.col("is_delete") | F.equal_null("closed_at", "_stored.closed_at"), "unchanged")
-        .when(F.isnull("_stored.closed_at"), "closed")
+        F.when(~F.equal_null("changed_at", "replaces.changed_at"), "new")
+        .when(F.col("is_delete") | F.equal_null("closed_at", "replaces.closed_at"), None)
+        .when(F.isnull("replaces.closed_at"), "closed")
         .otherwise("shortened")
     )
-    return Merged(
-        untouched=stored.where(~affected).drop("_since").withColumn("effect", F.lit("unchanged")),
-        revised=build_timeline(writes, key).withColumn("effect", effect).drop("_stored"),
-    )
+    return revised.withColumn("effect", effect).where(F.isnotnull("effect"))
 
 
 def repairs(
@@ -89,8 +89,8 @@ def repairs(
 ) -> DataFrame:
     """The writes that bring each key back to its state at the instant ``to``.
 
-    Each has its kind in ``repair``: insert, update or delete. It bears the id of the write that it
-    overrides, and is dated ``now``, or just after that write if that is later.
+    Each has its kind in ``repair``: insert, update or delete. It gets the next free one of
+    ``REPAIR_IDS``, and is dated ``now``, or just after the key's last write if that is later.
     """
     state = F.when(~F.col("is_delete"), F.struct(*values)).alias("state")
     write = F.struct(*WRITE_ORDER, state)
@@ -101,14 +101,16 @@ def repairs(
     is_delete = F.isnull("target")
     repair = F.when(is_delete, "delete").when(F.isnull("last.state"), "insert").otherwise("update")
     just_after = F.col("last.changed_at") + F.expr("INTERVAL 1 MICROSECOND")
-    return states.where(~F.equal_null("last.state", "target")).select(
+    needed = states.where(~F.equal_null("last.state", "target")).select(
         key,
         F.greatest(instant(now), just_after).alias("changed_at"),
-        "last.write_id",
         is_delete.alias("is_delete"),
         "target.*",
         repair.alias("repair"),
     )
+    last_id = writes.where(F.col("write_id") < REPAIR_IDS.stop).agg(F.max("write_id")).first()[0]
+    first_id = REPAIR_IDS.start if last_id is None else last_id + 1
+    return number_rows(needed, [key], "write_id", first_id).rows
 
 
 def apply_repairs(timeline: DataFrame, repairs: DataFrame, key: str) -> DataFrame:

@@ -6,11 +6,13 @@ its threshold; these functions decide what happens when both sides are too large
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.sketches import frequent_values
+from rollbook.sources.scratch import materialize
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
@@ -20,6 +22,15 @@ _LOWEST_SALTED_SHARE = 0.001
 # The 64-bit words of a key filter. It passes one stranger in fifty at a million keys.
 _FILTER_WORDS = 1 << 18
 
+_BROADCAST_ROWS = 500_000
+
+
+class Sifted(NamedTuple):
+    """The rows that may have one of some keys, and those that certainly have none."""
+
+    likely: DataFrame
+    others: DataFrame
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null."""
@@ -42,8 +53,7 @@ def lookup(
     hot keys can always be split.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
-        raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")
+    _require_same_types(rows, table, keys)
     matched = [f"_matched_{key}" for key in keys]
     equals = "<=>" if nulls_match else "="
     conditions = [f"`{key}` {equals} `{match}`" for key, match in zip(keys, matched)]
@@ -84,12 +94,36 @@ def lookup_few(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(needed, key, "left")
 
 
-def thinned(rows: DataFrame, keys: DataFrame, filter_words: int = _FILTER_WORDS) -> DataFrame:
-    """Drop most of the rows whose key is not among ``keys``, and no other, without a shuffle.
+def lookup_stored(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
+    """:func:`lookup` in a narrow ``table`` that is small as a rule, which spares ``rows`` a shuffle.
+
+    The table is stored and counted first, and broadcast only if it is within a fixed bound.
+    """
+    stored = materialize(table)
+    checked = F.broadcast(stored) if stored.count() <= _BROADCAST_ROWS else stored
+    return lookup(rows, checked, on, nulls_match=nulls_match)
+
+
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most of the rows whose key is not among ``keys``, and no other, without a shuffle."""
+    return sift(rows, keys).likely
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not among a few ``keys``. Most of them are never shuffled."""
+    likely, others = sift(rows, keys)
+    return others.unionByName(lookup(likely, keys, keys.columns, "left_anti"))
+
+
+def sift(rows: DataFrame, keys: DataFrame, filter_words: int = _FILTER_WORDS) -> Sifted:
+    """Set apart the rows whose key may be among ``keys``, so that only those need an exact join.
 
     The keys are folded into a Bloom filter of at most ``filter_words`` rows, so the broadcast has
-    a fixed size however many keys there are. An exact join of what is left must follow.
+    a fixed size however many keys there are.
     """
+    _require_same_types(rows, keys, keys.columns)
     key_hash = F.xxhash64(*keys.columns)
     word = F.pmod(key_hash, F.lit(filter_words))
     one = F.lit(1).cast("bigint")
@@ -100,7 +134,7 @@ def thinned(rows: DataFrame, keys: DataFrame, filter_words: int = _FILTER_WORDS)
     bits = first.bitwiseOR(second)
     key_filter = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(key_filter), passes, "left_semi")
+    return Sifted(*[rows.join(F.broadcast(key_filter), passes, how) for how in _FILTERING_JOINS])
 
 
 def mark_present(
@@ -140,3 +174,8 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1024)
     tile = ["_left_band", "_right_band"]
     tiled = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), [key, *tile])
     return tiled.drop(*tile)
+
+
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    if any(rows.schema[k].simpleString() != table.schema[k].simpleString() for k in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")

@@ -1,6 +1,7 @@
 """Bringing raw rows into a declared table."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ from rollbook.spec import TableSpec
 SURPLUS_COPY = "surplus_copy"
 
 
+class Inserted(NamedTuple):
+    """A table after an insert, and just the rows that it gained, for appending them."""
+
+    table: DataFrame
+    added: DataFrame
+
+
 def with_computed(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add or refresh the table's computed columns."""
     return rows.withColumns({f.name: f.computed() for f in spec.fields if f.computed})
@@ -41,8 +49,8 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataF
 
 def insert_rows(
     table: DataFrame, rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
-) -> DataFrame:
-    """The table with ``rows`` added, all or nothing. Faults already in the table block nothing.
+) -> Inserted:
+    """Add ``rows`` to the table, all or nothing. Faults already in the table block nothing.
 
     Raises:
         ConstraintViolation: A new row breaks a rule, lacks a parent, or repeats a unique value.
@@ -56,7 +64,7 @@ def insert_rows(
         clashes = values.agg(((F.count("*") > 1) & F.bool_or("_is_new")).alias("clash"))
         violations.append(clashes.where("clash").select(F.lit(f"repeated_{name}")))
     refuse_violations(violations)
-    return both.drop("_is_new")
+    return Inserted(both.drop("_is_new"), new)
 
 
 def count_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import union_all
+from rollbook.operators.joins import thinned, union_all
 from rollbook.operators.ranking import last_per_key
 from rollbook.sources.scratch import materialize
 
@@ -39,12 +39,12 @@ def net_changes(
 
     The state before is ``table`` with the changes in ``applied``. A change that is no later than
     one applied to its key is left out, so feeding the result back into ``applied`` makes a retry
-    harmless. ``table`` is asked only about keys that change for the first time, and is not even
-    shuffled when Spark finds those few enough to broadcast.
+    harmless. Both tables are thinned where they are read, so what is shuffled follows the number
+    of changes and not their size.
     """
     key = table.columns
     change = F.struct(*order, "present")
-    earlier = applied.join(changes.select(*key).distinct(), key, "left_semi")
+    earlier = thinned(applied, changes.select(*key))
     both = [earlier.select(*key, change.alias("old")), changes.select(*key, change.alias("new"))]
     deciding = materialize(
         union_all(both)
@@ -54,7 +54,7 @@ def net_changes(
         .select(*key, "new.*", F.col("old.present").alias("was_present"))
     )
     first_changed = deciding.where(F.isnull("was_present")).select(*key)
-    found = table.distinct().join(first_changed, key, "left_semi")
+    found = thinned(table, first_changed).distinct()
     known = deciding.join(found.withColumn("in_table", F.lit(True)), key, "left")
     existed = F.coalesce("was_present", "in_table", F.lit(False))
     delta = F.col("present").cast("int") - existed.cast("int")

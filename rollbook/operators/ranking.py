@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup_stored
+from rollbook.sources.scratch import materialize
 
 
 def with_dense_rank(rows: DataFrame, group: Sequence[str], measure: str, column: str) -> DataFrame:
@@ -13,12 +14,13 @@ def with_dense_rank(rows: DataFrame, group: Sequence[str], measure: str, column:
 
     A plain window would put all rows of a group through one task. A dense rank depends only on
     the distinct values, so those are ranked and joined back. Counts that add up to ``n`` have at
-    most ``sqrt(2n)`` distinct values.
+    most ``sqrt(2n)`` distinct values. The rows are stored first, so that they are computed once.
     """
+    rows = materialize(rows)
     highest_first = Window.partitionBy(*group).orderBy(F.desc(measure))
     values = rows.select(*group, measure).distinct()
     ranks = values.withColumn(column, F.dense_rank().over(highest_first).cast("bigint"))
-    return lookup(rows, ranks, [*group, measure], nulls_match=True)
+    return lookup_stored(rows, ranks, [*group, measure], nulls_match=True)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

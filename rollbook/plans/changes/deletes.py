@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from rollbook.functions.terms import stored_term
 from rollbook.functions.text import contains_text
 from rollbook.operators.constraints import breaks
-from rollbook.operators.deletes import clear_references, delete_rows, delete_where, referenced_keys
-from rollbook.operators.joins import mark_present, salted_lookup, union_all
+from rollbook.operators.deletes import clear_references, delete_where, referenced_keys
+from rollbook.operators.joins import salted_lookup, thinned, union_all
 from rollbook.operators.loading import conform
-from rollbook.registry.counts import HEADLINE_COUNTS, PER_STUDENT_TERM, holds_count, write_counts
-from rollbook.registry.enrollments import KEY, valid_enrollments
+from rollbook.registry.cascades import DELETED_ENROLLMENTS, delete_with_enrollments, purge_students
+from rollbook.registry.counts import HEADLINE_COUNTS, PER_STUDENT_TERM, ensure_counts
+from rollbook.registry.derived import RegistryOutputs
+from rollbook.registry.enrollments import KEY, well_formed
 from rollbook.registry.tables import (
     CONTACTS,
     COURSES,
@@ -18,13 +20,11 @@ from rollbook.registry.tables import (
     ENROLLMENT_CHANGES,
     ENROLLMENTS,
     PROGRAMS,
-    REGISTRY,
     RETIRED_PROGRAM_MARK,
     STUDENT_LANGUAGES,
     STUDENTS,
 )
 from rollbook.sources.inputs import Inputs
-from rollbook.sources.outputs import Outputs
 
 
 def delete_enrollments_by_key(
@@ -34,13 +34,16 @@ def delete_enrollments_by_key(
 
     Terms match in any case and padding. A key with a null matches nothing.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, input_dir), RegistryOutputs(spark, output_dir)
     term_key = stored_term("term").alias("term_key")
     deletes = inputs.read(ENROLLMENT_CHANGES).where(F.col("change_kind") == "delete")
     keys = deletes.select("student_id", "course_id", term_key).distinct()
     enrollments = inputs.read(ENROLLMENTS).select("*", term_key)
     survivors = salted_lookup(enrollments, keys, keys.columns, "left_anti")
     outputs.write(ENROLLMENTS.name, survivors.select(*KEY))
+    asked = keys.toDF(*KEY)
+    lost = thinned(well_formed(inputs.read(ENROLLMENTS)), asked).distinct().join(asked, list(KEY))
+    outputs.follow_enrollments(inputs, lost.withColumn("delta", F.lit(-1)))
     outputs.publish()
     return outputs.read(ENROLLMENTS.name)
 
@@ -48,17 +51,16 @@ def delete_enrollments_by_key(
 def delete_students_cascade(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Purge inactive students with their enrollments and languages, and count what is left.
+    """Purge inactive students with their enrollments, languages and handles; count what is left.
 
-    The three tables are published together, so no reader meets an orphan of this delete.
+    All tables are published together, so no reader meets an orphan of this delete.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    specs = (STUDENTS, ENROLLMENTS, STUDENT_LANGUAGES)
-    after = delete_rows(inputs.read_all(*specs), REGISTRY, STUDENTS.name, ~F.col("active"))
-    outputs.write_all({spec.name: conform(after[spec.name], spec) for spec in specs})
+    outputs = RegistryOutputs(spark, output_dir)
+    purge_students(Inputs(spark, input_dir), outputs, ~F.col("active"))
     outputs.publish()
     left = union_all(
-        outputs.read(name).select(F.lit(name).alias("table_name"), "student_id") for name in after
+        outputs.read(spec.name).select(F.lit(spec.name).alias("table_name"), "student_id")
+        for spec in (STUDENTS, ENROLLMENTS, STUDENT_LANGUAGES)
     )
     return left.groupBy("table_name", "student_id").agg(F.count("*").alias("rows_left"))
 
@@ -68,26 +70,17 @@ def delete_courses_cascade(
 ) -> DataFrame:
     """Delete courses with impossible credits and their enrollments, and show the loads' change.
 
-    Publishes ``courses``, the valid ``enrollments`` that are left, ``enrollments_deleted``, and the
-    three stored counts with the deleted enrollments taken off. Counts that the input folder doesn't
-    hold yet are taken first.
+    Publishes ``courses``, the ``enrollments`` of all other courses as they were, the rest as
+    ``enrollments_deleted``, and the three stored counts with those taken off. Counts that neither
+    folder holds yet are taken first.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    courses, impossible = inputs.read(COURSES), breaks(CREDITS_CHECK)
-    valid = valid_enrollments(inputs.read(ENROLLMENTS))
-    before = outputs.write_split(
-        mark_present(valid, courses.where(impossible).select("course_id"), "deleted"),
-        F.when(F.col("deleted"), "enrollments_deleted").otherwise(ENROLLMENTS.name),
-        {ENROLLMENTS.name: KEY, "enrollments_deleted": KEY},
-    )
-    deletes = outputs.read("enrollments_deleted").withColumn("delta", F.lit(-1))
-    counts, source = {}, inputs.fingerprint(ENROLLMENTS)
-    for count in HEADLINE_COUNTS:
-        is_stored = holds_count(inputs.release, count, source)
-        stored = inputs.release.read(count.name) if is_stored else count.count(before)
-        counts[count] = count.adjust(stored, deletes)
-    write_counts(outputs, counts, outputs.stamp(ENROLLMENTS.name))
-    outputs.write(COURSES.name, delete_where(courses, impossible))
+    inputs, outputs = Inputs(spark, input_dir), RegistryOutputs(spark, output_dir)
+    impossible = breaks(CREDITS_CHECK)
+    ensure_counts(inputs, outputs, HEADLINE_COUNTS)
+    deletes = delete_with_enrollments(inputs, outputs, COURSES, impossible)
+    courses = inputs.read(COURSES).where(impossible).select("course_id")
+    deleted = salted_lookup(inputs.read(ENROLLMENTS), courses, ["course_id"], "left_semi")
+    outputs.write(DELETED_ENROLLMENTS, deleted)
     outputs.publish()
     loads = union_all([outputs.read(PER_STUDENT_TERM.name), deletes]).fillna(0, ["total_courses"])
     return loads.groupBy("student_id", "term").agg(
@@ -99,7 +92,7 @@ def delete_programs_set_null(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Delete retired programs. Their students stay, without a program."""
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, input_dir), RegistryOutputs(spark, output_dir)
     programs = inputs.read(PROGRAMS)
     retired = programs.where(_is_retired()).select("program_id")
     students = clear_references(inputs.read(STUDENTS), retired)

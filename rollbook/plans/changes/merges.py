@@ -7,12 +7,13 @@ from rollbook.functions.text import fold_non_empty
 from rollbook.operators.joins import lookup
 from rollbook.operators.loading import quarantine_of
 from rollbook.operators.merging import merge_changes
+from rollbook.registry.cascades import DELETED_ENROLLMENTS
+from rollbook.registry.derived import RegistryOutputs
 from rollbook.registry.enrollments import (
     CHANGE_ORDER,
     KEY,
     counted_changes,
-    has_valid_key,
-    is_counted_change,
+    unusable_changes,
     well_formed,
 )
 from rollbook.registry.identity import last_identity, with_identity
@@ -30,16 +31,17 @@ def merge_enrollment_changes(
     Publishes the merged ``enrollments``, ``enrollments_deleted``, and the unusable changes as
     ``enrollment_changes_quarantine``. Returns each key with what happened to it.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, input_dir), RegistryOutputs(spark, output_dir)
     feed = inputs.read(ENROLLMENT_CHANGES)
+    deleted = F.col("outcome") == "deleted"
     merged = outputs.write_split(
         merge_changes(well_formed(inputs.read(ENROLLMENTS)), counted_changes(feed), CHANGE_ORDER),
-        F.when(F.col("outcome") == "deleted", "enrollments_deleted").otherwise(ENROLLMENTS.name),
-        {ENROLLMENTS.name: KEY, "enrollments_deleted": KEY},
+        F.when(deleted, DELETED_ENROLLMENTS).otherwise(ENROLLMENTS.name),
+        {ENROLLMENTS.name: KEY, DELETED_ENROLLMENTS: KEY},
     )
-    reason = F.when(has_valid_key(), "unknown_kind").otherwise("invalid_key")
-    unusable = feed.where(~is_counted_change()).distinct().withColumn("reason", reason)
-    outputs.write(quarantine_of(ENROLLMENT_CHANGES.name), unusable)
+    net = merged.where(F.col("outcome") != "kept")
+    outputs.follow_enrollments(inputs, net.withColumn("delta", F.when(deleted, -1).otherwise(1)))
+    outputs.write(quarantine_of(ENROLLMENT_CHANGES.name), unusable_changes(feed))
     outputs.publish()
     return merged
 

@@ -7,10 +7,11 @@ from rollbook.functions.terms import latest_term, parse_term
 from rollbook.operators.constraints import ConstraintViolation, any_of, row_rules
 from rollbook.operators.loading import conform
 from rollbook.operators.updates import Update, apply_update, checked_update
+from rollbook.registry.derived import RegistryOutputs
 from rollbook.registry.enrollments import well_formed
+from rollbook.registry.students import name_swap
 from rollbook.registry.tables import ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
-from rollbook.sources.outputs import Outputs
 
 
 def atomic_age_increment(
@@ -22,7 +23,7 @@ def atomic_age_increment(
     records the error in the note ``age_errors`` and goes on. ``offends`` marks the students who
     stand in the way of the second attempt.
     """
-    outputs = Outputs(spark, output_dir)
+    outputs = RegistryOutputs(spark, output_dir)
     students = Inputs(spark, input_dir).read(STUDENTS).withColumn("age", F.col("age").cast("int"))
     rules, older = row_rules(STUDENTS, ["age"]), {"age": F.col("age") + 1}
     errors: dict[str, str] = {}
@@ -56,11 +57,7 @@ def swap_misfiled_names(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Swap back names typed as "Surname, Given", which leave a comma at the end of the first."""
-    outputs = Outputs(spark, output_dir)
-    first_name = F.col("first_name")
-    without_comma = F.left(first_name, F.length(first_name) - 1)
-    swapped = {"first_name": F.col("last_name"), "last_name": without_comma}
-    swap = Update("swap names", first_name.endswith(","), swapped)
+    outputs, swap = RegistryOutputs(spark, output_dir), name_swap()
     marked = Inputs(spark, input_dir).read(STUDENTS).withColumn("changed", swap.matches)
     repaired = conform(apply_update(marked, swap), STUDENTS, keep=["changed"])
     outputs.write(STUDENTS.name, repaired.drop("changed"))
@@ -72,7 +69,7 @@ def deactivate_lapsed_students(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cutoff: str = "24S1"
 ) -> DataFrame:
     """Switch off students whose last term is before the cutoff; those who never enrolled stay."""
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, input_dir), RegistryOutputs(spark, output_dir)
     lapse = Update("lapse", F.col("last_term") < parse_term(cutoff), {"active": F.lit(False)})
     enrolled = well_formed(inputs.read(ENROLLMENTS)).groupBy("student_id")
     last_terms = enrolled.agg(latest_term("term").alias("last_term"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.json_text import json_scalar
 from rollbook.operators.history import build_timeline, current_versions, live_per_day
 from rollbook.operators.joins import lookup
-from rollbook.registry.events import ENTITY, ENTITY_ID, KIND, STUDENT_ENTITY, event_writes
+from rollbook.registry.events import ENTITY, ENTITY_ID, KIND, STUDENT_ENTITY
 from rollbook.registry.tables import STUDENTS
+from rollbook.registry.versions import event_writes
 from rollbook.sources.inputs import Inputs
 
 

@@ -1,6 +1,6 @@
 """Keeping the events' history, and going back in it.
 
-See :mod:`rollbook.registry.events` for the tables that these jobs publish.
+See :mod:`rollbook.registry.versions` for the tables that these jobs publish.
 """
 
 from datetime import datetime
@@ -14,28 +14,30 @@ from rollbook.operators.history import (
     apply_repairs,
     build_timeline,
     current_versions,
-    merge_writes,
     repairs,
     versions_as_of,
     with_period,
 )
-from rollbook.operators.joins import union_all
 from rollbook.operators.loading import quarantine_of
 from rollbook.operators.ranking import first_per_key
-from rollbook.registry.events import (
+from rollbook.registry.events import as_writes, effective_writes, write_fault
+from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS
+from rollbook.registry.versions import (
     HISTORY,
-    as_writes,
-    effective_writes,
     event_writes,
+    has_complete_timeline,
+    merge_versions,
     read_timeline,
-    write_fault,
+    restart_versions,
+    unmerged_files,
     write_timeline,
 )
-from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
 from rollbook.sources.scratch import materialize
 
+MERGE_EFFECTS = "app_event_merge_effects"
+
 
 def enable_event_versioning(
     spark: SparkSession,
@@ -44,9 +46,15 @@ def enable_event_versioning(
     *,
     now: datetime = datetime(2026, 1, 1),
 ) -> DataFrame:
-    """Start keeping history: each event as first inserted is valid from ``now``; none is closed."""
+    """Start keeping history: each event as first inserted is valid from ``now``; none is closed.
+
+    Raises:
+        FileExistsError: The output folder has closed versions, which this would discard.
+    """
     outputs = Outputs(spark, output_dir)
-    feed = Inputs(spark, input_dir).read(APP_EVENT_WRITES)
+    if HISTORY in outputs and not outputs.read(HISTORY).isEmpty():
+        raise FileExistsError(f"{outputs.folder} already keeps a history of its events")
+    feed = restart_versions(Inputs(spark, input_dir), outputs).read()
     inserts = effective_writes(feed.where(F.col("change_kind") == "insert"))
     opened = {"changed_at": instant(now), "closed_at": F.lit(None).cast("timestamp_ntz")}
     existing = first_per_key(inserts, ["event_id"], WRITE_ORDER).withColumns(opened)
@@ -63,11 +71,12 @@ def version_app_events(
     Writes of an unknown kind or with a bad payload go to ``app_event_writes_quarantine``.
     """
     outputs = Outputs(spark, output_dir)
-    feed = Inputs(spark, input_dir).read(APP_EVENT_WRITES)
-    judged = materialize(feed.distinct().withColumn("reason", write_fault()))
+    feed = restart_versions(Inputs(spark, input_dir), outputs)
+    judged = materialize(feed.read().distinct().withColumn("reason", write_fault()))
     outputs.write(quarantine_of(APP_EVENT_WRITES.name), judged.where(F.isnotnull("reason")))
     writes = as_writes(judged.where(F.isnull("reason")))
     written = write_timeline(outputs, build_timeline(writes, "event_id"))
+    feed.mark_taken(outputs)
     outputs.publish()
     is_current = F.isnull("closed_at").alias("is_current")
     return _with_period_as_text(written.where(~F.col("is_delete"))).select(
@@ -78,10 +87,16 @@ def version_app_events(
 def scan_current_events(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the current events with their periods, and read them back with those hidden."""
-    outputs = Outputs(spark, output_dir)
-    current = with_period(current_versions(event_writes(Inputs(spark, input_dir)), "event_id"))
-    outputs.write(APP_EVENTS.name, current.select(*APP_EVENTS.columns))
+    """Store the current events with their periods, and read them back with those hidden.
+
+    In an output folder that keeps history, the versions that are no longer current move there.
+    """
+    outputs, writes = Outputs(spark, output_dir), event_writes(Inputs(spark, input_dir))
+    if HISTORY in outputs:
+        merge_versions(outputs, materialize(writes))
+    else:
+        current = with_period(current_versions(writes, "event_id"))
+        outputs.write(APP_EVENTS.name, current.select(*APP_EVENTS.columns))
     outputs.publish()
     return Inputs(spark, str(outputs.folder)).read(APP_EVENTS)
 
@@ -91,11 +106,11 @@ def events_as_of(
 ) -> DataFrame:
     """Show the events as they stood at an instant, whenever their writes were received.
 
-    A folder with version tables needs only a filter on their periods. One with just the feed needs
-    each event's last write up to the instant.
+    Version tables that have taken in the whole feed need only a filter on their periods. Otherwise
+    it takes each event's last write up to the instant.
     """
     inputs = Inputs(spark, input_dir)
-    if HISTORY in inputs.release:
+    if has_complete_timeline(inputs):
         then = versions_as_of(read_timeline(inputs.release), at)
     else:
         then = current_versions(event_writes(inputs), "event_id", at)
@@ -132,28 +147,29 @@ def merge_late_event_writes(
     *,
     stored_until: datetime = datetime(2025, 10, 1),
 ) -> DataFrame:
-    """Merge the writes received from ``stored_until`` on into the version tables of those before.
+    """Bring the version tables up to date with the files of the feed that they have not taken in.
 
-    The earlier state is published first and the merge reads it from storage. A late write that
-    falls inside a closed period shortens it. Returns each version with the merge's effect on it.
+    A folder without version tables first gets those of the writes received before ``stored_until``.
+    A late write that falls inside a closed period shortens it. Returns each version with the effect
+    that the latest merge had on it; without new files, nothing is written.
     """
-    outputs = Outputs(spark, output_dir)
-    feed = Inputs(spark, input_dir).read(APP_EVENT_WRITES)
-    came_early = F.col("received_at") < instant(stored_until)
-    earlier = effective_writes(feed.where(came_early)).distinct()
-    write_timeline(outputs, build_timeline(earlier, "event_id"))
-    outputs.publish()
-    merged = merge_event_writes(outputs, feed.where(~came_early))
-    return merged.where(~F.col("is_delete")).select("write_id", "event_id", "closed_at", "effect")
-
-
-def merge_event_writes(outputs: Outputs, arrivals: DataFrame) -> DataFrame:
-    """Merge feed records into a folder's version tables and publish them. A retry is harmless."""
-    writes = materialize(effective_writes(arrivals))
-    merged = union_all(merge_writes(read_timeline(outputs), writes, "event_id"))
-    written = write_timeline(outputs, merged)
-    outputs.publish()
-    return written
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    backlog = unmerged_files(inputs, outputs)
+    arrivals = backlog.read()
+    if HISTORY not in outputs:
+        came_early = F.col("received_at") < instant(stored_until)
+        earlier = effective_writes(arrivals.where(came_early)).distinct()
+        write_timeline(outputs, build_timeline(earlier, "event_id"))
+        outputs.publish()
+        arrivals = arrivals.where(~came_early)
+    if backlog or MERGE_EFFECTS not in outputs:
+        changed = merge_versions(outputs, materialize(effective_writes(arrivals)))
+        outputs.write(MERGE_EFFECTS, changed.select("write_id", "effect"))
+        backlog.mark_taken(outputs)
+        outputs.publish()
+    versions = read_timeline(outputs).where(~F.col("is_delete"))
+    merged = versions.join(outputs.read(MERGE_EFFECTS), "write_id", "left")
+    return merged.select("write_id", "event_id", "closed_at", "effect").fillna("unchanged")
 
 
 def _with_period_as_text(versions: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold
-from rollbook.operators.graphs import longest_chains, reachable
-from rollbook.operators.joins import lookup, salted_lookup
-from rollbook.registry.catalog import CONTAINER_TYPES, find_objects, with_parents
+from rollbook.operators.graphs import chain_ends, longest_chains, reachable
+from rollbook.operators.joins import lookup, salted_lookup, union_all
+from rollbook.registry.catalog import CONTAINER_TYPES, READABLE_TYPES, find_objects, with_parents
 from rollbook.registry.tables import CATALOG_OBJECTS, OBJECT_DEPENDENCIES
 from rollbook.sources.inputs import Inputs
+from rollbook.sources.scratch import materialize
 
 
 def objects_per_schema(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,6 +68,51 @@ def broken_dependencies(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalog.drop("parent_id").join(per_user, "object_id")
 
 
+def resolve_synonyms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Follow each synonym, through other synonyms, to the object that it finally names.
+
+    The ``status`` is resolved at a table or view and other_type at any other object. A chain has no
+    target if it stops at a synonym that names several ids (ambiguous), at one that names nothing
+    that exists (dangling), or if it comes back to a synonym that it has passed (cycle).
+    """
+    inputs = Inputs(spark, input_dir)
+    catalog = inputs.read(CATALOG_OBJECTS)
+    uses = inputs.read(OBJECT_DEPENDENCIES).groupBy(F.col("referencing_id").alias("object_id"))
+    lowest, highest = F.min("referenced_id"), F.max("referenced_id")
+    named = uses.agg(lowest.alias("neighbor"), (lowest < highest).alias("ambiguous"))
+    is_synonym = F.col("object_type") == "synonym"
+    synonyms = materialize(catalog.where(is_synonym).join(named, "object_id", "left"))
+
+    links = synonyms.where("not ambiguous").select(F.col("object_id").alias("node"), "neighbor")
+    chains = synonyms.join(chain_ends(links), F.col("object_id") == F.col("node"), "left").select(
+        F.col("object_id").alias("synonym_id"),
+        F.col("object_name").alias("synonym_name"),
+        F.when(F.isnull("node"), F.col("object_id")).otherwise(F.col("end")).alias("object_id"),
+        "hops",
+    )
+    ends = union_all([synonyms, with_parents(catalog.where(~is_synonym), catalog)])
+    status = (
+        F.when(F.isnull("object_id"), "cycle")
+        .when(F.col("object_type").isin(*READABLE_TYPES), "resolved")
+        .when(~is_synonym, "other_type")
+        .when(F.col("ambiguous"), "ambiguous")
+        .otherwise("dangling")
+    )
+    target = {
+        "target_id": F.col("object_id"),
+        "target_schema": F.col("parent_name"),
+        "target_name": F.col("object_name"),
+        "target_type": F.col("object_type"),
+        "hops": F.col("hops").cast("int"),
+    }
+    return lookup(chains, ends, "object_id").select(
+        "synonym_id",
+        "synonym_name",
+        status.alias("status"),
+        *[F.when(~is_synonym, value).alias(name) for name, value in target.items()],
+    )
+
+
 def object_build_order(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put objects in waves: create them in rising order, and drop them in falling order.
 

@@ -3,7 +3,7 @@
 An entry on a database or schema covers everything inside it. A deny beats any grant.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.access import (
@@ -11,6 +11,7 @@ from rollbook.operators.access import (
     deny_wins,
     entries_at_the_time,
     held_entries,
+    models_of,
     nested_memberships,
     object_verdicts,
     with_scopes,
@@ -40,12 +41,18 @@ def effective_permissions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def nested_role_permissions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the tables and views open and closed to each principal, through roles of roles."""
+    """Count the tables and views open and closed to each principal, through roles of roles.
+
+    Principals with the same roles and no entries of their own are worked out once.
+    """
     inputs = Inputs(spark, input_dir)
     log = inputs.read(SECURITY_LOG)
-    memberships = nested_memberships(standing_memberships(log))
+    entries, memberships = materialize(standing_entries(log)), materialize(standing_memberships(log))
+    models = materialize(models_of(entries, memberships))
+    nested = nested_memberships(memberships, models.where("principal_name = model").drop("model"))
     objects = objects_of_type(inputs.read(CATALOG_OBJECTS), *READABLE_TYPES)
-    return count_objects(standing_entries(log), memberships, objects)
+    counts = count_objects(entries, nested, objects).withColumnRenamed("principal_name", "model")
+    return lookup(models, counts, "model", "inner").drop("model")
 
 
 def denied_tables_behind_views(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -66,8 +73,10 @@ def denied_tables_behind_views(spark: SparkSession, input_dir: str) -> DataFrame
     table_scopes = tables.select(F.col("object_id").alias("table_id"), "scope_id")
     exposed = materialize(lookup(uses, table_scopes, "table_id", "inner"))
 
+    exposing = exposed.select(F.col("view_id").alias("object_id")).distinct()
+    suspects = objects_of_type(catalog, "view").join(exposing, "object_id")
     restricted = with_some_deny(held, "principal_name")
-    views = object_verdicts(restricted, objects_of_type(catalog, "view")).where(~F.col("is_deny"))
+    views = object_verdicts(restricted, suspects).where(~F.col("is_deny"))
     readable = materialize(views.select("principal_name", F.col("object_id").alias("view_id")))
     leaks = lookup(fan_out(readable, exposed, "view_id"), denies, denies.columns, "left_semi")
     return leaks.select("principal_name", "table_id", "view_id").distinct()
@@ -80,15 +89,22 @@ def ineffective_revokes(spark: SparkSession, input_dir: str) -> DataFrame:
     roles, outlives it; only a deny would shut the grantee out.
     """
     inputs = Inputs(spark, input_dir)
-    last_changes = last_entry_changes(inputs.read(SECURITY_LOG))
+    log = inputs.read(SECURITY_LOG)
+    last_changes = last_entry_changes(log)
     revokes = last_changes.where(F.col("action") == "revoke").select(
         F.col("holder").alias("principal_name"),
         F.col("scope_id").alias("object_id"),
         F.col("logged_at").alias("revoked_at"),
     )
     objects = objects_of_type(inputs.read(CATALOG_OBJECTS), *READABLE_TYPES)
-    scoped = with_scopes(lookup(revokes, objects, "object_id", "inner"))
-    covering = lookup(scoped, _directly_held(inputs), ["principal_name", "scope_id"], "inner")
+    scoped = materialize(with_scopes(lookup(revokes, objects, "object_id", "inner")))
+
+    def concerned(rows: DataFrame, column: str) -> DataFrame:
+        return lookup(rows, scoped.select(column).distinct(), column, "left_semi")
+
+    memberships = concerned(standing_memberships(log), "principal_name")
+    held = held_entries(concerned(standing_entries(log), "scope_id"), memberships)
+    covering = lookup(scoped, held, ["principal_name", "scope_id"], "inner")
     return deny_wins(covering, *revokes.columns).where(~F.col("is_deny")).drop("is_deny")
 
 
@@ -105,17 +121,28 @@ def reads_without_permission(spark: SparkSession, input_dir: str) -> DataFrame:
 def unused_grants(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the standing grants that no logged read has drawn on: the first ones to withdraw.
 
-    A read draws on a grant if, at that moment, the grant stood, covered the object, and was the
-    reader's own or that of one of their roles.
+    A read draws on a grant if it was allowed and, at that moment, the grant stood, covered the
+    object, and was the reader's own or that of one of their roles. What was read before a revoke
+    or deny doesn't count for a grant that was made again after it.
     """
     inputs = Inputs(spark, input_dir)
-    grants = last_entry_changes(inputs.read(SECURITY_LOG)).where(F.col("action") == "grant")
-    drawn_on = _entries_behind(_logged_reads(inputs), inputs).where(~F.col("is_deny"))
-    used = drawn_on.select("holder", "scope_id").distinct()
-    return grants.join(used, used.columns, "left_anti").select(
+    entry, turn, is_grant = ["holder", "scope_id"], F.struct(*LOG_ORDER), F.col("action") == "grant"
+    behind = materialize(_entries_behind(_logged_reads(inputs), inputs))
+    allowed = behind.join(behind.where("is_deny").select("log_id"), "log_id", "left_anti")
+    uses = allowed.groupBy(*entry).agg(F.max(turn).alias("used"))
+    changes = entry_log(inputs.read(SECURITY_LOG)).groupBy(*entry)
+    grants = changes.agg(
+        F.max(F.when(is_grant, turn)).alias("granted"), F.max(F.when(~is_grant, turn)).alias("ended")
+    )
+
+    def since_it_last_ended(event: str) -> Column:
+        return F.isnotnull(event) & (F.isnull("ended") | (F.col(event) > F.col("ended")))
+
+    judged = grants.join(uses, entry, "left")
+    return judged.where(since_it_last_ended("granted") & ~since_it_last_ended("used")).select(
         F.col("holder").alias("grantee_name"),
         F.col("scope_id").alias("object_id"),
-        F.col("logged_at").alias("granted_at"),
+        F.col("granted.logged_at").alias("granted_at"),
     )
 
 

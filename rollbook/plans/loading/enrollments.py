@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup, mark_present
+from rollbook.operators.joins import lookup, mark_present, thinned
 from rollbook.operators.loading import SURPLUS_COPY, count_copies, write_judged
-from rollbook.registry.enrollments import KEY, valid_enrollments, well_formed, with_fault
+from rollbook.registry.derived import RegistryOutputs
+from rollbook.registry.enrollments import KEY, well_formed, with_fault
 from rollbook.registry.tables import COURSES, ENROLLMENT_CHANGES, ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
-from rollbook.sources.outputs import Outputs
 from rollbook.sources.scratch import materialize
 
 
@@ -20,7 +20,7 @@ def load_enrollments(
     Publishes ``enrollments`` with each good key once, and ``enrollments_quarantine`` with bad keys
     and surplus copies. Returns every distinct key with its number of copies and its status.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, input_dir), RegistryOutputs(spark, output_dir)
     distinct = count_copies(inputs.read(ENROLLMENTS), ENROLLMENTS)
     judged = with_fault(distinct, inputs.read_all(STUDENTS, COURSES), "reason")
     written = write_judged(outputs, ENROLLMENTS, judged)
@@ -38,13 +38,14 @@ def insert_enrollment_batches(
     accepted keys added, and ``enrollment_batches`` with every verdict and an error message for
     each rejected batch.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, input_dir), RegistryOutputs(spark, output_dir)
     inserts = materialize(_judged_inserts(inputs))
     outputs.write("enrollment_batches", _batch_verdicts(inserts))
     verdicts = outputs.read("enrollment_batches")
     accepted = verdicts.where("accepted").select("batch_id")
     added = lookup(inserts, accepted, "batch_id", "left_semi").select(*KEY).distinct()
-    outputs.write(ENROLLMENTS.name, inputs.read(ENROLLMENTS).unionByName(added))
+    outputs.insert(inputs, ENROLLMENTS, added)
+    outputs.follow_enrollments(inputs, added.withColumn("delta", F.lit(1)))
     outputs.publish()
     return verdicts.drop("error")
 
@@ -55,8 +56,8 @@ def _judged_inserts(inputs: Inputs) -> DataFrame:
     once = feed.select("change_id", "batch_id", *KEY).distinct().drop("change_id")
     parents = inputs.read_all(STUDENTS, COURSES)
     judged = with_fault(count_copies(once, ENROLLMENTS), parents, "fault")
-    asked = well_formed(feed).select(*KEY).distinct()
-    taken = valid_enrollments(inputs.read(ENROLLMENTS)).join(asked, asked.columns, "left_semi")
+    asked = well_formed(feed).select(*KEY)
+    taken = thinned(well_formed(inputs.read(ENROLLMENTS)), asked).distinct()
     fault = F.coalesce(
         "fault",
         F.when(F.col("taken"), "already_enrolled"),

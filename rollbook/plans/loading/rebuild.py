@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import union_all
 from rollbook.operators.loading import judge_rows, quarantine_of, write_judged
+from rollbook.registry.derived import RegistryOutputs
 from rollbook.registry.tables import REGISTRY
 from rollbook.session import run_concurrently
 from rollbook.sources.inputs import Inputs
@@ -25,7 +26,7 @@ def rebuild_registry(
     rule that each broke, and its number of copies. All twelve tables are published together, and a
     rerun gives the same ones.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, input_dir), RegistryOutputs(spark, output_dir)
 
     def load(spec: TableSpec) -> None:
         parents = {fk.parent: outputs.read(fk.parent) for fk in spec.foreign_keys}

@@ -16,10 +16,10 @@ from rollbook.operators.constraints import (
 )
 from rollbook.operators.joins import mark_present, union_all
 from rollbook.operators.loading import conform, quarantine_of, with_computed
+from rollbook.registry.derived import RegistryOutputs
 from rollbook.registry.identity import last_identity, with_identity
 from rollbook.registry.tables import APPLICATIONS, CONTACTS, PROGRAMS, STUDENTS
 from rollbook.sources.inputs import Inputs
-from rollbook.sources.outputs import Outputs
 from rollbook.sources.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def quarantine_students(
     All students who share an email are rejected, since the export doesn't say whose it is.
     Publishes ``students`` and ``students_quarantine``.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, input_dir), RegistryOutputs(spark, output_dir)
     students = with_sharing_rows(with_computed(inputs.read(STUDENTS), STUDENTS), STUDENTS["email"])
     parents = inputs.read_all(PROGRAMS, CONTACTS)
     marked, reference_rules = with_parents_marked(students, STUDENTS.foreign_keys, parents)
@@ -58,7 +58,7 @@ def admit_applications(
     ``last_student_id``. A rerun adds nobody twice: from the same input it gives the same table,
     and on its own output it finds every email taken.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, input_dir), RegistryOutputs(spark, output_dir)
     forms = materialize(_judged_forms(inputs))
     is_admitted = F.col("status") == "admitted"
     last = last_identity(inputs, STUDENTS)
@@ -66,13 +66,8 @@ def admit_applications(
     admitted = conform(numbered, STUDENTS, keep=["application_id", "status"])
     rejected = forms.where(~is_admitted).select(*APPLICATIONS.columns, "status")
 
-    students = with_computed(inputs.read(STUDENTS), STUDENTS)
-    outputs.write_all(
-        {
-            STUDENTS.name: students.unionByName(admitted.select(*STUDENTS.columns)),
-            quarantine_of(APPLICATIONS.name): rejected,
-        }
-    )
+    outputs.insert(inputs, STUDENTS, admitted)
+    outputs.write(quarantine_of(APPLICATIONS.name), rejected)
     outputs.publish()
     return union_all([admitted, rejected.select("application_id", "status")]).select(
         "application_id", "status", "student_id", "full_name", "age", "active"

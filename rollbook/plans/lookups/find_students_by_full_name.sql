@@ -7,4 +7,5 @@ FROM applications a
 JOIN students s
     ON lower(rtrim(s.first_name || ' ' || s.last_name, ' '))
         = lower(rtrim(a.first_name || ' ' || a.last_name, ' '))
+WHERE (nullif(lower(rtrim(a.email, ' ')), '') = lower(rtrim(s.email, ' '))) IS NOT true
 GROUP BY ALL

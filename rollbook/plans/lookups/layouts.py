@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.terms import parse_term
 from rollbook.functions.text import fold
-from rollbook.operators.loading import with_computed
-from rollbook.registry.enrollments import valid_enrollments
-from rollbook.registry.tables import ENROLLMENTS, STUDENTS
+from rollbook.registry.derived import ENROLLMENTS_BY_COURSE, STUDENTS_BY_NAME, write_copies
 from rollbook.sources.inputs import Inputs
-from rollbook.sources.outputs import Outputs, Release, clustered
-
-STUDENTS_BY_NAME = "students_by_name"
-ENROLLMENTS_BY_COURSE = "enrollments_by_course"
+from rollbook.sources.outputs import Outputs, Release
 
 
 def write_students_by_name(
@@ -23,11 +18,9 @@ def write_students_by_name(
     That form is stored as ``name_key``, because Parquet can skip data only on a stored column.
     """
     outputs = Outputs(spark, output_dir)
-    students = with_computed(Inputs(spark, input_dir).read(STUDENTS), STUDENTS)
-    keyed = students.withColumn("name_key", fold("full_name"))
-    outputs.write(STUDENTS_BY_NAME, clustered(keyed, "name_key", "student_id"))
+    write_copies(Inputs(spark, input_dir), outputs, STUDENTS_BY_NAME)
     outputs.publish()
-    return outputs.read(STUDENTS_BY_NAME).select("student_id", "full_name", "name_key")
+    return outputs.read(STUDENTS_BY_NAME.name).select("student_id", "full_name", "name_key")
 
 
 def write_course_term_copy(
@@ -35,19 +28,17 @@ def write_course_term_copy(
 ) -> DataFrame:
     """Publish ``enrollments_by_course``: the valid enrollments in order of course and term."""
     outputs = Outputs(spark, output_dir)
-    order = ["course_id", "term", "student_id"]
-    valid = valid_enrollments(Inputs(spark, input_dir).read(ENROLLMENTS))
-    outputs.write(ENROLLMENTS_BY_COURSE, clustered(valid.select(*order), *order))
+    write_copies(Inputs(spark, input_dir), outputs, ENROLLMENTS_BY_COURSE)
     outputs.publish()
-    return outputs.read(ENROLLMENTS_BY_COURSE)
+    return outputs.read(ENROLLMENTS_BY_COURSE.name)
 
 
 def students_named(release: Release, name: str) -> DataFrame:
     """The students with this full name, from the few pages of the sorted copy that can hold it."""
-    return release.read(STUDENTS_BY_NAME).where(F.col("name_key") == fold(F.lit(name)))
+    return release.read(STUDENTS_BY_NAME.name).where(F.col("name_key") == fold(F.lit(name)))
 
 
 def class_roster(release: Release, course_id: int, term: str) -> DataFrame:
     """The enrollments of one course in one term, from the sorted copy alone."""
     in_class = (F.col("course_id") == course_id) & (F.col("term") == parse_term(term))
-    return release.read(ENROLLMENTS_BY_COURSE).where(in_class)
+    return release.read(ENROLLMENTS_BY_COURSE.name).where(in_class)

@@ -1,15 +1,30 @@
-"""Finding students by surname, email and full name, ignoring case and trailing spaces."""
+"""Finding students by id, or by surname, email and full name in any case and padding."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold, fold_non_empty, full_name
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, thinned
+from rollbook.operators.ranking import top_per_group
 from rollbook.registry.students import student_names
-from rollbook.registry.tables import APPLICATIONS, STUDENTS
+from rollbook.registry.tables import APPLICATIONS, ENROLLMENT_CHANGES, STUDENTS
 from rollbook.sources.inputs import Inputs
 
 
+def find_students_by_id(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Look up the full name of everyone whom the enrollment feed mentions."""
+    inputs = Inputs(spark, input_dir)
+    return names_by_id(inputs.read(STUDENTS), inputs.read(ENROLLMENT_CHANGES))
+
+
+def names_by_id(students: DataFrame, sought: DataFrame) -> DataFrame:
+    """Each distinct non-null ``student_id`` of ``sought``, whether it was ``found``, and the name."""
+    ids = sought.select("student_id").dropna().distinct()
+    names = student_names(thinned(students, ids)).withColumn("found", F.lit(True))
+    joined = ids.join(names, "student_id", "left").fillna(False, ["found"])
+    return joined.select("student_id", "found", "full_name")
+
+
 def find_students_by_surname(
     spark: SparkSession, input_dir: str, *, surname: str = "Quelmán"
 ) -> DataFrame:
@@ -29,16 +44,32 @@ def find_students_by_email(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def find_students_by_full_name(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the forms whose full name is already a student's, for applicants with a new email.
+    """Find the forms whose full name is that of a student registered under another email.
 
     A common name has many bearers, so a form gets their number and the lowest id, not a list.
+    Namesakes who have the form's own email don't count. A null or blank email equals no other.
     """
     inputs = Inputs(spark, input_dir)
-    name_key = fold(full_name()).alias("name_key")
-    namesakes = (
+    keys = fold(full_name()).alias("name_key"), fold_non_empty("email").alias("email_key")
+    per_email = (
         inputs.read(STUDENTS)
-        .groupBy(name_key)
-        .agg(F.count("*").alias("namesakes"), F.min("student_id").alias("first_student_id"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("own"), F.min("student_id").alias("own_first"))
+    )
+    totals = per_email.groupBy("name_key").agg(F.sum("own").alias("bearers"))
+    # If a name's lowest id has the form's email, the lowest id of any other email takes its place.
+    leaders = (
+        top_per_group(per_email, ["name_key"], ["own_first"], 2)
+        .groupBy("name_key")
+        .agg(F.min("own_first").alias("first"), F.max("own_first").alias("second"))
+    )
+    forms = inputs.read(APPLICATIONS).select("application_id", *keys).distinct()
+    named = lookup(forms, totals.join(leaders, "name_key"), "name_key", "inner")
+    namesakes = F.col("bearers") - F.coalesce("own", F.lit(0))
+    first = F.when(F.col("first") == F.col("own_first"), F.col("second")).otherwise(F.col("first"))
+    return (
+        lookup(named, per_email, ["name_key", "email_key"])
+        .where(namesakes > 0)
+        .select("application_id", "name_key", namesakes, first)
+        .toDF("application_id", "name_key", "namesakes", "first_student_id")
     )
-    forms = inputs.read(APPLICATIONS).select("application_id", name_key).distinct()
-    return lookup(forms, namesakes, "name_key", "inner")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold
 from rollbook.operators.graphs import linked_groups
-from rollbook.registry.tables import APPLICATIONS
+from rollbook.registry.tables import APPLICATIONS, PLACEHOLDER_EMAIL
 from rollbook.sources.inputs import Inputs
 
 # What people type when they have no email or phone.
-PLACEHOLDERS = ("", "sin-correo@campus.example", "000000")
+PLACEHOLDERS = ("", PLACEHOLDER_EMAIL, "000000")
 
 
 def linked_applications(spark: SparkSession, input_dir: str) -> DataFrame:

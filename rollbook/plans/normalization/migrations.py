@@ -5,16 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.functions.text import surname_parts, upper_case
 from rollbook.operators.constraints import any_of, breaks
 from rollbook.operators.loading import conform
-from rollbook.operators.normalization import split_sparse
 from rollbook.operators.ordered import number_rows
-from rollbook.registry.tables import COURSES, FIRST_CODE, STUDENTS
+from rollbook.registry.derived import SOCIALS, WITHOUT_SOCIALS, write_copies
+from rollbook.registry.identity import identity_note, last_identity
+from rollbook.registry.tables import COURSES, FIRST_CODE, MIGRATED_COURSES, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
-from rollbook.spec import Field
-
-MIGRATED_COURSES = COURSES.with_column_renamed("credits", "credits_ects").with_field(
-    Field("course_code", "bigint", required=True)
-)
 
 
 def migrate_courses(
@@ -23,18 +19,19 @@ def migrate_courses(
     """Rename ``credits`` to ``credits_ects``, check it again, and give each course a visible code.
 
     No course is dropped. Publishes ``migrated_courses``, those of them that fail the check as
-    ``migrated_courses_violations``, and the note ``next_course_code``.
+    ``migrated_courses_violations``, and the counters ``last_course_id`` and ``next_course_code``.
     """
-    outputs = Outputs(spark, output_dir)
-    renamed = Inputs(spark, input_dir).read(COURSES).withColumnRenamed("credits", "credits_ects")
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    renamed = inputs.read(COURSES).withColumnRenamed("credits", "credits_ects")
     coded, next_code = number_rows(renamed, COURSES.key, "course_code", start=FIRST_CODE)
     migrated = conform(coded, MIGRATED_COURSES)
     broken = any_of(breaks(check) for check in MIGRATED_COURSES.checks)
     outputs.write_all(
-        {"migrated_courses": migrated, "migrated_courses_violations": migrated.where(broken)}
+        {MIGRATED_COURSES.name: migrated, "migrated_courses_violations": migrated.where(broken)}
     )
+    outputs.notes[identity_note(COURSES)] = last_identity(inputs, COURSES)
     outputs.publish(next_course_code=next_code)
-    return outputs.read("migrated_courses").withColumn("breaks_check", broken)
+    return outputs.read(MIGRATED_COURSES.name).withColumn("breaks_check", broken)
 
 
 def split_student_socials(
@@ -45,11 +42,9 @@ def split_student_socials(
     The other columns go to ``students_without_socials``; a left join restores the input.
     """
     outputs = Outputs(spark, output_dir)
-    students = Inputs(spark, input_dir).read(STUDENTS)
-    main, socials = split_sparse(students, "student_id", ["twitter", "instagram"])
-    outputs.write_all({"students_without_socials": main, "student_socials": socials})
+    write_copies(Inputs(spark, input_dir), outputs, SOCIALS, WITHOUT_SOCIALS)
     outputs.publish()
-    return outputs.read("student_socials")
+    return outputs.read(SOCIALS.name)
 
 
 def split_surnames(spark: SparkSession, input_dir: str) -> DataFrame:

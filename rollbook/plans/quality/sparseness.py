@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import union_all
-from rollbook.registry.tables import APPLICATIONS, CONTACTS, SECURITY_LOG, STUDENTS
+from rollbook.registry.tables import FEEDS, INPUT_TABLES
 from rollbook.sources.inputs import Inputs
 from rollbook.spec import TableSpec
 
@@ -14,21 +14,27 @@ def sparse_column_profile(
 ) -> DataFrame:
     """Count the nulls of every optional column, to tell which ones belong in a side table.
 
-    A column ``is_sparse`` if at least the share ``sparse_from`` of its rows is null. Empty tables
-    are left out.
+    A column ``is_sparse`` if at least the share ``sparse_from`` of its rows is null. A record that
+    a feed delivered twice counts once. Empty tables are left out.
     """
     inputs = Inputs(spark, input_dir)
-    specs = (STUDENTS, CONTACTS, APPLICATIONS, SECURITY_LOG)
+    specs = [spec for spec in INPUT_TABLES if _optional_columns(spec)]
     profile = union_all(_null_counts(inputs.read(spec), spec) for spec in specs)
     is_sparse = F.col("null_rows") / F.col("row_count") >= sparse_from
     return profile.where(F.col("row_count") > 0).withColumn("is_sparse", is_sparse)
 
 
+def _optional_columns(spec: TableSpec) -> list[str]:
+    return [field.name for field in spec.fields if not field.required and not field.computed]
+
+
 def _null_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    optional = [field.name for field in spec.fields if not field.required and not field.computed]
-    nulls = [F.count_if(F.isnull(column)).alias(column) for column in optional]
+    optional = _optional_columns(spec)
+    flags = rows.select(*spec.key, *[F.isnull(column).alias(column) for column in optional])
+    records = flags.distinct() if spec in FEEDS else flags
+    nulls = [F.count_if(column).alias(column) for column in optional]
     return (
-        rows.agg(F.count("*").alias("row_count"), *nulls)
+        records.agg(F.count("*").alias("row_count"), *nulls)
         .unpivot("row_count", optional, "column_name", "null_rows")
         .select(F.lit(spec.name).alias("table_name"), "column_name", "row_count", "null_rows")
     )

@@ -9,7 +9,8 @@ from rollbook.functions.terms import parse_term
 from rollbook.functions.text import alphabetical
 from rollbook.operators.joins import lookup_few
 from rollbook.operators.ranking import top_per_group, top_rows
-from rollbook.registry.counts import PER_CLASS, PER_COURSE, PER_TERM
+from rollbook.registry.counts import PER_CLASS, PER_COURSE, PER_TERM, current_counts
+from rollbook.registry.derived import write_report
 from rollbook.registry.enrollments import valid_enrollments, well_formed
 from rollbook.registry.tables import COURSES, ENROLLMENTS
 from rollbook.sources.inputs import Inputs
@@ -20,9 +21,12 @@ REPORT_TERMS = ("24S1", "24S2", "25S1")
 
 
 def top_courses(spark: SparkSession, input_dir: str, *, count: int = 10) -> DataFrame:
-    """List the courses with the most enrollments; the lower id wins a tie."""
+    """List the courses with the most enrollments; the lower id wins a tie.
+
+    If the folder's ``per_course`` is current, the enrollments are not read at all.
+    """
     inputs = Inputs(spark, input_dir)
-    totals = PER_COURSE.count(valid_enrollments(inputs.read(ENROLLMENTS)))
+    totals = current_counts(inputs, [PER_COURSE])[PER_COURSE]
     leaders = top_rows(totals, [F.desc("total"), "course_id"], count)
     named = lookup_few(leaders, inputs.read(COURSES), "course_id")
     return named.select("place", "course_id", "course_name", "total")
@@ -95,7 +99,7 @@ def report_course_by_all_terms(
     terms = partitions_of(classes, "term")
     columns = [term_column(term) for term in terms]
     wide = classes.groupBy("course_id").pivot("term", terms).sum("total")
-    outputs.write("course_by_all_terms", wide.toDF("course_id", *columns))
+    write_report(outputs, "course_by_all_terms", wide.toDF("course_id", *columns))
     outputs.publish()
 
     row = F.array(*columns).cast("array<bigint>")

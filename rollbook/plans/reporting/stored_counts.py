@@ -8,29 +8,29 @@ from pyspark.sql import functions as F
 from rollbook.functions.terms import terms_of_year
 from rollbook.operators.counts import StoredCount
 from rollbook.operators.joins import union_all
-from rollbook.operators.merging import net_changes
 from rollbook.registry.counts import (
     HEADLINE_COUNTS,
     PER_CLASS,
     PER_COURSE,
     PER_STUDENT_TERM,
     PER_TERM,
+    adjust_counts,
+    ensure_counts,
     holds_count,
+    recounted,
+    stacked_counts,
     write_counts,
 )
-from rollbook.registry.enrollments import (
-    CHANGE_ORDER,
-    KEY,
-    counted_changes,
-    valid_enrollments,
-    well_formed,
-)
+from rollbook.registry.enrollments import KEY, counted_changes, take_net_changes, well_formed
 from rollbook.registry.tables import ENROLLMENT_CHANGES, ENROLLMENTS
+from rollbook.sources.backlog import Backlog
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
 from rollbook.sources.scratch import materialize
 
 APPLIED_CHANGES = "applied_enrollment_changes"
+APPLIED_FILES = "applied_enrollment_files"
+DRIFT = "count_drift"
 
 
 def enrollments_per_course(
@@ -79,38 +79,57 @@ def refresh_stored_counts(
     """Bring the three stored counts up to date with the feed of changes, and return them stacked.
 
     The enrollments are counted only when the folder has no counts of this export yet. After that
-    the counts move by the feed's net effect. The changes applied are published with them, so a
-    retry applies nothing twice and a longer feed applies only what is new.
+    the counts move by the net effect of the feed's new files. The files and changes applied are
+    published with them, so a retry applies nothing twice, and without new files nothing is written.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    enrollments, export = inputs.read(ENROLLMENTS), inputs.fingerprint(ENROLLMENTS)
-    changes = counted_changes(inputs.read(ENROLLMENT_CHANGES))
-
-    refreshed = f"{export} with {APPLIED_CHANGES}"
+    refreshed = f"{inputs.fingerprint(ENROLLMENTS)} with {APPLIED_CHANGES}"
     if not all(holds_count(outputs, count, refreshed) for count in HEADLINE_COUNTS):
-        if missing := [c for c in HEADLINE_COUNTS if not holds_count(outputs, c, export)]:
-            valid = materialize(valid_enrollments(enrollments))
-            write_counts(outputs, {count: count.count(valid) for count in missing}, export)
+        ensure_counts(inputs, outputs, HEADLINE_COUNTS)
+        outputs.withdraw(APPLIED_CHANGES)
+        outputs.withdraw(APPLIED_FILES)
+        if outputs.unpublished:
             outputs.publish()
-        outputs.create(APPLIED_CHANGES, changes.schema)
 
-    applied = outputs.read(APPLIED_CHANGES)
-    net = net_changes(well_formed(enrollments), applied, changes, CHANGE_ORDER)
-    adjusted = {count: count.adjust(outputs.read(count.name), net) for count in HEADLINE_COUNTS}
-    write_counts(outputs, adjusted, refreshed)
-    outputs.append(APPLIED_CHANGES, net.drop("delta"))
-    outputs.publish()
-    stacked = union_all(
-        outputs.read(count.name)
-        .withColumnRenamed(count.total, "total")
-        .withColumn("count_name", F.lit(count.name))
-        for count in HEADLINE_COUNTS
+    if backlog := Backlog(inputs, ENROLLMENT_CHANGES, outputs, APPLIED_FILES):
+        enrollments = well_formed(inputs.read(ENROLLMENTS))
+        net = take_net_changes(outputs, APPLIED_CHANGES, enrollments, counted_changes(backlog.read()))
+        adjust_counts(outputs, HEADLINE_COUNTS, net, refreshed)
+        backlog.mark_taken(outputs)
+        outputs.publish()
+    return stacked_counts(outputs)
+
+
+def repair_stored_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hold a folder's three stored counts against its enrollments, and repair what has drifted.
+
+    Publishes the right counts and ``count_drift``: each group that was missing, surplus or wrong,
+    with both totals. A count that the folder lacks is missing in every group.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    actual = recounted(inputs.read(ENROLLMENTS), HEADLINE_COUNTS)
+    write_counts(outputs, actual, inputs.fingerprint(ENROLLMENTS))
+
+    def drift_of(count: StoredCount) -> DataFrame:
+        repaired = outputs.read(count.name)
+        stored = inputs.release.read(count.name) if count.name in inputs.release else repaired.limit(0)
+        return count.drift(stored, repaired).withColumn("count_name", F.lit(count.name))
+
+    finding = (
+        F.when(F.col("stored_total") == 0, "missing")
+        .when(F.col("actual_total") == 0, "surplus")
+        .otherwise("wrong")
     )
-    return stacked.select("count_name", *KEY, "total")
+    drift = union_all(map(drift_of, HEADLINE_COUNTS)).withColumn("finding", finding)
+    outputs.write(DRIFT, drift.select("count_name", *KEY, "stored_total", "actual_total", "finding"))
+    outputs.publish()
+    return outputs.read(DRIFT)
 
 
 def _store(count: StoredCount, inputs: Inputs, outputs: Outputs) -> DataFrame:
-    counts = count.count(valid_enrollments(inputs.read(ENROLLMENTS)))
-    write_counts(outputs, {count: counts}, inputs.fingerprint(ENROLLMENTS))
+    counts = recounted(inputs.read(ENROLLMENTS), [count])
+    write_counts(outputs, counts, inputs.fingerprint(ENROLLMENTS))
     outputs.publish()
     return outputs.read(count.name)

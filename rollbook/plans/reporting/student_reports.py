@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.terms import latest_term
-from rollbook.operators.joins import lookup, salted_lookup
+from rollbook.functions.terms import term_at, term_index
+from rollbook.operators.joins import lookup
 from rollbook.operators.ranking import with_dense_rank
-from rollbook.registry.counts import PER_STUDENT_TERM
+from rollbook.registry.counts import PER_STUDENT_TERM, current_counts
 from rollbook.registry.enrollments import valid_enrollments, well_formed
 from rollbook.registry.students import student_names
 from rollbook.registry.tables import COURSES, CREDIT_RANGE, ENROLLMENTS, STUDENTS
@@ -16,7 +16,7 @@ from rollbook.sources.inputs import Inputs
 def report_load_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank students by their number of courses in each term, next to their previous load."""
     inputs = Inputs(spark, input_dir)
-    loads = PER_STUDENT_TERM.count(valid_enrollments(inputs.read(ENROLLMENTS)))
+    loads = current_counts(inputs, [PER_STUDENT_TERM])[PER_STUDENT_TERM]
     return load_ranking(loads, inputs.read(STUDENTS)).drop("student_id")
 
 
@@ -64,13 +64,17 @@ def report_latest_enrollment(spark: SparkSession, input_dir: str) -> DataFrame:
 def latest_enrollment(enrollments: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
     """Name the student and course of the well-formed ``enrollments`` in each student's last term.
 
-    The last term is found before unknown courses drop out. Repeats are removed only afterwards,
-    from the few rows that are left.
+    The last term is found before unknown courses drop out. One scan reduces the rows to the last
+    term of each student and course, which merges repeats and spreads even a huge student evenly.
+    The student's last term and the rows that have it are then both taken from that one shuffle.
     """
-    last_terms = enrollments.groupBy("student_id").agg(latest_term("term").alias("term"))
+    taken = enrollments.groupBy("student_id", "course_id").agg(F.max(term_index("term")).alias("last"))
+    last_terms = taken.groupBy("student_id").agg(F.max("last").alias("last"))
     named = last_terms.join(student_names(students), "student_id")
-    latest = salted_lookup(enrollments, named, ["student_id", "term"], "inner").distinct()
-    return lookup(latest, courses, "course_id", "inner").select("full_name", "course_name", "term")
+    latest = lookup(taken, named, ["student_id", "last"], "inner")
+    return lookup(latest, courses, "course_id", "inner").select(
+        "full_name", "course_name", term_at(F.col("last")).alias("term")
+    )
 
 
 def _in_previous_term(column: str) -> Column:

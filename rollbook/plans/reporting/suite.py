@@ -16,6 +16,7 @@ from rollbook.registry.counts import (
     PER_TERM,
     write_counts,
 )
+from rollbook.registry.derived import write_report
 from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import COURSES, ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
@@ -45,7 +46,7 @@ def run_reporting_suite(
         if name in _COUNTS:
             write_counts(outputs, {_COUNTS[name]: rows}, inputs.fingerprint(ENROLLMENTS))
         else:
-            outputs.write(name, rows)
+            write_report(outputs, name, rows)
         outputs.publish(suite_input=fingerprint, suite_pending=pending)
     return _figures(outputs)
 

@@ -4,26 +4,113 @@ Each is published with a note, ``<name>_source``, that says which state of the e
 counts. A job can then tell a stored count that it may build on from a stale one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.operators.counts import StoredCount
-from rollbook.sources.outputs import Outputs, Release, clustered
+from rollbook.operators.joins import union_all
+from rollbook.registry.enrollments import KEY, valid_enrollments
+from rollbook.registry.tables import ENROLLMENTS
+from rollbook.session import run_concurrently
+from rollbook.sources.inputs import Inputs
+from rollbook.sources.outputs import Outputs, Release, clustered, partitions_of
+from rollbook.sources.scratch import materialize
 
 PER_COURSE = StoredCount("per_course", ("course_id",))
 PER_STUDENT_TERM = StoredCount("per_student_term", ("student_id", "term"), "total_courses")
 PER_TERM = StoredCount("per_term", ("term",), "total_enrollments")
 PER_CLASS = StoredCount("per_class", ("term", "course_id"))
 HEADLINE_COUNTS = (PER_COURSE, PER_STUDENT_TERM, PER_TERM)
+ALL_COUNTS = (*HEADLINE_COUNTS, PER_CLASS)
 
-
-def write_counts(outputs: Outputs, counts: Mapping[StoredCount, DataFrame], source: str) -> None:
-    """Write counts, each laid out for lookups by its group, and note their ``source``."""
-    outputs.write_all({count.name: clustered(rows, *count.group) for count, rows in counts.items()})
-    outputs.notes.update({f"{count.name}_source": source for count in counts})
+# The large counts have a folder per term, so that a change rewrites only the terms it touches.
+_PARTITIONS = {PER_STUDENT_TERM: "term", PER_CLASS: "term"}
 
 
 def holds_count(release: Release, count: StoredCount, source: str) -> bool:
     """Whether the folder has this count, taken from this ``source``."""
     return release.notes.get(f"{count.name}_source") == source
+
+
+def current_counts(
+    inputs: Inputs, counts: Collection[StoredCount]
+) -> dict[StoredCount, DataFrame]:
+    """The counts of a folder's enrollments: as stored there where that is current, else afresh."""
+    stored = {
+        count: inputs.release.read(count.name)
+        for count in counts
+        if count.name in inputs.release
+        and holds_count(inputs.release, count, inputs.fingerprint(ENROLLMENTS))
+    }
+    missing = [count for count in counts if count not in stored]
+    return stored | recounted(inputs.read(ENROLLMENTS), missing)
+
+
+def recounted(
+    enrollments: DataFrame, counts: Collection[StoredCount]
+) -> dict[StoredCount, DataFrame]:
+    """The counts taken afresh. Several of them share one cleaning of the raw rows."""
+    if not counts:
+        return {}
+    valid = valid_enrollments(enrollments)
+    shared = materialize(valid) if len(counts) > 1 else valid
+    return {count: count.count(shared) for count in counts}
+
+
+def write_counts(outputs: Outputs, counts: Mapping[StoredCount, DataFrame], source: str) -> None:
+    """Write counts, each laid out for lookups by its group, and note their ``source``."""
+
+    def write(count: StoredCount) -> None:
+        term_first = sorted(count.group, key=lambda column: column != "term")
+        rows = clustered(counts[count], *term_first)
+        outputs.write(count.name, rows, _PARTITIONS.get(count), arranged=True)
+
+    run_concurrently(outputs.spark, write, counts)
+    _note_source(outputs, counts, source)
+
+
+def ensure_counts(inputs: Inputs, outputs: Outputs, counts: Collection[StoredCount]) -> None:
+    """Write those counts of the input's enrollments that the output folder doesn't hold yet."""
+    source = inputs.fingerprint(ENROLLMENTS)
+    missing = [count for count in counts if not holds_count(outputs, count, source)]
+    write_counts(outputs, current_counts(inputs, missing), source)
+
+
+def adjust_counts(
+    outputs: Outputs, counts: Collection[StoredCount], net: DataFrame, source: str
+) -> None:
+    """Move stored counts by the ``delta`` of each row of ``net``, which is read several times.
+
+    Only the touched terms are rewritten, and nothing if no delta differs from zero.
+    """
+    changes = net.where(F.col("delta") != 0)
+    terms = partitions_of(changes, "term")
+
+    def adjust(count: StoredCount) -> None:
+        stored = outputs.read(count.name)
+        if count in _PARTITIONS:
+            adjusted = count.adjust(stored.where(F.col("term").isin(terms)), changes)
+            outputs.append(count.name, adjusted, "term", replacing=terms, arranged=True)
+        else:
+            outputs.write(count.name, count.adjust(stored, changes))
+
+    if terms:
+        run_concurrently(outputs.spark, adjust, counts)
+    _note_source(outputs, counts, source)
+
+
+def stacked_counts(release: Release) -> DataFrame:
+    """The three headline counts in one table, told apart by ``count_name``."""
+    stacked = union_all(
+        release.read(count.name)
+        .withColumnRenamed(count.total, "total")
+        .withColumn("count_name", F.lit(count.name))
+        for count in HEADLINE_COUNTS
+    )
+    return stacked.select("count_name", *KEY, "total")
+
+
+def _note_source(outputs: Outputs, counts: Collection[StoredCount], source: str) -> None:
+    outputs.notes.update({f"{count.name}_source": source for count in counts})

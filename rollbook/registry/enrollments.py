@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.terms import is_term, stored_term
 from rollbook.operators.constraints import first_broken, row_rules, with_parents_marked
+from rollbook.operators.merging import net_changes
 from rollbook.registry.tables import ENROLLMENTS
+from rollbook.sources.outputs import Outputs, partitions_of
 
 KEY = ENROLLMENTS.key
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -53,6 +55,29 @@ def counted_changes(feed: DataFrame) -> DataFrame:
     return with_stored_term(feed.where(is_counted_change())).select(*KEY, *CHANGE_ORDER, present)
 
 
+def unusable_changes(feed: DataFrame) -> DataFrame:
+    """Each record that doesn't count, once, with the ``reason``: invalid_key or unknown_kind."""
+    reason = F.when(has_valid_key(), "unknown_kind").otherwise("invalid_key")
+    return feed.where(~is_counted_change()).distinct().withColumn("reason", reason)
+
+
+def take_net_changes(
+    outputs: Outputs, ledger: str, enrollments: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """The counted ``changes`` that take effect, with their ``delta``; they enter the ``ledger``.
+
+    Whether a change adds or removes a row depends on the key's earlier changes. The ledger keeps
+    those by term, and only the terms of ``changes`` are read of it and of the ``enrollments``.
+    """
+    outputs.create(ledger, changes.schema, if_absent=True)
+    in_terms = F.col("term").isin(partitions_of(changes, "term"))
+    before = enrollments.where(in_terms), outputs.read(ledger).where(in_terms)
+    net = net_changes(*before, changes, CHANGE_ORDER)
+    if not net.isEmpty():
+        outputs.append(ledger, net.drop("delta"), partition_by="term")
+    return net
+
+
 def with_fault(rows: DataFrame, parents: Mapping[str, DataFrame], column: str) -> DataFrame:
     """Add ``column``: why the row cannot be an enrollment, or null. Repeats aren't looked for."""
     marked, reference_rules = with_parents_marked(rows, ENROLLMENTS.foreign_keys, parents)

@@ -1,31 +1,11 @@
-"""Writes to the application's JSON events, and the three tables that keep their versions.
-
-``app_events`` holds the current versions and ``app_events_history`` the closed ones.
-``app_event_deletes`` remembers the deletes, since a write that arrives late may be closed by one.
-"""
-
-from datetime import datetime
+"""Writes to the application's JSON events: which of them take effect, and what they say."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import is_json, json_scalar
-from rollbook.functions.times import instant
-from rollbook.operators.history import with_period
-from rollbook.operators.joins import union_all
 from rollbook.operators.loading import quarantine_of
-from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS
-from rollbook.sources.inputs import Inputs
-from rollbook.sources.outputs import Outputs, Release
-
-CURRENT = APP_EVENTS.name
-HISTORY = "app_events_history"
-DELETES = "app_event_deletes"
-VERSION_TABLES = {
-    CURRENT: APP_EVENTS.columns,
-    HISTORY: APP_EVENTS.columns,
-    DELETES: ["event_id", "write_id", "valid_from"],
-}
+from rollbook.sources.outputs import Outputs
 
 # Property names in the payloads: an event's kind, its source, and the entity that it concerns.
 KIND, SOURCE, ENTITY, ENTITY_ID = "tipo", "origen", "entidad", "id"
@@ -71,32 +51,3 @@ def write_documents(
     table = F.when(F.isnull("reason"), name).otherwise(rejects)
     columns = {name: [*writes.columns, KIND, SOURCE], rejects: [*writes.columns, "reason"]}
     return outputs.write_split(judged, table, columns, append)
-
-
-def version_table() -> Column:
-    """The name of the table in which a row of a timeline is stored."""
-    version = F.when(F.isnull("closed_at"), CURRENT).otherwise(HISTORY)
-    return F.when(F.col("is_delete"), DELETES).otherwise(version)
-
-
-def write_timeline(outputs: Outputs, timeline: DataFrame) -> DataFrame:
-    """Store a timeline as the three version tables, in one pass. Returns it as read back."""
-    return outputs.write_split(with_period(timeline), version_table(), VERSION_TABLES)
-
-
-def read_timeline(release: Release, since: datetime | None = None) -> DataFrame:
-    """The timeline in the three version tables, leaving out what was over before ``since``."""
-    current, history, deletes = (release.read(n).select(*c) for n, c in VERSION_TABLES.items())
-    if since is not None:
-        history = history.where(F.col("valid_to") >= instant(since))
-        deletes = deletes.where(F.col("valid_from") >= instant(since))
-    versions = union_all([current.drop("valid_to"), history]).withColumn("is_delete", F.lit(False))
-    stored = union_all([versions, deletes.withColumn("is_delete", F.lit(True))])
-    return stored.withColumnsRenamed({"valid_from": "changed_at", "valid_to": "closed_at"})
-
-
-def event_writes(inputs: Inputs) -> DataFrame:
-    """A folder's effective writes: from its version tables if it has them, else from its feed."""
-    if HISTORY in inputs.release:
-        return read_timeline(inputs.release).drop("closed_at")
-    return effective_writes(inputs.read(APP_EVENT_WRITES))

@@ -1,10 +1,20 @@
-"""How reports name a student."""
+"""How reports name a student, and how a misfiled name is put right."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.text import full_name
+from rollbook.operators.updates import Update
 
 
 def student_names(students: DataFrame) -> DataFrame:
     """``student_id`` and ``full_name``: all of a student that most reports carry through a join."""
     return students.select("student_id", full_name().alias("full_name"))
+
+
+def name_swap() -> Update:
+    """Swap back names typed as "Surname, Given", which leave a comma at the end of the first."""
+    first_name = F.col("first_name")
+    without_comma = F.left(first_name, F.length(first_name) - 1)
+    swapped = {"first_name": F.col("last_name"), "last_name": without_comma}
+    return Update("swap names", first_name.endswith(","), swapped)

@@ -1,5 +1,7 @@
 """The declared tables of the registry: six exports, four feeds and a catalog."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import is_json
@@ -14,6 +16,8 @@ FIRST_CODE = 1000
 
 # The words in a program's name that mark it as retired.
 RETIRED_PROGRAM_MARK = "plan antiguo"
+# What is typed for someone without an email.
+PLACEHOLDER_EMAIL = "sin-correo@campus.example"
 
 CREDITS_CHECK = Check("credits", "credits", lambda column: F.col(column).between(*CREDIT_RANGE))
 
@@ -103,6 +107,14 @@ ENROLLMENTS = TableSpec(
 # Parents come before their children.
 REGISTRY = (PROGRAMS, COURSES, CONTACTS, STUDENTS, STUDENT_LANGUAGES, ENROLLMENTS)
 
+# The side table that takes the mostly empty handles, in folders where they have been split off.
+STUDENT_SOCIALS = TableSpec(
+    "student_socials",
+    fields=(STUDENTS["student_id"], STUDENTS["twitter"], STUDENTS["instagram"]),
+    key=("student_id",),
+    foreign_keys=(ForeignKey("student", "student_id", "students", OnDelete.CASCADE),),
+)
+
 # Feeds are delivered at least once and in any order. Rows with equal keys are exact copies.
 
 ENROLLMENT_CHANGES = TableSpec(
@@ -186,6 +198,14 @@ OBJECT_DEPENDENCIES = TableSpec(
     fields=(Field("referencing_id", "bigint", required=True), Field("referenced_id", "bigint")),
 )
 
+FEEDS = (ENROLLMENT_CHANGES, APPLICATIONS, APP_EVENT_WRITES, SECURITY_LOG)
+INPUT_TABLES = (*REGISTRY, *FEEDS, CATALOG_OBJECTS, OBJECT_DEPENDENCIES)
+
+# The courses once their credits are renamed and each has a visible code.
+MIGRATED_COURSES = replace(
+    COURSES.with_column_renamed("credits", "credits_ects"), name="migrated_courses"
+).with_field(Field("course_code", "bigint", required=True))
+
 # The current events, built from the feed of writes.
 APP_EVENTS = TableSpec(
     "app_events",

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -33,12 +34,34 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        system, path = self._resolve()
+        return system.exists(path)
+
+    def is_file(self) -> bool:
+        """Whether this is a single file rather than a folder."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).isFile()
+
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def listing(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of each data file. No content is read."""
+        files = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        return files.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
     def stamp(self) -> str:
         """Text that changes when files are added, removed or replaced under this path."""
         system, path = self._resolve()
-        summary = system.getContentSummary(path)
-        modified = system.getFileStatus(path).getModificationTime()
-        return f"{self} {summary.getFileCount()} {summary.getLength()} {modified}"
+        status = system.getFileStatus(path)
+        if status.isFile():
+            return f"{self} {status.getLen()} {status.getModificationTime()}"
+        files, digest = self.listing().agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+        return f"{self} {files} {digest}"
 
     def read_text(self) -> str:
         """The content of a small text file."""

@@ -33,7 +33,7 @@ class Inputs:
         if spec.name in self.release:
             rows = self.release.read(spec.name)
         else:
-            rows = self.spark.read.schema(spec.supplied_schema).parquet(str(self._export(spec)))
+            rows = self.spark.read.schema(spec.supplied_schema).parquet(str(self.export(spec)))
         if spec.name in self._policies:
             rows = self._policies[spec.name](rows)
         return rows.select(*[f.name for f in spec.fields if not f.hidden and f.computed is None])
@@ -52,9 +52,10 @@ class Inputs:
     def fingerprint(self, *specs: TableSpec) -> str:
         """Text that changes when one of the tables does. No rows are read for it."""
         return " ".join(
-            self.release.stamp(s.name) if s.name in self.release else self._export(s).stamp()
+            self.release.stamp(s.name) if s.name in self.release else self.export(s).stamp()
             for s in specs
         )
 
-    def _export(self, spec: TableSpec) -> SharedPath:
+    def export(self, spec: TableSpec) -> SharedPath:
+        """Where the table lies if no job has published it."""
         return self.release.folder / f"{spec.name}.parquet"

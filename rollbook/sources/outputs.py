@@ -4,7 +4,7 @@ A job writes each table to a new Parquet folder and then publishes a release: a
 that names the folders in force. Readers follow the latest release, so they never see half of a
 job, a job may read the table that it replaces, and a stopped job leaves the last release intact::
 
-    <folder>/_releases/0000000002.json
+    <folder>/_releases/0000000/002.json
     <folder>/write=2-9f1c.../table=students/part-....parquet
 
 Nothing is overwritten or deleted. One job at a time may write to a folder.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
@@ -24,10 +25,13 @@ from pyspark.sql.types import StructType
 
 from rollbook.session import run_concurrently
 from rollbook.sources.files import SharedPath
-from rollbook.sources.scratch import new_shared_folder
+from rollbook.sources.scratch import materialize, new_shared_folder
 
 _RELEASES = "_releases"
 
+# A table, or a partition of one, never has more folders than this; the smaller half gets merged.
+MAX_FOLDERS = 16
+
 
 class Release:
     """The tables and notes of a folder as they were last published when this object was made.
@@ -39,8 +43,7 @@ class Release:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = SharedPath(spark, str(folder))
-        names = [name for name in (self.folder / _RELEASES).names() if name.endswith(".json")]
-        latest = json.loads((self.folder / _RELEASES / names[-1]).read_text()) if names else {}
+        latest = _latest_release(self.folder / _RELEASES)
         self.number: int = latest.get("number", 0)
         self.notes: dict[str, Any] = latest.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = latest.get("tables", {})
@@ -63,11 +66,7 @@ class Release:
 
     def read(self, name: str) -> DataFrame:
         """A table with the schema it was written with."""
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        if not self.paths(name):
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
-        return reader.parquet(*self.paths(name)).select(*schema.names)
+        return self._read_parts(name, self._parts(name))
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced or unfinished writes, which the owner may remove between jobs."""
@@ -78,6 +77,13 @@ class Release:
     def _parts(self, name: str) -> list[str]:
         return self._tables[name]["parts"] if name in self else []
 
+    def _read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        if not parts:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
+        return reader.parquet(*[str(self.folder / part) for part in parts]).select(*schema.names)
+
 
 class Outputs(Release):
     """The next release of a folder. Only this object sees its writes until :meth:`publish`.
@@ -87,15 +93,22 @@ class Outputs(Release):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder or str(new_shared_folder(spark, "output")))
+        self.unpublished: set[str] = set()
 
     def create(self, name: str, schema: StructType, if_absent: bool = False) -> None:
         """Make ``name`` an empty table."""
         if not (if_absent and name in self):
             self._record(name, schema, [])
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Create or replace a table."""
-        self._record(name, rows.schema, self._write_parts(name, rows, partition_by))
+    def withdraw(self, name: str) -> None:
+        """Leave a table, if there is one, out of the next release. Its files stay."""
+        self._tables.pop(name, None)
+
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, arranged: bool = False
+    ) -> None:
+        """Create or replace a table. Rows are shuffled by partition unless already ``arranged``."""
+        self._record(name, rows.schema, self._write_parts(name, rows, partition_by, arranged))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Create or replace several independent tables, as concurrent Spark jobs."""
@@ -107,11 +120,17 @@ class Outputs(Release):
         rows: DataFrame,
         partition_by: str | None = None,
         replacing: Collection[object] = (),
+        arranged: bool = False,
     ) -> None:
         """Add rows to a table, in place of the partitions whose values are in ``replacing``."""
         replaced = {f"{partition_by}={value}" for value in replacing}
-        kept = [part for part in self._parts(name) if part.split("/")[-1] not in replaced]
-        self._record(name, rows.schema, kept + self._write_parts(name, rows, partition_by))
+        parts = [part for part in self._parts(name) if part.split("/")[-1] not in replaced]
+        parts += self._write_parts(name, rows, partition_by, arranged)
+        self._record(name, rows.schema, parts)
+        if small := self._parts_to_merge(parts):
+            gathered = self._read_parts(name, small).hint("rebalance")
+            merged = self._write_parts(name, gathered, partition_by, arranged=False)
+            self._record(name, rows.schema, [part for part in parts if part not in small] + merged)
 
     def write_split(
         self,
@@ -120,20 +139,18 @@ class Outputs(Release):
         columns: Mapping[str, Sequence[str]],
         append: bool = False,
     ) -> DataFrame:
-        """Send each row to the table that ``table`` names, all in one pass over ``rows``.
+        """Send each row to the table that ``table`` names, with only that table's ``columns``.
 
-        ``columns`` lists the columns of each table. The files keep the other columns too, and all
-        of ``rows`` is returned as read back from them.
+        ``rows`` is computed once, into a scratch table, and returned from there.
         """
-        write = self._new_write()
-        folder = self.folder / write
-        rows.withColumn("table", table).write.parquet(str(folder), partitionBy="table")
-        written = folder.names()
-        for name, own_columns in columns.items():
-            parts = [f"{write}/table={name}"] if f"table={name}" in written else []
-            schema = StructType([rows.schema[column] for column in own_columns])
-            self._record(name, schema, self._parts(name) + parts if append else parts)
-        return self.spark.read.schema(rows.schema).parquet(str(folder)).select(*rows.columns)
+        stored = materialize(rows.withColumn("_table", table))
+        put = self.append if append else self.write
+
+        def write_own(name: str) -> None:
+            put(name, stored.where(F.col("_table") == name).select(*columns[name]))
+
+        run_concurrently(self.spark, write_own, columns)
+        return stored.drop("_table")
 
     def write_annotated(self, name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Write ``columns`` as a table, and return all of ``rows`` without computing them again."""
@@ -144,24 +161,43 @@ class Outputs(Release):
         self.notes.update(notes)
         self.number += 1
         release = {"number": self.number, "notes": self.notes, "tables": self._tables}
-        (self.folder / _RELEASES / f"{self.number:010d}.json").create_text(json.dumps(release))
-
-    def _new_write(self) -> str:
-        return f"write={self.number + 1}-{uuid.uuid4().hex}"
-
-    def _write_parts(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        part = f"{self._new_write()}/table={name}"
+        thousand, rest = divmod(self.number, 1000)
+        location = self.folder / _RELEASES / f"{thousand:07d}" / f"{rest:03d}.json"
+        location.create_text(json.dumps(release))
+        self.unpublished.clear()
+
+    def _write_parts(
+        self, name: str, rows: DataFrame, partition_by: str | None, arranged: bool
+    ) -> list[str]:
+        part = f"write={self.number + 1}-{uuid.uuid4().hex}/table={name}"
         if partition_by is None:
             rows.write.parquet(str(self.folder / part))
             return [part]
         # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-        balanced = rows.hint("rebalance", partition_by)
+        balanced = rows if arranged else rows.hint("rebalance", partition_by)
         balanced.write.parquet(str(self.folder / part), partitionBy=partition_by)
         children = (self.folder / part).names()
         return [f"{part}/{child}" for child in children if child.startswith(f"{partition_by}=")]
 
+    def _parts_to_merge(self, parts: Sequence[str]) -> list[str]:
+        by_partition = defaultdict(list)
+        for part in parts:
+            by_partition[part.split("/")[-1]].append(part)
+        crowded = [own for own in by_partition.values() if len(own) > MAX_FOLDERS]
+        by_size = [sorted(own, key=lambda part: (self.folder / part).size()) for own in crowded]
+        return [part for own in by_size for part in own[: len(own) // 2 + 1]]
+
     def _record(self, name: str, schema: StructType, parts: list[str]) -> None:
         self._tables[name] = {"schema": schema.jsonValue(), "parts": parts}
+        self.unpublished.add(name)
+
+
+def _latest_release(releases: SharedPath) -> dict[str, Any]:
+    """Releases are filed by the thousand, so finding the last takes two short listings."""
+    for thousand in reversed(releases.names()):
+        if names := [name for name in (releases / thousand).names() if name.endswith(".json")]:
+            return json.loads((releases / thousand / names[-1]).read_text())
+    return {}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

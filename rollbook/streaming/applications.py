@@ -6,7 +6,7 @@ from rollbook.registry.identity import identity_note, last_identity, with_identi
 from rollbook.registry.tables import APPLICATIONS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
-from rollbook.streaming.copies import without_copies
+from rollbook.streaming.copies import unseen_records
 from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 NUMBERED = "numbered_applications"
@@ -26,9 +26,9 @@ def stream_application_identity(
         outputs.notes[counter] = last_identity(inputs, STUDENTS)
 
     def number(batch: DataFrame) -> None:
+        forms = unseen_records(batch, "application_id", "received_at", outputs, NUMBERED)
         last = outputs.notes[counter]
-        outputs.append(NUMBERED, with_identity(batch, STUDENTS, APPLICATIONS.key, last, outputs))
+        outputs.append(NUMBERED, with_identity(forms, STUDENTS, APPLICATIONS.key, last, outputs))
 
-    forms = without_copies(inputs.stream(APPLICATIONS, pace.batch_bytes), "application_id")
-    run_stream(NUMBERED, forms, outputs, number, pace)
+    run_stream(NUMBERED, inputs.stream(APPLICATIONS, pace.batch_bytes), outputs, number, pace)
     return outputs.read(NUMBERED).select("application_id", "student_id")

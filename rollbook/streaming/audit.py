@@ -10,7 +10,7 @@ from rollbook.registry.security import audited_records
 from rollbook.registry.tables import SECURITY_LOG
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, partitions_of
-from rollbook.streaming.copies import without_copies
+from rollbook.streaming.copies import unseen_records
 from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 AUDIT_TRAIL = "live_audit_trail"
@@ -35,12 +35,13 @@ def stream_audit_counts(
     }
 
     def record(batch: DataFrame) -> None:
-        outputs.append(AUDIT_TRAIL, batch, partition_by="log_day")
-        added = batch.withColumns({**groups, "delta": F.lit(1)})
+        records = unseen_records(batch, "log_id", "logged_at", outputs, AUDIT_TRAIL)
+        outputs.append(AUDIT_TRAIL, records, partition_by="log_day")
+        added = records.withColumns({**groups, "delta": F.lit(1)})
         months = partitions_of(added, "month")
         outputs.create(HOURLY.name, HOURLY.count(added).schema, if_absent=True)
         stored = outputs.read(HOURLY.name).where(F.col("month").isin(months))
         outputs.append(HOURLY.name, HOURLY.adjust(stored, added), "month", replacing=months)
 
-    run_stream(AUDIT_TRAIL, without_copies(audited_records(log), "log_id"), outputs, record, pace)
+    run_stream(AUDIT_TRAIL, audited_records(log), outputs, record, pace)
     return outputs.read(HOURLY.name).drop("month")

@@ -1,22 +1,29 @@
 """Dropping the records that an at-least-once feed delivers again."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-from pyarrow import RecordBatch
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rollbook.functions.times import month_start
+from rollbook.operators.joins import thinned
+from rollbook.sources.outputs import Outputs, partitions_of
+from rollbook.sources.scratch import materialize
 
-def without_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Each record of a stream once, however much later a copy arrives. ``key`` is never null.
-
-    Unlike a batch ``distinct``, Spark's streaming operator combines nothing before its shuffle, so
-    a sender stuck in a retry loop would flood one task. Each task thins out its own copies first.
-    """
 
-    def thinned(batches: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
-        for batch in batches:
-            _, first_positions = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first_positions)
+def unseen_records(
+    batch: DataFrame, key: str, time: str, outputs: Outputs, stream_name: str
+) -> DataFrame:
+    """Each record of a batch that no earlier batch had, once, however late a copy arrives.
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+    The keys seen are kept in ``<stream_name>_ids`` and published with the stream's tables, so the
+    stream itself has no state. A copy has the ``time`` of its original, so only the months that
+    the batch touches are read.
+    """
+    seen = f"{stream_name}_ids"
+    month = month_start(time).alias("month")
+    ids = batch.select(key, month)
+    outputs.create(seen, ids.schema, if_absent=True)
+    in_months = outputs.read(seen).where(F.col("month").isin(partitions_of(ids, "month")))
+    known = thinned(in_months, batch.select(key))
+    unseen = materialize(batch.distinct().join(known, key, "left_anti").select(*batch.columns))
+    outputs.append(seen, unseen.select(key, month), partition_by="month")
+    return unseen

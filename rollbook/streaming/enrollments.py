@@ -5,25 +5,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup, union_all
-from rollbook.operators.merging import net_changes
+from rollbook.operators.joins import lookup, thinned, union_all
 from rollbook.registry.counts import PER_COURSE, PER_STUDENT_TERM
 from rollbook.registry.enrollments import (
-    CHANGE_ORDER,
     counted_changes,
+    take_net_changes,
     valid_enrollments,
     with_fault,
 )
 from rollbook.registry.tables import COURSES, ENROLLMENT_CHANGES, ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, partitions_of
-from rollbook.streaming.copies import without_copies
+from rollbook.streaming.copies import unseen_records
 from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 OPENING = "opening_enrollments"
 COURSE_COUNTS = "live_course_counts"
 STUDENT_LOADS = "live_student_loads"
 DAILY_CHANGES = "live_term_changes"
+VALIDATION = "enrollment_validation"
 ACCEPTED, REJECTED = "accepted_enrollments", "rejected_enrollments"
 
 
@@ -32,7 +32,7 @@ def stream_course_counts(
 ) -> DataFrame:
     """Keep ``live_course_counts`` current as enrollments come and go; empty courses drop out.
 
-    The enrollments are counted once. Each batch then rewrites the counts with its net effect.
+    The enrollments are counted once. Each batch then moves the counts by its net effect, if any.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     opening = _opening_enrollments(inputs, outputs)
@@ -40,8 +40,10 @@ def stream_course_counts(
         outputs.write(COURSE_COUNTS, PER_COURSE.count(opening))
         outputs.publish()
 
-    def adjust(net: DataFrame, terms: list[str]) -> None:
-        outputs.write(COURSE_COUNTS, PER_COURSE.adjust(outputs.read(COURSE_COUNTS), net))
+    def adjust(net: DataFrame) -> None:
+        moves = net.where(F.col("delta") != 0)
+        if not moves.isEmpty():
+            outputs.write(COURSE_COUNTS, PER_COURSE.adjust(outputs.read(COURSE_COUNTS), moves))
 
     _follow_net_changes(COURSE_COUNTS, inputs, outputs, adjust, pace)
     return outputs.read(COURSE_COUNTS)
@@ -60,14 +62,16 @@ def stream_student_load(
     outputs.create(STUDENT_LOADS, PER_STUDENT_TERM.count(opening).schema, if_absent=True)
     group = list(PER_STUDENT_TERM.group)
 
-    def adjust(net: DataFrame, terms: list[str]) -> None:
+    def adjust(net: DataFrame) -> None:
+        terms, touched = partitions_of(net, "term"), net.select(*group).distinct()
         in_terms = F.col("term").isin(terms)
         stored = outputs.read(STUDENT_LOADS).where(in_terms)
-        first_seen = net.select(*group).distinct().join(stored, group, "left_anti")
-        brought_in = lookup(opening.where(in_terms), first_seen, group, "left_semi")
+        first_seen = touched.join(thinned(stored, touched), group, "left_anti")
+        earlier = thinned(opening.where(in_terms), touched)
+        brought_in = lookup(earlier, first_seen, group, "left_semi")
         changes = union_all([net, brought_in.withColumn("delta", F.lit(1))])
         loads = PER_STUDENT_TERM.adjust(stored, changes, keep_zeros=True)
-        outputs.append(STUDENT_LOADS, loads, partition_by="term", replacing=terms)
+        outputs.append(STUDENT_LOADS, loads, "term", replacing=terms, arranged=True)
 
     _follow_net_changes(STUDENT_LOADS, inputs, outputs, adjust, pace)
     return outputs.read(STUDENT_LOADS)
@@ -82,17 +86,19 @@ def stream_daily_term_changes(
     """
     outputs = Outputs(spark, output_dir)
     feed = Inputs(spark, input_dir).stream(ENROLLMENT_CHANGES, pace.batch_bytes)
-    daily = (
-        without_copies(counted_changes(feed), "change_id")
-        .groupBy(F.to_date("changed_at").alias("change_day"), "term")
-        .agg(F.count_if("present").alias("inserts"), F.count_if(~F.col("present")).alias("deletes"))
-        .withColumn("net_change", F.col("inserts") - F.col("deletes"))
-    )
-
-    def store(figures: DataFrame) -> None:
-        outputs.write(DAILY_CHANGES, figures)
-
-    run_stream(DAILY_CHANGES, daily, outputs, store, pace, output_mode="complete")
+    figures = ("inserts", "deletes", "net_change")
+
+    def add_up(batch: DataFrame) -> None:
+        inserted = F.col("present").cast("bigint")
+        added = unseen_records(batch, "change_id", "changed_at", outputs, DAILY_CHANGES).select(
+            F.to_date("changed_at"), "term", inserted, 1 - inserted, 2 * inserted - 1
+        )
+        added = added.toDF("change_day", "term", *figures)
+        outputs.create(DAILY_CHANGES, added.schema, if_absent=True)
+        days = outputs.read(DAILY_CHANGES).union(added).groupBy("change_day", "term")
+        outputs.write(DAILY_CHANGES, days.agg(*[F.sum(name).alias(name) for name in figures]))
+
+    run_stream(DAILY_CHANGES, counted_changes(feed), outputs, add_up, pace)
     return outputs.read(DAILY_CHANGES)
 
 
@@ -106,15 +112,16 @@ def stream_enrollment_validation(
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     parents = inputs.read_all(STUDENTS, COURSES)
     feed = inputs.stream(ENROLLMENT_CHANGES, pace.batch_bytes)
-    inserts = without_copies(feed.where(F.col("change_kind") == "insert"), "change_id")
+    inserts = feed.where(F.col("change_kind") == "insert")
     columns = dict.fromkeys([ACCEPTED, REJECTED], [*feed.columns, "status"])
 
     def sort_out(batch: DataFrame) -> None:
-        judged = with_fault(batch, parents, "status").fillna("accepted", ["status"])
+        records = unseen_records(batch, "change_id", "received_at", outputs, VALIDATION)
+        judged = with_fault(records, parents, "status").fillna("accepted", ["status"])
         table = F.when(F.col("status") == "accepted", ACCEPTED).otherwise(REJECTED)
         outputs.write_split(judged, table, columns, append=True)
 
-    run_stream("enrollment_validation", inserts, outputs, sort_out, pace)
+    run_stream(VALIDATION, inserts, outputs, sort_out, pace)
     return union_all(map(outputs.read, columns)).select("change_id", "status")
 
 
@@ -126,26 +133,12 @@ def _opening_enrollments(inputs: Inputs, outputs: Outputs) -> DataFrame:
 
 
 def _follow_net_changes(
-    name: str,
-    inputs: Inputs,
-    outputs: Outputs,
-    adjust: Callable[[DataFrame, list[str]], None],
-    pace: Pace,
+    name: str, inputs: Inputs, outputs: Outputs, adjust: Callable[[DataFrame], None], pace: Pace
 ) -> None:
-    """Pass each batch's net changes, and the terms that they touch, to ``adjust``.
-
-    Whether a change adds or removes a row depends on the key's earlier changes. Those are appended
-    to ``<name>_changes``. A batch reads only its own terms of that and of the opening table.
-    """
-    applied = f"{name}_changes"
-    changes = counted_changes(inputs.stream(ENROLLMENT_CHANGES, pace.batch_bytes))
+    """Pass each batch's net changes to ``adjust``, and keep them in ``<name>_changes``."""
 
     def apply_batch(batch: DataFrame) -> None:
-        terms = partitions_of(batch, "term")
-        before = [outputs.read(t).where(F.col("term").isin(terms)) for t in (OPENING, applied)]
-        net = net_changes(*before, batch, CHANGE_ORDER)
-        outputs.append(applied, net.drop("delta"), partition_by="term")
-        adjust(net, terms)
+        adjust(take_net_changes(outputs, f"{name}_changes", outputs.read(OPENING), batch))
 
-    outputs.create(applied, changes.schema, if_absent=True)
+    changes = counted_changes(inputs.stream(ENROLLMENT_CHANGES, pace.batch_bytes))
     run_stream(name, changes, outputs, apply_batch, pace)

@@ -2,37 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rollbook.functions.times import month_start
-from rollbook.operators.history import merge_writes, with_period
+from rollbook.operators.history import with_period
 from rollbook.operators.joins import union_all
 from rollbook.operators.loading import quarantine_of
 from rollbook.registry.events import (
-    CURRENT,
-    HISTORY,
     KIND,
     SOURCE,
-    VERSION_TABLES,
     carries_document,
     effective_writes,
-    read_timeline,
-    version_table,
     write_documents,
 )
-from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS
-from rollbook.session import run_concurrently
+from rollbook.registry.tables import APP_EVENT_WRITES
+from rollbook.registry.versions import HISTORY, merge_versions, read_timeline
 from rollbook.sources.inputs import Inputs
-from rollbook.sources.outputs import Outputs, no_rows, partitions_of
-from rollbook.sources.scratch import materialize
-from rollbook.streaming.copies import without_copies
+from rollbook.sources.outputs import Outputs
+from rollbook.streaming.copies import unseen_records
 from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 DOCUMENTS = "live_event_documents"
 
-# The effect of a merge by which a stored row of each table goes out of date.
-_OUTDATED_BY = {CURRENT: "closed", HISTORY: "shortened"}
-
 
 def stream_validated_events(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
@@ -43,12 +32,12 @@ def stream_validated_events(
     """
     outputs = Outputs(spark, output_dir)
     feed = Inputs(spark, input_dir).stream(APP_EVENT_WRITES, pace.batch_bytes)
-    writes = without_copies(feed.where(carries_document()), "write_id")
 
     def sort_out(batch: DataFrame) -> None:
-        write_documents(outputs, DOCUMENTS, batch, append=True)
+        writes = unseen_records(batch, "write_id", "received_at", outputs, DOCUMENTS)
+        write_documents(outputs, DOCUMENTS, writes, append=True)
 
-    run_stream(DOCUMENTS, writes, outputs, sort_out, pace)
+    run_stream(DOCUMENTS, feed.where(carries_document()), outputs, sort_out, pace)
     judged = union_all(map(outputs.read, (DOCUMENTS, quarantine_of(DOCUMENTS))))
     return judged.select("write_id", F.isnull("reason").alias("accepted"), KIND, SOURCE)
 
@@ -58,42 +47,11 @@ def stream_event_history(
 ) -> DataFrame:
     """Keep the events' version tables current as writes arrive, and return every version.
 
-    The tables are partitioned by the month in which a version began. A batch appends its new rows,
-    and rewrites only the months in which it closes or shortens a version.
+    Each batch goes through the same merge as the late writes of the batch job, so the two can take
+    turns on one folder.
     """
     outputs = Outputs(spark, output_dir)
     writes = effective_writes(Inputs(spark, input_dir).stream(APP_EVENT_WRITES, pace.batch_bytes))
-
-    def merge(batch: DataFrame) -> None:
-        earliest = batch.agg(F.min("changed_at")).first()[0]
-        revised = merge_writes(read_timeline(outputs, earliest), batch, "event_id").revised
-        changed = with_period(revised.where(F.col("effect") != "unchanged"))
-        changed = materialize(changed.withColumn("month", month_start("valid_from")))
-        run_concurrently(spark, lambda name: _revise(outputs, name, changed), VERSION_TABLES)
-
-    _partition_by_month(outputs)
-    run_stream(HISTORY, writes, outputs, merge, pace)
+    run_stream(HISTORY, writes, outputs, lambda batch: merge_versions(outputs, batch), pace)
     versions = read_timeline(outputs).where(~F.col("is_delete"))
     return with_period(versions).select("write_id", "event_id", "valid_from", "closed_at")
-
-
-def _partition_by_month(outputs: Outputs) -> None:
-    """Start from empty version tables, or from those that a batch job has left in the folder."""
-    no_versions = no_rows(outputs.spark, StructType.fromDDL(APP_EVENTS.supplied_schema))
-    month = month_start("valid_from").alias("month")
-    for name, columns in VERSION_TABLES.items():
-        outputs.create(name, no_versions.select(*columns, month).schema, if_absent=True)
-        if "month" not in outputs.read(name).columns:
-            outputs.write(name, outputs.read(name).select(*columns, month), partition_by="month")
-
-
-def _revise(outputs: Outputs, name: str, changed: DataFrame) -> None:
-    """Add the changed versions that belong in a table, and take out those they make outdated."""
-    rows = changed.where(version_table() == name).select(*VERSION_TABLES[name], "month")
-    months = []
-    if name in _OUTDATED_BY:
-        outdated = changed.where(F.col("effect") == _OUTDATED_BY[name])
-        months = partitions_of(outdated, "month")
-        stored = outputs.read(name).where(F.col("month").isin(months))
-        rows = rows.unionByName(stored.join(outdated, "write_id", "left_anti"))
-    outputs.append(name, rows, partition_by="month", replacing=months)

@@ -1,7 +1,6 @@
 """Applying each batch of a stream to an output folder exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.sources.outputs import Outputs, no_rows
 from rollbook.sources.scratch import materialize, scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,7 +32,6 @@ def run_stream(
     outputs: Outputs,
     apply_batch: Callable[[DataFrame], object],
     pace: Pace,
-    output_mode: str = "append",
 ) -> None:
     """Call ``apply_batch`` on each batch, then publish what it wrote to ``outputs``.
 
@@ -49,22 +44,18 @@ def run_stream(
         published = outputs.notes.get(last_batch, -1)
         if number not in (published, published + 1):
             raise RuntimeError(f"stream {name} is at batch {number}, its tables at {published}")
-        with scratch_scope():
-            # Even a skipped batch must be computed, or Spark would not save the stream's state.
-            rows = materialize(batch, spark)
-            if number > published:
-                apply_batch(rows)
+        if number > published:
+            with scratch_scope():
+                apply_batch(materialize(batch, spark))
                 outputs.publish(**{last_batch: number})
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = (
+    query = (
         stream.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", str(outputs.folder / "_streams" / name))
         .trigger(**trigger)
+        .start()
     )
-    with _state_on_disk(spark):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -73,16 +64,3 @@ def run_stream(
         # A feed without files has no batch, but its readers still expect tables.
         apply_batch(no_rows(spark, stream.schema))
         outputs.publish()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB: with no watermark, ids seen are kept for good and outgrow a heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

@@ -1,15 +1,13 @@
 """The Spark session and the data folders that all tests share."""
 
-import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from rollbook.session import session_builder
 from tests.odd_registry import write_odd_registry
-from tests.support import write_registry
+from tests.support import sample_tables, write_registry
 
 # The tests run thousands of tiny Spark jobs, so their fixed cost is what counts.
 QUICK_ON_TINY_TABLES = {
@@ -45,12 +43,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

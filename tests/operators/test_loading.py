@@ -24,9 +24,9 @@ def tables(spark):
 
 def test_new_rows_get_defaults_computed_columns_and_their_stored_spelling(spark, tables):
     student = frame(spark, NEW_STUDENT, [(2, "Eva", "Sol", "eva@x.example", 16)])
-    tables["students"] = insert_rows(tables["students"], student, STUDENTS, tables)
+    tables["students"] = insert_rows(tables["students"], student, STUDENTS, tables).table
     enrollment = frame(spark, ENROLLMENTS.supplied_schema, [(2, 1, "13s2  ")])
-    tables["enrollments"] = insert_rows(tables["enrollments"], enrollment, ENROLLMENTS, tables)
+    tables["enrollments"], _ = insert_rows(tables["enrollments"], enrollment, ENROLLMENTS, tables)
 
     after = delete_rows(tables, REGISTRY, PROGRAMS.name, F.col("program_id") == 1)
     students = after["students"].select("full_name", "active", "program_id")
@@ -36,7 +36,8 @@ def test_new_rows_get_defaults_computed_columns_and_their_stored_spelling(spark,
 
 def test_old_faults_do_not_block_good_rows(spark, tables):
     course = frame(spark, COURSES.supplied_schema, [(3, "Teatro", 10)])
-    assert insert_rows(tables["courses"], course, COURSES, tables).count() == 3
+    table, added = insert_rows(tables["courses"], course, COURSES, tables)
+    assert (table.count(), rows_of(added)) == (3, [(3, "Teatro", 10)])
 
 
 @pytest.mark.parametrize(

@@ -10,10 +10,13 @@ from rollbook.plans.changes.credits import (
     staged_credit_updates,
 )
 from rollbook.plans.changes.deletes import (
+    blocked_key_changes,
     delete_courses_cascade,
+    delete_enrollments_by_key,
     delete_programs_set_null,
     delete_students_cascade,
 )
+from rollbook.plans.changes.duplicates import merge_duplicate_parents
 from rollbook.plans.changes.merges import merge_enrollment_changes, upsert_contacts
 from rollbook.plans.changes.students import (
     atomic_age_increment,
@@ -26,7 +29,14 @@ from rollbook.registry.counts import HEADLINE_COUNTS
 from rollbook.registry.tables import COURSES, STUDENTS
 from rollbook.sources.outputs import Release
 from tests.odd_registry import write_odd_registry
-from tests.support import assert_matches_sql, bag_of, rows_of, write_file, write_registry
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    bag_of,
+    rows_of,
+    write_file,
+    write_registry,
+)
 
 
 def stored(release: Release, table: str, column: str) -> list:
@@ -143,3 +153,48 @@ def test_unusable_changes_are_quarantined_once(spark, tmp_path, output_dir):
     reasons = stored(release, "enrollment_changes_quarantine", "reason")
     assert reasons == ["unknown_kind", "invalid_key"]
     assert rows_of(release.read("enrollments")) == [good[3:]]
+
+
+def test_a_course_cascade_loses_no_other_row(spark, tmp_path, output_dir):
+    kept = [(1, 1, "24s1 "), (1, 1, "24S1"), (1, 1, "85S20"), (None, 1, "24S1"), (1, 9, "24S1")]
+    deleted = [(1, 2, "24S1"), (1, 2, "85S20")]
+    folder = write_registry(tmp_path, courses=[(1, "a", 5), (2, "b", 0)], enrollments=kept + deleted)
+    assert_rows(delete_courses_cascade(spark, folder, output_dir), (1, "24S1", 1, 2))
+    assert_rows(Release(spark, output_dir).read("enrollments"), *kept)
+    assert_rows(Release(spark, output_dir).read("enrollments_deleted"), *deleted)
+
+
+def test_a_delete_by_key_takes_every_spelling_and_no_null(spark, tmp_path):
+    folder = write_registry(
+        tmp_path,
+        enrollments=[(1, 1, "24s1 "), (1, 1, "24S1"), (1, 1, "24S2"), (1, None, "24S1")],
+        enrollment_changes=[(1, 1, "delete", 1, 1, "24S1"), (2, 1, "delete", 1, None, "24S1")],
+    )
+    assert_rows(delete_enrollments_by_key(spark, folder), (1, 1, "24S2"), (1, None, "24S1"))
+
+
+def test_a_retired_program_with_students_cannot_change_its_key(spark, school_dir):
+    assert_rows(blocked_key_changes(spark, school_dir), ("programs", 1, 2))
+
+
+def test_duplicates_hand_their_children_to_the_lowest_id_once(spark, tmp_path):
+    emails = {1: "a@x.example", 2: "A@x.example ", 3: None, 4: None, 5: "", 6: " "}
+    folder = write_registry(
+        tmp_path,
+        programs=[(1, "Arte"), (2, "ARTE "), (3, "Árte")],
+        courses=[(1, "Dibujo", 5), (2, "dibujo", 6)],
+        students=[{"student_id": n, "email": email, "program_id": 2} for n, email in emails.items()],
+        enrollments=[(1, 1, "24S1"), (2, 2, "24s1"), (2, 2, "24s1"), (2, 1, "24S2")],
+        student_languages=[(1, "ruso", "A1"), (2, "RUSO", "B2")],
+    )
+    assert_rows(
+        merge_duplicate_parents(spark, folder, folder),
+        ("programs", 2, 1, 6, 5),
+        ("courses", 2, 1, 2, 2),
+        ("students", 2, 1, 4, 3),
+    )
+    assert_rows(merge_duplicate_parents(spark, folder, folder))
+    assert_rows(check_foreign_keys(spark, folder))
+    release = Release(spark, folder)
+    assert_rows(release.read("enrollments"), (1, 1, "24S1"), (1, 1, "24S2"))
+    assert release.read("merged_ids").count() == 3

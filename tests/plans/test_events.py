@@ -1,22 +1,37 @@
 """What the event jobs store. The broken payloads are made up for the tests."""
 
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
+
+import pytest
 
 from rollbook.operators.history import OPEN_END
-from rollbook.plans.events.activity import daily_live_events
+from rollbook.plans.events import versions
+from rollbook.plans.events.activity import daily_live_events, student_event_activity
 from rollbook.plans.events.ingest import ingest_json_events
 from rollbook.plans.events.versions import (
     enable_event_versioning,
     events_as_of,
-    merge_event_writes,
     merge_late_event_writes,
     restore_events,
     scan_current_events,
     version_app_events,
 )
-from rollbook.registry.events import CURRENT, HISTORY, VERSION_TABLES
-from rollbook.sources.outputs import Outputs, Release
-from tests.support import assert_matches_sql, bag_of, rows_of, write_registry
+from rollbook.registry.tables import APP_EVENT_WRITES
+from rollbook.registry.versions import CURRENT, HISTORY, VERSION_TABLES
+from rollbook.sources.outputs import Release
+from rollbook.streaming.events import stream_event_history, stream_validated_events
+from tests.odd_registry import write_odd_registry
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    bag_of,
+    rows_of,
+    stop,
+    write_file,
+    write_registry,
+)
 
 MAY, JUNE = datetime(2025, 5, 1), datetime(2025, 6, 1)
 WRITES = [
@@ -29,7 +44,15 @@ WRITES = [
 
 
 def version_tables(spark, folder: str) -> dict:
-    return {name: bag_of(Release(spark, folder).read(name)) for name in VERSION_TABLES}
+    release = Release(spark, folder)
+    return {name: bag_of(release.read(name).select(*own)) for name, own in VERSION_TABLES.items()}
+
+
+def deliver(folder: Path, write_id: int, event_id: int, day: str) -> None:
+    """Add a file with one update to the folder's feed."""
+    moment = datetime.fromisoformat(f"2025-{day}")
+    write = (write_id, event_id, "update", f"[{write_id}]", moment, moment)
+    write_file(folder / "app_event_writes.parquet" / f"{write_id}.parquet", APP_EVENT_WRITES, [write])
 
 
 def test_documents_are_stored_unchanged_or_quarantined(spark, tmp_path, output_dir):
@@ -72,8 +95,8 @@ def test_a_merge_equals_a_rebuild_and_so_does_its_retry(spark, odd_dir, tmp_path
     merge_late_event_writes(spark, odd_dir, merged)
     assert version_tables(spark, merged) == version_tables(spark, rebuilt)
 
-    feed = spark.read.parquet(f"{odd_dir}/app_event_writes.parquet")
-    assert merge_event_writes(Outputs(spark, merged), feed).where("effect <> 'unchanged'").isEmpty()
+    resent = write_odd_registry(tmp_path / "resent", seed=1)
+    assert merge_late_event_writes(spark, resent, merged).where("effect <> 'unchanged'").isEmpty()
     assert version_tables(spark, merged) == version_tables(spark, rebuilt)
 
 
@@ -88,3 +111,64 @@ def test_a_restore_brings_back_the_past_and_keeps_what_it_undid(spark, odd_dir,
     assert bag_of(current) == state(odd_dir, target)
     assert state(output_dir, undone) == state(odd_dir, undone)
     assert restore_events(spark, output_dir, to=target).isEmpty()
+
+
+def test_a_late_write_before_a_restore_costs_no_version(spark, tmp_path, output_dir):
+    deliver(tmp_path, 1, 7, "09-01")
+    deliver(tmp_path, 2, 7, "10-05")
+    repaired = restore_events(spark, str(tmp_path), output_dir, now=datetime(2025, 10, 10))
+    assert_rows(repaired, (7, "update", "[1]"))
+    for write_id, day in ((3, "10-20"), (4, "10-07")):
+        deliver(tmp_path, write_id, 7, day)
+        result = stream_event_history(spark, str(tmp_path), output_dir)
+    ids, _, starts, ends = zip(*rows_of(result.orderBy("valid_from")))
+    assert [f"{start:%m-%d}" for start in starts] == ["09-01", "10-05", "10-07", "10-10", "10-20"]
+    assert ends == (*starts[1:], None) and len(set(ids)) == 5
+
+
+def test_a_merge_never_goes_back_and_rewrites_only_what_it_touches(spark, tmp_path, output_dir):
+    for write in ((1, 7, "09-01"), (2, 7, "10-05"), (3, 8, "08-01"), (4, 8, "08-02")):
+        deliver(tmp_path, *write)
+    effects = bag_of(merge_late_event_writes(spark, str(tmp_path), output_dir))
+    first = Release(spark, output_dir)
+    assert bag_of(merge_late_event_writes(spark, str(tmp_path), output_dir)) == effects
+
+    deliver(tmp_path, 5, 7, "09-20")
+    deliver(tmp_path, 6, 7, "11-01")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(versions, "merge_versions", stop)
+        merge_late_event_writes(spark, str(tmp_path), output_dir)
+    assert Release(spark, output_dir).number == first.number
+
+    merged = merge_late_event_writes(spark, str(tmp_path), output_dir).orderBy("write_id")
+    expected = ["shortened", "closed", "unchanged", "unchanged", "new", "new"]
+    assert [row.effect for row in merged.select("effect").collect()] == expected
+    for name in (CURRENT, HISTORY):
+        (kept,) = set(first.paths(name)) & set(Release(spark, output_dir).paths(name))
+        assert rows_of(spark.read.parquet(kept).select("event_id")) == [(8,)]
+
+
+def test_version_tables_hide_no_write_of_the_feed_beside_them(spark, tmp_path):
+    folder = write_registry(tmp_path, app_event_writes=WRITES)
+    enable_event_versioning(spark, folder, folder)
+    assert_rows(events_as_of(spark, folder), (7, "[2]", JUNE))
+    assert_rows(scan_current_events(spark, folder, folder), (7, "[2]"))
+    assert version_tables(spark, folder)[HISTORY] == {(7, WRITES[0][3], 1, MAY, JUNE): 1}
+    with pytest.raises(FileExistsError):
+        enable_event_versioning(spark, folder, folder)
+
+
+def test_reports_on_payloads_by_hand(spark, tmp_path):
+    about = '{"tipo":"pago","entidad":"estudiante","id":%d}'
+    writes = [(10 + n, 20 + n, "insert", about % student, JUNE, JUNE) for n, student in enumerate([1, 1, 9])]
+    students = [{"student_id": 1, "program_id": 4}]
+    folder = write_registry(tmp_path, app_event_writes=WRITES + writes, students=students)
+    assert_rows(student_event_activity(spark, folder), (4, "pago", 2, 1))
+    eve, day = date(2025, 5, 31), JUNE.date()
+    live = daily_live_events(spark, folder, first_day=eve, last_day=day)
+    assert_rows(live, (eve, "audit", 1), (day, None, 1), (day, "pago", 3))
+    assert_rows(
+        stream_validated_events(spark, folder).where("write_id < 10"),
+        (1, True, "audit", "app"),
+        *[(write_id, write_id == 2, None, None) for write_id in (2, 3, 4)],
+    )

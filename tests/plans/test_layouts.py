@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 
 from rollbook.plans.governance.audit import audit_trail
 from rollbook.plans.lookups.layouts import (
-    ENROLLMENTS_BY_COURSE,
     class_roster,
     students_named,
     write_course_term_copy,
     write_students_by_name,
 )
 from rollbook.plans.lookups.views import active_student_summary
+from rollbook.registry.derived import ENROLLMENTS_BY_COURSE
 from rollbook.sources.outputs import Release
 from tests.support import assert_matches_sql, final_plan, rows_of, settings, write_registry
 
@@ -23,7 +23,7 @@ def test_a_huge_course_spreads_over_sorted_files_that_do_not_overlap(spark, tmp_
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_course_term_copy(spark, write_registry(tmp_path, enrollments=enrollments), output_dir)
     release = Release(spark, output_dir)
-    paths = sorted(Path(release.paths(ENROLLMENTS_BY_COURSE)[0]).glob("*.parquet"))
+    paths = sorted(Path(release.paths(ENROLLMENTS_BY_COURSE.name)[0]).glob("*.parquet"))
     files = [[tuple(row.values()) for row in pq.read_table(path).to_pylist()] for path in paths]
     assert all(rows == sorted(rows) and len(rows) < 2000 for rows in files)
     assert all(lower[-1] < upper[0] for lower, upper in pairwise(files))

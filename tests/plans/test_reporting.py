@@ -1,35 +1,54 @@
-from datetime import date
+import re
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from rollbook.plans.governance.dependencies import objects_per_schema
-from rollbook.plans.governance.row_policies import row_policy_load_ranking
-from rollbook.plans.reporting import stored_counts, suite
+from rollbook.plans.governance.row_policies import row_policy_load_ranking, row_policy_rosters
+from rollbook.plans.reporting import suite
 from rollbook.plans.reporting.course_reports import (
+    course_retakes,
     report_course_by_all_terms,
     report_course_by_term,
+    top_courses,
+    top_courses_per_term,
 )
 from rollbook.plans.reporting.stored_counts import (
     current_year_counts,
     enrollments_per_course,
+    load_per_student,
+    occupancy_per_term,
     refresh_stored_counts,
+    repair_stored_counts,
+)
+from rollbook.plans.reporting.student_reports import (
+    credit_load_ranking,
+    report_latest_enrollment,
+    report_load_ranking,
 )
-from rollbook.plans.reporting.student_reports import credit_load_ranking, report_load_ranking
 from rollbook.plans.reporting.suite import run_reporting_suite
+from rollbook.plans.reporting.trends import cohort_retention, program_occupancy_trend
+from rollbook.registry import counts
 from rollbook.registry.tables import ENROLLMENT_CHANGES, ENROLLMENTS
-from rollbook.sources.outputs import Release
+from rollbook.sources.outputs import Outputs, Release
 from tests.odd_registry import odd_rows
 from tests.support import (
     Stopped,
     assert_matches_sql,
+    assert_rows,
     final_plan,
+    frame,
     rows_of,
+    settings,
+    shuffled_bytes,
     stop,
     write_file,
     write_registry,
 )
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def test_load_ranking_by_hand(spark, school_dir):
     assert rows_of(report_load_ranking(spark, school_dir)) == [
@@ -49,9 +68,112 @@ def test_a_hidden_student_holds_no_rank(spark, school_dir):
 
 
 @pytest.mark.parametrize("report", [report_load_ranking, credit_load_ranking])
-def test_rankings_scan_the_enrollments_once(spark, small_dir, report):
-    scans = [line for line in final_plan(report(spark, small_dir)).splitlines() if "Scan" in line]
-    assert sum("term:string" in scan for scan in scans) == 1
+def test_ranked_rows_are_stored_once_and_not_shuffled_to_their_ranks(spark, small_dir, report):
+    with settings(spark, NO_BROADCASTS):
+        ranking = report(spark, small_dir)
+        assert re.findall(r"\w+Join", final_plan(ranking)) == ["BroadcastHashJoin"]
+    assert not any("enrollments" in path for path in ranking.inputFiles())
+
+
+def test_the_latest_enrollments_take_one_scan(spark, small_dir):
+    with settings(spark, NO_BROADCASTS):
+        plan = final_plan(report_latest_enrollment(spark, small_dir))
+    assert sum("Scan" in line and "term:string" in line for line in plan.splitlines()) == 1
+
+
+def test_student_reports_by_hand(spark, school_dir):
+    assert_rows(
+        report_latest_enrollment(spark, school_dir),
+        ("Ana Ruiz", "Cálculo", "25S1"),
+        *[("Luis Peña", course, "24S2") for course in ("big data", "Cálculo")],
+        *[("Eva Sol", course, "24S1") for course in ("Data I", "big data", "Cálculo")],
+        *[("Ana Ruiz", course, "24S1") for course in ("Data I", "big data")],
+    )
+    assert_rows(
+        cohort_retention(spark, school_dir),
+        ("13S2", "13S2", 1, 1, 0),
+        ("13S2", "24S1", 1, 1, 1),
+        ("24S1", "24S1", 3, 3, 1),
+        ("24S1", "24S2", 3, 1, 1),
+        ("24S1", "25S1", 3, 1, 1),
+    )
+    assert_rows(
+        program_occupancy_trend(spark, school_dir).drop("program_name"),
+        *[(1, "24S1", 3, 2, 0), (1, "24S2", 2, 1, 3), (1, "25S1", 1, 1, 2), (2, "24S1", 3, 1, 0)],
+        *[(None, "13S2", 1, 1, 0), (None, "24S1", 2, 1, 1)],
+    )
+    assert_rows(
+        row_policy_rosters(spark, school_dir).where("course_id = 3"),
+        (3, "24S2", 2, "Cálculo", "Luis Peña"),
+        (3, "25S1", 1, "Cálculo", "Ana Ruiz"),
+    )
+
+
+def test_counts_and_course_reports_by_hand(spark, tmp_path):
+    taken = [(1, 1, "24S1"), (1, 1, "24s1 "), (1, 1, "24S2"), (1, 2, "24S1"), (2, 2, "24S1")]
+    folder = write_registry(tmp_path, courses=[(1, "Arte")], enrollments=[*taken, (2, 3, "85S20")])
+    assert_rows(enrollments_per_course(spark, folder), (1, 2), (2, 2))
+    assert_rows(load_per_student(spark, folder), (1, "24S1", 2), (1, "24S2", 1), (2, "24S1", 1))
+    assert_rows(occupancy_per_term(spark, folder), ("24S1", 3), ("24S2", 1))
+    assert_rows(course_retakes(spark, folder), (1, 1, 1, 2), (2, 2, 0, 1))
+    assert_rows(top_courses(spark, folder), (1, 1, "Arte", 2), (2, 2, None, 2))
+    leaders = top_courses_per_term(spark, folder, count=1)
+    assert_rows(leaders, ("24S1", 1, 2, None, 2, 2 / 3), ("24S2", 1, 1, "Arte", 1, 1.0))
+    figures = run_reporting_suite(spark, folder).where("row_count > 0")
+    assert_rows(
+        figures, ("per_course", 2, 4), ("per_student_term", 3, 4), ("per_term", 2, 4), ("course_by_term", 1, 2)
+    )
+
+
+def test_top_courses_come_from_the_stored_count_while_it_is_current(spark, school_dir):
+    enrollments_per_course(spark, school_dir, school_dir)
+    leader = top_courses(spark, school_dir, count=1)
+    assert not any("enrollments" in path for path in leader.inputFiles())
+    assert_rows(leader, (1, 1, "Data I", 4))
+    write_file(Path(school_dir) / "enrollments.parquet", ENROLLMENTS, [(1, 5, "24S1")])
+    assert_rows(top_courses(spark, school_dir), (1, 5, "Arte", 1))
+
+
+def test_drifted_counts_are_reported_and_repaired(spark, tmp_path):
+    folder = write_registry(tmp_path, enrollments=[(1, course, "24S1") for course in (1, 2, 3)])
+    outputs = Outputs(spark, folder)
+    outputs.write("per_course", frame(spark, "course_id bigint, total bigint", [(1, 1), (2, 5), (4, 1)]))
+    outputs.publish()
+    occupancy_per_term(spark, folder, folder)
+    assert_rows(
+        repair_stored_counts(spark, folder, folder),
+        ("per_course", None, 2, None, 5, 1, "wrong"),
+        ("per_course", None, 3, None, 0, 1, "missing"),
+        ("per_course", None, 4, None, 1, 0, "surplus"),
+        ("per_student_term", 1, None, "24S1", 0, 3, "missing"),
+    )
+    assert_rows(repair_stored_counts(spark, folder, folder))
+
+
+def test_a_refresh_costs_what_changed_and_nothing_if_nothing_did(spark, tmp_path, output_dir):
+    folder, now = str(tmp_path), datetime(2025, 9, 1)
+    taken = [(n, n % 500, f"24S{n % 2 + 1}") for n in range(20_000)]
+    write_file(tmp_path / "enrollments.parquet", ENROLLMENTS, taken)
+
+    def deliver_and_refresh(number: int, *change) -> int:
+        shuffled_before = shuffled_bytes(spark)
+        path = tmp_path / "enrollment_changes.parquet" / f"{number}.parquet"
+        write_file(path, ENROLLMENT_CHANGES, [(number, number, *change, now, now)])
+        refresh_stored_counts(spark, folder, output_dir)
+        return shuffled_bytes(spark) - shuffled_before
+
+    with_first_count = deliver_and_refresh(1, "delete", 0, 0, "24S1")
+    before = Release(spark, output_dir)
+    with settings(spark, NO_BROADCASTS):
+        assert 0 < deliver_and_refresh(2, "insert", 1, 0, "24S2") < with_first_count / 100
+    after = Release(spark, output_dir)
+    (kept,) = set(before.paths("per_student_term")) & set(after.paths("per_student_term"))
+    assert kept.endswith("term=24S1")
+
+    per_term = refresh_stored_counts(spark, folder, output_dir).where("count_name = 'per_term'")
+    assert_rows(per_term.select("term", "total"), ("24S1", 9_999), ("24S2", 10_001))
+    assert Release(spark, output_dir).number == after.number
+    assert not list(Path(output_dir).glob(f"write={after.number + 1}-*"))
 
 
 def test_courses_by_term_are_in_dictionary_order(spark, school_dir):
@@ -79,9 +201,9 @@ def test_the_catalog_inventory_is_sorted(spark, small_dir):
 
 def test_the_clock_is_applied_to_stored_counts_when_they_are_read(spark, school_dir, output_dir):
     current_year_counts(spark, school_dir, output_dir)
-    counts = current_year_counts(spark, school_dir, output_dir, today=date(2013, 1, 1))
-    assert rows_of(counts) == [(4, 1)]
-    assert "In(term, [13S1,13S2])" in final_plan(counts)
+    totals = current_year_counts(spark, school_dir, output_dir, today=date(2013, 1, 1))
+    assert rows_of(totals) == [(4, 1)]
+    assert re.search(r"PartitionFilters: \[term#\d+ IN \(13S1,13S2\)", final_plan(totals))
     assert Release(spark, output_dir).number == 1
 
 
@@ -91,7 +213,7 @@ def test_a_refresh_applies_each_change_once_and_never_recounts(spark, tmp_path,
     folder = write_registry(tmp_path, **tables | {"enrollment_changes": feed[:100]})
     refresh_stored_counts(spark, folder, output_dir)
 
-    monkeypatch.setattr(stored_counts, "valid_enrollments", stop)
+    monkeypatch.setattr(counts, "valid_enrollments", stop)
     write_file(tmp_path / "enrollment_changes.parquet", ENROLLMENT_CHANGES, feed)
     for _ in range(2):
         refreshed = refresh_stored_counts(spark, folder, output_dir)

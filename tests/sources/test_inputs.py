@@ -1,8 +1,9 @@
 from rollbook.operators.policies import FLAG_IS_SET
 from rollbook.registry.tables import PROGRAMS, STUDENTS
+from rollbook.sources.backlog import Backlog
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
-from tests.support import final_plan, rows_of, write_registry
+from tests.support import final_plan, rows_of, write_file, write_registry
 
 
 def test_a_published_table_takes_the_place_of_the_export(spark, tmp_path):
@@ -25,3 +26,27 @@ def test_a_row_policy_reaches_the_scan_and_is_usable_from_sql(spark, tmp_path):
     assert [row.student_id for row in visible.collect()] == [0]
     assert "EqualTo(active,true)" in final_plan(visible)
     assert spark.sql("SELECT flag_is_set(true), flag_is_set(false)").first() == (True, False)
+
+
+def test_a_file_replaced_by_one_of_equal_size_changes_the_fingerprint(spark, tmp_path):
+    part, inputs = tmp_path / "programs.parquet" / "part.parquet", Inputs(spark, str(tmp_path))
+    write_file(part, PROGRAMS, [(1, "Arte")])
+    size, before = part.stat().st_size, inputs.fingerprint(PROGRAMS)
+    assert inputs.fingerprint(PROGRAMS) == before
+    write_file(part, PROGRAMS, [(2, "Cine")])
+    assert part.stat().st_size == size and inputs.fingerprint(PROGRAMS) != before
+
+
+def test_a_backlog_holds_only_new_and_replaced_files(spark, tmp_path, output_dir):
+    inputs, outputs = Inputs(spark, str(tmp_path)), Outputs(spark, output_dir)
+
+    def taken_after_writing(*files: tuple[str, int]) -> list[int]:
+        for name, number in files:
+            write_file(tmp_path / "programs.parquet" / name, PROGRAMS, [(number,)])
+        backlog = Backlog(inputs, PROGRAMS, outputs, "files")
+        backlog.mark_taken(outputs)
+        return sorted(row.program_id for row in backlog.read().collect())
+
+    assert taken_after_writing(("a", 1), ("b c", 2)) == [1, 2]
+    assert taken_after_writing() == []
+    assert taken_after_writing(("a", 3), ("d", 4)) == [3, 4]

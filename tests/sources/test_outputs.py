@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rollbook.sources.outputs import Outputs, Release
+from rollbook.sources.outputs import MAX_FOLDERS, Outputs, Release
 from tests.support import rows_of
 
 
@@ -63,8 +63,32 @@ def test_a_split_gives_each_table_its_columns_even_without_rows(spark, outputs):
     written = outputs.write_split(rows, F.when(rows.id < 2, "low").otherwise("high"), columns)
     assert sorted(rows_of(written)) == rows_of(rows)
     assert {name: outputs.read(name).columns for name in columns} == columns
+    assert {name: spark.read.parquet(*outputs.paths(name)).columns for name in columns} == columns
     assert [ids(outputs, name) for name in columns] == [[0, 1], [2], []]
 
 
 def test_tables_are_plain_parquet_folders(spark, outputs):
     assert sorted(rows_of(spark.read.parquet(*outputs.paths("a")))) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_many_small_appends_leave_a_bounded_number_of_folders(spark, outputs, partition_by):
+    def append(start: int, end: int) -> None:
+        outputs.append("p", spark.range(start, end, 1, 1).withColumn("part", F.lit(0)), partition_by)
+
+    append(0, 5000)
+    large = outputs.paths("p")[0]
+    for number in range(5000, 5030):
+        append(number, number + 1)
+        assert len(outputs.paths("p")) <= MAX_FOLDERS
+    assert ids(outputs, "p") == list(range(5030))
+    assert large in outputs.paths("p")
+
+
+def test_the_latest_release_is_found_across_thousands_and_past_an_empty_folder(spark, outputs):
+    outputs.number = 998
+    outputs.publish(counter=2)
+    outputs.publish(counter=3)
+    Path(str(outputs.folder), "_releases", "0000002").mkdir()
+    latest = Release(spark, str(outputs.folder))
+    assert (latest.number, latest.notes) == (1000, {"counter": 3})

@@ -1,18 +1,20 @@
 """Streams give the batch result however their feed is cut up and wherever they are stopped."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.plans.events.versions import version_app_events
-from rollbook.registry.events import VERSION_TABLES
 from rollbook.registry.tables import (
     APP_EVENT_WRITES,
     APPLICATIONS,
     ENROLLMENT_CHANGES,
+    INPUT_TABLES,
     SECURITY_LOG,
 )
+from rollbook.registry.versions import VERSION_TABLES
 from rollbook.sources.outputs import Outputs, Release
 from rollbook.spec import TableSpec
 from rollbook.streaming.applications import stream_application_identity
@@ -27,7 +29,15 @@ from rollbook.streaming.enrollments import (
 from rollbook.streaming.events import stream_event_history, stream_validated_events
 from rollbook.streaming.runner import Pace
 from tests.odd_registry import odd_rows
-from tests.support import INPUT_TABLES, assert_matches_sql, bag_of, rows_of, stop, write_file
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    bag_of,
+    rows_of,
+    stop,
+    write_file,
+    write_registry,
+)
 
 FILE_BY_FILE = Pace(batch_bytes=1)
 FEED_OF = {
@@ -103,7 +113,7 @@ def test_identities_have_no_gaps_and_never_change(spark, tmp_path, output_dir):
     assert dict(final).keys() == {row[0] for row in feed.rows}
     assert sorted(student for _, student in final) == list(range(30, 80))
     assert Release(spark, output_dir).notes["last_student_id"] == 79
-    assert list(Path(output_dir).glob("_streams/*/state/0/*/*.zip")), "state is not in RocksDB"
+    assert not list(Path(output_dir).glob("_streams/*/state")), "the stream keeps growing state"
 
 
 def test_a_batch_leaves_other_terms_alone_and_publishes_zeros(spark, tmp_path, output_dir):
@@ -126,7 +136,7 @@ def test_the_history_stream_takes_over_from_a_batch_build(spark, tmp_path, outpu
     stream_event_history(spark, feed.folder, output_dir)
     version_app_events(spark, feed.folder, rebuilt)
     for name in VERSION_TABLES:
-        streamed = Release(spark, output_dir).read(name).drop("month")
+        streamed = Release(spark, output_dir).read(name).drop("bucket", "end_day")
         assert bag_of(streamed) == bag_of(Release(spark, rebuilt).read(name))
 
 
@@ -134,3 +144,21 @@ def test_a_stream_refuses_tables_that_its_checkpoint_knows_nothing_of(spark, odd
     Outputs(spark, output_dir).publish(enrollment_validation_batch=4)
     with pytest.raises(StreamingQueryException, match="is at batch 0, its tables at 4"):
         stream_enrollment_validation(spark, odd_dir, output_dir)
+
+
+def test_the_enrollment_streams_by_hand(spark, tmp_path):
+    day = datetime(2025, 9, 1)
+    changes = [("insert", 1, 2, "24s1 "), ("insert", 1, 2, "24S1"), ("delete", 1, 1, "24S1")]
+    changes += [("insert", 9, 2, "24S2"), ("insert", 1, 1, "85S20")]
+    folder = write_registry(
+        tmp_path,
+        students=[(1,)],
+        courses=[(1,), (2,)],
+        enrollments=[(1, 1, "24S1"), (1, 3, "24S1")],
+        enrollment_changes=[(n, n, *change, day, day) for n, change in enumerate(changes)] * 2,
+    )
+    assert_rows(stream_course_counts(spark, folder), (2, 2), (3, 1))
+    daily = stream_daily_term_changes(spark, folder)
+    assert_rows(daily, (day.date(), "24S1", 2, 1, 1), (day.date(), "24S2", 1, 0, 1))
+    verdicts = stream_enrollment_validation(spark, folder)
+    assert_rows(verdicts, (0, "accepted"), (1, "accepted"), (3, "unknown_student"), (4, "bad_term"))

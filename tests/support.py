@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -8,22 +9,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollbook.registry import tables
+from rollbook.registry.tables import INPUT_TABLES
 from rollbook.spec import TableSpec
 from rollbook.sql_definitions import sql_definition
 
-INPUT_TABLES = (
-    *tables.REGISTRY,
-    tables.ENROLLMENT_CHANGES,
-    tables.APPLICATIONS,
-    tables.APP_EVENT_WRITES,
-    tables.SECURITY_LOG,
-    tables.CATALOG_OBJECTS,
-    tables.OBJECT_DEPENDENCIES,
-)
-
 _LANGUAGE = pa.struct({"language_name": pa.string(), "language_level": pa.string()})
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -37,6 +30,13 @@ _ARROW_TYPES = {
 }
 
 
+def sample_tables(scale: str) -> str:
+    """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 def arrow_table(types: dict[str, str], rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows as tuples or dicts; the columns that a row leaves out are null."""
     records = [row if isinstance(row, dict) else dict(zip(types, row)) for row in rows]
@@ -70,6 +70,11 @@ def bag_of(result: DataFrame) -> Counter:
     return Counter(rows_of(result))
 
 
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    """The result holds exactly these rows, in any order."""
+    assert bag_of(result) == Counter(expected)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table and for ``valid_enrollments``."""
     connection = duckdb.connect()
@@ -116,6 +121,13 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the tasks of a local session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> list:
     """The value of an expression over the column ``text`` for each of the texts."""
     rows = frame(spark, "position int, text string", enumerate(texts))

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 
@@ -18,6 +18,14 @@ def test_options_take_the_type_of_their_default():
     assert options.at == datetime(2025, 8, 1, 12)
 
 
+def test_the_clock_is_the_real_one_unless_it_is_given():
+    before = datetime.now(timezone.utc).replace(tzinfo=None)
+    parser = build_parser()
+    assert parser.parse_args(["restore_events", "in"]).now >= before
+    assert parser.parse_args(["current_year_counts", "in"]).today >= before.date()
+    assert parser.parse_args(["parse_terms", "in", "--today", "2013-01-01"]).today.year == 2013
+
+
 def test_a_report_is_published_under_its_name(spark, small_dir, output_dir, capsys):
     main(["report_course_by_term", small_dir, output_dir, "--terms", '["25S2"]'])
     report = Release(spark, output_dir).read("report_course_by_term")
@@ -27,4 +35,4 @@ def test_a_report_is_published_under_its_name(spark, small_dir, output_dir, caps
 
 def test_a_stream_publishes_its_own_tables(spark, small_dir, output_dir):
     main(["stream_daily_term_changes", small_dir, output_dir, "--batch-bytes", "1000"])
-    assert Release(spark, output_dir).table_names == ["live_term_changes"]
+    assert Release(spark, output_dir).table_names == ["live_term_changes", "live_term_changes_ids"]
