@@ -4,6 +4,7 @@ Every loop runs until its answer is complete, however long the chains are. Each
 the shared scratch folder, which cuts the lineage and survives the loss of executors.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -47,8 +48,8 @@ def chain_ends(edges: DataFrame) -> DataFrame:
     Both are null where the chain runs into a cycle. Each pass doubles the length that an unfinished
     node has followed, and a pass that finishes none has only cycles left.
     """
-    steps = edges.select("node", F.col("neighbor").alias("end"), F.lit(1).cast("bigint").alias("hops"))
-    chains = materialize(steps.withColumn("done", F.lit(False)))
+    steps = edges.select("node", "neighbor", F.lit(1).cast("bigint"), F.lit(False))
+    chains = materialize(steps.toDF("node", "end", "hops", "done"))
     unfinished, before = chains.count(), None
     while unfinished not in (0, before):
         onward = chains.select(F.col("node").alias("end"), F.struct("*").alias("onward"))
@@ -119,21 +120,26 @@ def linked_groups(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 def components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with a ``component`` label shared by its group.
 
-    Every pass merges each node into the neighbor with the lowest hash, which shrinks the graph by
-    a constant factor whatever its shape, so passes are logarithmic in number (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", ICDE 2020).
+    Every pass merges each node into its lowest neighbor, which settles stars and cliques at once.
+    After a pass that fails to halve the edges, nodes are ordered by a hash instead. That shrinks a
+    graph of any shape by a constant factor, so passes are logarithmic in number (Bögeholz, Brand
+    and Todor, "In-database connected component analysis", ICDE 2020).
     """
     labels = edges.select("node", F.col("node").alias("component")).limit(0)
     merges = []
     edges = _undirected(edges)
-    while not edges.isEmpty():
-        lowest = F.min(F.least(_lottery("node", len(merges)), _lottery("neighbor", len(merges))))
-        merged = materialize(edges.groupBy("node").agg(lowest["node"].alias("into")))
+    left, before = edges.count(), math.inf
+    while left:
+        lots = [_lottery(end, len(merges)) for end in ("node", "neighbor")]
+        lowest, drawn = F.min(F.least("node", "neighbor")), F.min(F.least(*lots))["node"]
+        into = lowest if 2 * left <= before else drawn
+        merged = materialize(edges.groupBy("node").agg(into.alias("into")))
         merges.append(merged)
         for end in ("node", "neighbor"):
             moved = lookup(edges, merged.withColumnRenamed("node", end), end)
             edges = moved.drop(end).withColumnRenamed("into", end)
         edges = _undirected(edges)
+        left, before = edges.count(), left
     for merged in reversed(merges):
         onward = lookup(merged, labels.withColumnRenamed("node", "into"), "into")
         labels = onward.select("node", F.coalesce("component", "into").alias("component"))
