@@ -1,7 +1,7 @@
 """The steps of the chosen-path join that work on one batch of sets, buckets or tiles in a task."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -75,23 +75,24 @@ class Similarity:
         return pa.ListArray.from_arrays(bounds, reached.astype(np.int64))
 
     def likely_ties(self, buckets: pa.ListArray) -> list[list[tuple[int, int]]]:
-        """Compare all sketches of each small bucket, and tie likely partners to their first node."""
+        """Compare the sketches of each small bucket, and tie likely partners to their first."""
         members = buckets.flatten()
         nodes, tokens = members.field("node").to_numpy(), _token_matrix(members.field("tokens"))
         deviation = math.sqrt(self.threshold * (1 - self.threshold) * TOKENS)
         least = self.threshold * TOKENS - _SKETCH_SLACK * deviation
-        ties = []
-        for own in _list_slices(buckets):
-            roots = nodes[own][_roots(_agreements(tokens[own]) >= least)]
-            ties.append([tie for tie in zip(nodes[own], roots) if tie[0] != tie[1]])
-        return ties
+
+        def ties(names: np.ndarray, own: np.ndarray) -> list[tuple[int, int]]:
+            roots = _roots(len(own), lambda row, rest: _agreements(own[row], own[rest]) >= least)
+            return [tie for tie in zip(names, names[roots]) if tie[0] != tie[1]]
+
+        return [ties(nodes[bucket], tokens[bucket]) for bucket in _list_slices(buckets)]
 
     def are_dense(self, samples: pa.ListArray) -> list[bool]:
         """Whether sampled sketches are about as alike as the threshold, so splitting is futile."""
         tokens = _token_matrix(samples.flatten())
         verdicts = []
         for own in _list_slices(samples):
-            agreements = _agreements(tokens[own])
+            agreements = _agreements(tokens[own][:, None], tokens[own])
             mean = agreements[np.triu_indices(len(agreements), 1)].mean()
             verdicts.append(bool(mean >= 0.95 * self.threshold * TOKENS))
         return verdicts
@@ -127,7 +128,8 @@ class Similarity:
             linked = _reach(_overlaps(sets[own]), sizes[:, None] + sizes, self._exact_threshold)
             linked &= sides[own][:, None] == -sides[own]
             np.fill_diagonal(linked, False)
-            found = zip(nodes[own], nodes[own][_roots(linked)], linked @ copies[own])
+            roots = _roots(len(linked), lambda row, others: linked[row, others])
+            found = zip(nodes[own], nodes[own][roots], linked @ copies[own])
             results.append([member for member in found if member[2]])
         return results
 
@@ -156,19 +158,25 @@ def _overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix, the first row of its connected component."""
-    roots = np.full(len(linked), -1)
-    for first in range(len(linked)):
-        reached = [first] if roots[first] < 0 else []
-        while len(reached):
-            roots[reached] = first
-            reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
+def _roots(size: int, links: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each row, the first row of its connected component.
+
+    ``links`` is asked only about rows that nothing has reached yet, so a clique costs one pass.
+    """
+    roots, unreached, pending = np.arange(size), np.arange(size), []
+    while len(unreached):
+        if not pending:
+            pending, unreached = [unreached[0]], unreached[1:]
+        row = pending.pop()
+        linked = links(row, unreached)
+        roots[unreached[linked]] = roots[row]
+        pending.extend(unreached[linked])
+        unreached = unreached[~linked]
     return roots
 
 
-def _agreements(tokens: np.ndarray) -> np.ndarray:
-    return (tokens[:, None] == tokens).sum(axis=2, dtype=np.uint8)
+def _agreements(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left == right).sum(axis=-1, dtype=np.uint8)
 
 
 def _token_matrix(sketches: pa.Array) -> np.ndarray:

@@ -6,12 +6,13 @@ documented result column of the same name; working columns never clash with it.
 """
 
 from collections.abc import Callable, Mapping
+from contextvars import copy_context
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, scratch_scope
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -96,6 +97,13 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def store_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`store` what ``build`` returns, and remove the scratch tables made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(store, build())
+
+
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,

@@ -9,16 +9,17 @@ This follows Christiani, Pagh and Sivertsen, "Scalable and robust set similarity
    in tiles, so that a pair is counted once however many runs found it, and is never written out.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.chosen_path import Similarity
-from rollbook.llm.corpus import document_key, store, text_of, without_documents
+from rollbook.llm.corpus import document_key, store, store_alone, text_of, without_documents
 from rollbook.llm.tasks import in_tasks
 from rollbook.operators.graphs import components
-from rollbook.operators.joins import lookup, thinned, union_all
+from rollbook.operators.joins import lookup, mark_present, thinned, union_all
 
 # Runs are planned for a recursion of so many rounds; if it goes deeper, more runs follow.
 _PLANNED_ROUNDS = 2
@@ -26,13 +27,15 @@ _PLANNED_ROUNDS = 2
 _SAMPLED_MEMBERS = 9
 # A block of the exact comparison holds fewer nodes if they have more shingles than this on average.
 _USUAL_SHINGLES = 1024
+# Up to so many blocks, comparing all of a group costs less than looking for its core.
+_BLOCKS_WITHOUT_CORE = 8
 
 
 def similarity_classes(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     recall: float = 0.99,
-    bucket_nodes: int = 128,
+    bucket_nodes: int = 2048,
     block_nodes: int = 512,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -57,23 +60,25 @@ def similarity_classes(
     merged = sets.agg(F.min("document").alias("document"), F.count("*").alias("copies"))
     nodes = store(merged.withColumn("node", F.monotonically_increasing_id()))
 
-    ties = _likely_ties(nodes.select("node", "tokens"), similarity, recall, bucket_nodes)
-    grouped = store(components(ties).toDF("node", "group").join(nodes.drop("tokens"), "node"))
-    wanted = thinned(texts, grouped.select("document")).distinct()
-    links = _exact_links(store(grouped.join(wanted, "document")), similarity, block_nodes)
+    def likely_groups() -> DataFrame:
+        ties = _likely_ties(nodes.select("node", "tokens"), similarity, recall, bucket_nodes)
+        return components(ties).toDF("node", "group").join(nodes.drop("tokens"), "node")
 
-    linked = store(links.join(grouped, "node"))
+    def linked_nodes() -> DataFrame:
+        grouped = store_alone(likely_groups)
+        wanted = thinned(texts, grouped.select("document")).distinct()
+        links = _exact_links(store(grouped.join(wanted, "document")), similarity, block_nodes)
+        n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        label = F.coalesce("class", "node").alias("class")
+        joined = nodes.join(links, "node", "left").where("links > 0 or copies > 1")
+        return joined.select("fingerprint", "document", "copies", n_links, label)
+
+    linked = store_alone(linked_nodes)
     classes = linked.groupBy("class").agg(
         F.min("document").alias("first"), F.sum("copies").alias("class_size")
     )
-    described = lookup(linked.select("node", "class", "links"), classes, "class")
-    by_set = nodes.join(described, "node", "left").select(
-        "fingerprint",
-        F.coalesce("first", "document").alias("first"),
-        F.coalesce("class_size", "copies").alias("class_size"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    return lookup(sketched, by_set.where(F.col("n_links") > 0), "fingerprint").select(
+    by_set = lookup(linked.select("fingerprint", "class", "n_links"), classes, "class")
+    return lookup(sketched, by_set, "fingerprint").select(
         "document",
         F.coalesce("first", "document").alias("first"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -109,23 +114,18 @@ def _split(
 ) -> list[DataFrame]:
     """Split until every bucket is small or dense, all runs at once. Gives each round's edges."""
     frontier = nodes.withColumn("paths", F.lit(list(runs)).cast("array<bigint>"))
-    onward = in_tasks(similarity.extend_paths, "array<bigint>", "tokens", "paths")
     tie_type = "array<struct<node: bigint, neighbor: bigint>>"
     likely = in_tasks(similarity.likely_ties, tie_type, "members")
     dense = in_tasks(similarity.are_dense, "boolean", "sample")
     by_round = []
     while True:
-        entries = store(frontier.select("node", F.explode(onward).alias("path")))
-        buckets = store(entries.groupBy("path").count().where(F.col("count") > 1))
-        sharing = lookup(thinned(entries, buckets.select("path")), buckets, "path", "inner")
-        members = sharing.join(nodes, "node")
+        members = store_alone(partial(_shared_paths, frontier, similarity))
         small = F.col("count") <= bucket_nodes
         gathered = members.where(small).groupBy("path").agg(_members("node", "tokens"))
-        ties = gathered.select(F.inline(likely))
-        if buckets.where(~small).isEmpty():
+        ties, crowded = gathered.select(F.inline(likely)), members.where(~small)
+        if crowded.isEmpty():
             return [*by_round, ties]
 
-        crowded = store(members.where(~small))
         sampled = crowded.groupBy("path").agg(
             F.min("node").alias("neighbor"), _sample("tokens", "tokens", "path")
         )
@@ -139,52 +139,68 @@ def _split(
         frontier = sparse.agg(F.collect_list("path").alias("paths"))
 
 
+def _shared_paths(frontier: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes on each ``path`` of the next round that more than one takes, with their ``count``.
+
+    Most paths are taken by one node only, so the sketches are attached after those are gone.
+    """
+    onward = in_tasks(similarity.extend_paths, "array<bigint>", "tokens", "paths")
+    entries = store(frontier.select("node", F.explode(onward).alias("path")))
+    buckets = entries.groupBy("path").count().where(F.col("count") > 1)
+    return lookup(entries, buckets, "path", "inner").join(frontier.drop("paths"), "node")
+
+
 def _exact_links(members: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """Each linked ``node`` with its ``class`` and its ``links`` to the documents of other nodes.
 
     The core of a large group is known to be fully linked and is only counted. That keeps a mass of
     near copies from costing the square of its size.
     """
-    cores = _cores(members, similarity, block_nodes)
-    marked = members.join(cores.select("node", F.lit(True).alias("core")), "node", "left")
-    tiles = _tiles(marked.fillna(False, "core"), block_nodes)
+    sizes = store(_block_counts(members, F.lit(False), block_nodes))
+    large = sizes.where(F.col("rim_blocks") > _BLOCKS_WITHOUT_CORE)
+    marked, counted = members.withColumn("core", F.lit(False)), []
+    if not large.isEmpty():
+        cores = store(_core_nodes(lookup(members, large, "group", "inner"), similarity))
+        marked = mark_present(members, cores, "core")
+        sizes = store(_block_counts(marked, F.col("core"), block_nodes))
+        counted = [_links_within_cores(marked.where("core"))]
     link_type = "array<struct<node: bigint, neighbor: bigint, links: bigint>>"
-    found = in_tasks(similarity.exact_links, link_type, "members")
-    totals = cores.groupBy("group").agg(F.min("node").alias("neighbor"), F.sum("copies").alias("all"))
-    core_links = lookup(cores, totals, "group").select(
-        "node", "neighbor", F.col("all") - F.col("copies"), F.lit(False)
-    )
-    links = store(tiles.select(F.inline(found), "whole").union(core_links))
+    compared = F.inline(in_tasks(similarity.exact_links, link_type, "members"))
+    links = store(union_all([_tiles(marked, sizes).select(compared, "whole"), *counted]))
 
     across_tiles = components(links.where("not whole").select("node", "neighbor"))
-    summed = links.groupBy("node").agg(F.sum("links").alias("links"), F.min("neighbor").alias("root"))
-    return summed.join(across_tiles, "node", "left").select(
-        "node", "links", F.coalesce("component", "root").alias("class")
+    return (
+        union_all([links, across_tiles])
+        .groupBy("node")
+        .agg(
+            F.sum("links").alias("links"),
+            F.coalesce(F.min("component"), F.min("neighbor")).alias("class"),
+        )
     )
 
 
-def _cores(members: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """The members close to the center of a group of several blocks."""
-    sizes = members.groupBy("group").agg(_block_count(F.lit(True), block_nodes).alias("blocks"))
-    large = lookup(members, sizes.where(F.col("blocks") > 1), "group", "inner")
-    samples = large.groupBy("group").agg(_sample("text", "fingerprint"))
-    block = F.pmod(F.xxhash64("fingerprint"), "blocks")
-    blocks = large.groupBy("group", block).agg(_members("node", "text"))
+def _core_nodes(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``node`` of each member that is close to the center of its group."""
+    samples = members.groupBy("group").agg(_sample("text", "fingerprint"))
+    block = F.pmod(F.xxhash64("fingerprint"), "rim_blocks")
+    blocks = members.groupBy("group", block).agg(_members("node", "text"))
     near = in_tasks(similarity.core_nodes, "array<bigint>", "members", "sample")
-    core = lookup(blocks, samples, "group", "inner").select(F.explode(near).alias("node"))
-    return store(core.join(members.select("node", "group", "copies"), "node"))
+    return lookup(blocks, samples, "group", "inner").select(F.explode(near).alias("node"))
 
 
-def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+def _links_within_cores(cores: DataFrame) -> DataFrame:
+    totals = F.min("node").alias("neighbor"), F.sum("copies").alias("in_core")
+    links = (F.col("in_core") - F.col("copies")).alias("links")
+    summed = lookup(cores, cores.groupBy("group").agg(*totals), "group")
+    return summed.select("node", "neighbor", links, F.lit(False).alias("whole"))
+
+
+def _tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """The ``members`` of every pair of blocks in a group, but for pairs of two core blocks.
 
     Blocks are numbered from the rim to the core. ``whole`` marks the only tile of its group.
     """
     core, rim_blocks, core_blocks = F.col("core"), F.col("rim_blocks"), F.col("core_blocks")
-    sizes = members.groupBy("group").agg(
-        _block_count(~core, block_nodes).alias("rim_blocks"),
-        _block_count(core, block_nodes).alias("core_blocks"),
-    )
     draw = F.xxhash64("fingerprint")
     own = F.when(core, rim_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rim_blocks))
     partners = F.when(core, rim_blocks).otherwise(rim_blocks + core_blocks)
@@ -198,9 +214,14 @@ def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
     )
 
 
-def _block_count(counted: Column, block_nodes: int) -> Column:
-    weight = F.when(counted, F.greatest(F.col("shingles") / _USUAL_SHINGLES, F.lit(1)))
-    return F.ceil(F.sum(weight.otherwise(0)) / block_nodes)
+def _block_counts(members: DataFrame, in_core: Column, block_nodes: int) -> DataFrame:
+    """How many ``rim_blocks`` and ``core_blocks`` each group fills."""
+    weight = F.greatest(F.col("shingles") / _USUAL_SHINGLES, F.lit(1))
+    rim, core = (F.sum(F.when(part, weight).otherwise(0)) for part in (~in_core, in_core))
+    return members.groupBy("group").agg(
+        F.ceil(rim / block_nodes).alias("rim_blocks"),
+        F.ceil(core / block_nodes).alias("core_blocks"),
+    )
 
 
 def _members(*columns: str) -> Column:
