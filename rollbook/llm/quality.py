@@ -22,6 +22,7 @@ COUNTS = (
     "n_dup_lines",
     "n_repeat_words",
     "n_lines",
+    "n_doubled_words",
     "n_capital_words",
     "n_letterless_words",
 )
@@ -85,6 +86,7 @@ def _features(counts: Column) -> dict[str, Column]:
         "symbols_per_word": counts["n_symbols"] / words,
         "repeated_word_share": counts["n_repeat_words"] / words,
         "repeated_line_share": counts["n_dup_lines"] / lines,
+        "doubled_word_share": counts["n_doubled_words"] / words,
         "capital_word_share": counts["n_capital_words"] / words,
         "letterless_word_share": counts["n_letterless_words"] / words,
         "mean_word_length": counts["word_chars"] / words,
@@ -107,6 +109,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
         return per_text(words.owners, per_spelling.to_numpy(zero_copy_only=False)[words.codes])
 
     distinct_lines = np.unique(lines.codes.astype(np.int64) * len(texts) + lines.owners)
+    doubled = (np.diff(words.codes) == 0) & (np.diff(words.owners) == 0)
     counts = {
         "n_words": per_text(words.owners),
         "word_chars": over_words(pc.utf8_length(words.vocabulary)),
@@ -114,6 +117,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
         "n_dup_lines": per_text(lines.owners) - per_text(distinct_lines % len(texts)),
         "n_repeat_words": per_text(words.owners[_in_repeated_windows(words)]),
         "n_lines": per_text(lines.owners),
+        "n_doubled_words": per_text(words.owners[1:][doubled]),
         "n_capital_words": over_words(pc.utf8_is_upper(words.vocabulary)),
         "n_letterless_words": over_words(pc.match_substring_regex(words.vocabulary, r"^\PL*$")),
     }

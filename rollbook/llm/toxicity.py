@@ -19,7 +19,7 @@ from rollbook.llm.words import shingle_sets
 _HOMOGLYPHS = str.maketrans(
     "авекмнорстухѕіјԁԛԝ" + "αβεηικνορτυχω",
     "abekmhopctyxsijdqw" + "abenikvoptuxw",
-    "­​‌‍⁠﻿",
+    "\u00ad\u200b\u200c\u200d\u2060\ufeff",
 )
 # Digits and signs that are typed in place of letters.
 _STAND_INS = str.maketrans("0134578@$", "oieastbas")
@@ -33,7 +33,7 @@ _STEM_LENGTHS = range(3, 9)
 # A learned term must be in this many toxic documents for each clean one that holds it.
 _MIN_ODDS = 3
 # It must also explain this many toxic documents. One that another term explains counts for less.
-_MIN_GAIN, _EXPLAINED_GAIN = 2.5, 0.1
+_MIN_GAIN, _EXPLAINED_GAIN = 2.5, 0.2
 # A given weight counts like so many labelled documents.
 _PRIOR_DOCUMENTS = 2
 
