@@ -53,7 +53,7 @@ def pack_pieces(
     group_pieces: int = 16_384,
     steps_per_piece: int = 20,
 ) -> DataFrame:
-    """Give each piece a ``sequence_id`` and an ``offset`` there, using as few sequences as possible.
+    """Give each piece a ``sequence_id`` and an ``offset`` there, in as few sequences as it can.
 
     Pieces need a ``length`` from 1 to ``capacity``; their other columns are carried along. They are
     dealt out by length into groups of at most ``group_pieces``, so that each group has the mix of
@@ -75,7 +75,9 @@ def pack_pieces(
 
     supply_library(pieces.sparkSession)
     schema = boxed.select("piece").schema.add("sequence_id", "long").add("offset", "long")
-    placed = ranked.withColumn("group", F.col("rank") % groups).repartition(groups, "group")
+    # Adaptive execution would merge the groups, which are few bytes but much work, into few tasks.
+    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = ranked.withColumn("group", F.col("rank") % groups).repartition(tasks, "group")
     packed = placed.groupBy("group").applyInArrow(place, schema)
     return packed.select("piece.*", "sequence_id", "offset")
 
