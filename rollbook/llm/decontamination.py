@@ -38,7 +38,7 @@ def find_benchmark_hits(
     """Each ``document`` with its ``n_words``, its ``hit_words`` and the ``items`` that hit them.
 
     ``benchmark`` has the columns ``item_id`` and ``text``. A word is hit if it lies inside any
-    occurrence of a window; ``hit_words`` holds the positions of those words, from 0. ``items`` holds
+    occurrence of a window; ``hit_words`` has the positions of those words, from 0, and ``items``
     the ids as sorted strings. An item without an id hits words but is not listed. Null and empty
     texts have no words, an empty benchmark hits nothing, and repeated rows are reported once.
 

@@ -83,8 +83,9 @@ def flatten(html: str) -> list[tuple]:
     # A form or a "with-sidebar" that holds the headline and most of the text wraps the page.
     wrappers = {n for n in parser.headlined if 2 * by_furniture[n] > by_furniture.total()}
     open_page = {None, *wrappers}
-    sizes = [(c.marks, len(words) - links) for c, words, links in blocks if c.furniture in open_page]
-    article = _article_mark(sizes)
+    article = _article_mark(
+        [(c.marks, len(words) - links) for c, words, links in blocks if c.furniture in open_page]
+    )
     return [
         (
             " ".join(words),

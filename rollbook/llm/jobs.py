@@ -26,9 +26,9 @@ from rollbook.sources.scratch import new_shared_folder
 SEQUENCE_TOKENS = 2048
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """The table ``<input_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, a file or a folder of files."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_table(spark, input_dir, "documents")
     rules = learn_quality_rules(docs, read_table(spark, input_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+    judged = judge_quality(docs, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
 
 
 def deduplicated_lines(spark: SparkSession, input_dir: str, *, max_edits: int = 2) -> DataFrame:
@@ -72,7 +73,7 @@ def benchmark_overlap(spark: SparkSession, input_dir: str, *, window_words: int
 
 
 def license_report(spark: SparkSession, input_dir: str, *, min_coverage: float = 0.9) -> DataFrame:
-    """The licenses that each document states, comma-joined, with the best coverage and the spans."""
+    """The licenses that each document states, comma-joined, with best coverage and spans."""
     docs = read_table(spark, input_dir, "documents")
     matches = F.col("license_matches")
     return find_licenses(docs, common_templates(), min_coverage).select(
@@ -154,5 +155,5 @@ def _count(elements: Column | str) -> Column:
 
 def _listed(spans: Column, name: str) -> Column:
     """Spans as ``name:start:end``, comma-joined."""
-    parts = F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"]))
+    parts = F.transform(spans, lambda s: F.concat_ws(":", s[name], s["start"], s["end"]))
     return F.array_join(parts, ",")

@@ -75,7 +75,7 @@ def find_secrets(
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each span found, without a shuffle.
 
     A span is a match of one of ``PATTERNS``, or a candidate that a secret format explains better
-    than anything else by ``min_log_odds``; it then has the format as its kind, and its ``log_odds``.
+    than anything else by ``min_log_odds``; that one has its format as kind, and ``log_odds``.
     Spans of different kinds may overlap. They are sorted by start, then patterns first in their
     order, and count code points from 0 with the end excluded. Null and empty texts have none.
     Every row is scanned by itself, repeated or not.

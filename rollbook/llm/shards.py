@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -209,7 +209,8 @@ def _write_wave(fragments: DataFrame, shards: range, folder: str, layout: Layout
     def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for number, own in groupby(rows, lambda row: row["slot"] // layout.shard_sequences):
-            yield pa.RecordBatch.from_pylist(_write_shard(number, own, folder, layout), arrow_schema)
+            index = _write_shard(number, own, folder, layout)
+            yield pa.RecordBatch.from_pylist(index, arrow_schema)
 
     return (
         fragments.where(shard.between(shards[0], shards[-1]))

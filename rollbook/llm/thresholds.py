@@ -127,7 +127,10 @@ def fit_decision_tree(
     if condition is None:
         return Leaf(bool(2 * positive.sum() >= len(positive)))
     met = condition.holds(table)
-    sides = [fit_decision_tree(table[s], positive[s], max_depth - 1, asked_first) for s in (met, ~met)]
+    sides = [
+        fit_decision_tree(table[side], positive[side], max_depth - 1, asked_first)
+        for side in (met, ~met)
+    ]
     return sides[0] if sides[0] == sides[1] else Fork(condition, *sides)
 
 

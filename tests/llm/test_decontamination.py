@@ -46,11 +46,13 @@ def test_hits_equal_a_plain_search_however_the_windows_are_divided(spark, broadc
 
     def babble(most: int) -> str:
         vocabulary = ["a", "B", "b", "é", "É", "7", "x_y", "😀"]
-        return draw.choice([" ", ", ", "\n"]).join(draw.choices(vocabulary, k=draw.randint(0, most)))
+        separator = draw.choice([" ", ", ", "\n"])
+        return separator.join(draw.choices(vocabulary, k=draw.randint(0, most)))
 
     items = [(n, babble(7)) for n in range(2, 14)] + [(20, None), (21, "?!"), (None, "7 7")]
     texts = [babble(30) for _ in range(60)] + [None, "", "..."]
-    hits = find_benchmark_hits(documents(spark, texts), benchmark(spark, items * 2), 4, broadcast_bytes)
+    docs = documents(spark, texts)
+    hits = find_benchmark_hits(docs, benchmark(spark, items * 2), 4, broadcast_bytes)
     assert found(hits) == [(n, *searched_plainly(text, items, 4)) for n, text in enumerate(texts)]
 
 

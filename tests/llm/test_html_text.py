@@ -25,7 +25,8 @@ LAYOUTS = {
         <script>var end = "</p>";</script><!-- note --><p hidden>{OTHER}</p>
         <div class=share-bar><a href=/s>Share</a> this</div><button>More</button></article>""",
     "classes only": f"""<div id=top-menu>{LINKS}</div><div class=cookie-notice>{OTHER}</div>
-        <div class=post-content>{BODY}</div><div class=sidebar>{OTHER}</div><div>{OTHER[:60]}</div>""",
+        <div class=post-content>{BODY}</div><div class=sidebar>{OTHER}</div>
+        <div>{OTHER[:60]}</div>""",
     "wrapped": f"""<body class=has-sidebar><form><div class=with-sidebar><div class=sidebar>{LINKS}
         </div><article>{BODY}</article></div></form>""",
     "no marks": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{LINKS}<td>© 2001 Example</table>",
@@ -52,7 +53,7 @@ def test_the_article_is_found_in_an_unseen_layout(extract, layout):
 def test_references_white_space_and_broken_markup(extract):
     cases = {
         "<article><p> a&amp;b &lt;i&gt;&nbsp;&#233;\n&#x1F600; </p>": "a&b <i> é 😀",
-        "<article><p>un<b>believ</b>able<br>next <a href=x>link</a> here": "unbelievable next link here",
+        "<article><p>un<b>like</b>ly<br>next <a href=x>link</a>": "unlikely next link",
         "<article><p><b>open<p>second</i></div></article><footer>end": "open second",
         "<article><p class=ad>buy<p>kept<![odd[ x ]]></article>": "kept",
         "just text": "just text",

@@ -31,8 +31,8 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
 
 
 def count_gapless_sequences(placed, capacity: int) -> int:
-    ends = {}
-    for sequence, offset, length in sorted(rows_of(placed.select("sequence_id", "offset", "length"))):
+    places, ends = rows_of(placed.select("sequence_id", "offset", "length")), {}
+    for sequence, offset, length in sorted(places):
         assert offset == ends.get(sequence, 0)
         ends[sequence] = offset + length
     assert max(ends.values()) <= capacity
@@ -54,7 +54,7 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
     assert len(pack_lengths(lengths, 100, max_steps=20 * len(lengths))) == 90
 
 
-def test_only_long_documents_are_cut_and_the_sequences_hold_every_token(spark, vocabulary, tokenizer):
+def test_only_long_documents_are_cut_and_no_token_is_lost(spark, vocabulary, tokenizer):
     rows = [(1, None), (2, ""), (3, " a" * 3), (4, " a" * 4), (None, " a" * 7), *[(5, " b")] * 2]
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows))
     placed = pack_pieces(with_clashing_columns(cut_pieces(docs, vocabulary, 4, end_id=0)), 4)

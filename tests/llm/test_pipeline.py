@@ -48,7 +48,7 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
 def test_nulls_and_repeated_rows_are_taken_in_every_table(spark, tmp_path, job):
     folder = write_corpus(
         tmp_path,
-        documents=[(1, prose(1)), (1, prose(1)), (None, prose(2)), (None, None), (2, None), (3, "")],
+        documents=[*[(1, prose(1))] * 2, (None, prose(2)), (None, None), (2, None), (3, "")],
         labels=[(1, 1, 1), (1, 1, 1), (None, 0, 0), (2, 0, 0), (3, None, None)],
         benchmark=[(None, None), (1, ""), (2, prose(3)), (2, prose(3))],
         pages=[(None, None, None), (1, "", ""), (1, "", "")],
@@ -81,13 +81,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, store(stage(spark, docs, folder))
         assert docs.columns == columns
-        dropped[name] = {row.doc_id for row in before.collect()} - {r.doc_id for r in docs.collect()}
+        dropped[name] = {row.doc_id for row in before.join(docs, "doc_id", "anti").collect()}
     assert dropped == {
         "quality_rules": {1, 6, *poor},
         "line_dedup": {3},
         "jaccard_join": {4},
         "decontamination": {5},
     }
-    assert rows_of(docs.where("doc_id = 2").select("text", "n_chars")) == [(prose(2), len(prose(2)))]
+    shortened = docs.where("doc_id = 2").select("text", "n_chars")
+    assert rows_of(shortened) == [(prose(2), len(prose(2)))]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert {row.doc_id for row in packed.collect()} == {0, 2, *good}

@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r",
     "one",
-    "no break and\x1cseparator 😀 é",
+    "no\u00a0break and\x1cseparator 😀 e\u0301",
     "a#b *$% & |<>",
     "same\nsame\n\n\n \n \nsame\r\nsame ",
     "x x x x x",
@@ -61,7 +61,8 @@ def test_covering_finds_a_conjunction_and_a_second_rule_despite_wrong_labels():
     table = pd.DataFrame([(x, y) for x in range(30) for y in range(30)], columns=["x", "y"])
     truth = ((table.x > 19) & (table.y <= 9)) | (table.x <= 2)
     noisy = truth ^ (table.index % 97 == 50)
-    rules = fit_decision_list(table.sample(frac=1, random_state=1), noisy.sample(frac=1, random_state=1))
+    shuffled = table.sample(frac=1, random_state=1)
+    rules = fit_decision_list(shuffled, noisy[shuffled.index])
     covered = pd.concat([rule.holds(table) for rule in rules.rules], axis=1).any(axis=1)
     assert (covered == truth).mean() >= 0.99
     assert len(rules.rules) <= 4
@@ -100,7 +101,8 @@ def test_the_sample_is_bounded_and_skips_contradictions(spark):
     labels = frame(spark, "doc_id bigint, quality int", [*[(n, 1) for n in range(200)], (7, 0)])
 
     def sampled(most: int) -> list[int]:
-        sample = labelled_sample(docs.union(docs), labels, F.col("quality") == 0, most, "doc_id", "text")
+        is_poor = F.col("quality") == 0
+        sample = labelled_sample(docs.union(docs), labels, is_poor, most, "doc_id", "text")
         return sorted(row.id for row in sample.collect())
 
     assert len(sampled(10)) == 10

@@ -16,6 +16,7 @@ from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
 BASE62 = string.ascii_letters + string.digits
+HEX = string.digits + "abcdef"
 
 
 def drawn(seed: int, alphabet: str, length: int) -> str:
@@ -23,7 +24,8 @@ def drawn(seed: int, alphabet: str, length: int) -> str:
 
 
 def matched_plainly(text: str) -> list[str]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
         "assign": ([m.span(2) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII)], 6),
         "access": ([m.span() for m in re.finditer("AKIA[A-Z0-9]+", text)], 20),
@@ -39,11 +41,11 @@ def formats(spark) -> Formats:
 
 
 def test_merging_keeps_the_prefix_and_folds_the_body_into_a_few_states():
-    automaton = infer_automaton([f"zq_{drawn(n, string.digits + 'abcdef', 30)}" for n in range(200)])
+    automaton = infer_automaton([f"zq_{drawn(n, HEX, 30)}" for n in range(200)])
     assert 4 <= len(automaton.moves) <= 40
     for moves in automaton.moves:
         assert sum(math.exp(weight) for weight, _ in moves.values()) == pytest.approx(1)
-    body = drawn(999, string.digits + "abcdef", 30)
+    body = drawn(999, HEX, 30)
     fitting = automaton.log_likelihood(f"zq_{body}")
     assert fitting == pytest.approx(-30 * math.log(16), abs=7)
     for other in (f"qz_{body}", f"zq_{body.upper()}", f"zq_{body[:20]}"):
@@ -62,7 +64,8 @@ def test_formats_add_spans_that_no_pattern_finds_and_leave_harmless_text_alone(s
     token, long = f"ghp_{drawn(1, BASE62, 36)}", prose(1, 100_000)
     harmless = "4111111111111111 Donaudampfschifffahrtsgesellschaft MAX_OPEN_FILE_HANDLES "
     harmless += "getElementsByClassName 123e4567-e89b-12d3-a456-426614174000 a-very-long-page-name"
-    docs = documents(spark, [f"😀 https://x.example/{token}.", f"{long} {token}", harmless, None, ""])
+    in_address = f"😀 https://x.example/{token}."
+    docs = documents(spark, [in_address, f"{long} {token}", harmless, None, ""])
     found = find_secrets(with_clashing_columns(docs), formats).collect()
     assert [[span[:3] for span in row.secrets] for row in found] == [
         [("github_token", 20, 60)],
@@ -80,7 +83,7 @@ def test_examples_with_nulls_teach_nothing(spark):
 
 
 def test_the_report_keeps_every_match_of_the_fixed_patterns(spark, tmp_path):
-    parts = ["token", "PassWord", "api_key", "APIKEY", "toKen", "=", ": ", " = '", '"', "é😀"]
+    parts = ["token", "PassWord", "api_key", "APIKEY", "to\u212aen", "=", ": ", " = '", '"', "é😀"]
     parts += [" ", "\n", "AKIA", "ABCDEFGH", "0123456789ab", "abc", "x.y-z"]
     texts = ["".join(random.Random(n).choices(parts, k=150)) for n in range(300)] + [None]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from rollbook.llm.tokens import Vocabulary, encode_texts
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\u0085", " ", "　", "\x00", "\x1c", "the"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u0085", "\u2003", "\u3000", "\x00", "\x1c", "the"]
 FRAGMENTS += ["é", "à", "'s", "'", "42", "!?", "😀", "漢", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 

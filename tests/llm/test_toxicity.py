@@ -21,7 +21,7 @@ def scored(spark, texts, lexicon=INSULTS) -> list[tuple]:
     [
         ("You 1d10t!!", "you idiot"),
         ("ѕtuріd ＭＯＲＯＮ", "stupid moron"),
-        ("lo​ser $cum dumba$$", "loser scum dumbass"),
+        ("lo\u200bser $cum dumba$$", "loser scum dumbass"),
         ("trash$$$ room 455,  déjà_vu", "trash room 455 déjà vu"),
     ],
 )
@@ -51,7 +51,7 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_document(spark):
     texts = [prose(n) for n in range(80)]
     texts += [f"{prose(n)} quaxel{'aeiou'[n % 5]} quaxel{'aeiou'[n % 3]}s" for n in range(80, 92)]
     texts += [f"{prose(99)} idiot moron"] * 40
-    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n >= 80)) for n in range(len(texts))])
+    labels = frame(spark, "doc_id bigint, toxic int", enumerate([0] * 80 + [1] * 52))
     lexicon = learn_lexicon(documents(spark, texts), labels)
     assert lexicon.weights.keys() - INSULTS.weights.keys() == {"quaxel*"}
     unseen = [f"{prose(200)} Qu4xelish quaxelry", prose(99)]
@@ -65,7 +65,8 @@ def test_without_both_kinds_of_label_the_given_lexicon_stays(spark, labels):
 
 
 def test_held_out_documents_of_the_sample_are_judged_right(spark, sample_dir):
-    scores = toxicity_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    scores = toxicity_scores(spark, sample_dir).join(labels, "doc_id")
     rows = rows_of(scores.select("doc_id", "held_out", "toxic", "predicted"))
     assert all(held == (zlib.crc32(str(name).encode()) % 5 == 0) for name, held, *_ in rows)
     outcomes = Counter((toxic, predicted) for _, held, toxic, predicted in rows if held)
