@@ -13,13 +13,13 @@ from rollbook.sources.scratch import scratch_scope
 from rollbook.streaming.runner import CATCH_UP, Pace
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result.
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default the registry's, and print the first rows of its result.
 
     A job that stores tables publishes them in ``OUTPUT_DIR``. For any other job, the result itself
     is published there, under the job's name.
     """
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, input_dir, output_dir = (options.pop(name) for name in ("job", "input_dir", "output_dir"))
     if "batch_bytes" in options:
         options["pace"] = Pace(options.pop("batch_bytes"), options.pop("every"))

@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pkgutil import walk_packages
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for module in walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in inspect.getmembers(import_module(module.name), _is_job):
-                jobs[name] = member
+            jobs |= jobs_in(import_module(module.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs of one module by name."""
+    return dict(inspect.getmembers(module, _is_job))
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

@@ -97,7 +97,7 @@ def lookup_few(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def lookup_stored(
     rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
-    """:func:`lookup` in a narrow ``table`` that is small as a rule, which spares ``rows`` a shuffle.
+    """:func:`lookup` in a narrow ``table`` that is small as a rule, without shuffling ``rows``.
 
     The table is stored and counted first, and broadcast only if it is within a fixed bound.
     """

@@ -33,7 +33,10 @@ def merge_duplicate_parents(
         return spec.name, materialize(found)
 
     duplicates = dict(run_concurrently(spark, find, parents))
-    merged = {s.name: conform(without_duplicates(inputs.read(s), s, duplicates), s) for s in REGISTRY}
+    merged = {
+        spec.name: conform(without_duplicates(inputs.read(spec), spec, duplicates), spec)
+        for spec in REGISTRY
+    }
     moves = {s: duplicates[s.name].select(F.lit(s.name).alias("table_name"), "*") for s in parents}
     earlier = [inputs.release.read(MERGED_IDS)] if MERGED_IDS in inputs.release else []
     outputs.write_all(merged | {MERGED_IDS: union_all([*earlier, *moves.values()])})

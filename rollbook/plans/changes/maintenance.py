@@ -52,7 +52,8 @@ def maintain_registry(
     if "maintenance_pending" not in outputs.notes:
         _store_registry(inputs, outputs)
     feed = inputs.fingerprint(ENROLLMENT_CHANGES)
-    if not outputs.notes.get("maintenance_pending") and outputs.notes.get("maintained_feed") != feed:
+    unfinished = outputs.notes.get("maintenance_pending")
+    if not unfinished and outputs.notes.get("maintained_feed") != feed:
         outputs.publish(maintained_feed=feed, maintenance_pending=list(writes))
     while pending := outputs.notes["maintenance_pending"]:
         writes[pending[0]](Inputs(spark, str(outputs.folder)))

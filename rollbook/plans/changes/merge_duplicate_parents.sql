@@ -14,7 +14,9 @@ moves AS (
     QUALIFY id <> surviving_id
 ),
 final_students AS (
-    SELECT coalesce(p.surviving_id, program_id) AS program, coalesce(c.surviving_id, contact_id) AS contact
+    SELECT
+        coalesce(p.surviving_id, program_id) AS program,
+        coalesce(c.surviving_id, contact_id) AS contact
     FROM students
     LEFT JOIN moves p ON p.table_name = 'programs' AND p.removed_id = program_id
     LEFT JOIN moves c ON c.table_name = 'contacts' AND c.removed_id = contact_id

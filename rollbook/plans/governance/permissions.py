@@ -47,7 +47,8 @@ def nested_role_permissions(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, input_dir)
     log = inputs.read(SECURITY_LOG)
-    entries, memberships = materialize(standing_entries(log)), materialize(standing_memberships(log))
+    entries = materialize(standing_entries(log))
+    memberships = materialize(standing_memberships(log))
     models = materialize(models_of(entries, memberships))
     nested = nested_memberships(memberships, models.where("principal_name = model").drop("model"))
     objects = objects_of_type(inputs.read(CATALOG_OBJECTS), *READABLE_TYPES)
@@ -132,7 +133,8 @@ def unused_grants(spark: SparkSession, input_dir: str) -> DataFrame:
     uses = allowed.groupBy(*entry).agg(F.max(turn).alias("used"))
     changes = entry_log(inputs.read(SECURITY_LOG)).groupBy(*entry)
     grants = changes.agg(
-        F.max(F.when(is_grant, turn)).alias("granted"), F.max(F.when(~is_grant, turn)).alias("ended")
+        F.max(F.when(is_grant, turn)).alias("granted"),
+        F.max(F.when(~is_grant, turn)).alias("ended"),
     )
 
     def since_it_last_ended(event: str) -> Column:

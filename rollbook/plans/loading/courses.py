@@ -39,7 +39,8 @@ def insert_requested_courses(outputs: Outputs, requests: DataFrame) -> DataFrame
     keyed = with_identity(judged.where(is_good), MIGRATED_COURSES, ["request_id"], last_id, outputs)
     granted = keyed.withColumn("course_code", F.col("course_id") + code_ahead)
     new_rows = granted.withColumnRenamed("credits", "credits_ects")
-    outputs.append(MIGRATED_COURSES.name, insert_rows(courses, new_rows, MIGRATED_COURSES, {}).added)
+    inserted = insert_rows(courses, new_rows, MIGRATED_COURSES, parents={})
+    outputs.append(MIGRATED_COURSES.name, inserted.added)
     outputs.append(GRANTED, granted)
     outputs.append(REJECTED, judged.where(~is_good))
     outputs.publish(next_course_code=outputs.notes[counter] + 1 + code_ahead)

@@ -18,7 +18,7 @@ def find_students_by_id(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def names_by_id(students: DataFrame, sought: DataFrame) -> DataFrame:
-    """Each distinct non-null ``student_id`` of ``sought``, whether it was ``found``, and the name."""
+    """Each distinct non-null ``student_id`` sought, whether it was ``found``, and the name."""
     ids = sought.select("student_id").dropna().distinct()
     names = student_names(thinned(students, ids)).withColumn("found", F.lit(True))
     joined = ids.join(names, "student_id", "left").fillna(False, ["found"])

@@ -26,7 +26,6 @@ from rollbook.registry.tables import ENROLLMENT_CHANGES, ENROLLMENTS
 from rollbook.sources.backlog import Backlog
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
-from rollbook.sources.scratch import materialize
 
 APPLIED_CHANGES = "applied_enrollment_changes"
 APPLIED_FILES = "applied_enrollment_files"
@@ -93,7 +92,8 @@ def refresh_stored_counts(
 
     if backlog := Backlog(inputs, ENROLLMENT_CHANGES, outputs, APPLIED_FILES):
         enrollments = well_formed(inputs.read(ENROLLMENTS))
-        net = take_net_changes(outputs, APPLIED_CHANGES, enrollments, counted_changes(backlog.read()))
+        changes = counted_changes(backlog.read())
+        net = take_net_changes(outputs, APPLIED_CHANGES, enrollments, changes)
         adjust_counts(outputs, HEADLINE_COUNTS, net, refreshed)
         backlog.mark_taken(outputs)
         outputs.publish()
@@ -113,8 +113,8 @@ def repair_stored_counts(
     write_counts(outputs, actual, inputs.fingerprint(ENROLLMENTS))
 
     def drift_of(count: StoredCount) -> DataFrame:
-        repaired = outputs.read(count.name)
-        stored = inputs.release.read(count.name) if count.name in inputs.release else repaired.limit(0)
+        before, repaired = inputs.release, outputs.read(count.name)
+        stored = before.read(count.name) if count.name in before else repaired.limit(0)
         return count.drift(stored, repaired).withColumn("count_name", F.lit(count.name))
 
     finding = (
@@ -122,8 +122,9 @@ def repair_stored_counts(
         .when(F.col("actual_total") == 0, "surplus")
         .otherwise("wrong")
     )
-    drift = union_all(map(drift_of, HEADLINE_COUNTS)).withColumn("finding", finding)
-    outputs.write(DRIFT, drift.select("count_name", *KEY, "stored_total", "actual_total", "finding"))
+    drift = union_all(map(drift_of, HEADLINE_COUNTS))
+    columns = ("count_name", *KEY, "stored_total", "actual_total", finding.alias("finding"))
+    outputs.write(DRIFT, drift.select(*columns))
     outputs.publish()
     return outputs.read(DRIFT)
 

@@ -68,7 +68,8 @@ def latest_enrollment(enrollments: DataFrame, students: DataFrame, courses: Data
     term of each student and course, which merges repeats and spreads even a huge student evenly.
     The student's last term and the rows that have it are then both taken from that one shuffle.
     """
-    taken = enrollments.groupBy("student_id", "course_id").agg(F.max(term_index("term")).alias("last"))
+    pairs = enrollments.groupBy("student_id", "course_id")
+    taken = pairs.agg(F.max(term_index("term")).alias("last"))
     last_terms = taken.groupBy("student_id").agg(F.max("last").alias("last"))
     named = last_terms.join(student_names(students), "student_id")
     latest = lookup(taken, named, ["student_id", "last"], "inner")

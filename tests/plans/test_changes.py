@@ -158,7 +158,8 @@ def test_unusable_changes_are_quarantined_once(spark, tmp_path, output_dir):
 def test_a_course_cascade_loses_no_other_row(spark, tmp_path, output_dir):
     kept = [(1, 1, "24s1 "), (1, 1, "24S1"), (1, 1, "85S20"), (None, 1, "24S1"), (1, 9, "24S1")]
     deleted = [(1, 2, "24S1"), (1, 2, "85S20")]
-    folder = write_registry(tmp_path, courses=[(1, "a", 5), (2, "b", 0)], enrollments=kept + deleted)
+    courses = [(1, "a", 5), (2, "b", 0)]
+    folder = write_registry(tmp_path, courses=courses, enrollments=kept + deleted)
     assert_rows(delete_courses_cascade(spark, folder, output_dir), (1, "24S1", 1, 2))
     assert_rows(Release(spark, output_dir).read("enrollments"), *kept)
     assert_rows(Release(spark, output_dir).read("enrollments_deleted"), *deleted)
@@ -183,7 +184,7 @@ def test_duplicates_hand_their_children_to_the_lowest_id_once(spark, tmp_path):
         tmp_path,
         programs=[(1, "Arte"), (2, "ARTE "), (3, "Árte")],
         courses=[(1, "Dibujo", 5), (2, "dibujo", 6)],
-        students=[{"student_id": n, "email": email, "program_id": 2} for n, email in emails.items()],
+        students=[{"student_id": n, "email": emails[n], "program_id": 2} for n in emails],
         enrollments=[(1, 1, "24S1"), (2, 2, "24s1"), (2, 2, "24s1"), (2, 1, "24S2")],
         student_languages=[(1, "ruso", "A1"), (2, "RUSO", "B2")],
     )

@@ -92,7 +92,8 @@ def test_every_changing_job_leaves_the_derived_tables_equal_to_a_rebuild(spark,
 
 
 def test_a_purged_student_is_in_no_table_of_the_release(spark, school_dir):
-    students = [(n, name, "Sol", name, 20, n == 1, None, None, "@handle") for n, name in ((1, "Ana"), (3, "Eva"))]
+    names = {1: "Ana", 3: "Eva"}
+    students = [(n, names[n], "Sol", names[n], 20, n == 1, None, None, "@handle") for n in names]
     write_file(Path(school_dir) / "students.parquet", STUDENTS, students)
     taken = [(student, 1, term) for student in (1, 3) for term in ("24S1", "85S20")]
     write_file(Path(school_dir) / "enrollments.parquet", ENROLLMENTS, taken)

@@ -52,7 +52,8 @@ def deliver(folder: Path, write_id: int, event_id: int, day: str) -> None:
     """Add a file with one update to the folder's feed."""
     moment = datetime.fromisoformat(f"2025-{day}")
     write = (write_id, event_id, "update", f"[{write_id}]", moment, moment)
-    write_file(folder / "app_event_writes.parquet" / f"{write_id}.parquet", APP_EVENT_WRITES, [write])
+    path = folder / "app_event_writes.parquet" / f"{write_id}.parquet"
+    write_file(path, APP_EVENT_WRITES, [write])
 
 
 def test_documents_are_stored_unchanged_or_quarantined(spark, tmp_path, output_dir):
@@ -160,7 +161,8 @@ def test_version_tables_hide_no_write_of_the_feed_beside_them(spark, tmp_path):
 
 def test_reports_on_payloads_by_hand(spark, tmp_path):
     about = '{"tipo":"pago","entidad":"estudiante","id":%d}'
-    writes = [(10 + n, 20 + n, "insert", about % student, JUNE, JUNE) for n, student in enumerate([1, 1, 9])]
+    concerned = {10: 1, 11: 1, 12: 9}
+    writes = [(n, n, "insert", about % student, JUNE, JUNE) for n, student in concerned.items()]
     students = [{"student_id": 1, "program_id": 4}]
     folder = write_registry(tmp_path, app_event_writes=WRITES + writes, students=students)
     assert_rows(student_event_activity(spark, folder), (4, "pago", 2, 1))

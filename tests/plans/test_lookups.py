@@ -70,7 +70,9 @@ def test_views_keep_students_without_a_known_program(spark, people_dir):
 
 def test_surnames_are_cut_at_the_first_run_of_spaces(spark, people_dir):
     split = split_surnames(spark, people_dir).where("student_id > 1")
-    assert_rows(split, (2, "ANA", "PEÑA", None), (3, "EVA", "PENA", "DE SOL"), (4, None, "GIL", None))
+    assert_rows(
+        split, (2, "ANA", "PEÑA", None), (3, "EVA", "PENA", "DE SOL"), (4, None, "GIL", None)
+    )
 
 
 def test_forms_are_linked_by_chains_but_not_by_placeholders(spark, people_dir):

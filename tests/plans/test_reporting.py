@@ -121,7 +121,11 @@ def test_counts_and_course_reports_by_hand(spark, tmp_path):
     assert_rows(leaders, ("24S1", 1, 2, None, 2, 2 / 3), ("24S2", 1, 1, "Arte", 1, 1.0))
     figures = run_reporting_suite(spark, folder).where("row_count > 0")
     assert_rows(
-        figures, ("per_course", 2, 4), ("per_student_term", 3, 4), ("per_term", 2, 4), ("course_by_term", 1, 2)
+        figures,
+        ("per_course", 2, 4),
+        ("per_student_term", 3, 4),
+        ("per_term", 2, 4),
+        ("course_by_term", 1, 2),
     )
 
 
@@ -137,7 +141,8 @@ def test_top_courses_come_from_the_stored_count_while_it_is_current(spark, schoo
 def test_drifted_counts_are_reported_and_repaired(spark, tmp_path):
     folder = write_registry(tmp_path, enrollments=[(1, course, "24S1") for course in (1, 2, 3)])
     outputs = Outputs(spark, folder)
-    outputs.write("per_course", frame(spark, "course_id bigint, total bigint", [(1, 1), (2, 5), (4, 1)]))
+    drifted = frame(spark, "course_id bigint, total bigint", [(1, 1), (2, 5), (4, 1)])
+    outputs.write("per_course", drifted)
     outputs.publish()
     occupancy_per_term(spark, folder, folder)
     assert_rows(

@@ -74,7 +74,8 @@ def test_tables_are_plain_parquet_folders(spark, outputs):
 @pytest.mark.parametrize("partition_by", [None, "part"])
 def test_many_small_appends_leave_a_bounded_number_of_folders(spark, outputs, partition_by):
     def append(start: int, end: int) -> None:
-        outputs.append("p", spark.range(start, end, 1, 1).withColumn("part", F.lit(0)), partition_by)
+        rows = spark.range(start, end, numPartitions=1).withColumn("part", F.lit(0))
+        outputs.append("p", rows, partition_by)
 
     append(0, 5000)
     large = outputs.paths("p")[0]
