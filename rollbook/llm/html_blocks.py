@@ -1,10 +1,15 @@
 """Flattening a page into blocks of text, for use inside tasks."""
 
+from __future__ import annotations
+
 import re
 from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+import numpy as np
+
 BLOCK_TYPE = (
     "struct<text: string, words: int, link_words: int, heading: int, "
     "in_article: boolean, in_furniture: boolean>"
@@ -39,86 +44,97 @@ _FURNITURE_NAMES = frozenset(
     "sidebar social sponsor sponsored subscribe widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
-# What can mark the article, strongest first: two elements, and any other that is named like them.
-_ARTICLE_MARKS = ("article", "main", "named")
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(frozen=True)
-class _Context:
-    """What the open elements say about the text in them.
-
-    ``marks`` has those of ``_ARTICLE_MARKS`` that it lies in, and ``furniture`` numbers the
-    innermost element of furniture.
-    """
+@dataclass
+class _Element:
+    """An element with the words that name it, and the range of blocks that it holds."""
 
-    tag: str = ""
+    tag: str
+    names: set[str]
+    blocks: slice
+    parent: _Element | None = None
     unseen: bool = False
     link: bool = False
     heading: int = 0
-    marks: frozenset[str] = frozenset()
-    furniture: int | None = None
 
 
 @dataclass
 class _Block:
-    context: _Context
+    heading: int
     parts: list[str] = field(default_factory=list)
     link_words: int = 0
 
 
 def flatten(html: str) -> list[tuple]:
     """The visible blocks in page order, as ``BLOCK_TYPE``, with white space made single spaces."""
-    parser = _Flattener()
+    page = _Page()
     # The parser raises on marked sections that it doesn't know; a browser skips them all.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
-    blocks = [(b.context, "".join(b.parts).split(), b.link_words) for b in parser.blocks]
-
-    by_furniture: Counter = Counter()
-    for context, words, link_words in blocks:
-        by_furniture[context.furniture] += len(words) - link_words
-    # A form or a "with-sidebar" that holds the headline and most of the text wraps the page.
-    wrappers = {n for n in parser.headlined if 2 * by_furniture[n] > by_furniture.total()}
-    open_page = {None, *wrappers}
-    article = _article_mark(
-        [(c.marks, len(words) - links) for c, words, links in blocks if c.furniture in open_page]
-    )
-    return [
-        (
-            " ".join(words),
-            len(words),
-            min(link_words, len(words)),
-            context.heading,
-            article in context.marks,
-            context.furniture not in open_page,
-        )
-        for context, words, link_words in blocks
-    ]
+    page.feed(html.replace("<![", "<! ["))
+    page.close()
+    texts = ["".join(block.parts).split() for block in page.blocks]
+    words = np.array([len(text) for text in texts], int)
+    link_words = np.minimum(words, np.array([block.link_words for block in page.blocks], int))
+    headings = np.array([block.heading for block in page.blocks], int)
+
+    elements, prose, headlines = page.elements, words - link_words, headings == 1
+    furniture = _covered([e for e in elements if _is_furniture(e, prose, headlines)], len(texts))
+    article = _article(elements, prose * ~furniture, headlines)
+    columns = (words, link_words, headings, article, furniture)
+    return list(zip(map(" ".join, texts), *[column.tolist() for column in columns]))
+
+
+def _is_furniture(element: _Element, prose: np.ndarray, headlines: np.ndarray) -> bool:
+    """A form or a "with-sidebar" that holds the headline and most of the text wraps the page."""
+    if element.tag in _FURNITURE or "header" in element.names:
+        return True
+    if not element.names & _FURNITURE_NAMES:
+        return False
+    dominant = element.tag in ("article", "main") or 2 * prose[element.blocks].sum() > prose.sum()
+    return not (dominant and headlines[element.blocks].any())
+
+
+def _article(elements: Sequence[_Element], prose: np.ndarray, headlines: np.ndarray) -> np.ndarray:
+    """The blocks under the strongest mark of an article that is more than some teaser.
+
+    An article or main element counts if it holds the headline or a fifth of the text. So does, with
+    a fifth of the text, an element named like them, or else the one that the headline stands in.
+    """
 
+    def holds_a_fifth(blocks: np.ndarray | slice) -> bool:
+        return 0 < prose.sum() <= 5 * prose[blocks].sum()
 
-def _article_mark(sizes: list[tuple[frozenset[str], int]]) -> str | None:
-    """The strongest mark that holds a fifth of the words, and so is more than some teaser."""
-    total = sum(size for _, size in sizes)
-    for mark in _ARTICLE_MARKS:
-        if 5 * sum(size for marks, size in sizes if mark in marks) >= total:
-            return mark
-    return None
+    for tag in ("article", "main"):
+        marked = _covered([e for e in elements if e.tag == tag], len(prose))
+        if holds_a_fifth(marked) or (headlines[marked].any() and prose[marked].any()):
+            return marked
+    named = _covered([e for e in elements if e.names & _ARTICLE_NAMES], len(prose))
+    if holds_a_fifth(named):
+        return named
+    headed = [e.parent for e in elements if e.tag == "h1" and holds_a_fifth(e.parent.blocks)]
+    return _covered([e for e in headed if len(prose[e.blocks]) < len(prose)], len(prose))
 
 
-class _Flattener(HTMLParser):
-    """Collects ``blocks``, and the furniture by name only that is ``headlined`` like a page."""
+def _covered(elements: Iterable[_Element], blocks: int) -> np.ndarray:
+    inside = np.zeros(blocks, bool)
+    for element in elements:
+        inside[element.blocks] = True
+    return inside
+
+
+class _Page(HTMLParser):
+    """Collects the ``blocks`` and ``elements`` of a page, closing elements as a browser would."""
 
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[_Block] = []
-        self.headlined: set[int] = set()
-        self._open = [_Context()]
-        self._open_tags: Counter = Counter()
-        self._furniture_tags: list[str] = []
+        self.elements: list[_Element] = []
+        self._element = _Element("", set(), slice(0, None))
         self._block: _Block | None = None
+        self._open_tags: Counter = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -126,11 +142,10 @@ class _Flattener(HTMLParser):
         elif self._breaks_block(tag):
             self._block = None
             self._close("p")
-            while tag in _CLOSED_BY.get(self._open[-1].tag, ()):
-                self._close(self._open[-1].tag)
+            while tag in _CLOSED_BY.get(self._element.tag, ()):
+                self._close(self._element.tag)
         if tag not in _VOID:
-            self._open.append(self._context_of(tag, {name: value or "" for name, value in attrs}))
-            self._open_tags[tag] += 1
+            self._open(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
         self._close(tag)
@@ -138,48 +153,51 @@ class _Flattener(HTMLParser):
             self._block = None
 
     def handle_data(self, data: str) -> None:
-        context = self._open[-1]
-        if context.unseen:
+        if self._element.unseen or not (self._block or data.strip()):
             return
-        if data.strip() and (not self._block or self._block.context.furniture != context.furniture):
-            self._block = _Block(context)
+        if not self._block:
+            self._block = _Block(self._element.heading)
             self.blocks.append(self._block)
-        if self._block:
-            self._block.parts.append(data)
-            self._block.link_words += len(data.split()) if context.link else 0
+        self._block.parts.append(data)
+        self._block.link_words += len(data.split()) if self._element.link else 0
 
     def _breaks_block(self, tag: str) -> bool:
-        return tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].unseen
+        return tag not in _INLINE and tag not in _UNSEEN and not self._element.unseen
+
+    def _open(self, tag: str, attributes: dict[str, str]) -> None:
+        outer = self._element
+        hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        self._element = _Element(
+            tag,
+            self._names(tag, attributes),
+            slice(len(self.blocks), None),
+            outer,
+            unseen=outer.unseen or hidden or tag in _UNSEEN,
+            link=outer.link or (tag == "a" and "href" in attributes),
+            heading=_HEADINGS.get(tag, outer.heading),
+        )
+        self.elements.append(self._element)
+        self._open_tags[tag] += 1
+        self._set_furniture_apart()
 
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this kind, if any, and all that is open in it."""
         remaining = max(self._open_tags[tag] - 1, 0)
         while self._open_tags[tag] > remaining:
-            self._open_tags[self._open.pop().tag] -= 1
+            self._set_furniture_apart()
+            self._element.blocks = slice(self._element.blocks.start, len(self.blocks))
+            self._open_tags[self._element.tag] -= 1
+            self._element = self._element.parent
+
+    def _set_furniture_apart(self) -> None:
+        """Even an inline advert is a block of its own."""
+        if self._element.names & _FURNITURE_NAMES:
+            self._block = None
 
-    def _context_of(self, tag: str, attributes: dict[str, str]) -> _Context:
-        outer = self._open[-1]
-        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        # On highlighted code, on headings and on the whole page, these names mean something else.
+    def _names(self, tag: str, attributes: dict[str, str]) -> set[str]:
+        # On highlighted code, on headings and on the whole page, such names mean something else.
         in_code = self._open_tags["pre"] or self._open_tags["code"]
-        plain = in_code or tag in _HEADINGS or tag in ("html", "body")
-        names = set() if plain else {tag, *map(str.lower, _NAME.findall(labels))}
-        furniture = outer.furniture
-        if tag in _FURNITURE or names & _FURNITURE_NAMES:
-            furniture = len(self._furniture_tags)
-            self._furniture_tags.append(tag)
-        if tag in ("h1", "main") and furniture is not None:
-            if self._furniture_tags[furniture] not in _FURNITURE:
-                self.headlined.add(furniture)
-        marks = outer.marks
-        if names & _ARTICLE_NAMES and tag not in _INLINE:
-            marks |= {tag if tag in _ARTICLE_MARKS else "named"}
-        hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-        return _Context(
-            tag=tag,
-            unseen=outer.unseen or hidden or tag in _UNSEEN,
-            link=outer.link or (tag == "a" and "href" in attributes),
-            heading=_HEADINGS.get(tag, outer.heading),
-            marks=marks,
-            furniture=furniture,
-        )
+        if in_code or tag in _HEADINGS or tag in ("html", "body"):
+            return set()
+        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+        return {tag, *map(str.lower, _NAME.findall(labels))}

@@ -18,7 +18,7 @@ from rollbook.llm.html_blocks import BLOCK_TYPE, flatten
 from rollbook.llm.tasks import in_tasks
 from rollbook.llm.thresholds import DecisionTree, fit_decision_tree
 
-_FLAGS = ("in_furniture", "in_article", "beside_article", "is_headline")
+_FLAGS = ("in_furniture", "in_article", "beside_article", "is_headline", "before_headline")
 
 
 def labelled_blocks(spark: SparkSession) -> DataFrame:
@@ -28,19 +28,20 @@ def labelled_blocks(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(table.append_column("position", pa.array(range(len(table)))))
 
 
-def learn_block_tree(labelled: DataFrame, max_depth: int = 8, max_pages: int = 500) -> DecisionTree:
+def learn_block_tree(labelled: DataFrame, max_depth: int = 9, max_pages: int = 500) -> DecisionTree:
     """Fit a tree on the blocks of at most ``max_pages`` pages, shaped like :func:`labelled_blocks`.
 
     Blocks with a null are left out. Without any, the tree keeps everything.
     """
-    columns = ["position", "words", "link_words", "heading", "in_article", "in_furniture", "main"]
+    flags = {name: F.col(name).cast("boolean") for name in ("in_article", "in_furniture", "main")}
+    columns = ["position", "words", "link_words", "heading", *flags]
     in_order = F.sort_array(F.collect_list(F.struct(*columns))).alias("blocks")
-    pages = labelled.dropna(subset=columns).groupBy("page").agg(in_order)
+    pages = labelled.dropna(subset=columns).withColumns(flags).groupBy("page").agg(in_order)
     sample = pages.orderBy(F.xxhash64("page")).limit(max_pages)
     blocks = F.col("blocks")
-    features = _features(blocks, F.col("pos"), _has_article(blocks))
+    features = _features(blocks, F.col("pos"), _landmarks(blocks))
     examples = sample.select("blocks", F.posexplode("blocks")).withColumns(features)
-    table = examples.select(*features, F.col("col.main").cast("boolean").alias("main")).toPandas()
+    table = examples.select(*features, "col.main").toPandas()
     return fit_decision_tree(table.drop(columns="main"), table["main"], max_depth, _FLAGS)
 
 
@@ -56,23 +57,36 @@ def extract_main_text(pages: DataFrame, tree: DecisionTree, html_column: str = "
         return [flatten(html) for html in sources.to_pylist()]
 
     def main_text(blocks: Column) -> dict[str, Column]:
-        def keep(has_article: Column) -> Column:
-            return F.filter(blocks, lambda _, n: tree.verdict(_features(blocks, n, has_article)))
+        def keep(landmarks: Column) -> Column:
+            return F.filter(blocks, lambda _, n: tree.verdict(_features(blocks, n, landmarks)))
 
-        return {"text": F.array_join(bound(_has_article(blocks), keep)["text"], " ")}
+        return {"text": F.array_join(bound(_landmarks(blocks), keep)["text"], " ")}
 
     flat = in_tasks(flatten_all, f"array<{BLOCK_TYPE}>", text_of(html_column))
     return with_derived(pages, flat, main_text)
 
 
-def _has_article(blocks: Column) -> Column:
-    return F.exists(blocks, lambda block: block["in_article"].cast("boolean"))
+def _landmarks(blocks: Column) -> Column:
+    """Whether a page ``has_article``, and the position of its ``headline``, or -1.
+
+    That is the first top heading in the article, or else the first one outside the furniture.
+    """
+
+    def claim(block: Column) -> Column:
+        strength = F.when(block["in_article"], 2).when(~block["in_furniture"], 1)
+        return F.when(block["heading"] == 1, strength)
+
+    claims = F.transform(blocks, claim)
+    headline = F.coalesce(F.array_position(claims, F.array_max(claims)), F.lit(0)) - 1
+    has_article = F.exists(blocks, lambda block: block["in_article"])
+    return F.struct(has_article.alias("has_article"), headline.alias("headline"))
 
 
-def _features(blocks: Column, position: Column, has_article: Column) -> dict[str, Column]:
-    own = blocks[position]
-    beside_article = has_article & ~own["in_article"].cast("boolean")
-    flags = (own["in_furniture"], own["in_article"], beside_article, own["heading"] == 1)
+def _features(blocks: Column, position: Column, landmarks: Column) -> dict[str, Column]:
+    own, headline = blocks[position], landmarks["headline"]
+    beside_article = landmarks["has_article"] & ~own["in_article"]
+    places = (beside_article, position == headline, position < headline)
+    flags = (own["in_furniture"], own["in_article"], *places)
     features = {name: flag.cast("int") for name, flag in zip(_FLAGS, flags)}
     for prefix, shift in (("", 0), ("previous_", -1), ("next_", 1)):
         block = F.get(blocks, position + shift)

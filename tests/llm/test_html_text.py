@@ -30,6 +30,11 @@ LAYOUTS = {
     "wrapped": f"""<body class=has-sidebar><form><div class=with-sidebar><div class=sidebar>{LINKS}
         </div><article>{BODY}</article></div></form>""",
     "no marks": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{LINKS}<td>© 2001 Example</table>",
+    "meaningless names": f"""<div class=x1>{OTHER}</div><div class=x2><h1>Site</h1>{LINKS}</div>
+        <div class=x3>{BODY}</div><div class=x4><p>{OTHER}</p><p>{OTHER}</p></div><div>© x</div>""",
+    "one flat level": f"<p>{OTHER}</p>{LINKS}<p>Buy now</p>{BODY}{LINKS}<p>© 2001 Example</p>",
+    "misleading names": f"""<article class="post tag-social"><header>{BODY[:18]}By me</header>
+        {BODY[18:]}</article><div id=replies>{OTHER * 9}</div>""",
     "teaser beside the text": f"<main>{BODY}</main><article>Read this as well</article>",
 }
 
