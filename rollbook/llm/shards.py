@@ -122,7 +122,7 @@ def write_shards(
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order from ``first_slot`` on. This needs no Spark session."""
-    files, path = FileSystem.from_uri(folder)
+    files, path = _file_system(folder)
     with files.open_input_stream(f"{path}/{_LAYOUT_FILE}") as source:
         layout = Layout(**json.loads(source.read()))
     first_shard, skipped = divmod(first_slot, layout.shard_sequences)
@@ -222,7 +222,7 @@ def _write_wave(fragments: DataFrame, shards: range, folder: str, layout: Layout
 
 def _write_shard(shard: int, fragments: Iterable[dict], folder: str, layout: Layout) -> list[dict]:
     """Write one shard under a draft name and rename it; a repeated task gives the same bytes."""
-    files, path = FileSystem.from_uri(folder)
+    files, path = _file_system(folder)
     files.create_dir(path)
     draft = f"{path}/.draft-{uuid.uuid4().hex}"
     padding = np.full(layout.sequence_tokens, layout.end_id, layout.id_type).tobytes()
@@ -247,6 +247,11 @@ def _write_shard(shard: int, fragments: Iterable[dict], folder: str, layout: Lay
     return index
 
 
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """Arrow knows Hadoop's file systems under the same schemes, but for that of S3."""
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
 def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:08d}.bin"
 
