@@ -17,7 +17,7 @@ from rollbook.sources.scratch import materialize
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 # No key with under about this share of the rows is salted, which bounds the list of salted keys.
-_LOWEST_SALTED_SHARE = 0.001
+_LOWEST_SALTED_SHARE = 0.0001
 
 # The 64-bit words of a key filter. It passes one stranger in fifty at a million keys.
 _FILTER_WORDS = 1 << 18

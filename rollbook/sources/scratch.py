@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +17,15 @@ _made_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("made_in_scope"
 def new_shared_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """An unused path under ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then gets a temporary folder, which lasts
+    until the process ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-        root = context.getCheckpointDir()
+        root = _local_folder().name
     return SharedPath(spark, root) / f"rollbook-{purpose}-{uuid.uuid4().hex}"
 
 
@@ -54,3 +55,8 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="rollbook-", ignore_cleanup_errors=True)

@@ -1,7 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import fan_out, lookup, lookup_few, mark_present, salted_lookup
+from rollbook.operators.joins import (
+    fan_out,
+    lookup,
+    lookup_few,
+    lookup_stored,
+    mark_present,
+    salted_lookup,
+    sift,
+    without_keys,
+)
 from tests.support import bag_of, final_plan, frame, settings
 
 # What a cluster sees when no table is small enough to broadcast, scaled down to test size.
@@ -84,3 +93,20 @@ def test_fan_out_spreads_the_pairs_of_one_key(spark):
     with settings(spark, ALL_TABLES_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
         pairs = fan_out(side, side.withColumnRenamed("id", "other"), "key", tile_rows=20)
         assert largest_task_share(pairs) < 0.2
+
+
+@pytest.mark.parametrize("filter_words", [1, 1024])
+def test_a_key_filter_loses_no_row_even_when_it_is_far_too_small(spark, filter_words):
+    rows, keys = spark.range(5000), spark.range(0, 5000, 50)
+    likely, others = ({row.id for row in part.collect()} for part in sift(rows, keys, filter_words))
+    assert set(range(0, 5000, 50)) <= likely and likely ^ others == set(range(5000))
+    assert len(likely) < 120 or filter_words == 1
+    assert without_keys(rows, keys).count() == 4900
+
+
+@pytest.mark.parametrize(("bound", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_stored_table_is_broadcast_only_within_the_bound(spark, monkeypatch, bound, join):
+    monkeypatch.setattr("rollbook.operators.joins._BROADCAST_ROWS", bound)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        table = spark.range(10).withColumn("value", F.lit(1))
+        assert join in final_plan(lookup_stored(spark.range(20), table, ["id"]))
