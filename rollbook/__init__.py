@@ -1,3 +1,3 @@
 """Validate, change, version and report on a student registry with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

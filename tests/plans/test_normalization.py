@@ -78,4 +78,4 @@ def test_a_migration_reports_violations_and_stores_its_counter(spark, tmp_path,
     migrate_courses(spark, folder, output_dir)
     release = Release(spark, output_dir)
     assert rows_of(release.read("migrated_courses_violations")) == [(9, "a", 11, 1001)]
-    assert release.notes == {"next_course_code": 1002}
+    assert release.notes == {"last_course_id": 9, "next_course_code": 1002}
