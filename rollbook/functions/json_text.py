@@ -4,8 +4,12 @@ Spark's JSON functions are forgiving: they take single quotes, ignore trailing t
 ``1.50`` as ``1.5`` and return a nested object as if it were a string. Yet they refuse very long
 numbers, very long names and deep nesting. These expressions close those gaps and still leave the
 parsing to Spark: a long text that it refuses is parsed again as a working copy within its limits.
+
+The expressions take a column's name. They are slow to build, so each is built once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +25,8 @@ _BRACKET_AND_FOLLOWING = rf'[\[\]{{}}](?:[^"\[\]{{}}]++|"{_STRING_BODY}")*+'
 _ALWAYS_WITHIN_LIMITS = 1000
 
 
-def is_json(text: Column | str) -> Column:
+@cache
+def is_json(text: str) -> Column:
     """Whether the whole text is one JSON object or array, of any size and depth. Null stays null.
 
     The text is parsed inside an array and inside an object. Trailing text can close one of these
@@ -34,7 +39,8 @@ def is_json(text: Column | str) -> Column:
     return F.when(F.isnotnull(text), F.rlike(text, F.lit(_STRICTLY_QUOTED_CONTAINER)) & parses)
 
 
-def json_scalar(document: Column | str, *path: str | int) -> Column:
+@cache
+def json_scalar(document: str, *path: str | int) -> Column:
     """The scalar at ``path`` (property names and array positions) of a well-formed document.
 
     A string comes back unescaped, and a number or boolean exactly as written. Objects, arrays,
@@ -59,7 +65,7 @@ def _path_step(step: str | int) -> str:
     return f"['={step}']"
 
 
-def _may_exceed_limits(text: Column | str) -> Column:
+def _may_exceed_limits(text: str) -> Column:
     return F.octet_length(text) > _ALWAYS_WITHIN_LIMITS
 
 

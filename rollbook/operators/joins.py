@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.sketches import frequent_values
@@ -108,7 +108,7 @@ def lookup_stored(
 
 def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop most of the rows whose key is not among ``keys``, and no other, without a shuffle."""
-    return sift(rows, keys).likely
+    return rows.join(*_key_filter(rows, keys, _FILTER_WORDS), "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -123,18 +123,8 @@ def sift(rows: DataFrame, keys: DataFrame, filter_words: int = _FILTER_WORDS) ->
     The keys are folded into a Bloom filter of at most ``filter_words`` rows, so the broadcast has
     a fixed size however many keys there are.
     """
-    _require_same_types(rows, keys, keys.columns)
-    key_hash = F.xxhash64(*keys.columns)
-    word = F.pmod(key_hash, F.lit(filter_words))
-    one = F.lit(1).cast("bigint")
-    first, second = (
-        F.call_function("shiftleft", one, F.shiftrightunsigned(key_hash, shift).cast("int"))
-        for shift in (52, 58)
-    )
-    bits = first.bitwiseOR(second)
-    key_filter = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return Sifted(*[rows.join(F.broadcast(key_filter), passes, how) for how in _FILTERING_JOINS])
+    key_filter = _key_filter(rows, keys, filter_words)
+    return Sifted(*[rows.join(*key_filter, how) for how in _FILTERING_JOINS])
 
 
 def mark_present(
@@ -176,6 +166,16 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1024)
     return tiled.drop(*tile)
 
 
+def _key_filter(rows: DataFrame, keys: DataFrame, words: int) -> tuple[DataFrame, Column]:
+    """A table in which each key sets two bits of one word, and the test for a row to pass it."""
+    _require_same_types(rows, keys, keys.columns)
+    key_hash = f"xxhash64(`{'`, `'.join(keys.columns)}`)"
+    word = f"pmod({key_hash}, {words})"
+    bits = f"(1L << int({key_hash} >>> 58) | 1L << int({key_hash} >>> 52 & 63))"
+    table = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return F.broadcast(table), F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}")
+
+
 def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
     if any(rows.schema[k].simpleString() != table.schema[k].simpleString() for k in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")

@@ -16,7 +16,7 @@ from rollbook.registry.derived import (
     STUDENTS_BY_NAME,
     RegistryOutputs,
 )
-from rollbook.registry.enrollments import KEY, counted_changes, take_net_changes, unusable_changes
+from rollbook.registry.enrollments import KEY, apply_net_changes, counted_changes, unusable_changes
 from rollbook.registry.students import name_swap
 from rollbook.registry.tables import (
     COURSES,
@@ -75,15 +75,14 @@ def _store_registry(inputs: Inputs, outputs: RegistryOutputs) -> None:
 
 def _merge_feed(stored: Inputs, outputs: RegistryOutputs, feed: DataFrame) -> None:
     enrollments = stored.read(ENROLLMENTS)
-    net = take_net_changes(outputs, MERGED_CHANGES, enrollments, counted_changes(feed))
-    deleted, inserted = (net.where(F.col("delta") == delta).select(*KEY) for delta in (-1, 1))
-    outputs.write_all(
-        {
-            ENROLLMENTS.name: without_keys(enrollments, deleted).unionByName(inserted),
-            quarantine_of(ENROLLMENT_CHANGES.name): unusable_changes(feed),
-        }
-    )
-    outputs.follow_enrollments(stored, net)
+
+    def rewrite(net: DataFrame) -> None:
+        deleted, inserted = (net.where(F.col("delta") == delta).select(*KEY) for delta in (-1, 1))
+        outputs.write(ENROLLMENTS.name, without_keys(enrollments, deleted).unionByName(inserted))
+        outputs.follow_enrollments(stored, net)
+
+    apply_net_changes(outputs, MERGED_CHANGES, enrollments, counted_changes(feed), rewrite)
+    outputs.write(quarantine_of(ENROLLMENT_CHANGES.name), unusable_changes(feed))
 
 
 def _swap_names(stored: Inputs, outputs: RegistryOutputs) -> None:

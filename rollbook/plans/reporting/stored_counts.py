@@ -1,6 +1,7 @@
 """Counts of valid enrollments that are stored for frequent reads."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,12 @@ from rollbook.registry.counts import (
     adjust_counts,
     ensure_counts,
     holds_count,
+    note_source,
     recounted,
     stacked_counts,
     write_counts,
 )
-from rollbook.registry.enrollments import KEY, counted_changes, take_net_changes, well_formed
+from rollbook.registry.enrollments import KEY, apply_net_changes, counted_changes, well_formed
 from rollbook.registry.tables import ENROLLMENT_CHANGES, ENROLLMENTS
 from rollbook.sources.backlog import Backlog
 from rollbook.sources.inputs import Inputs
@@ -93,8 +95,9 @@ def refresh_stored_counts(
     if backlog := Backlog(inputs, ENROLLMENT_CHANGES, outputs, APPLIED_FILES):
         enrollments = well_formed(inputs.read(ENROLLMENTS))
         changes = counted_changes(backlog.read())
-        net = take_net_changes(outputs, APPLIED_CHANGES, enrollments, changes)
-        adjust_counts(outputs, HEADLINE_COUNTS, net, refreshed)
+        adjust = partial(adjust_counts, outputs, HEADLINE_COUNTS)
+        apply_net_changes(outputs, APPLIED_CHANGES, enrollments, changes, adjust)
+        note_source(outputs, HEADLINE_COUNTS, refreshed)
         backlog.mark_taken(outputs)
         outputs.publish()
     return stacked_counts(outputs)

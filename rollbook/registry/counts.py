@@ -34,9 +34,7 @@ def holds_count(release: Release, count: StoredCount, source: str) -> bool:
     return release.notes.get(f"{count.name}_source") == source
 
 
-def current_counts(
-    inputs: Inputs, counts: Collection[StoredCount]
-) -> dict[StoredCount, DataFrame]:
+def current_counts(inputs: Inputs, counts: Collection[StoredCount]) -> dict[StoredCount, DataFrame]:
     """The counts of a folder's enrollments: as stored there where that is current, else afresh."""
     stored = {
         count: inputs.release.read(count.name)
@@ -68,7 +66,7 @@ def write_counts(outputs: Outputs, counts: Mapping[StoredCount, DataFrame], sour
         outputs.write(count.name, rows, _PARTITIONS.get(count), arranged=True)
 
     run_concurrently(outputs.spark, write, counts)
-    _note_source(outputs, counts, source)
+    note_source(outputs, counts, source)
 
 
 def ensure_counts(inputs: Inputs, outputs: Outputs, counts: Collection[StoredCount]) -> None:
@@ -78,9 +76,7 @@ def ensure_counts(inputs: Inputs, outputs: Outputs, counts: Collection[StoredCou
     write_counts(outputs, current_counts(inputs, missing), source)
 
 
-def adjust_counts(
-    outputs: Outputs, counts: Collection[StoredCount], net: DataFrame, source: str
-) -> None:
+def adjust_counts(outputs: Outputs, counts: Collection[StoredCount], net: DataFrame) -> None:
     """Move stored counts by the ``delta`` of each row of ``net``, which is read several times.
 
     Only the touched terms are rewritten, and nothing if no delta differs from zero.
@@ -98,7 +94,6 @@ def adjust_counts(
 
     if terms:
         run_concurrently(outputs.spark, adjust, counts)
-    _note_source(outputs, counts, source)
 
 
 def stacked_counts(release: Release) -> DataFrame:
@@ -112,5 +107,6 @@ def stacked_counts(release: Release) -> DataFrame:
     return stacked.select("count_name", *KEY, "total")
 
 
-def _note_source(outputs: Outputs, counts: Collection[StoredCount], source: str) -> None:
+def note_source(outputs: Outputs, counts: Collection[StoredCount], source: str) -> None:
+    """Record which state of the enrollments the stored counts now count."""
     outputs.notes.update({f"{count.name}_source": source for count in counts})

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from rollbook.functions.text import fold
 from rollbook.operators.loading import conform, with_computed
 from rollbook.operators.normalization import Split, split_sparse
-from rollbook.registry.counts import ALL_COUNTS, adjust_counts, holds_count, recounted, write_counts
+from rollbook.registry.counts import (
+    ALL_COUNTS,
+    adjust_counts,
+    holds_count,
+    note_source,
+    recounted,
+    write_counts,
+)
 from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import COURSES, ENROLLMENTS, STUDENT_SOCIALS, STUDENTS
 from rollbook.sources.inputs import Inputs
@@ -86,7 +93,8 @@ class RegistryOutputs(Outputs):
         stored = [count for count in ALL_COUNTS if count.name in self]
         before = inputs.fingerprint(ENROLLMENTS) if stored else ""
         if current := [count for count in stored if holds_count(self, count, before)]:
-            adjust_counts(self, current, materialize(net), self.stamp(ENROLLMENTS.name))
+            adjust_counts(self, current, materialize(net))
+            note_source(self, current, self.stamp(ENROLLMENTS.name))
 
     def publish(self, **notes: Any) -> None:
         """Bring the derived tables in line with what was written, and publish all of it."""

@@ -1,6 +1,6 @@
 """Which enrollments and enrollment changes count, and why the others don't."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from rollbook.functions.terms import is_term, stored_term
 from rollbook.operators.constraints import first_broken, row_rules, with_parents_marked
 from rollbook.operators.merging import net_changes
 from rollbook.registry.tables import ENROLLMENTS
+from rollbook.session import run_concurrently
 from rollbook.sources.outputs import Outputs, partitions_of
 
 KEY = ENROLLMENTS.key
@@ -61,21 +62,29 @@ def unusable_changes(feed: DataFrame) -> DataFrame:
     return feed.where(~is_counted_change()).distinct().withColumn("reason", reason)
 
 
-def take_net_changes(
-    outputs: Outputs, ledger: str, enrollments: DataFrame, changes: DataFrame
-) -> DataFrame:
-    """The counted ``changes`` that take effect, with their ``delta``; they enter the ``ledger``.
+def apply_net_changes(
+    outputs: Outputs,
+    ledger: str,
+    enrollments: DataFrame,
+    changes: DataFrame,
+    apply: Callable[[DataFrame], None],
+) -> None:
+    """Pass ``apply`` the counted ``changes`` that take effect, if any, with their ``delta``.
 
-    Whether a change adds or removes a row depends on the key's earlier changes. The ledger keeps
-    those by term, and only the terms of ``changes`` are read of it and of the ``enrollments``.
+    Whether a change adds or removes a row depends on the key's earlier changes. The table
+    ``ledger`` keeps those by term, and only the terms of ``changes`` are read of it and of the
+    ``enrollments``.
     """
+
+    def enter(net: DataFrame) -> None:
+        outputs.append(ledger, net.drop("delta"), partition_by="term")
+
     outputs.create(ledger, changes.schema, if_absent=True)
     in_terms = F.col("term").isin(partitions_of(changes, "term"))
     before = enrollments.where(in_terms), outputs.read(ledger).where(in_terms)
-    net = net_changes(*before, changes, CHANGE_ORDER)
-    if not net.isEmpty():
-        outputs.append(ledger, net.drop("delta"), partition_by="term")
-    return net
+    effective = net_changes(*before, changes, CHANGE_ORDER)
+    if not effective.isEmpty():
+        run_concurrently(outputs.spark, lambda step: step(effective), (enter, apply))
 
 
 def with_fault(rows: DataFrame, parents: Mapping[str, DataFrame], column: str) -> DataFrame:

@@ -43,9 +43,8 @@ def write_documents(
     outputs: Outputs, name: str, writes: DataFrame, append: bool = False
 ) -> DataFrame:
     """Store well-formed documents with their kind and source, and quarantine the others."""
-    document = F.when(F.isnull("reason"), F.col("payload"))
     judged = writes.withColumn("reason", write_fault()).withColumns(
-        {column: json_scalar(document, column) for column in (KIND, SOURCE)}
+        {key: F.when(F.isnull("reason"), json_scalar("payload", key)) for key in (KIND, SOURCE)}
     )
     rejects = quarantine_of(name)
     table = F.when(F.isnull("reason"), name).otherwise(rejects)

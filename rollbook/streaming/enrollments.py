@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rollbook.operators.joins import lookup, thinned, union_all
 from rollbook.registry.counts import PER_COURSE, PER_STUDENT_TERM
 from rollbook.registry.enrollments import (
+    apply_net_changes,
     counted_changes,
-    take_net_changes,
     valid_enrollments,
     with_fault,
 )
@@ -138,7 +138,7 @@ def _follow_net_changes(
     """Pass each batch's net changes to ``adjust``, and keep them in ``<name>_changes``."""
 
     def apply_batch(batch: DataFrame) -> None:
-        adjust(take_net_changes(outputs, f"{name}_changes", outputs.read(OPENING), batch))
+        apply_net_changes(outputs, f"{name}_changes", outputs.read(OPENING), batch, adjust)
 
     changes = counted_changes(inputs.stream(ENROLLMENT_CHANGES, pace.batch_bytes))
     run_stream(name, changes, outputs, apply_batch, pace)
