@@ -67,7 +67,7 @@ def find_licenses(
 
 
 def _words(text: str) -> list[str]:
-    return " ".join(_WORD.findall(text)).lower().split()
+    return " ".join(_WORD.findall(text)).lower().replace("licence", "license").split()
 
 
 def _scan(text: str, wordings: Sequence[_Wording], vocabulary: frozenset[str]) -> list[tuple]:

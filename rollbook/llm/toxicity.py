@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import ahocorasick
@@ -21,8 +21,8 @@ _HOMOGLYPHS = str.maketrans(
     "abekmhopctyxsijdqw" + "abenikvoptuxw",
     "\u00ad\u200b\u200c\u200d\u2060\ufeff",
 )
-# Digits and signs that are typed in place of letters.
-_STAND_INS = str.maketrans("0134578@$", "oieastbas")
+# Digits and signs that are typed in place of letters. A 1 stays, and matches both i and l.
+_STAND_INS = str.maketrans("034578@$", "oeastbas")
 
 _HOMOGLYPH_RUN = re.compile(f"[{''.join(map(chr, _HOMOGLYPHS))}]+")
 _WORD = re.compile(r"[@$]?[^\W_]+(?:[@$]+[^\W_]+)*(?:\$\$?(?!\$))?")
@@ -148,22 +148,33 @@ def _matches(lexicon: Lexicon, text_column: str) -> Column:
 
 
 def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
-    """Patterns with the spaces that bound a word. An exception has no weight."""
+    """Patterns with the spaces that bound a word, by skeleton. An exception has no weight."""
     automaton = ahocorasick.Automaton()
     for term, weight in (dict(lexicon.weights) | dict.fromkeys(lexicon.exceptions)).items():
         pattern = f" {fold(term)}" if term.endswith("*") else f" {fold(term)} "
-        # The digit 1 is folded to an i, but stands for an l as well.
-        for spelling in {pattern, pattern.replace("l", "i")}:
-            automaton.add_word(spelling, (len(spelling), weight, term))
+        alike = automaton.get(_skeleton(pattern), ())
+        automaton.add_word(_skeleton(pattern), (*alike, (pattern, weight, term)))
     automaton.make_automaton()
     return automaton
 
 
+def _skeleton(folded: str) -> str:
+    return folded.replace("i", "1").replace("l", "1")
+
+
+def _occurrences(automaton: ahocorasick.Automaton, spaced: str) -> Iterator[tuple]:
+    """The first and last position, weight and term of each pattern that the text really spells."""
+    for last, alike in automaton.iter(_skeleton(spaced)) if len(automaton) else ():
+        for pattern, weight, term in alike:
+            start = last + 1 - len(pattern)
+            if all(seen in (meant, "1") for seen, meant in zip(spaced[start : last + 1], pattern)):
+                yield start, last, weight, term
+
+
 def _match(automaton: ahocorasick.Automaton, spaced: str) -> tuple[float, list[str]]:
     heaviest: dict[int, tuple[float, str]] = {}
     excused: set[int] = set()
-    for last, (length, weight, term) in automaton.iter(spaced) if len(automaton) else ():
-        start = last + 1 - length
+    for start, last, weight, term in _occurrences(automaton, spaced):
         if weight is None:
             excused.update(range(start, last))
         else:

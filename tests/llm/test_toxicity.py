@@ -19,7 +19,7 @@ def scored(spark, texts, lexicon=INSULTS) -> list[tuple]:
 @pytest.mark.parametrize(
     ("text", "folded"),
     [
-        ("You 1d10t!!", "you idiot"),
+        ("You p4th3tic idi07!!", "you pathetic idiot"),
         ("ѕtuріd ＭＯＲＯＮ", "stupid moron"),
         ("lo\u200bser $cum dumba$$", "loser scum dumbass"),
         ("trash$$$ room 455,  déjà_vu", "trash room 455 déjà vu"),
@@ -32,7 +32,8 @@ def test_folding_restores_disguised_words(text, folded):
 def test_terms_match_whole_words_stems_and_phrases_outside_exceptions(spark):
     cases = {
         "A 1oser, and IDIOTS too. Shut\nup!": ["idiot*", "loser", "shut up"],
-        "A closer look at the oxymoron": [],
+        "k111 yourself, 1d10t": ["idiot*", "kill yourself"],
+        "A closer look at the oxymoron and the ciown": [],
         "Put it in the trash can, near the clown fish.": [],
         "Take out the trash, you trash": ["trash"],
     }
