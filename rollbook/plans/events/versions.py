@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import instant, instant_text
 from rollbook.operators.history import (
+    REPAIR_IDS,
     WRITE_ORDER,
     apply_repairs,
     build_timeline,
@@ -68,13 +69,17 @@ def version_app_events(
 ) -> DataFrame:
     """Store every version of every event; each lasts until the event's next effective write.
 
-    Writes of an unknown kind or with a bad payload go to ``app_event_writes_quarantine``.
+    Writes of an unknown kind or with a bad payload go to ``app_event_writes_quarantine``. The
+    repairs of earlier restores, which no feed has, stay in the output folder's history.
     """
     outputs = Outputs(spark, output_dir)
     feed = restart_versions(Inputs(spark, input_dir), outputs)
     judged = materialize(feed.read().distinct().withColumn("reason", write_fault()))
     outputs.write(quarantine_of(APP_EVENT_WRITES.name), judged.where(F.isnotnull("reason")))
     writes = as_writes(judged.where(F.isnull("reason")))
+    if HISTORY in outputs:
+        restores = read_timeline(outputs).where(F.col("write_id") < REPAIR_IDS.stop)
+        writes = writes.unionByName(restores.drop("closed_at"))
     written = write_timeline(outputs, build_timeline(writes, "event_id"))
     feed.mark_taken(outputs)
     outputs.publish()

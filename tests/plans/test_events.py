@@ -126,6 +126,10 @@ def test_a_late_write_before_a_restore_costs_no_version(spark, tmp_path, output_
     assert [f"{start:%m-%d}" for start in starts] == ["09-01", "10-05", "10-07", "10-10", "10-20"]
     assert ends == (*starts[1:], None) and len(set(ids)) == 5
 
+    streamed = version_tables(spark, output_dir)
+    version_app_events(spark, str(tmp_path), output_dir)
+    assert version_tables(spark, output_dir) == streamed
+
 
 def test_a_merge_never_goes_back_and_rewrites_only_what_it_touches(spark, tmp_path, output_dir):
     for write in ((1, 7, "09-01"), (2, 7, "10-05"), (3, 8, "08-01"), (4, 8, "08-02")):
