@@ -4,10 +4,12 @@ Each stage takes all that the one before it kept. The first four return the colu
 documents; the last returns where each piece of each document lies in the sequences.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import store
+from rollbook.llm.corpus import store_alone
 from rollbook.llm.decontamination import drop_contaminated, find_benchmark_hits
 from rollbook.llm.jaccard_join import keep_one_per_class, similarity_classes
 from rollbook.llm.jobs import packing_plan, read_table
@@ -57,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_alone(partial(stage, spark, docs, sf_dir))
     return docs
