@@ -3,15 +3,13 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import bound
 
 # The band of 2 * edits + 1 diagonals, and the carry out of it, must fit a signed 64-bit word.
 MAX_EDITS = 30
-# Segment widths are multiples of this, so that strings of about one length share their index.
-_WIDTH_STEP = 4
 
 
 def within_edits(left: Column, right: Column, max_edits: int) -> Column:
@@ -22,14 +20,36 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be between 0 and {MAX_EDITS}")
-    swapped = F.length(left) < F.length(right)
-    pair = F.struct(
-        F.split(F.when(swapped, right).otherwise(left), "").alias("longer"),
-        F.array_remove(F.split(F.when(swapped, left).otherwise(right), ""), "").alias("shorter"),
-        F.abs(F.length(left) - F.length(right)).alias("excess"),
-    )
-    distance = bound(pair, lambda texts: _banded_distance(texts, max_edits))
-    return distance <= max_edits
+
+    def past_common_start(pair: Column) -> Column:
+        """Reversed, so that doing this twice leaves only the part in which the texts differ."""
+        common = common_prefix_length(pair[0], pair[1])
+        return bound(common, lambda n: F.transform(pair, lambda t: F.reverse(F.substr(t, n + 1))))
+
+    def distance(pair: Column) -> Column:
+        first, second = (F.array_remove(F.split(pair[n], ""), "") for n in (0, 1))
+        excess = F.length(pair[0]) - F.length(pair[1])
+        texts = F.struct(
+            F.when(excess < 0, second).otherwise(first).alias("longer"),
+            F.when(excess < 0, first).otherwise(second).alias("shorter"),
+            F.abs(excess).alias("excess"),
+        )
+        return bound(texts, lambda own: _banded_distance(own, max_edits))
+
+    differing = bound(bound(F.array(left, right), past_common_start), past_common_start)
+    return bound(differing, distance) <= max_edits
+
+
+def common_prefix_length(left: Column, right: Column) -> Column:
+    """How many characters two texts begin with alike, found by halving."""
+
+    def extend(known: Column, power: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), power)
+        own, other = (text.substr(known + 1, stride) for text in (left, right))
+        return F.when((own == other) & (F.length(own) == stride), known + stride).otherwise(known)
+
+    powers = F.sequence(F.log2(F.length(left) + 1).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), extend)
 
 
 def bigram_parities(text: Column) -> Column:
@@ -50,37 +70,38 @@ def may_be_within(left_sketch: Column, right_sketch: Column, max_edits: int) ->
     return F.bit_count(left_sketch.bitwiseXOR(right_sketch)) <= 4 * max_edits
 
 
-def segments(text: Column, length: Column, max_edits: int) -> Column:
-    """The substrings under which a text is ``indexed``, then those with which it only probes.
+def with_segments(rows: DataFrame, text_column: str, max_edits: int, step: int = 4) -> DataFrame:
+    """Add ``segments``: the substrings that a text probes, some of which are ``indexed``.
 
     Each has a hashed ``key``, a ``start`` from 1 and a ``width``. A text is indexed under
     ``max_edits + 1`` disjoint segments whose width follows from its length; the last one ends with
     the text. Any text within ``max_edits`` of it holds one of them unchanged, and one such segment
     has moved no further than there are segments before it (Li and others, "Pass-Join", VLDB 2011).
     So a text probes those few places, for each width that a text close to its length can have.
+    Widths are multiples of ``step``: the larger it is, the more often there is only one of them.
     """
 
-    def width_at(of_length: Column) -> Column:
-        steps = F.floor(F.greatest(of_length, F.lit(0)) / (_WIDTH_STEP * (max_edits + 1)))
-        return (steps * _WIDTH_STEP).cast("int")
+    def width_at(change: int) -> Column:
+        steps = F.greatest(F.col("_length") + change, F.lit(0)) / (step * (max_edits + 1))
+        return steps.cast("int") * step
 
-    def segment(width: Column, number: int, shift: int, indexed: bool) -> Column:
-        start = (length - width if number == max_edits else number * width + shift) + 1
+    def segment(width: Column, number: int, shift: int) -> Column:
+        start = (F.col("_length") - width if number == max_edits else number * width + shift) + 1
         start = F.greatest(start, F.lit(1))
-        key = F.xxhash64(F.lit(number), width, text.substr(start, width))
-        return F.struct(
-            key.alias("key"),
-            F.lit(indexed).alias("indexed"),
-            start.alias("start"),
-            width.alias("width"),
-        )
-
-    in_place = [(number, 0) for number in range(max_edits + 1)]
-    moved = [(n, shift) for n in range(max_edits) for shift in range(-n, n + 1) if shift]
-    width, narrowest, widest = (width_at(length + d) for d in (0, -max_edits, max_edits))
-    own = [segment(width, *place, place in in_place) for place in in_place + moved]
-    other = [segment(narrowest + widest - width, *place, False) for place in in_place + moved]
-    return F.when(narrowest == widest, F.array(*own)).otherwise(F.array(*own, *other))
+        key = F.xxhash64(F.lit(number), width, F.col(text_column).substr(start, width))
+        indexed = F.lit(False) if shift else width == F.col("_widths")[0]
+        fields = {"key": key, "indexed": indexed, "start": start, "width": width}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    places = [(n, shift) for n in range(max_edits) for shift in range(-n, n + 1)] + [(max_edits, 0)]
+    by_width = F.transform("_widths", lambda width: F.array(*[segment(width, *p) for p in places]))
+    widths = F.array_distinct(F.array(*map(width_at, (0, -max_edits, max_edits))))
+    return (
+        rows.withColumn("_length", F.length(text_column))
+        .withColumn("_widths", widths)
+        .withColumn("segments", F.flatten(by_width))
+        .drop("_length", "_widths")
+    )
 
 
 def _banded_distance(texts: Column, max_edits: int) -> Column:

@@ -7,12 +7,10 @@ on hashed segments, and only those that share a segment are read again to be com
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import document_key, store, with_findings, without_positions
-from rollbook.llm.edit_distance import bigram_parities, may_be_within, segments, within_edits
-from rollbook.operators.joins import fan_out, lookup, thinned
-
-# A segment whose lines would take more comparisons than this gets an index of its own.
-CROWDED_COMPARISONS = 1 << 22
+from rollbook.llm.corpus import document_key, store, store_alone, with_findings, without_positions
+from rollbook.llm.edit_distance import with_segments
+from rollbook.llm.edit_join import near_repeats
+from rollbook.operators.joins import lookup, thinned
 
 
 def drop_repeated_lines(
@@ -33,12 +31,14 @@ def drop_repeated_lines(
     """
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("document"), F.col(text_column).alias("text"))
-    repeats = _repeats(texts, max_edits, min_near_chars)
-    by_document = repeats.groupBy(F.col("place.document").alias("document")).agg(
-        F.collect_list("place.position").alias("positions"),
-        F.count_if("exact").alias("n_exact_lines"),
-        F.count_if(~F.col("exact")).alias("n_near_lines"),
-    )
+
+    def by_document() -> DataFrame:
+        repeats = _repeats(texts, max_edits, min_near_chars)
+        return repeats.groupBy(F.col("place.document").alias("document")).agg(
+            F.collect_list("place.position").alias("positions"),
+            F.count_if("exact").alias("n_exact_lines"),
+            F.count_if(~F.col("exact")).alias("n_near_lines"),
+        )
 
     def rewrite(found: Column) -> dict[str, Column]:
         kept = without_positions(F.split(text_column, "\n"), found["positions"])
@@ -46,17 +46,16 @@ def drop_repeated_lines(
         counts = ("n_exact_lines", "n_near_lines") if with_counts else ()
         return {text_column: text} | {name: F.coalesce(found[name], F.lit(0)) for name in counts}
 
-    return with_findings(docs, key, store(by_document), rewrite)
+    return with_findings(docs, key, store_alone(by_document), rewrite)
 
 
 def _repeats(texts: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     """The ``place`` of every line that goes, and whether it is an ``exact`` copy."""
-    keys = segments(F.col("text"), F.col("length"), max_edits)["key"]
     occurrences = store(
-        _lines(texts).select(
+        with_segments(_lines(texts), "text", max_edits).select(
             "place",
             F.unhex(F.md5("text")).alias("digest"),
-            F.when(F.col("length") >= min_near_chars, keys).alias("keys"),
+            F.when(F.length("text") >= min_near_chars, F.col("segments.key")).alias("keys"),
         )
     )
     firsts = occurrences.groupBy("digest").agg(
@@ -67,111 +66,24 @@ def _repeats(texts: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame
     copied = distinct.where(F.col("copies") > 1).select("digest", F.col("place").alias("first"))
     copies = thinned(occurrences, copied.select("digest")).select("digest", "place").distinct()
     exact = lookup(copies, copied, "digest", "inner").where(F.col("place") != F.col("first"))
-    near = _near_repeats(_suspects(texts, distinct), max_edits)
+    near = near_repeats(_suspects(texts, distinct), max_edits)
     return exact.select("place", F.lit(True).alias("exact")).union(
         near.select("place", F.lit(False))
     )
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """The ``place``, ``text`` and ``length`` of each line that is not blank."""
+    """The ``place`` and ``text`` of each line that is not blank."""
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("position", "text"))
-    return lines.where(F.col("text").rlike(r"\S")).select(
-        F.struct("document", "position").alias("place"), "text", F.length("text").alias("length")
-    )
+    place = F.struct("document", "position").alias("place")
+    return lines.where(F.col("text").rlike(r"\S")).select(place, "text")
 
 
 def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The distinct lines that share a segment with another, now with their text and a sketch."""
+    """The distinct lines that share a segment with another, now with their text."""
     entries = distinct.select("line", "place", F.explode("keys").alias("key"))
     shared = store(entries.groupBy("key").count().where(F.col("count") > 1).select("key"))
     sharing = lookup(thinned(entries, shared), shared, "key", "left_semi")
     places = store(sharing.select("line", "place").distinct())
-    lines = _lines(thinned(texts, places.select("place.document")))
-    found = thinned(lines, places.select("place")).distinct().join(places, "place")
-    return store(found.withColumn("sketch", bigram_parities(F.col("text"))))
-
-
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The ``line`` and ``place`` of the suspects that are near an earlier one.
-
-    One match is enough, so each line first meets only the earliest line under each of its keys.
-    That settles a mass of near copies in linear time. The others then meet all lines under their
-    keys, in tiles of bounded size, where the sketches let few pairs out of the join.
-    """
-    roots = suspects.select("line", F.lit(0).cast("bigint").alias("key"), _no_cuts().alias("cuts"))
-    entries = _narrowed(_index(roots, suspects, max_edits), suspects, max_edits)
-    described = lookup(entries.select("line", "key", "indexed"), suspects.drop("text"), "line")
-    probes = store(described)
-    other = F.struct("place", "line", "length", "sketch").alias("other")
-    index = probes.where("indexed").select("key", other)
-
-    earliest = index.groupBy("key").agg(F.min("other").alias("other"))
-    settled = store(_verified(lookup(probes, earliest, "key", "inner"), suspects, max_edits))
-    open_probes = probes.join(settled, "line", "left_anti")
-    return settled.union(_verified(fan_out(open_probes, index, "key"), suspects, max_edits))
-
-
-def _index(parents: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The segments of each line without its ``cuts``, keyed under the ``parent`` key.
-
-    Lines that are close and share a segment are still close once both have lost it.
-    """
-
-    def without(text: Column, cut: Column) -> Column:
-        return F.overlay(text, F.lit(""), cut["start"], cut["width"])
-
-    rests = lookup(parents, suspects.select("line", "text"), "line", "inner").withColumn(
-        "rest", F.aggregate("cuts", F.col("text"), without)
-    )
-    parts = segments(F.col("rest"), F.col("length"), max_edits)
-    cut = F.struct("part.start", "part.width")
-    return store(
-        rests.withColumn("length", F.length("rest"))
-        .withColumn("part", F.explode(parts))
-        .select(
-            "line",
-            F.col("key").alias("parent"),
-            F.xxhash64("key", "part.key").alias("key"),
-            "part.indexed",
-            F.concat("cuts", F.array(cut)).alias("cuts"),
-        )
-    )
-
-
-def _narrowed(entries: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Index the lines of each crowded key on their other parts, if that halves the comparisons."""
-    crowded = store(_comparisons(entries).where(F.col("comparisons") > CROWDED_COMPARISONS))
-    if crowded.isEmpty():
-        return entries
-    finer = _index(lookup(entries, crowded, "key", "left_semi"), suspects, max_edits)
-    remaining = _comparisons(finer).groupBy("parent").agg(F.sum("comparisons"))
-    weighed = crowded.join(remaining.toDF("key", "remaining"), "key")
-    relieved = store(weighed.where(2 * F.col("remaining") < F.col("comparisons")).select("key"))
-    adopted = lookup(finer, relieved.toDF("parent"), "parent", "left_semi")
-    kept = lookup(entries, relieved, "key", "left_anti")
-    return kept.unionByName(_narrowed(adopted, suspects, max_edits))
-
-
-def _comparisons(entries: DataFrame) -> DataFrame:
-    comparisons = F.count("*").cast("double") * F.count_if("indexed")
-    return entries.groupBy("parent", "key").agg(comparisons.alias("comparisons"))
-
-
-def _verified(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The distinct lines that are within ``max_edits`` of an earlier ``other`` paired with them."""
-    plausible = pairs.where(
-        may_be_within(F.col("sketch"), F.col("other.sketch"), max_edits)
-        & (F.abs(F.col("length") - F.col("other.length")) <= max_edits)
-        & (F.col("other.place") < F.col("place"))
-    )
-    candidates = plausible.select("line", F.col("other.line").alias("other")).distinct()
-    own = lookup(candidates, suspects.select("line", "place", "text"), "line", "inner")
-    others = suspects.select("line", "text").toDF("other", "other_text")
-    both = lookup(own, others, "other", "inner")
-    close = within_edits(F.col("text"), F.col("other_text"), max_edits)
-    return both.where(close).select("line", "place").distinct()
-
-
-def _no_cuts() -> Column:
-    return F.array().cast("array<struct<start: int, width: int>>")
+    lines = thinned(_lines(thinned(texts, places.select("place.document"))), places.select("place"))
+    return lines.dropDuplicates(["place"]).join(places, "place")
