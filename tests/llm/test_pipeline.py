@@ -1,13 +1,17 @@
 """The pipeline, and every job on tables that are odd or empty."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from rollbook.cli import main
+from rollbook.jobs import jobs_in
 from rollbook.llm import jobs
-from rollbook.llm.corpus import store
+from rollbook.llm.corpus import store, store_alone
+from rollbook.llm.shards import read_sequences
 from tests.llm.support import prose, with_clashing_columns, words
 from tests.support import arrow_table, rows_of
 
@@ -92,3 +96,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(shortened) == [(prose(2), len(prose(2)))]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert {row.doc_id for row in packed.collect()} == {0, 2, *good}
+
+
+def test_a_stored_result_outlives_the_working_tables_behind_it(spark):
+    working = []
+
+    def build():
+        working.append(store(spark.range(3)))
+        return working[0].where("id > 0")
+
+    assert rows_of(store_alone(build).orderBy("id")) == [(1,), (2,)]
+    assert not any(Path(urlparse(file).path).exists() for file in working[0].inputFiles())
+
+
+def test_the_command_line_offers_the_ten_jobs_and_writes_shards(spark, tmp_path, output_dir):
+    assert set(jobs_in(jobs).values()) == JOBS.keys() - {corpus_pipeline.run}
+    folder = write_corpus(tmp_path, documents=[(1, "text")])
+    main(["training_shards", folder, output_dir, "--key", "7"], jobs_in(jobs))
+    assert [len(sequence) for sequence in read_sequences(output_dir)] == [2048]
