@@ -66,7 +66,7 @@ def similarity_classes(
 
     def linked_nodes() -> DataFrame:
         grouped = store_alone(likely_groups)
-        wanted = thinned(texts, grouped.select("document")).distinct()
+        wanted = thinned(texts, grouped.select("document")).dropDuplicates(["document"])
         links = _exact_links(store(grouped.join(wanted, "document")), similarity, block_nodes)
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         label = F.coalesce("class", "node").alias("class")
