@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from rollbook.sources.scratch import materialize, scratch_scope
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go as soon as their table is written, not at the next garbage collection, and Arrow
+# batches of long texts stay small, since they lie outside the heap and once more in Python.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 def text_of(column: str) -> Column:
@@ -84,17 +89,16 @@ def without_positions(parts: Column, positions: Column) -> Column:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write a scratch table to the shared folder, and free the shuffle files that made it.
-
-    They would otherwise stay on the executors' disks until the next garbage collection.
-    """
+    """Write a scratch table to the shared folder, sparing the executors' disks and memory."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, True)
+    before = {name: settings.get(name) for name in _WHILE_STORING}
+    for setting in _WHILE_STORING.items():
+        settings.set(*setting)
     try:
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for setting in before.items():
+            settings.set(*setting)
 
 
 def store_alone(build: Callable[[], DataFrame]) -> DataFrame:

@@ -36,8 +36,10 @@ def in_tasks(
     arrow_type = to_arrow_type(data_type)
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        results = (compute(*part) for part in in_slices(arrays, slice_bytes))
-        return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
+        results = [pa.array(compute(*part), arrow_type) for part in in_slices(arrays, slice_bytes)]
+        # Workers live on between tasks, and would keep the most that they ever needed.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # The mark keeps the optimizer from copying the call into each filter that reads its result.
     return F.arrow_udf(apply, data_type).asNondeterministic()(*columns)
