@@ -70,7 +70,7 @@ def may_be_within(left_sketch: Column, right_sketch: Column, max_edits: int) ->
     return F.bit_count(left_sketch.bitwiseXOR(right_sketch)) <= 4 * max_edits
 
 
-def with_segments(rows: DataFrame, text_column: str, max_edits: int, step: int = 4) -> DataFrame:
+def with_segments(rows: DataFrame, text_column: str, max_edits: int, step: int) -> DataFrame:
     """Add ``segments``: the substrings that a text probes, some of which are ``indexed``.
 
     Each has a hashed ``key``, a ``start`` from 1 and a ``width``. A text is indexed under

@@ -1,14 +1,16 @@
 """Finding the texts that are within a few edits of an earlier one, with built-in functions only.
 
-The texts come as rows of ``line``, a unique number; ``place``, which orders them; and ``text``. An
-*entry* puts a line under a hashed ``key``, either ``indexed`` or only to probe. Its ``rest`` is the
-text without what all lines under that key have in common. Lines that are close and share a segment
-are still close once both have lost it, so rests can be indexed like texts.
+The texts come as rows of ``line``, a unique number; ``place``, which orders them; ``text``; and
+``shared``, the keys of those of its segments that another text has too.
+
+An *entry* puts a line under a hashed ``key``, either ``indexed`` or only to probe. Its ``rest`` is
+the text without what all lines under that key have in common. Lines that are close and share a
+segment are still close once both have lost it, so rests can be indexed like texts.
 
 One match settles a line, so the cheapest chances are tried first, and only open lines go on.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import store
@@ -21,6 +23,8 @@ from rollbook.llm.edit_distance import (
 )
 from rollbook.operators.joins import fan_out, lookup, mark_present, thinned, union_all
 
+# Whole texts are many, and get few segment widths. Rests are short, and need all their characters.
+FIRST_STEP, _LATER_STEP = 4, 1
 # A key is crowded if its lines would take more than so many comparisons for each entry.
 CROWDED_COMPARISONS = 128
 # Beyond so many comparisons, a key is indexed again even if that pays off only a level later: the
@@ -36,10 +40,10 @@ def near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     are indexed again on their rests for as long as that saves comparisons. The lines that are still
     open then meet all lines under their keys, in tiles of bounded size.
     """
-    measures = {"length": F.length("text"), "sketch": bigram_parities(F.col("text"))}
-    search = _Search(store(lines.withColumns(measures)), max_edits)
-    whole = {"key": F.lit(0).cast("bigint"), "indexed": F.lit(True), "rest": F.col("text")}
-    entries = _entries(search.lines.withColumns(whole), max_edits, step=4)
+    sketch = bigram_parities(F.col("text")).alias("sketch")
+    own = F.struct("place", "line", F.length("text").alias("length"), sketch)
+    search = _Search(store(lines.withColumn("own", own)), max_edits)
+    entries = _first_entries(search.lines, max_edits)
     keyed = store(entries.drop("rest"))
     search.meet_earliest(keyed.where("indexed"))
 
@@ -52,7 +56,7 @@ def near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
         if relieved.isEmpty():
             break
         leaves.append(lookup(keyed, relieved, "key", "left_anti"))
-        entries = _entries(lookup(rests, relieved, "key", "left_semi"), max_edits, step=1)
+        entries = _finer_entries(lookup(rests, relieved, "key", "left_semi"), max_edits)
         entries = store(search.without_needless_probes(entries))
         keyed = entries.drop("rest")
     return search.meet_all(union_all([*leaves, keyed]))
@@ -68,15 +72,14 @@ class _Search:
 
     def meet_earliest(self, entries: DataFrame) -> None:
         """Settle the lines that are near the earliest one under one of their keys."""
-        described = self._described(entries)
-        earliest = described.groupBy("key").agg(F.min(_as_other()).alias("other"))
-        self.settled = store(self._settled_by(lookup(self._open(described), earliest, "key")))
+        earliest = entries.groupBy("key").agg(F.min("own").alias("other"))
+        self.settled = store(self._settled_by(lookup(self._open(entries), earliest, "key")))
 
     def meet_all(self, entries: DataFrame) -> DataFrame:
         """All settled lines, once the open ones have met every indexed line under their keys."""
-        described = store(self._described(entries))
-        index = described.where("indexed").select("key", _as_other().alias("other"))
-        return self._settled_by(fan_out(self._open(described), index, "key"))
+        marked = store(self._marked(entries))
+        index = marked.where("indexed").select("key", F.col("own").alias("other"))
+        return self._settled_by(fan_out(marked.where("not settled"), index, "key"))
 
     def workload(self, entries: DataFrame) -> DataFrame:
         """The ``comparisons`` that each ``key`` still needs, and whether that makes it crowded."""
@@ -95,15 +98,12 @@ class _Search:
     def _open(self, entries: DataFrame) -> DataFrame:
         return entries.join(self.settled, "line", "left_anti")
 
-    def _described(self, entries: DataFrame) -> DataFrame:
-        return entries.select("line", "key", "indexed").join(self.lines.drop("text"), "line")
-
     def _settled_by(self, pairs: DataFrame) -> DataFrame:
         """The filters run inside the join that makes the pairs; texts are fetched for the rest."""
         plausible = pairs.where(
-            may_be_within(F.col("sketch"), F.col("other.sketch"), self.max_edits)
-            & (F.abs(F.col("length") - F.col("other.length")) <= self.max_edits)
-            & (F.col("other.place") < F.col("place"))
+            may_be_within(F.col("own.sketch"), F.col("other.sketch"), self.max_edits)
+            & (F.abs(F.col("own.length") - F.col("other.length")) <= self.max_edits)
+            & (F.col("other.place") < F.col("own.place"))
         )
         candidates = plausible.select("line", F.col("other.line").alias("other")).distinct()
         own = lookup(candidates, self.lines.select("line", "place", "text"), "line", "inner")
@@ -112,15 +112,26 @@ class _Search:
         return self.settled.union(verified.select("line", "place").distinct())
 
 
-def _as_other() -> Column:
-    return F.struct("place", "line", "length", "sketch")
+def _first_entries(lines: DataFrame, max_edits: int) -> DataFrame:
+    whole = {"key": F.lit(0).cast("bigint"), "indexed": F.lit(True), "rest": F.col("text")}
+    parts = _segmented(lines.withColumns(whole), max_edits, FIRST_STEP)
+    return _entries(parts.where(F.array_contains("shared", F.col("part.key"))))
+
+
+def _finer_entries(rests: DataFrame, max_edits: int) -> DataFrame:
+    return _entries(_segmented(rests, max_edits, _LATER_STEP))
+
+
+def _segmented(rests: DataFrame, max_edits: int, step: int) -> DataFrame:
+    segmented = with_segments(rests, "rest", max_edits, step)
+    return segmented.withColumn("part", F.explode_outer("segments"))
 
 
-def _entries(parents: DataFrame, max_edits: int, step: int) -> DataFrame:
-    """An entry for each segment of each rest, keyed under the ``parent`` key."""
-    segmented = with_segments(parents, "rest", max_edits, step)
-    return segmented.withColumn("part", F.explode_outer("segments")).select(
+def _entries(parts: DataFrame) -> DataFrame:
+    """An entry for each segment of a rest, keyed under the ``parent`` key of that rest."""
+    return parts.select(
         "line",
+        "own",
         F.col("key").alias("parent"),
         F.xxhash64("key", "part.key").alias("key"),
         (F.col("indexed") & F.col("part.indexed")).alias("indexed"),
@@ -150,7 +161,7 @@ def _without_an_end(entries: DataFrame, max_edits: int) -> DataFrame:
 
 def _worth_indexing(rests: DataFrame, search: _Search, patient: bool) -> DataFrame:
     """The keys that are still crowded, and whose rests would need fewer comparisons if indexed."""
-    finer = search.workload(_entries(rests, search.max_edits, step=1))
+    finer = search.workload(_finer_entries(rests, search.max_edits))
     remaining = finer.groupBy("parent").agg(F.sum("comparisons")).toDF("key", "remaining")
     overwhelming = F.lit(patient) & (F.col("comparisons") > _OVERWHELMING_COMPARISONS)
     weighed = search.workload(rests).where("crowded").join(remaining, "key")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import document_key, store, store_alone, with_findings, without_positions
 from rollbook.llm.edit_distance import with_segments
-from rollbook.llm.edit_join import near_repeats
+from rollbook.llm.edit_join import FIRST_STEP, near_repeats
 from rollbook.operators.joins import lookup, thinned
 
 
@@ -52,7 +52,7 @@ def drop_repeated_lines(
 def _repeats(texts: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     """The ``place`` of every line that goes, and whether it is an ``exact`` copy."""
     occurrences = store(
-        with_segments(_lines(texts), "text", max_edits).select(
+        with_segments(_lines(texts), "text", max_edits, FIRST_STEP).select(
             "place",
             F.unhex(F.md5("text")).alias("digest"),
             F.when(F.length("text") >= min_near_chars, F.col("segments.key")).alias("keys"),
@@ -80,10 +80,10 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The distinct lines that share a segment with another, now with their text."""
+    """The distinct lines that share a segment with another, with their text and those keys."""
     entries = distinct.select("line", "place", F.explode("keys").alias("key"))
     shared = store(entries.groupBy("key").count().where(F.col("count") > 1).select("key"))
     sharing = lookup(thinned(entries, shared), shared, "key", "left_semi")
-    places = store(sharing.select("line", "place").distinct())
+    places = store(sharing.groupBy("line", "place").agg(F.collect_list("key").alias("shared")))
     lines = thinned(_lines(thinned(texts, places.select("place.document"))), places.select("place"))
     return lines.dropDuplicates(["place"]).join(places, "place")

@@ -73,12 +73,12 @@ def test_crowded_templates_get_indexes_of_their_own_and_lose_nothing(spark, monk
     lines += [f"You are visitor {draw.randrange(10**7)} on our page" for _ in range(120)]
     lines += [f"This is the page with the number {n}" for n in draw.sample(range(1000), 60)]
     lines += [edited(draw, line, 2) for line in lines[::20]]
-    indexing = Mock(wraps=edit_join._entries)
+    indexing = Mock(wraps=edit_join._finer_entries)
     monkeypatch.setattr(edit_join, "CROWDED_COMPARISONS", 8)
-    monkeypatch.setattr(edit_join, "_entries", indexing)
+    monkeypatch.setattr(edit_join, "_finer_entries", indexing)
     result = drop_repeated_lines(documents(spark, lines), with_counts=True)
     assert sorted(rows_of(result)) == deduplicated_plainly(lines, 2, 32)
-    assert indexing.call_count > 2
+    assert indexing.call_count > 1
 
 
 def test_odd_rows_have_their_stated_results(spark):
