@@ -18,7 +18,11 @@ from rollbook.llm.corpus import text_of
 from rollbook.llm.tasks import in_tasks
 
 # How byte-level BPE cuts a text before it merges: contractions, letters, digits, signs, spaces.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Spaces are taken in blocks: one by one, a million of them would overflow the matcher's stack.
+_SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{2048})*\s{1,2048}(?!\S)|\s+"
+)
 # The last but one byte of every white-space character that takes several bytes in UTF-8.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 # A larger slice repeats more of its words, and each distinct word is encoded once.

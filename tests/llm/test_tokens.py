@@ -22,6 +22,13 @@ def test_ids_equal_those_of_the_whole_text(vocabulary, tokenizer, texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
 
 
+@pytest.mark.parametrize("length", [2047, 2048, 2049, 4097, 1_100_000])
+def test_runs_of_white_space_may_have_any_length(vocabulary, tokenizer, length):
+    text = "start" + "\n" * length + "end" + "\n" * 2048
+    [ids] = encode_texts(vocabulary, 7, "<u4", pa.array([text])).to_pylist()
+    assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text).ids, 7]
+
+
 def test_a_vocabulary_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="no plain byte-level BPE"):
         Vocabulary.load(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
