@@ -47,6 +47,8 @@ _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are enough to lie beyond the last character of Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
@@ -72,8 +74,8 @@ class _Block:
 def flatten(html: str) -> list[tuple]:
     """The visible blocks in page order, as ``BLOCK_TYPE``, with white space made single spaces."""
     page = _Page()
-    # The parser raises on marked sections that it doesn't know; a browser skips them all.
-    page.feed(html.replace("<![", "<! ["))
+    # Unlike a browser, the parser raises on unknown marked sections and on very long numbers.
+    page.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     page.close()
     texts = ["".join(block.parts).split() for block in page.blocks]
     words = np.array([len(text) for text in texts], int)
@@ -93,8 +95,9 @@ def _is_furniture(element: _Element, prose: np.ndarray, headlines: np.ndarray) -
         return True
     if not element.names & _FURNITURE_NAMES:
         return False
-    dominant = element.tag in ("article", "main") or 2 * prose[element.blocks].sum() > prose.sum()
-    return not (dominant and headlines[element.blocks].any())
+    if not headlines[element.blocks].any():
+        return True
+    return element.tag not in ("article", "main") and 2 * prose[element.blocks].sum() <= prose.sum()
 
 
 def _article(elements: Sequence[_Element], prose: np.ndarray, headlines: np.ndarray) -> np.ndarray:

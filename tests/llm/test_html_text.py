@@ -61,6 +61,7 @@ def test_references_white_space_and_broken_markup(extract):
         "<article><p>un<b>like</b>ly<br>next <a href=x>link</a>": "unlikely next link",
         "<article><p><b>open<p>second</i></div></article><footer>end": "open second",
         "<article><p class=ad>buy<p>kept<![odd[ x ]]></article>": "kept",
+        f"<article>&#{'0' * 5000}65; &#{'9' * 5000};": "A \ufffd",
         "just text": "just text",
         "<nav>only a menu</nav>": "",
         "": "",
