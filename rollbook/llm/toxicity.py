@@ -22,7 +22,7 @@ _HOMOGLYPHS = str.maketrans(
     "\u00ad\u200b\u200c\u200d\u2060\ufeff",
 )
 # Digits and signs that are typed in place of letters. A 1 stays, and matches both i and l.
-_STAND_INS = str.maketrans("034578@$", "oeastbas")
+_STAND_INS = str.maketrans("03456789@$", "oeasgtbgas")
 
 _HOMOGLYPH_RUN = re.compile(f"[{''.join(map(chr, _HOMOGLYPHS))}]+")
 _WORD = re.compile(r"[@$]?[^\W_]+(?:[@$]+[^\W_]+)*(?:\$\$?(?!\$))?")

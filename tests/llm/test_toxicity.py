@@ -20,6 +20,7 @@ def scored(spark, texts, lexicon=INSULTS) -> list[tuple]:
     ("text", "folded"),
     [
         ("You p4th3tic idi07!!", "you pathetic idiot"),
+        ("dis9u5tin6 9ar8a9e", "disgusting garbage"),
         ("ѕtuріd ＭＯＲＯＮ", "stupid moron"),
         ("lo\u200bser $cum dumba$$", "loser scum dumbass"),
         ("trash$$$ room 455,  déjà_vu", "trash room 455 déjà vu"),
