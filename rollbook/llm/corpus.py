@@ -23,8 +23,8 @@ _WHILE_STORING = {
 
 
 def text_of(column: str) -> Column:
-    """The text of a column, with null as empty."""
-    return F.coalesce(F.col(column), F.lit(""))
+    """The text of a column, with null as empty and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def document_key(id_column: str, text_column: str) -> Column:
@@ -32,7 +32,7 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(
         F.isnull(id_column).alias("unnamed"),
         F.col(id_column).alias("id"),
-        F.xxhash64(text_of(text_column)).alias("version"),
+        F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("version"),
     )
 
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -60,6 +61,20 @@ def test_nulls_and_repeated_rows_are_taken_in_every_table(spark, tmp_path, job):
     assert len(rows_of(job(spark, folder))) == JOBS[job]
 
 
+@pytest.mark.parametrize("job", jobs_in(jobs).values(), ids=lambda job: job.__name__)
+def test_bytes_that_are_not_utf8_stop_no_job(spark, tmp_path, job):
+    folder = write_corpus(
+        tmp_path, documents=[(1,)], labels=[(1, 1, 1)], benchmark=[(1, "item")], pages=[(1,)]
+    )
+    # The text is corrupted on purpose, and its password is made up.
+    corrupted = pa.array([b"caf\xe9 \xff\xfe password=abcdefgh \xf0\x9f"]).view(pa.string())
+    for name, column in (("documents", "text"), ("pages", "html")):
+        path = tmp_path / f"{name}.parquet"
+        table = pq.read_table(path).drop_columns(column)
+        pq.write_table(table.append_column(column, corrupted), path)
+    assert len(job(spark, folder).collect()) == 1
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     footer = "Sign up for our weekly letter and never miss a story"
     texts = {
