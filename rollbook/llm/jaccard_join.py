@@ -5,8 +5,9 @@ This follows Christiani, Pagh and Sivertsen, "Scalable and robust set similarity
 1. Documents with equal sets are merged into one node, which is sketched by min-hash tokens.
 2. Each run splits the nodes recursively on sampled tokens, and compares the sketches within small
    buckets. Runs are repeated until the target recall is reached.
-3. The likely pairs are kept only as the groups that they connect. Each group is compared exactly,
-   in tiles, so that a pair is counted once however many runs found it, and is never written out.
+3. Likely partners in a bucket are tied to the first of them, and the ties connect groups. A group
+   is compared exactly in tiles, so that a pair is counted once however many runs found it, and is
+   never written out. In a large group, a node enters only the tiles that hold its likely partners.
 """
 
 from functools import partial
@@ -19,7 +20,7 @@ from rollbook.llm.chosen_path import Similarity
 from rollbook.llm.corpus import document_key, store, store_alone, text_of, without_documents
 from rollbook.llm.tasks import in_tasks
 from rollbook.operators.graphs import components
-from rollbook.operators.joins import lookup, mark_present, thinned, union_all
+from rollbook.operators.joins import fan_out, lookup, mark_present, thinned, union_all
 
 # Runs are planned for a recursion of so many rounds; if it goes deeper, more runs follow.
 _PLANNED_ROUNDS = 2
@@ -27,8 +28,8 @@ _PLANNED_ROUNDS = 2
 _SAMPLED_MEMBERS = 9
 # A block of the exact comparison holds fewer nodes if they have more shingles than this on average.
 _USUAL_SHINGLES = 1024
-# Up to so many blocks, comparing all of a group costs less than looking for its core.
-_BLOCKS_WITHOUT_CORE = 8
+# Up to so many blocks, comparing all of them costs less than finding out which ones to skip.
+_FEW_BLOCKS = 8
 
 
 def similarity_classes(
@@ -60,14 +61,17 @@ def similarity_classes(
     merged = sets.agg(F.min("document").alias("document"), F.count("*").alias("copies"))
     nodes = store(merged.withColumn("node", F.monotonically_increasing_id()))
 
-    def likely_groups() -> DataFrame:
-        ties = _likely_ties(nodes.select("node", "tokens"), similarity, recall, bucket_nodes)
+    def likely_ties() -> DataFrame:
+        return _likely_ties(nodes.select("node", "tokens"), similarity, recall, bucket_nodes)
+
+    def likely_groups(ties: DataFrame) -> DataFrame:
         return components(ties).toDF("node", "group").join(nodes.drop("tokens"), "node")
 
     def linked_nodes() -> DataFrame:
-        grouped = store_alone(likely_groups)
+        ties = store_alone(likely_ties)
+        grouped = store_alone(partial(likely_groups, ties))
         wanted = thinned(texts, grouped.select("document")).dropDuplicates(["document"])
-        links = _exact_links(store(grouped.join(wanted, "document")), similarity, block_nodes)
+        links = _exact_links(store(grouped.join(wanted, "document")), ties, similarity, block_nodes)
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         label = F.coalesce("class", "node").alias("class")
         joined = nodes.join(links, "node", "left").where("links > 0 or copies > 1")
@@ -150,14 +154,16 @@ def _shared_paths(frontier: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(entries, buckets, "path", "inner").join(frontier.drop("paths"), "node")
 
 
-def _exact_links(members: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _exact_links(
+    members: DataFrame, ties: DataFrame, similarity: Similarity, block_nodes: int
+) -> DataFrame:
     """Each linked ``node`` with its ``class`` and its ``links`` to the documents of other nodes.
 
     The core of a large group is known to be fully linked and is only counted. That keeps a mass of
     near copies from costing the square of its size.
     """
     sizes = store(_block_counts(members, F.lit(False), block_nodes))
-    large = sizes.where(F.col("rim_blocks") > _BLOCKS_WITHOUT_CORE)
+    large = sizes.where(F.col("rim_blocks") > _FEW_BLOCKS)
     marked, counted = members.withColumn("core", F.lit(False)), []
     if not large.isEmpty():
         cores = store(_core_nodes(lookup(members, large, "group", "inner"), similarity))
@@ -166,7 +172,7 @@ def _exact_links(members: DataFrame, similarity: Similarity, block_nodes: int) -
         counted = [_links_within_cores(marked.where("core"))]
     link_type = "array<struct<node: bigint, neighbor: bigint, links: bigint>>"
     compared = F.inline(in_tasks(similarity.exact_links, link_type, "members"))
-    links = store(union_all([_tiles(marked, sizes).select(compared, "whole"), *counted]))
+    links = store(union_all([_tiles(marked, sizes, ties).select(compared, "whole"), *counted]))
 
     across_tiles = components(links.where("not whole").select("node", "neighbor"))
     return (
@@ -195,8 +201,8 @@ def _links_within_cores(cores: DataFrame) -> DataFrame:
     return summed.select("node", "neighbor", links, F.lit(False).alias("whole"))
 
 
-def _tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The ``members`` of every pair of blocks in a group, but for pairs of two core blocks.
+def _tiles(members: DataFrame, sizes: DataFrame, ties: DataFrame) -> DataFrame:
+    """The ``members`` to compare for each pair of blocks in a group, but for two core blocks.
 
     Blocks are numbered from the rim to the core. ``whole`` marks the only tile of its group.
     """
@@ -205,15 +211,39 @@ def _tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
     own = F.when(core, rim_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rim_blocks))
     partners = F.when(core, rim_blocks).otherwise(rim_blocks + core_blocks)
     whole = (rim_blocks + core_blocks == 1).alias("whole")
+
+    def placed(groups: DataFrame) -> DataFrame:
+        return lookup(members, groups, "group", "inner").withColumn("block", own)
+
+    compact = placed(sizes.where(rim_blocks.between(1, _FEW_BLOCKS)))
+    visits = compact.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    if not (sprawling := sizes.where(rim_blocks > _FEW_BLOCKS)).isEmpty():
+        nearby = store(_partner_blocks(placed(sprawling).select("node", "block", "core"), ties))
+        visits = visits.unionByName(placed(sprawling).join(nearby, "node"))
     return (
-        lookup(members, sizes.where(rim_blocks > 0), "group", "inner")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("side", F.signum(own - F.col("other")).cast("int"))
-        .groupBy("group", whole, F.least(own, "other"), F.greatest(own, "other"))
+        visits.withColumn("side", F.signum(F.col("block") - F.col("other")).cast("int"))
+        .groupBy("group", whole, F.least("block", "other"), F.greatest("block", "other"))
         .agg(_members("node", "side", "copies", "text"))
     )
 
 
+def _partner_blocks(placed: DataFrame, ties: DataFrame) -> DataFrame:
+    """For each ``node``, every ``other`` block that holds a node tied to the same neighbor.
+
+    Along a chain of revisions a node has few of them, however long the chain is. A node of the core
+    gets only blocks of the rim.
+    """
+    ends = ties.select(F.explode(F.array("node", "neighbor")).alias("node"), "neighbor")
+    tied = store(ends.distinct().join(placed, "node"))
+
+    def visits(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+        blocks = hosts.select("neighbor", F.col("block").alias("other")).distinct()
+        return fan_out(guests.select("neighbor", "node"), blocks, "neighbor").drop("neighbor")
+
+    rim = tied.where("not core")
+    return visits(rim, tied).union(visits(tied.where("core"), rim)).distinct()
+
+
 def _block_counts(members: DataFrame, in_core: Column, block_nodes: int) -> DataFrame:
     """How many ``rim_blocks`` and ``core_blocks`` each group fills."""
     weight = F.greatest(F.col("shingles") / _USUAL_SHINGLES, F.lit(1))

@@ -5,7 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rollbook.llm import jaccard_join
 from rollbook.llm.chosen_path import Similarity
+from rollbook.llm.corpus import store
 from rollbook.llm.jaccard_join import keep_one_per_class, similarity_classes
 from rollbook.llm.jobs import near_duplicate_classes, read_table
 from tests.llm.support import documents, prose, with_clashing_columns, words
@@ -50,6 +52,24 @@ def test_classes_and_links_equal_comparing_all_pairs(spark, sizes):
     assert found(classes) == joined_plainly(dict(enumerate(texts)))
 
 
+def test_a_chain_that_leaves_a_crowd_loses_no_link_and_meets_few_blocks(spark, monkeypatch):
+    draw, long = random.Random(1), words(1, 1400)
+    chain = [long[start : start + 200] for start in range(0, 1200, 12)]
+    crowd = [variant(draw, chain[0], 1) for _ in range(200)]
+    texts = [" ".join(text) for text in chain + crowd]
+    partner_blocks, visits = jaccard_join._partner_blocks, []
+
+    def record(*tables):
+        visits.append(rows_of(stored := store(partner_blocks(*tables))))
+        return stored
+
+    monkeypatch.setattr(jaccard_join, "_partner_blocks", record)
+    classes = similarity_classes(documents(spark, texts), block_nodes=1)
+    assert found(classes) == joined_plainly(dict(enumerate(texts)))
+    every_block = len(chain) * len(texts) + len(crowd) * len(chain)
+    assert len(visits[0]) < every_block / 4
+
+
 def test_the_sample_corpus_equals_comparing_all_pairs(spark, small_dir):
     texts = dict(rows_of(read_table(spark, small_dir, "documents").select("doc_id", "text")))
     assert sorted(rows_of(near_duplicate_classes(spark, small_dir))) == joined_plainly(texts)
