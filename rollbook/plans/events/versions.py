@@ -4,6 +4,7 @@ See :mod:`rollbook.registry.versions` for the tables that these jobs publish.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from rollbook.registry.versions import (
     unmerged_files,
     write_timeline,
 )
+from rollbook.session import run_together
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
 from rollbook.sources.scratch import materialize
@@ -59,7 +61,7 @@ def enable_event_versioning(
     inserts = effective_writes(feed.where(F.col("change_kind") == "insert"))
     opened = {"changed_at": instant(now), "closed_at": F.lit(None).cast("timestamp_ntz")}
     existing = first_per_key(inserts, ["event_id"], WRITE_ORDER).withColumns(opened)
-    written = write_timeline(outputs, existing)
+    written = write_timeline(outputs, existing.withColumn("is_delete", F.lit(False)))
     outputs.publish()
     return _with_period_as_text(written).select("event_id", "payload", "valid_from", "valid_to")
 
@@ -75,13 +77,17 @@ def version_app_events(
     outputs = Outputs(spark, output_dir)
     feed = restart_versions(Inputs(spark, input_dir), outputs)
     judged = materialize(feed.read().distinct().withColumn("reason", write_fault()))
-    outputs.write(quarantine_of(APP_EVENT_WRITES.name), judged.where(F.isnotnull("reason")))
+    rejected = judged.where(F.isnotnull("reason"))
     writes = as_writes(judged.where(F.isnull("reason")))
     if HISTORY in outputs:
         restores = read_timeline(outputs).where(F.col("write_id") < REPAIR_IDS.stop)
         writes = writes.unionByName(restores.drop("closed_at"))
-    written = write_timeline(outputs, build_timeline(writes, "event_id"))
-    feed.mark_taken(outputs)
+    written, *_ = run_together(
+        spark,
+        lambda: write_timeline(outputs, build_timeline(writes, "event_id")),
+        partial(outputs.write, quarantine_of(APP_EVENT_WRITES.name), rejected),
+        partial(feed.mark_taken, outputs),
+    )
     outputs.publish()
     is_current = F.isnull("closed_at").alias("is_current")
     return _with_period_as_text(written.where(~F.col("is_delete"))).select(

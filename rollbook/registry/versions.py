@@ -8,6 +8,8 @@ Once writes are merged into them, the current versions are partitioned by a hash
 the closed ones by the day on which they ended. Closing a version then only appends to the history.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +18,7 @@ from rollbook.operators.history import merge_writes, with_period
 from rollbook.operators.joins import union_all, without_keys
 from rollbook.registry.events import effective_writes
 from rollbook.registry.tables import APP_EVENT_WRITES, APP_EVENTS
-from rollbook.session import run_concurrently
+from rollbook.session import run_concurrently, run_together
 from rollbook.sources.backlog import Backlog
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, Release, no_rows, partitions_of
@@ -36,8 +38,18 @@ _MOST_BUCKETS = 4096
 
 
 def write_timeline(outputs: Outputs, timeline: DataFrame) -> DataFrame:
-    """Replace the three version tables by a timeline. Returns it as stored."""
-    return outputs.write_split(with_period(timeline), _version_table(), VERSION_TABLES)
+    """Replace the three version tables by a timeline. Returns it as stored.
+
+    The payloads go straight to their tables; the deletes take a second pass that reads none.
+    """
+    routed = with_period(timeline).withColumn("table", _version_table())
+    versions = routed.where("not is_delete").select(*APP_EVENTS.columns, "table")
+    run_together(
+        outputs.spark,
+        partial(outputs.write_alike, versions, [CURRENT, HISTORY]),
+        partial(outputs.write, DELETES, routed.where("is_delete").select(*VERSION_KEY)),
+    )
+    return with_period(read_timeline(outputs))
 
 
 def read_timeline(release: Release) -> DataFrame:

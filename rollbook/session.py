@@ -33,3 +33,8 @@ def run_concurrently(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, inherit(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """:func:`run_concurrently` for independent steps that take no argument."""
+    return run_concurrently(spark, lambda step: step(), steps)

@@ -132,6 +132,15 @@ class Outputs(Release):
             merged = self._write_parts(name, gathered, partition_by, arranged=False)
             self._record(name, rows.schema, [part for part in parts if part not in small] + merged)
 
+    def write_alike(self, rows: DataFrame, names: Collection[str]) -> None:
+        """Replace tables of equal columns in one pass. The column ``table`` names each row's."""
+        write = self._new_write()
+        rows.write.parquet(str(self.folder / write), partitionBy="table")
+        filled, schema = (self.folder / write).names(), rows.drop("table").schema
+        for name in names:
+            own = [f"{write}/{child}" for child in filled if child == f"table={name}"]
+            self._record(name, schema, own)
+
     def write_split(
         self,
         rows: DataFrame,
@@ -166,10 +175,13 @@ class Outputs(Release):
         location.create_text(json.dumps(release))
         self.unpublished.clear()
 
+    def _new_write(self) -> str:
+        return f"write={self.number + 1}-{uuid.uuid4().hex}"
+
     def _write_parts(
         self, name: str, rows: DataFrame, partition_by: str | None, arranged: bool
     ) -> list[str]:
-        part = f"write={self.number + 1}-{uuid.uuid4().hex}/table={name}"
+        part = f"{self._new_write()}/table={name}"
         if partition_by is None:
             rows.write.parquet(str(self.folder / part))
             return [part]

@@ -67,6 +67,15 @@ def test_a_split_gives_each_table_its_columns_even_without_rows(spark, outputs):
     assert [ids(outputs, name) for name in columns] == [[0, 1], [2], []]
 
 
+def test_tables_of_equal_columns_share_one_write(spark, outputs):
+    rows = spark.range(3).withColumn("table", F.when(F.col("id") < 2, "low").otherwise("high"))
+    outputs.write_alike(rows, ["low", "high", "a"])
+    assert [ids(outputs, name) for name in ("low", "high", "a")] == [[0, 1], [2], []]
+    [low], [high] = outputs.paths("low"), outputs.paths("high")
+    assert Path(low).parent == Path(high).parent
+    assert spark.read.parquet(low).columns == ["id"]
+
+
 def test_tables_are_plain_parquet_folders(spark, outputs):
     assert sorted(rows_of(spark.read.parquet(*outputs.paths("a")))) == [(0,), (1,)]
 
