@@ -16,7 +16,13 @@ from rollbook.registry.derived import (
     STUDENTS_BY_NAME,
     RegistryOutputs,
 )
-from rollbook.registry.enrollments import KEY, apply_net_changes, counted_changes, unusable_changes
+from rollbook.registry.enrollments import (
+    KEY,
+    apply_net_changes,
+    counted_changes,
+    effective_changes,
+    unusable_changes,
+)
 from rollbook.registry.students import name_swap
 from rollbook.registry.tables import (
     COURSES,
@@ -81,7 +87,8 @@ def _merge_feed(stored: Inputs, outputs: RegistryOutputs, feed: DataFrame) -> No
         outputs.write(ENROLLMENTS.name, without_keys(enrollments, deleted).unionByName(inserted))
         outputs.follow_enrollments(stored, net)
 
-    apply_net_changes(outputs, MERGED_CHANGES, enrollments, counted_changes(feed), rewrite)
+    net = effective_changes(outputs, MERGED_CHANGES, enrollments, counted_changes(feed))
+    apply_net_changes(outputs, MERGED_CHANGES, net, rewrite)
     outputs.write(quarantine_of(ENROLLMENT_CHANGES.name), unusable_changes(feed))
 
 

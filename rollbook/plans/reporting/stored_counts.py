@@ -23,8 +23,15 @@ from rollbook.registry.counts import (
     stacked_counts,
     write_counts,
 )
-from rollbook.registry.enrollments import KEY, apply_net_changes, counted_changes, well_formed
+from rollbook.registry.enrollments import (
+    KEY,
+    apply_net_changes,
+    counted_changes,
+    effective_changes,
+    well_formed,
+)
 from rollbook.registry.tables import ENROLLMENT_CHANGES, ENROLLMENTS
+from rollbook.session import run_together
 from rollbook.sources.backlog import Backlog
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs
@@ -85,21 +92,35 @@ def refresh_stored_counts(
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     refreshed = f"{inputs.fingerprint(ENROLLMENTS)} with {APPLIED_CHANGES}"
-    if not all(holds_count(outputs, count, refreshed) for count in HEADLINE_COUNTS):
-        ensure_counts(inputs, outputs, HEADLINE_COUNTS)
+    starts_over = not all(holds_count(outputs, count, refreshed) for count in HEADLINE_COUNTS)
+    if starts_over:
         outputs.withdraw(APPLIED_CHANGES)
         outputs.withdraw(APPLIED_FILES)
+    backlog = Backlog(inputs, ENROLLMENT_CHANGES, outputs, APPLIED_FILES)
+
+    def store_opening_counts() -> None:
+        if starts_over:
+            ensure_counts(inputs, outputs, HEADLINE_COUNTS)
         if outputs.unpublished:
             outputs.publish()
 
-    if backlog := Backlog(inputs, ENROLLMENT_CHANGES, outputs, APPLIED_FILES):
-        enrollments = well_formed(inputs.read(ENROLLMENTS))
-        changes = counted_changes(backlog.read())
-        adjust = partial(adjust_counts, outputs, HEADLINE_COUNTS)
-        apply_net_changes(outputs, APPLIED_CHANGES, enrollments, changes, adjust)
-        note_source(outputs, HEADLINE_COUNTS, refreshed)
-        backlog.mark_taken(outputs)
-        outputs.publish()
+    def find_net_changes() -> DataFrame:
+        before, changes = well_formed(inputs.read(ENROLLMENTS)), counted_changes(backlog.read())
+        return effective_changes(outputs, APPLIED_CHANGES, before, changes)
+
+    if not backlog:
+        store_opening_counts()
+        return stacked_counts(outputs)
+
+    _, net = run_together(spark, store_opening_counts, find_net_changes)
+    adjust = partial(adjust_counts, outputs, HEADLINE_COUNTS)
+    run_together(
+        spark,
+        partial(apply_net_changes, outputs, APPLIED_CHANGES, net, adjust),
+        partial(backlog.mark_taken, outputs),
+    )
+    note_source(outputs, HEADLINE_COUNTS, refreshed)
+    outputs.publish()
     return stacked_counts(outputs)
 
 

@@ -1,6 +1,7 @@
 """Which enrollments and enrollment changes count, and why the others don't."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from rollbook.functions.terms import is_term, stored_term
 from rollbook.operators.constraints import first_broken, row_rules, with_parents_marked
 from rollbook.operators.merging import net_changes
 from rollbook.registry.tables import ENROLLMENTS
-from rollbook.session import run_concurrently
-from rollbook.sources.outputs import Outputs, partitions_of
+from rollbook.session import run_together
+from rollbook.sources.outputs import Outputs, Release, partitions_of
 
 KEY = ENROLLMENTS.key
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -62,29 +63,29 @@ def unusable_changes(feed: DataFrame) -> DataFrame:
     return feed.where(~is_counted_change()).distinct().withColumn("reason", reason)
 
 
-def apply_net_changes(
-    outputs: Outputs,
-    ledger: str,
-    enrollments: DataFrame,
-    changes: DataFrame,
-    apply: Callable[[DataFrame], None],
-) -> None:
-    """Pass ``apply`` the counted ``changes`` that take effect, if any, with their ``delta``.
+def effective_changes(
+    release: Release, ledger: str, enrollments: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """The counted ``changes`` that take effect, stored with their ``delta``.
 
     Whether a change adds or removes a row depends on the key's earlier changes. The table
     ``ledger`` keeps those by term, and only the terms of ``changes`` are read of it and of the
     ``enrollments``.
     """
+    in_terms = F.col("term").isin(partitions_of(changes, "term"))
+    applied = release.read(ledger) if ledger in release else changes.limit(0)
+    return net_changes(enrollments.where(in_terms), applied.where(in_terms), changes, CHANGE_ORDER)
 
-    def enter(net: DataFrame) -> None:
-        outputs.append(ledger, net.drop("delta"), partition_by="term")
 
-    outputs.create(ledger, changes.schema, if_absent=True)
-    in_terms = F.col("term").isin(partitions_of(changes, "term"))
-    before = enrollments.where(in_terms), outputs.read(ledger).where(in_terms)
-    effective = net_changes(*before, changes, CHANGE_ORDER)
-    if not effective.isEmpty():
-        run_concurrently(outputs.spark, lambda step: step(effective), (enter, apply))
+def apply_net_changes(
+    outputs: Outputs, ledger: str, net: DataFrame, apply: Callable[[DataFrame], None]
+) -> None:
+    """Pass ``apply`` the :func:`effective_changes`, if any, and enter them in the ``ledger``."""
+    entries = net.drop("delta")
+    outputs.create(ledger, entries.schema, if_absent=True)
+    if not net.isEmpty():
+        enter = partial(outputs.append, ledger, entries, partition_by="term")
+        run_together(outputs.spark, enter, partial(apply, net))
 
 
 def with_fault(rows: DataFrame, parents: Mapping[str, DataFrame], column: str) -> DataFrame:

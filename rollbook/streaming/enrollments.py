@@ -10,6 +10,7 @@ from rollbook.registry.counts import PER_COURSE, PER_STUDENT_TERM
 from rollbook.registry.enrollments import (
     apply_net_changes,
     counted_changes,
+    effective_changes,
     valid_enrollments,
     with_fault,
 )
@@ -138,7 +139,9 @@ def _follow_net_changes(
     """Pass each batch's net changes to ``adjust``, and keep them in ``<name>_changes``."""
 
     def apply_batch(batch: DataFrame) -> None:
-        apply_net_changes(outputs, f"{name}_changes", outputs.read(OPENING), batch, adjust)
+        ledger = f"{name}_changes"
+        net = effective_changes(outputs, ledger, outputs.read(OPENING), batch)
+        apply_net_changes(outputs, ledger, net, adjust)
 
     changes = counted_changes(inputs.stream(ENROLLMENT_CHANGES, pace.batch_bytes))
     run_stream(name, changes, outputs, apply_batch, pace)
