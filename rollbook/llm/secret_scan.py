@@ -74,8 +74,9 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each span found, without a shuffle.
 
-    A span is a match of one of ``PATTERNS``, or a candidate that a secret format explains better
-    than anything else by ``min_log_odds``; that one has its format as kind, and ``log_odds``.
+    A span is a whole match of one of ``PATTERNS``, so an assignment begins at its keyword. Or it is
+    a candidate that a secret format explains better than anything else by ``min_log_odds``; that
+    one has its format as kind, and ``log_odds``.
     Spans of different kinds may overlap. They are sorted by start, then patterns first in their
     order, and count code points from 0 with the end excluded. Null and empty texts have none.
     Every row is scanned by itself, repeated or not.
@@ -86,7 +87,7 @@ def find_secrets(
         for kind, (pattern, shortest) in PATTERNS.items():
             for row, match in _matches(texts, pattern):
                 if len(match[match.lastindex]) >= shortest:
-                    spans[row].append((kind, *match.span(match.lastindex), None))
+                    spans[row].append((kind, *match.span(), None))
         for row, match in _matches(texts, _CANDIDATE):
             log_odds, name = formats.best_match(match[0])
             if log_odds >= min_log_odds:

@@ -27,11 +27,11 @@ def matched_plainly(text: str) -> list[str]:
     assign = "(password|passwd|secret|token|api_?key)"
     assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
-        "assign": ([m.span(2) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII)], 6),
-        "access": ([m.span() for m in re.finditer("AKIA[A-Z0-9]+", text)], 20),
-        "hex": ([m.span() for m in re.finditer("[0-9a-f]+", text)], 24),
+        "assign": [m for m in re.finditer(assign, text, re.I | re.ASCII) if len(m[2]) >= 6],
+        "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
+        "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
-    spans = [(k, a, b) for k, (found, least) in kinds.items() for a, b in found if b - a >= least]
+    spans = [(kind, *match.span()) for kind, found in kinds.items() for match in found]
     return [f"{kind}:{a}:{b}" for kind, a, b in sorted(spans, key=lambda span: span[1])]
 
 
@@ -94,3 +94,13 @@ def test_the_report_keeps_every_match_of_the_fixed_patterns(spark, tmp_path):
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [span for span in spans.split(",") if span.split(":")[0] in PATTERNS] == base
     assert all(any(row[column] for row in report) for column in (1, 2, 3))
+
+
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    docs = documents(spark, ["😀 Token = 'abcdef'", "password=abcde", f"secret:{'a1' * 12}"])
+    found = find_secrets(docs, Formats({}, {})).collect()
+    assert [[span[:3] for span in row.secrets] for row in found] == [
+        [("assign", 2, 17)],
+        [],
+        [("assign", 0, 31), ("hex", 7, 31)],
+    ]
