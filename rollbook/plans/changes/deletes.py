@@ -25,8 +25,10 @@ from rollbook.registry.tables import (
     STUDENTS,
 )
 from rollbook.sources.inputs import Inputs
+from rollbook.sources.sizing import sized_by
 
 
+@sized_by(ENROLLMENTS, ENROLLMENT_CHANGES)
 def delete_enrollments_by_key(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def delete_enrollments_by_key(
     return outputs.read(ENROLLMENTS.name)
 
 
+@sized_by(ENROLLMENTS, STUDENTS, STUDENT_LANGUAGES)
 def delete_students_cascade(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -65,6 +68,7 @@ def delete_students_cascade(
     return left.groupBy("table_name", "student_id").agg(F.count("*").alias("rows_left"))
 
 
+@sized_by(ENROLLMENTS)
 def delete_courses_cascade(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -56,6 +56,12 @@ class Inputs:
             for s in specs
         )
 
+    def size(self, *specs: TableSpec) -> int:
+        """The bytes of the tables' files. No rows are read for it."""
+        paths = [self.export(spec) for spec in specs if spec.name not in self.release]
+        paths += [SharedPath(self.spark, p) for s in specs for p in self.release.paths(s.name)]
+        return sum(path.size() for path in paths if path.exists())
+
     def export(self, spec: TableSpec) -> SharedPath:
         """Where the table lies if no job has published it."""
         return self.release.folder / f"{spec.name}.parquet"
