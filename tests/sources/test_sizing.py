@@ -19,6 +19,7 @@ SIZED_JOBS = [
     "delete_courses_cascade",
     "delete_students_cascade",
     "delete_enrollments_by_key",
+    "course_retakes",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
