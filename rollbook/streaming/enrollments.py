@@ -17,6 +17,7 @@ from rollbook.registry.enrollments import (
 from rollbook.registry.tables import COURSES, ENROLLMENT_CHANGES, ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, partitions_of
+from rollbook.sources.sizing import sized_session
 from rollbook.streaming.copies import unseen_records
 from rollbook.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -129,7 +130,8 @@ def stream_enrollment_validation(
 def _opening_enrollments(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """The valid enrollments when the folder's first stream started, stored by term."""
     if OPENING not in outputs:
-        outputs.write(OPENING, valid_enrollments(inputs.read(ENROLLMENTS)), partition_by="term")
+        sized = Inputs(sized_session(inputs, ENROLLMENTS), str(inputs.release.folder))
+        outputs.write(OPENING, valid_enrollments(sized.read(ENROLLMENTS)), partition_by="term")
     return outputs.read(OPENING)
 
 

@@ -20,6 +20,12 @@ SIZED_JOBS = [
     "delete_students_cascade",
     "delete_enrollments_by_key",
     "course_retakes",
+    "load_per_student",
+    "enrollments_per_course",
+    "occupancy_per_term",
+    "refresh_stored_counts",
+    "repair_stored_counts",
+    "write_course_term_copy",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
