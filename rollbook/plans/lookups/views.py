@@ -9,6 +9,7 @@ from rollbook.operators.joins import lookup
 from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import CONTACTS, ENROLLMENTS, PROGRAMS, STUDENT_LANGUAGES, STUDENTS
 from rollbook.sources.inputs import Inputs
+from rollbook.sources.sizing import sized_by
 
 
 def active_student_summary(
@@ -28,6 +29,7 @@ def students_with_program(spark: SparkSession, input_dir: str) -> DataFrame:
     return lookup(students, inputs.read(PROGRAMS), "program_id")
 
 
+@sized_by(ENROLLMENTS, STUDENTS, STUDENT_LANGUAGES, CONTACTS)
 def student_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put each student's program, phone, languages and enrollments together in one record.
 

@@ -7,8 +7,10 @@ from rollbook.registry.counts import PER_STUDENT_TERM
 from rollbook.registry.enrollments import valid_enrollments, well_formed
 from rollbook.registry.tables import ENROLLMENTS, PROGRAMS, STUDENTS
 from rollbook.sources.inputs import Inputs
+from rollbook.sources.sizing import sized_by
 
 
+@sized_by(ENROLLMENTS, STUDENTS)
 def program_occupancy_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each program's enrollments and students per term, next to its previous term's."""
     inputs = Inputs(spark, input_dir)
@@ -24,6 +26,7 @@ def program_occupancy_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@sized_by(ENROLLMENTS)
 def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count, per entry term, the students enrolled in each later term and those last seen in it."""
     enrollments = well_formed(Inputs(spark, input_dir).read(ENROLLMENTS))

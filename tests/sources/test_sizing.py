@@ -26,6 +26,9 @@ SIZED_JOBS = [
     "refresh_stored_counts",
     "repair_stored_counts",
     "write_course_term_copy",
+    "program_occupancy_trend",
+    "cohort_retention",
+    "student_profiles",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
