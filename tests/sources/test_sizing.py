@@ -29,6 +29,9 @@ SIZED_JOBS = [
     "program_occupancy_trend",
     "cohort_retention",
     "student_profiles",
+    "report_load_ranking",
+    "run_reporting_suite",
+    "report_latest_enrollment",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
