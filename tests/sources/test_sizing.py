@@ -32,6 +32,8 @@ SIZED_JOBS = [
     "report_load_ranking",
     "run_reporting_suite",
     "report_latest_enrollment",
+    "row_policy_load_ranking",
+    "row_policy_rosters",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
