@@ -11,6 +11,7 @@ from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.scratch import materialize
+from rollbook.sources.sizing import sized_by
 
 
 def predict_inactive_students(
@@ -89,6 +90,7 @@ def _histories(valid: DataFrame, target: int) -> DataFrame:
     return courses.where(F.col("age") > 0)
 
 
+@sized_by(ENROLLMENTS, growth=3)
 def suggest_next_courses(
     spark: SparkSession, input_dir: str, *, term: str = "25S2", count: int = 5
 ) -> DataFrame:

@@ -34,6 +34,7 @@ SIZED_JOBS = [
     "report_latest_enrollment",
     "row_policy_load_ranking",
     "row_policy_rosters",
+    "suggest_next_courses",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
