@@ -35,6 +35,7 @@ SIZED_JOBS = [
     "row_policy_load_ranking",
     "row_policy_rosters",
     "suggest_next_courses",
+    "predict_inactive_students",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
