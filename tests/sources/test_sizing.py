@@ -36,6 +36,7 @@ SIZED_JOBS = [
     "row_policy_rosters",
     "suggest_next_courses",
     "predict_inactive_students",
+    "credit_load_ranking",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
