@@ -11,11 +11,13 @@ from rollbook.registry.tables import PLACEHOLDER_EMAIL, REGISTRY
 from rollbook.session import run_concurrently
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.scratch import materialize
+from rollbook.sources.sizing import sized_by
 from rollbook.spec import TableSpec
 
 MERGED_IDS = "merged_ids"
 
 
+@sized_by(*REGISTRY)
 def merge_duplicate_parents(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

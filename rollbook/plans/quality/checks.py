@@ -24,6 +24,7 @@ from rollbook.registry.tables import (
 )
 from rollbook.session import run_concurrently
 from rollbook.sources.inputs import Inputs
+from rollbook.sources.sizing import sized_by
 from rollbook.spec import ForeignKey
 
 # The column of the registry that each typed form field is bound for.
@@ -77,6 +78,7 @@ def check_row_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@sized_by(ENROLLMENTS, STUDENT_LANGUAGES)
 def check_primary_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find enrollment and language keys that have a null or occur more than once."""
     inputs = Inputs(spark, input_dir)

@@ -37,6 +37,9 @@ SIZED_JOBS = [
     "suggest_next_courses",
     "predict_inactive_students",
     "credit_load_ranking",
+    "merge_duplicate_parents",
+    "check_primary_keys",
+    "merge_enrollment_changes",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
