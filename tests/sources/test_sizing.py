@@ -40,6 +40,7 @@ SIZED_JOBS = [
     "merge_duplicate_parents",
     "check_primary_keys",
     "merge_enrollment_changes",
+    "approx_class_size_quantiles",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
