@@ -41,6 +41,7 @@ SIZED_JOBS = [
     "check_primary_keys",
     "merge_enrollment_changes",
     "approx_class_size_quantiles",
+    "current_year_counts",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
