@@ -42,6 +42,8 @@ SIZED_JOBS = [
     "merge_enrollment_changes",
     "approx_class_size_quantiles",
     "current_year_counts",
+    "report_course_by_all_terms",
+    "report_course_by_term",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
