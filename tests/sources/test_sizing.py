@@ -44,6 +44,8 @@ SIZED_JOBS = [
     "current_year_counts",
     "report_course_by_all_terms",
     "report_course_by_term",
+    "top_courses_per_term",
+    "top_courses",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
