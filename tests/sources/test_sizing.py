@@ -46,6 +46,7 @@ SIZED_JOBS = [
     "report_course_by_term",
     "top_courses_per_term",
     "top_courses",
+    "forecast_course_demand",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
