@@ -47,6 +47,10 @@ SIZED_JOBS = [
     "top_courses_per_term",
     "top_courses",
     "forecast_course_demand",
+    "check_foreign_keys",
+    "load_enrollments",
+    "rebuild_registry",
+    "insert_enrollment_batches",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
