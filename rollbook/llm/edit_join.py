@@ -7,7 +7,8 @@ An *entry* puts a line under a hashed ``key``, either ``indexed`` or only to pro
 the text without what all lines under that key have in common. Lines that are close and share a
 segment are still close once both have lost it, so rests can be indexed like texts.
 
-One match settles a line, so the cheapest chances are tried first, and only open lines go on.
+One match settles a line, so the cheapest chances are tried first, and only open lines go on. An
+entry is marked as ``settled`` before it is cut into finer ones, which inherit the mark.
 """
 
 from pyspark.sql import DataFrame
@@ -47,17 +48,18 @@ def near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     keyed = store(entries.drop("rest"))
     search.meet_earliest(keyed.where("indexed"))
 
-    leaves = []
-    while not (crowded := store(search.workload(keyed).where("crowded"))).isEmpty():
+    leaves, marked = [], search.marked(keyed)
+    while not (crowded := store(_workload(marked).where("crowded"))).isEmpty():
         keys = crowded.select("key")
         rests = store(_trimmed(lookup(thinned(entries, keys), keys, "key", "left_semi")))
         search.meet_earliest(_without_an_end(rests.where("indexed"), max_edits))
-        relieved = store(_worth_indexing(rests, search, patient=not leaves))
+        rests = store(search.still_crowded(rests))
+        relieved = store(_worth_indexing(rests, max_edits, patient=not leaves))
         if relieved.isEmpty():
             break
         leaves.append(lookup(keyed, relieved, "key", "left_anti"))
-        entries = _finer_entries(lookup(rests, relieved, "key", "left_semi"), max_edits)
-        entries = store(search.without_needless_probes(entries))
+        marked = store(_finer_entries(lookup(rests, relieved, "key", "left_semi"), max_edits))
+        entries = marked.drop("settled")
         keyed = entries.drop("rest")
     return search.meet_all(union_all([*leaves, keyed]))
 
@@ -77,22 +79,16 @@ class _Search:
 
     def meet_all(self, entries: DataFrame) -> DataFrame:
         """All settled lines, once the open ones have met every indexed line under their keys."""
-        marked = store(self._marked(entries))
-        index = marked.where("indexed").select("key", F.col("own").alias("other"))
-        return self._settled_by(fan_out(marked.where("not settled"), index, "key"))
-
-    def workload(self, entries: DataFrame) -> DataFrame:
-        """The ``comparisons`` that each ``key`` still needs, and whether that makes it crowded."""
-        comparisons = F.count_if(~F.col("settled")).cast("double") * F.count_if("indexed")
-        crowded = comparisons > CROWDED_COMPARISONS * F.count("*")
-        by_key = self._marked(entries).groupBy("parent", "key")
-        return by_key.agg(comparisons.alias("comparisons"), crowded.alias("crowded"))
-
-    def without_needless_probes(self, entries: DataFrame) -> DataFrame:
-        """A settled line looks for no other, though others may still find it."""
-        return self._marked(entries).where("indexed or not settled").drop("settled")
-
-    def _marked(self, entries: DataFrame) -> DataFrame:
+        index = entries.where("indexed").select("key", F.col("own").alias("other"))
+        return self._settled_by(fan_out(store(self._open(entries)), index, "key"))
+
+    def still_crowded(self, entries: DataFrame) -> DataFrame:
+        """The marked entries of the keys that the lines settled so far have not relieved."""
+        marked = store(self.marked(entries))
+        return lookup(marked, _workload(marked).where("crowded").select("key"), "key", "left_semi")
+
+    def marked(self, entries: DataFrame) -> DataFrame:
+        """Add ``settled``: whether the entry's line is known to be a repeat."""
         return mark_present(entries, self.settled.select("line"), "settled")
 
     def _open(self, entries: DataFrame) -> DataFrame:
@@ -114,20 +110,19 @@ class _Search:
 
 def _first_entries(lines: DataFrame, max_edits: int) -> DataFrame:
     whole = {"key": F.lit(0).cast("bigint"), "indexed": F.lit(True), "rest": F.col("text")}
-    parts = _segmented(lines.withColumns(whole), max_edits, FIRST_STEP)
+    segmented = with_segments(lines.withColumns(whole), "rest", max_edits, FIRST_STEP)
+    parts = segmented.withColumn("part", F.explode_outer("segments"))
     return _entries(parts.where(F.array_contains("shared", F.col("part.key"))))
 
 
 def _finer_entries(rests: DataFrame, max_edits: int) -> DataFrame:
-    return _entries(_segmented(rests, max_edits, _LATER_STEP))
-
+    """The entries of marked rests. A settled line looks for no other, though others may find it."""
+    needed = F.filter("segments", lambda part: ~F.col("settled") | part["indexed"])
+    segmented = with_segments(rests.where("indexed or not settled"), "rest", max_edits, _LATER_STEP)
+    return _entries(segmented.withColumn("part", F.explode_outer(needed)), "settled")
 
-def _segmented(rests: DataFrame, max_edits: int, step: int) -> DataFrame:
-    segmented = with_segments(rests, "rest", max_edits, step)
-    return segmented.withColumn("part", F.explode_outer("segments"))
 
-
-def _entries(parts: DataFrame) -> DataFrame:
+def _entries(parts: DataFrame, *kept: str) -> DataFrame:
     """An entry for each segment of a rest, keyed under the ``parent`` key of that rest."""
     return parts.select(
         "line",
@@ -136,9 +131,18 @@ def _entries(parts: DataFrame) -> DataFrame:
         F.xxhash64("key", "part.key").alias("key"),
         (F.col("indexed") & F.col("part.indexed")).alias("indexed"),
         F.overlay("rest", F.lit(""), "part.start", "part.width").alias("rest"),
+        *kept,
     )
 
 
+def _workload(marked: DataFrame) -> DataFrame:
+    """The ``comparisons`` that each ``key`` still needs, and whether that makes it crowded."""
+    comparisons = F.count_if(~F.col("settled")).cast("double") * F.count_if("indexed")
+    crowded = comparisons > CROWDED_COMPARISONS * F.count("*")
+    by_key = marked.groupBy("parent", "key")
+    return by_key.agg(comparisons.alias("comparisons"), crowded.alias("crowded"))
+
+
 def _trimmed(entries: DataFrame) -> DataFrame:
     """The entries without the beginning and the ending that all rests under their key share."""
     rest = F.col("rest")
@@ -159,10 +163,10 @@ def _without_an_end(entries: DataFrame, max_edits: int) -> DataFrame:
     return entries.withColumn("key", F.explode(F.array(*keys)))
 
 
-def _worth_indexing(rests: DataFrame, search: _Search, patient: bool) -> DataFrame:
-    """The keys that are still crowded, and whose rests would need fewer comparisons if indexed."""
-    finer = search.workload(_finer_entries(rests, search.max_edits))
+def _worth_indexing(rests: DataFrame, max_edits: int, patient: bool) -> DataFrame:
+    """The keys whose marked rests would need fewer comparisons if indexed."""
+    finer = _workload(_finer_entries(rests, max_edits))
     remaining = finer.groupBy("parent").agg(F.sum("comparisons")).toDF("key", "remaining")
     overwhelming = F.lit(patient) & (F.col("comparisons") > _OVERWHELMING_COMPARISONS)
-    weighed = search.workload(rests).where("crowded").join(remaining, "key")
+    weighed = _workload(rests).join(remaining, "key")
     return weighed.where((F.col("remaining") < F.col("comparisons")) | overwhelming).select("key")

@@ -105,3 +105,20 @@ def test_odd_rows_have_their_stated_results(spark):
         (5, f"{long}\nshares"): 1,
         (6, "\n"): 1,
     }
+
+
+def test_finer_entries_are_not_looked_up_among_the_settled_lines(spark, monkeypatch):
+    draw = random.Random(3)
+    lines = [f"You are visitor {draw.randrange(10**7)} on our page" for _ in range(120)]
+    marking, indexing = Mock(wraps=edit_join.mark_present), Mock(wraps=edit_join._finer_entries)
+    monkeypatch.setattr(edit_join, "CROWDED_COMPARISONS", 8)
+    monkeypatch.setattr(edit_join, "mark_present", marking)
+    monkeypatch.setattr(edit_join, "_finer_entries", indexing)
+    texts = frame(spark, "line bigint, text string", enumerate(lines))
+    suspects = with_segments(texts, "text", 2, edit_join.FIRST_STEP).select(
+        "line", F.col("line").alias("place"), "text", F.col("segments.key").alias("shared")
+    )
+    edit_join.near_repeats(suspects, 2)
+    first, *later = [call.args[0] for call in marking.call_args_list]
+    assert indexing.called and all("settled" in c.args[0].columns for c in indexing.call_args_list)
+    assert later[0].count() <= first.count() and all("rest" in rows.columns for rows in later)
