@@ -28,6 +28,7 @@ _BYTE_LIMITS = {
     "spark.sql.files.maxPartitionBytes": 1,
     "spark.sql.files.openCostInBytes": 1 / 8,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1 / 8,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2,
 }
 
