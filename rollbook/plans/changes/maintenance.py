@@ -1,5 +1,7 @@
 """A round of routine writes to a stored registry."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rollbook.registry.derived import (
     SOCIALS,
     STUDENTS_BY_NAME,
     RegistryOutputs,
+    has_clean_enrollments,
 )
 from rollbook.registry.enrollments import (
     KEY,
@@ -32,12 +35,15 @@ from rollbook.registry.tables import (
     STUDENT_LANGUAGES,
     STUDENTS,
 )
+from rollbook.session import run_together
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Release
+from rollbook.sources.sizing import sized_by
 
 MERGED_CHANGES = "merged_enrollment_changes"
 
 
+@sized_by(ENROLLMENTS, STUDENTS, ENROLLMENT_CHANGES)
 def maintain_registry(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -69,14 +75,21 @@ def maintain_registry(
 
 def _store_registry(inputs: Inputs, outputs: RegistryOutputs) -> None:
     specs = (STUDENTS, COURSES, STUDENT_LANGUAGES)
-    outputs.write_all({spec.name: conform(inputs.read(spec), spec) for spec in specs})
+    others = {spec.name: conform(inputs.read(spec), spec) for spec in specs}
     distinct = count_copies(inputs.read(ENROLLMENTS), ENROLLMENTS)
     judged = distinct.withColumn("reason", first_broken(row_rules(ENROLLMENTS)))
-    write_judged(outputs, ENROLLMENTS, judged)
+    run_together(
+        outputs.spark,
+        partial(write_judged, outputs, ENROLLMENTS, judged),
+        partial(outputs.write_all, others),
+    )
+    outputs.note_clean_enrollments()
     counts = {count: count.count(outputs.read(ENROLLMENTS.name)) for count in HEADLINE_COUNTS}
-    write_counts(outputs, counts, outputs.stamp(ENROLLMENTS.name))
-    copies = (ENROLLMENTS_BY_COURSE, STUDENTS_BY_NAME, SOCIALS)
-    outputs.write_all({copy.name: copy.build(outputs.read(copy.base.name)) for copy in copies})
+    run_together(
+        outputs.spark,
+        partial(write_counts, outputs, counts, outputs.stamp(ENROLLMENTS.name)),
+        partial(outputs.rebuild, ENROLLMENTS_BY_COURSE, STUDENTS_BY_NAME, SOCIALS),
+    )
 
 
 def _merge_feed(stored: Inputs, outputs: RegistryOutputs, feed: DataFrame) -> None:
@@ -85,6 +98,8 @@ def _merge_feed(stored: Inputs, outputs: RegistryOutputs, feed: DataFrame) -> No
     def rewrite(net: DataFrame) -> None:
         deleted, inserted = (net.where(F.col("delta") == delta).select(*KEY) for delta in (-1, 1))
         outputs.write(ENROLLMENTS.name, without_keys(enrollments, deleted).unionByName(inserted))
+        if has_clean_enrollments(stored.release):
+            outputs.note_clean_enrollments()
         outputs.follow_enrollments(stored, net)
 
     net = effective_changes(outputs, MERGED_CHANGES, enrollments, counted_changes(feed))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.deletes import delete_rows
 from rollbook.operators.joins import lookup, thinned
 from rollbook.operators.loading import conform, quarantine_of
-from rollbook.registry.derived import RegistryOutputs
+from rollbook.registry.derived import RegistryOutputs, has_clean_enrollments
 from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import (
     ENROLLMENT_CHANGES,
@@ -53,7 +53,11 @@ def delete_with_enrollments(
     after = delete_rows(before, specs, parent.name, condition)
     outputs.write_all({spec.name: conform(after[spec.name], spec) for spec in specs})
     keys = before[parent.name].where(condition).select(parent.id_column)
-    likely = valid_enrollments(thinned(before[ENROLLMENTS.name], keys))
+    likely = thinned(before[ENROLLMENTS.name], keys)
+    if has_clean_enrollments(inputs.release):
+        outputs.note_clean_enrollments()
+    else:
+        likely = valid_enrollments(likely)
     lost = lookup(likely, keys, parent.id_column, "left_semi").withColumn("delta", F.lit(-1))
     outputs.follow_enrollments(inputs, lost)
     return lost

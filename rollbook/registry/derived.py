@@ -20,12 +20,14 @@ from rollbook.registry.counts import (
 from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import COURSES, ENROLLMENTS, STUDENT_SOCIALS, STUDENTS
 from rollbook.sources.inputs import Inputs
-from rollbook.sources.outputs import Outputs, clustered
+from rollbook.sources.outputs import Outputs, Release, clustered
 from rollbook.sources.scratch import materialize
 from rollbook.spec import TableSpec
 
 # The note that lists a folder's reports on the registry.
 REPORTS = "reports"
+# The note that names the state of the enrollments known to hold just valid keys, each once.
+_CLEAN_ENROLLMENTS = "clean_enrollments"
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,12 @@ def _by_name(students: DataFrame) -> DataFrame:
 
 
 def _by_course(enrollments: DataFrame) -> DataFrame:
+    return _in_course_order(valid_enrollments(enrollments))
+
+
+def _in_course_order(valid: DataFrame) -> DataFrame:
     order = ["course_id", "term", "student_id"]
-    return clustered(valid_enrollments(enrollments).select(*order), *order)
+    return clustered(valid.select(*order), *order)
 
 
 def _socials_apart(students: DataFrame) -> Split:
@@ -70,6 +76,11 @@ def write_report(outputs: Outputs, name: str, rows: DataFrame) -> None:
     outputs.notes[REPORTS] = sorted({name, *outputs.notes.get(REPORTS, ())})
 
 
+def has_clean_enrollments(release: Release) -> bool:
+    """Whether the folder's enrollments are known to equal their :func:`valid_enrollments`."""
+    return release.notes.get(_CLEAN_ENROLLMENTS) == release.stamp(ENROLLMENTS.name)
+
+
 class RegistryOutputs(Outputs):
     """The next release of a folder in which a job changes students, courses or enrollments.
 
@@ -96,12 +107,25 @@ class RegistryOutputs(Outputs):
             adjust_counts(self, current, materialize(net))
             note_source(self, current, self.stamp(ENROLLMENTS.name))
 
+    def note_clean_enrollments(self) -> None:
+        """Record that the enrollments just written need no cleaning. Any later write voids that."""
+        self.notes[_CLEAN_ENROLLMENTS] = self.stamp(ENROLLMENTS.name)
+
+    def rebuild(self, *copies: Copy) -> None:
+        """Build copies of this folder's own tables."""
+
+        def built(copy: Copy) -> DataFrame:
+            only_sort = copy is ENROLLMENTS_BY_COURSE and has_clean_enrollments(self)
+            return (_in_course_order if only_sort else copy.build)(self.read(copy.base.name))
+
+        self.write_all({copy.name: built(copy) for copy in copies})
+
     def publish(self, **notes: Any) -> None:
         """Bring the derived tables in line with what was written, and publish all of it."""
         changed = set(self.unpublished)
         unchanged = set(self.table_names) - changed
         outdated = [copy for copy in COPIES if copy.name in unchanged and copy.base.name in changed]
-        self.write_all({copy.name: copy.build(self.read(copy.base.name)) for copy in outdated})
+        self.rebuild(*outdated)
         if ENROLLMENTS.name in changed:
             source = self.stamp(ENROLLMENTS.name)
             stale = [c for c in ALL_COUNTS if c.name in self and not holds_count(self, c, source)]

@@ -23,9 +23,9 @@ from rollbook.plans.loading.enrollments import insert_enrollment_batches, load_e
 from rollbook.plans.loading.rebuild import rebuild_registry
 from rollbook.plans.loading.students import admit_applications, quarantine_students
 from rollbook.plans.reporting.suite import run_reporting_suite
-from rollbook.registry import counts
+from rollbook.registry import cascades, counts, derived
 from rollbook.registry.counts import ALL_COUNTS, ensure_counts, holds_count
-from rollbook.registry.derived import COPIES, write_copies
+from rollbook.registry.derived import COPIES, RegistryOutputs, write_copies
 from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import ENROLLMENTS, REGISTRY, STUDENTS
 from rollbook.session import run_concurrently
@@ -140,3 +140,15 @@ def test_a_stopped_round_of_maintenance_goes_on_and_repeats_no_write(spark, tmp_
     release = Release(spark, output_dir)
     assert rows_of(release.read("student_languages")) == []
     assert_rows(release.read("enrollments_quarantine"), (1, 1, "85S20", 1, "term"))
+
+
+def test_maintenance_cleans_the_enrollments_once_until_another_write(spark, school_dir, output_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (cascades, derived):
+            patch.setattr(module, "valid_enrollments", stop)
+        maintain_registry(spark, school_dir, output_dir)
+    outputs = RegistryOutputs(spark, output_dir)
+    sorted_copy = bag_of(outputs.read("enrollments_by_course"))
+    outputs.append("enrollments", outputs.read("enrollments"))
+    outputs.publish()
+    assert len(sorted_copy) == 9 and bag_of(outputs.read("enrollments_by_course")) == sorted_copy

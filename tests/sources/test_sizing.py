@@ -51,6 +51,7 @@ SIZED_JOBS = [
     "load_enrollments",
     "rebuild_registry",
     "insert_enrollment_batches",
+    "maintain_registry",
 ]
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
