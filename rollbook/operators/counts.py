@@ -14,11 +14,15 @@ from rollbook.operators.joins import sift
 
 @dataclass(frozen=True)
 class StoredCount:
-    """The table ``name``: the number of rows per ``group``, in the column ``total``."""
+    """The table ``name``: the number of rows per ``group``, in the column ``total``.
+
+    ``few_groups`` says that there is only a handful of them, however many rows are counted.
+    """
 
     name: str
     group: tuple[str, ...]
     total: str = "total"
+    few_groups: bool = False
 
     def count(self, rows: DataFrame) -> DataFrame:
         """Count the rows from scratch."""
@@ -31,11 +35,15 @@ class StoredCount:
     def adjust(self, stored: DataFrame, changes: DataFrame, keep_zeros: bool = False) -> DataFrame:
         """The ``stored`` counts after ``changes``, which are rows with a signed ``delta``.
 
-        Groups that no change touches pass through without a shuffle.
+        Groups that no change touches pass through without a shuffle. Setting them apart takes a
+        second scan of both tables, so :attr:`few_groups` are all added up instead.
         """
-        touched, untouched = sift(stored, changes.select(*self.group))
         amounts = changes.select(*self.group, F.col("delta").alias(self.total))
-        totals = untouched.unionByName(self.roll_up(self, touched.unionByName(amounts)))
+        if self.few_groups:
+            totals = self.roll_up(self, stored.unionByName(amounts))
+        else:
+            touched, untouched = sift(stored, changes.select(*self.group))
+            totals = untouched.unionByName(self.roll_up(self, touched.unionByName(amounts)))
         return totals if keep_zeros else totals.where(F.col(self.total) != 0)
 
     def drift(self, stored: DataFrame, actual: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.constraints import ConstraintViolation
-from rollbook.operators.joins import lookup, mark_present, salted_lookup
+from rollbook.operators.joins import FrequentKeys, lookup, mark_present, salted_lookup
 from rollbook.spec import OnDelete, TableSpec
 
 
@@ -29,11 +29,16 @@ def referenced_keys(keys: DataFrame, children: DataFrame) -> DataFrame:
 
 
 def delete_rows(
-    tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], name: str, condition: Column
+    tables: Mapping[str, DataFrame],
+    specs: Sequence[TableSpec],
+    name: str,
+    condition: Column,
+    frequent_keys: Mapping[tuple[str, str], FrequentKeys] | None = None,
 ) -> dict[str, DataFrame]:
     """Delete from the table ``name`` and apply the delete action of every reference to it.
 
-    Cascades go on to any depth; the references among ``specs`` must not form a cycle.
+    Cascades go on to any depth; the references among ``specs`` must not form a cycle. A child is
+    scanned for its hot keys first, unless ``frequent_keys`` has them under its name and column.
 
     Returns:
         All of ``tables`` afterwards.
@@ -49,7 +54,8 @@ def delete_rows(
         for child, fk in references:
             rows, keys = after[child], deleted.select(fk.column)
             if fk.on_delete is OnDelete.CASCADE:
-                after[child] = salted_lookup(rows, keys, [fk.column], "left_anti")
+                frequent = (frequent_keys or {}).get((child, fk.column))
+                after[child] = salted_lookup(rows, keys, [fk.column], "left_anti", frequent)
                 pending.append((child, lookup(rows, keys, fk.column, "left_semi")))
             elif fk.on_delete is OnDelete.SET_NULL:
                 after[child] = clear_references(rows, keys).drop("cleared")

@@ -4,7 +4,7 @@ No table that grows with the data is broadcast by force. Spark broadcasts a side
 its threshold; these functions decide what happens when both sides are too large for that.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -24,6 +24,9 @@ _FILTER_WORDS = 1 << 18
 
 _BROADCAST_ROWS = 500_000
 
+# Given a share, the keys that have about that much of a table's rows, or more.
+FrequentKeys = Callable[[float], DataFrame]
+
 
 class Sifted(NamedTuple):
     """The rows that may have one of some keys, and those that certainly have none."""
@@ -65,17 +68,27 @@ def lookup(
     return joined if how in _FILTERING_JOINS else joined.drop(*matched)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    frequent_keys: FrequentKeys | None = None,
+) -> DataFrame:
     """:func:`lookup` for raw ``rows`` whose exact copies cannot be merged first.
 
     Copies compress to almost nothing, so adaptive execution, which goes by bytes, overlooks them.
     One scan with a sketch finds the keys that would fill two partitions. Their rows are spread by
-    the task that read them, and their row of ``table`` is sent to every partition.
+    the task that read them, and their row of ``table`` is sent to every partition. A caller who has
+    counted the rows already saves that scan by giving their ``frequent_keys``.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
     share = max(2 / partitions, _LOWEST_SALTED_SHARE)
-    hot = frequent_values(rows.select(key_hash.alias("key_hash")), "key_hash", share).collect()
+    if frequent_keys:
+        hot = frequent_keys(share).select(key_hash.alias("key_hash")).collect()
+    else:
+        hot = frequent_values(rows.select(key_hash.alias("key_hash")), "key_hash", share).collect()
     if not hot:
         return lookup(rows, table, keys, how)
     salts = F.when(key_hash.isin([row.key_hash for row in hot]), partitions).otherwise(1)

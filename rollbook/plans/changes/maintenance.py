@@ -11,7 +11,7 @@ from rollbook.operators.loading import conform, count_copies, quarantine_of, wri
 from rollbook.operators.ranking import top_rows
 from rollbook.operators.updates import apply_update
 from rollbook.registry.cascades import delete_with_enrollments, purge_students
-from rollbook.registry.counts import HEADLINE_COUNTS, PER_COURSE, stacked_counts, write_counts
+from rollbook.registry.counts import BASE_COUNTS, PER_COURSE, stacked_counts, write_headline_counts
 from rollbook.registry.derived import (
     ENROLLMENTS_BY_COURSE,
     SOCIALS,
@@ -84,10 +84,10 @@ def _store_registry(inputs: Inputs, outputs: RegistryOutputs) -> None:
         partial(outputs.write_all, others),
     )
     outputs.note_clean_enrollments()
-    counts = {count: count.count(outputs.read(ENROLLMENTS.name)) for count in HEADLINE_COUNTS}
+    counts = {count: count.count(outputs.read(ENROLLMENTS.name)) for count in BASE_COUNTS}
     run_together(
         outputs.spark,
-        partial(write_counts, outputs, counts, outputs.stamp(ENROLLMENTS.name)),
+        partial(write_headline_counts, outputs, counts, outputs.stamp(ENROLLMENTS.name)),
         partial(outputs.rebuild, ENROLLMENTS_BY_COURSE, STUDENTS_BY_NAME, SOCIALS),
     )
 

@@ -1,11 +1,14 @@
 """Deleting students or courses from every table of a folder that refers to them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.deletes import delete_rows
-from rollbook.operators.joins import lookup, thinned
+from rollbook.operators.joins import FrequentKeys, lookup, thinned
 from rollbook.operators.loading import conform, quarantine_of
+from rollbook.registry.counts import HEADLINE_COUNTS, frequent_ids, holds_count
 from rollbook.registry.derived import RegistryOutputs, has_clean_enrollments
 from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import (
@@ -16,6 +19,7 @@ from rollbook.registry.tables import (
     STUDENTS,
 )
 from rollbook.sources.inputs import Inputs
+from rollbook.sources.outputs import Release
 from rollbook.spec import TableSpec
 
 DELETED_ENROLLMENTS = "enrollments_deleted"
@@ -50,7 +54,8 @@ def delete_with_enrollments(
     """
     specs = (parent, ENROLLMENTS, *other_children)
     before = inputs.read_all(*specs)
-    after = delete_rows(before, specs, parent.name, condition)
+    frequent_keys = _counted_keys(inputs.release, parent.id_column)
+    after = delete_rows(before, specs, parent.name, condition, frequent_keys)
     outputs.write_all({spec.name: conform(after[spec.name], spec) for spec in specs})
     keys = before[parent.name].where(condition).select(parent.id_column)
     likely = thinned(before[ENROLLMENTS.name], keys)
@@ -61,3 +66,12 @@ def delete_with_enrollments(
     lost = lookup(likely, keys, parent.id_column, "left_semi").withColumn("delta", F.lit(-1))
     outputs.follow_enrollments(inputs, lost)
     return lost
+
+
+def _counted_keys(release: Release, column: str) -> dict[tuple[str, str], FrequentKeys]:
+    """The enrollments' frequent keys, if the stored counts are current and cover every row."""
+    source = release.stamp(ENROLLMENTS.name)
+    current = all(c.name in release and holds_count(release, c, source) for c in HEADLINE_COUNTS)
+    if current and has_clean_enrollments(release):
+        return {(ENROLLMENTS.name, column): partial(frequent_ids, release, column)}
+    return {}

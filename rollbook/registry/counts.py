@@ -9,6 +9,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.terms import TERMS
 from rollbook.operators.counts import StoredCount
 from rollbook.operators.joins import union_all
 from rollbook.registry.enrollments import KEY, valid_enrollments
@@ -20,9 +21,11 @@ from rollbook.sources.scratch import materialize
 
 PER_COURSE = StoredCount("per_course", ("course_id",))
 PER_STUDENT_TERM = StoredCount("per_student_term", ("student_id", "term"), "total_courses")
-PER_TERM = StoredCount("per_term", ("term",), "total_enrollments")
+PER_TERM = StoredCount("per_term", ("term",), "total_enrollments", few_groups=True)
 PER_CLASS = StoredCount("per_class", ("term", "course_id"))
-HEADLINE_COUNTS = (PER_COURSE, PER_STUDENT_TERM, PER_TERM)
+# The headline counts that cannot be added up from one another.
+BASE_COUNTS = (PER_COURSE, PER_STUDENT_TERM)
+HEADLINE_COUNTS = (*BASE_COUNTS, PER_TERM)
 ALL_COUNTS = (*HEADLINE_COUNTS, PER_CLASS)
 
 # The large counts have a folder per term, so that a change rewrites only the terms it touches.
@@ -69,6 +72,15 @@ def write_counts(outputs: Outputs, counts: Mapping[StoredCount, DataFrame], sour
     note_source(outputs, counts, source)
 
 
+def write_headline_counts(
+    outputs: Outputs, base_counts: Mapping[StoredCount, DataFrame], source: str
+) -> None:
+    """Write the :data:`BASE_COUNTS`, and then ``per_term`` as the sum of the written loads."""
+    write_counts(outputs, base_counts, source)
+    loads = outputs.read(PER_STUDENT_TERM.name)
+    write_counts(outputs, {PER_TERM: PER_TERM.roll_up(PER_STUDENT_TERM, loads)}, source)
+
+
 def ensure_counts(inputs: Inputs, outputs: Outputs, counts: Collection[StoredCount]) -> None:
     """Write those counts of the input's enrollments that the output folder doesn't hold yet."""
     source = inputs.fingerprint(ENROLLMENTS)
@@ -96,6 +108,21 @@ def adjust_counts(outputs: Outputs, counts: Collection[StoredCount], net: DataFr
         run_concurrently(outputs.spark, adjust, counts)
 
 
+def frequent_ids(release: Release, column: str, min_share: float) -> DataFrame:
+    """The course or student ids with ``min_share`` of the enrollments, by the headline counts.
+
+    Small groups are left out, so that Parquet's statistics skip nearly all of the count. An id has
+    at most one group per term, and loses under a quarter of ``min_share`` that way. Cutting at
+    three quarters therefore misses no frequent id.
+    """
+    (count,) = [count for count in BASE_COUNTS if column in count.group]
+    enrollments = sum(row[PER_TERM.total] for row in release.read(PER_TERM.name).collect())
+    min_rows = min_share * enrollments
+    large = release.read(count.name).where(F.col(count.total) >= int(min_rows / 4 / len(TERMS)))
+    totals = large.groupBy(column).agg(F.sum(count.total).alias("total"))
+    return totals.where(F.col("total") >= 0.75 * min_rows).select(column)
+
+
 def stacked_counts(release: Release) -> DataFrame:
     """The three headline counts in one table, told apart by ``count_name``."""
     stacked = union_all(

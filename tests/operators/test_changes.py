@@ -11,8 +11,9 @@ from rollbook.operators.counts import StoredCount
 from rollbook.operators.deletes import delete_rows
 from rollbook.operators.merging import net_changes
 from rollbook.operators.updates import Status, Update, checked_update, guarded_update
+from rollbook.sources.scratch import materialize
 from rollbook.spec import Field, ForeignKey, OnDelete, TableSpec
-from tests.support import bag_of, frame, rows_of
+from tests.support import bag_of, final_plan, frame, rows_of
 
 
 def child(name: str, parent: str, on_delete: OnDelete) -> TableSpec:
@@ -103,3 +104,16 @@ def test_counts_follow_late_repeated_and_needless_changes(spark):
         recount = Counter(shelf for (shelf, _), exists in present.items() if exists)
         assert bag_of(stored) == Counter(recount.items())
     assert net.isEmpty()
+
+
+@pytest.mark.parametrize("keep_zeros", [False, True])
+def test_few_groups_are_adjusted_alike_in_one_scan_of_each_table(spark, keep_zeros):
+    stored = materialize(frame(spark, "shelf int, total bigint", [(1, 2), (2, 1), (None, 3)]))
+    deltas = [(1, -1), (1, -1), (None, 1), (4, 1), (5, 1), (5, -1), (6, None)]
+    changes = materialize(frame(spark, "shelf int, delta int", deltas))
+    few, many = (
+        StoredCount("c", ("shelf",), few_groups=few_groups).adjust(stored, changes, keep_zeros)
+        for few_groups in (True, False)
+    )
+    assert bag_of(few) == bag_of(many)
+    assert final_plan(few).count("FileScan") == 2

@@ -11,7 +11,7 @@ from rollbook.operators.joins import (
     sift,
     without_keys,
 )
-from tests.support import bag_of, final_plan, frame, settings
+from tests.support import bag_of, final_plan, frame, settings, stop
 
 # What a cluster sees when no table is small enough to broadcast, scaled down to test size.
 ALL_TABLES_LARGE = {
@@ -81,6 +81,17 @@ def test_a_salted_lookup_keeps_and_spreads_a_mass_of_copies(spark, how):
         assert largest_task_share(joined) < 0.4
 
 
+def test_keys_known_to_be_frequent_are_spread_without_a_sketch(spark, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.joins.frequent_values", stop)
+    key = F.when(F.col("id") % 5 < 4, 0).when(F.col("id") > 50, F.col("id")).alias("key")
+    rows, table = spark.range(6000, numPartitions=8).select(key), spark.range(1, 3000).toDF("key")
+    frequent = spark.range(1).toDF("key")
+    with settings(spark, ALL_TABLES_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = salted_lookup(rows, table, ["key"], "left_anti", lambda share: frequent)
+        assert bag_of(joined) == bag_of(rows.join(table, "key", "left_anti"))
+        assert largest_task_share(joined) < 0.5
+
+
 def test_fan_out_equals_a_plain_join(spark):
     """Keys 1 and 2 are large on both sides, 3 only on the left, and 7 on neither."""
     left = frame(spark, "key int, a int", [(n % 4 or None, n % 50) for n in range(80)] + [(7, 0)])

@@ -1,8 +1,16 @@
+from itertools import product
+
 import pytest
 
 from tests.support import write_registry
 
 
+@pytest.fixture
+def full_schedules() -> list[tuple]:
+    """So many enrollments of so few students and courses that all other tables weigh nothing."""
+    return list(product(range(200), range(200), ("24S1", "24S2")))
+
+
 @pytest.fixture
 def school_dir(tmp_path) -> str:
     """Five made-up students, few enough to check by hand, with ties, gaps and namesakes."""

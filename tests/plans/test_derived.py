@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from rollbook.functions.terms import TERMS
+from rollbook.operators import joins
 from rollbook.plans.changes import maintenance
 from rollbook.plans.changes.deletes import (
     delete_courses_cascade,
@@ -24,7 +26,7 @@ from rollbook.plans.loading.rebuild import rebuild_registry
 from rollbook.plans.loading.students import admit_applications, quarantine_students
 from rollbook.plans.reporting.suite import run_reporting_suite
 from rollbook.registry import cascades, counts, derived
-from rollbook.registry.counts import ALL_COUNTS, ensure_counts, holds_count
+from rollbook.registry.counts import ALL_COUNTS, ensure_counts, frequent_ids, holds_count
 from rollbook.registry.derived import COPIES, RegistryOutputs, write_copies
 from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import ENROLLMENTS, REGISTRY, STUDENTS
@@ -32,7 +34,17 @@ from rollbook.session import run_concurrently
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, Release
 from tests.odd_registry import write_odd_registry
-from tests.support import Stopped, assert_rows, bag_of, rows_of, stop, write_file, write_registry
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    bag_of,
+    rows_of,
+    rows_read,
+    stop,
+    write_file,
+    write_registry,
+)
 
 ADJUSTING_JOBS = (
     insert_enrollment_batches,
@@ -152,3 +164,39 @@ def test_maintenance_cleans_the_enrollments_once_until_another_write(spark, scho
     outputs.append("enrollments", outputs.read("enrollments"))
     outputs.publish()
     assert len(sorted_copy) == 9 and bag_of(outputs.read("enrollments_by_course")) == sorted_copy
+
+
+def test_maintenance_does_not_scan_for_what_its_counts_hold(spark, tmp_path, full_schedules):
+    odd = [(1, 1, "24s1 "), (None, 1, "24S1"), (1, None, "24S1"), (1, 1, None), (1, 1, "")]
+    students = [(1, True), (2, False), (2, False), (3, None)]
+    folder = write_registry(
+        tmp_path,
+        students=[{"student_id": student, "active": active} for student, active in students],
+        courses=[(1, None, None), (2, "impossible", 11), (2, "impossible", 11)],
+        enrollments=full_schedules + odd,
+        enrollment_changes=[(1, 1, "delete", 1, 1, "24S1"), (2, 1, "insert", 1, 1, "25S1")],
+    )
+    results = []
+    read = rows_read(spark, lambda: results.append(maintain_registry(spark, folder)))
+    passes = {"load": 3, "counts": 2, "merge": 3, "deletes": 2 * 2, "sorted copies": 4 * 2}
+    assert round(read / len(full_schedules)) <= sum(passes.values())
+    assert_matches_sql(maintain_registry, results[0], folder)
+
+
+def test_the_counts_show_a_frequent_id_however_it_spreads_over_the_terms(spark, tmp_path):
+    even = [(1, course, term) for course in range(1, 21) for term in TERMS]
+    uneven = [(2, course, TERMS[0]) for course in range(1, 645)]
+    uneven += [(2, course, term) for course in range(1, 5) for term in TERMS[1:]]
+    crowded = [(student, 0, "24S1") for student in range(3, 2403)]
+    folder = write_registry(tmp_path, enrollments=even + uneven + crowded)
+    store_derived_tables(spark, folder)
+    assert_rows(frequent_ids(Release(spark, folder), "student_id", 0.2), (1,), (2,))
+    assert_rows(frequent_ids(Release(spark, folder), "course_id", 0.2), (0,))
+
+
+def test_a_delete_still_looks_for_copies_that_the_counts_leave_out(spark, tmp_path, monkeypatch):
+    folder = write_registry(tmp_path, enrollments=[(1, 1, "24S1")] * 100)
+    delete_courses_cascade(spark, folder, folder)
+    monkeypatch.setattr(joins, "frequent_values", stop)
+    with pytest.raises(Stopped):
+        delete_courses_cascade(spark, folder, folder)

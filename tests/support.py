@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -128,6 +129,21 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the Spark jobs of ``action`` read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(s).inputRecords() for s in stages if tracker.getStageInfo(s))
+
+
 def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> list:
     """The value of an expression over the column ``text`` for each of the texts."""
     rows = frame(spark, "position int, text string", enumerate(texts))
