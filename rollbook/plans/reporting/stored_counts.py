Save a scan of the enrollments in reconcile_stored_counts

Symptom: Repairing the stored counts scanned the cleaned enrollments three times, once for each count.
Evidence: On 6.6 million enrollments the query read 88,782,630 rows, 30.8 million of them in the repair, where 6.7 million went into the few totals per term.
Fix: The repair counts by course and by student and term, and adds up the count per term from the loads it has just written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1461 -> 685 s, shuffle 3.90 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.96 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 5957 -> 3591 s, shuffle 26.49 -> 26.48 GB, spill 5.24 -> 5.24 GB, read 24.43 -> 23.92 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 2080 -> 2080 MB; with hot keys, at 1 GB of input CPU 660 -> 624 s, shuffle 3.39 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -10,6 +10,7 @@ from rollbook.functions.terms import terms_of_year
 from rollbook.operators.counts import StoredCount
 from rollbook.operators.joins import union_all
 from rollbook.registry.counts import (
+    BASE_COUNTS,
     HEADLINE_COUNTS,
     PER_CLASS,
     PER_COURSE,
@@ -22,6 +23,7 @@ from rollbook.registry.counts import (
     recounted,
     stacked_counts,
     write_counts,
+    write_headline_counts,
 )
 from rollbook.registry.enrollments import (
     KEY,
@@ -140,8 +142,8 @@ def repair_stored_counts(
     with both totals. A count that the folder lacks is missing in every group.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    actual = recounted(inputs.read(ENROLLMENTS), HEADLINE_COUNTS)
-    write_counts(outputs, actual, inputs.fingerprint(ENROLLMENTS))
+    actual = recounted(inputs.read(ENROLLMENTS), BASE_COUNTS)
+    write_headline_counts(outputs, actual, inputs.fingerprint(ENROLLMENTS))
 
     def drift_of(count: StoredCount) -> DataFrame:
         before, repaired = inputs.release, outputs.read(count.name)

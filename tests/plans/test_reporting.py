@@ -40,6 +40,7 @@ from tests.support import (
     final_plan,
     frame,
     rows_of,
+    rows_read,
     settings,
     shuffled_bytes,
     stop,
@@ -155,6 +156,14 @@ def test_drifted_counts_are_reported_and_repaired(spark, tmp_path):
     assert_rows(repair_stored_counts(spark, folder, folder))
 
 
+def test_a_repair_adds_up_the_terms_without_another_scan(spark, tmp_path, full_schedules):
+    odd = [(1, 1, "24s1 "), (None, 1, "24S1"), (1, None, "25S1"), (1, 1, None), (1, 1, "")]
+    folder = write_registry(tmp_path, enrollments=full_schedules + odd)
+    read = rows_read(spark, lambda: repair_stored_counts(spark, folder, folder))
+    assert round(read / len(full_schedules)) == len(["cleaning", "per course", "per student"])
+    assert_rows(Release(spark, folder).read("per_term"), ("24S1", 40_000), ("24S2", 40_000))
+
+
 def test_a_refresh_costs_what_changed_and_nothing_if_nothing_did(spark, tmp_path, output_dir):
     folder, now = str(tmp_path), datetime(2025, 9, 1)
     taken = [(n, n % 500, f"24S{n % 2 + 1}") for n in range(20_000)]
