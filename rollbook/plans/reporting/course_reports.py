Build the reports of run_reporting_suite on its counts

Symptom: The suite passed over the enrollments six times, removed repeats from rows that were already distinct, and listed the export's files again for each count.
Evidence: On 6.6 million enrollments it read 54,927,790 rows and shuffled 611 MB; the latest enrollments alone took two full scans and 325 MB, and the pivot another scan and 38 MB.
Fix: One count by course and report term feeds both the count per course and the pivot, each student's last term comes from the stored loads, and the export is listed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 571 s, shuffle 6.27 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.34 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 211 -> 211 MB; at 6 GB of input CPU 3571 -> 2699 s, shuffle 43.69 -> 27.95 GB, spill 0.00 -> 0.00 GB, read 20.28 -> 13.89 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 646 -> 526 s, shuffle 5.29 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.08 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 220 -> 220 MB.

@@ -72,19 +72,26 @@ def report_course_by_term(
     return course_by_term(well_formed(inputs.read(ENROLLMENTS)), inputs.read(COURSES), terms)
 
 
-def course_by_term(enrollments: DataFrame, courses: DataFrame, terms: Sequence[str]) -> DataFrame:
+def course_by_term(
+    enrollments: DataFrame, courses: DataFrame, terms: Sequence[str], counted: bool = False
+) -> DataFrame:
     """One zero-filled count per term for each course that well-formed ``enrollments`` name.
 
     Rows of other terms only show that a course was taken at all. They are blanked, so that each
-    task sends one of them per course into the shuffle that removes repeats.
+    task sends one of them per course into the shuffle that removes repeats. That shuffle is not
+    needed for enrollments that :func:`class_sizes` has ``counted`` already.
     """
     terms = [parse_term(term) for term in terms]
-    chosen = F.col("term").isin(terms)
-    blanked = enrollments.withColumns({c: F.when(chosen, F.col(c)) for c in ("student_id", "term")})
-    cells = [F.count_if(F.col("term") == term).alias(term_column(term)) for term in terms]
+    if counted:
+        rows, size = enrollments, F.col(PER_CLASS.total)
+    else:
+        rows, size = _blank_other_terms(enrollments, terms).distinct(), F.lit(1)
+    cells = [
+        F.coalesce(F.sum(F.when(F.col("term") == term, size)), F.lit(0)).alias(term_column(term))
+        for term in terms
+    ]
     return (
-        blanked.distinct()
-        .groupBy("course_id")
+        rows.groupBy("course_id")
         .agg(*cells)
         .join(courses, "course_id")
         .orderBy(alphabetical("course_name"), "course_id")
@@ -92,6 +99,11 @@ def course_by_term(enrollments: DataFrame, courses: DataFrame, terms: Sequence[s
     )
 
 
+def class_sizes(valid: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Count each course's ``valid`` enrollments by term. All but ``terms`` share a null term."""
+    return PER_CLASS.count(_blank_other_terms(valid, [parse_term(term) for term in terms]))
+
+
 @sized_by(ENROLLMENTS)
 def report_course_by_all_terms(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -121,3 +133,8 @@ def report_course_by_all_terms(
 def term_column(term: str) -> str:
     """The name of a term's column."""
     return f"term_{term.lower()}"
+
+
+def _blank_other_terms(enrollments: DataFrame, terms: list[str]) -> DataFrame:
+    chosen = F.col("term").isin(terms)
+    return enrollments.withColumns({c: F.when(chosen, F.col(c)) for c in ("student_id", "term")})

@@ -65,16 +65,25 @@ def report_latest_enrollment(spark: SparkSession, input_dir: str) -> DataFrame:
     return latest_enrollment(enrollments, inputs.read(STUDENTS), inputs.read(COURSES))
 
 
-def latest_enrollment(enrollments: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+def latest_enrollment(
+    enrollments: DataFrame, students: DataFrame, courses: DataFrame, loads: DataFrame | None = None
+) -> DataFrame:
     """Name the student and course of the well-formed ``enrollments`` in each student's last term.
 
     The last term is found before unknown courses drop out. One scan reduces the rows to the last
     term of each student and course, which merges repeats and spreads even a huge student evenly.
     The student's last term and the rows that have it are then both taken from that one shuffle.
+
+    Enrollments without repeats may come with their ``loads``, the count per student and term.
+    Those show the last terms, so the enrollments go straight to the join.
     """
-    pairs = enrollments.groupBy("student_id", "course_id")
-    taken = pairs.agg(F.max(term_index("term")).alias("last"))
-    last_terms = taken.groupBy("student_id").agg(F.max("last").alias("last"))
+    if loads is None:
+        pairs = enrollments.groupBy("student_id", "course_id")
+        taken = enrolled = pairs.agg(F.max(term_index("term")).alias("last"))
+    else:
+        taken = enrollments.select("student_id", "course_id", term_index("term").alias("last"))
+        enrolled = loads.select("student_id", term_index("term").alias("last"))
+    last_terms = enrolled.groupBy("student_id").agg(F.max("last").alias("last"))
     named = last_terms.join(student_names(students), "student_id")
     latest = lookup(taken, named, ["student_id", "last"], "inner")
     return lookup(latest, courses, "course_id", "inner").select(

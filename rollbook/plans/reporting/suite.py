@@ -1,16 +1,22 @@
 """The whole reporting deliverable as one resumable job."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import union_all
-from rollbook.plans.reporting.course_reports import REPORT_TERMS, course_by_term, term_column
+from rollbook.plans.reporting.course_reports import (
+    REPORT_TERMS,
+    class_sizes,
+    course_by_term,
+    term_column,
+)
 from rollbook.plans.reporting.student_reports import latest_enrollment, load_ranking
 from rollbook.registry.counts import (
     HEADLINE_COUNTS,
+    PER_CLASS,
     PER_COURSE,
     PER_STUDENT_TERM,
     PER_TERM,
@@ -21,6 +27,7 @@ from rollbook.registry.enrollments import valid_enrollments
 from rollbook.registry.tables import COURSES, ENROLLMENTS, STUDENTS
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.outputs import Outputs, Release
+from rollbook.sources.scratch import materialize
 from rollbook.sources.sizing import sized_by
 
 _VALID = "valid_enrollments"
@@ -39,14 +46,15 @@ def run_reporting_suite(
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     steps = _steps(inputs, outputs)
-    fingerprint = inputs.fingerprint(ENROLLMENTS, STUDENTS, COURSES)
+    source = inputs.fingerprint(ENROLLMENTS)
+    fingerprint = f"{source} {inputs.fingerprint(STUDENTS, COURSES)}"
     same_input = outputs.notes.get("suite_input") == fingerprint
     pending = (same_input and outputs.notes["suite_pending"]) or list(steps)
     while pending:
         name, *pending = pending
         rows = steps[name]()
         if name in _COUNTS:
-            write_counts(outputs, {_COUNTS[name]: rows}, inputs.fingerprint(ENROLLMENTS))
+            write_counts(outputs, {_COUNTS[name]: rows}, source)
         else:
             write_report(outputs, name, rows)
         outputs.publish(suite_input=fingerprint, suite_pending=pending)
@@ -54,17 +62,22 @@ def run_reporting_suite(
 
 
 def _steps(inputs: Inputs, stored: Release) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each table, in order. The export is cleaned once; later steps read that."""
+    """How to build each table, in order.
+
+    The export is cleaned once, and counted once by course and once by student. Later steps build on
+    those counts; only the list of latest enrollments needs the rows again.
+    """
     students, courses = inputs.read(STUDENTS), inputs.read(COURSES)
     valid, loads = partial(stored.read, _VALID), partial(stored.read, PER_STUDENT_TERM.name)
+    classes = cache(lambda: materialize(class_sizes(valid(), REPORT_TERMS)))
     return {
         _VALID: lambda: valid_enrollments(inputs.read(ENROLLMENTS)),
-        PER_COURSE.name: lambda: PER_COURSE.count(valid()),
+        PER_COURSE.name: lambda: PER_COURSE.roll_up(PER_CLASS, classes()),
         PER_STUDENT_TERM.name: lambda: PER_STUDENT_TERM.count(valid()),
         PER_TERM.name: lambda: PER_TERM.roll_up(PER_STUDENT_TERM, loads()),
         "load_ranking": lambda: load_ranking(loads(), students).drop("student_id"),
-        "course_by_term": lambda: course_by_term(valid(), courses, REPORT_TERMS),
-        "latest_enrollment": lambda: latest_enrollment(valid(), students, courses),
+        "course_by_term": lambda: course_by_term(classes(), courses, REPORT_TERMS, counted=True),
+        "latest_enrollment": lambda: latest_enrollment(valid(), students, courses, loads()),
     }
 
 

@@ -37,6 +37,7 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_rows,
+    bag_of,
     final_plan,
     frame,
     rows_of,
@@ -241,6 +242,37 @@ def test_a_refresh_starts_over_when_its_counts_were_replaced(spark, odd_dir, out
     assert_matches_sql(refresh_stored_counts, refreshed, odd_dir)
 
 
+def test_the_suite_builds_its_reports_on_its_counts(spark, tmp_path, full_schedules):
+    folder = write_registry(tmp_path, students=[(1,)], courses=[(1,)], enrollments=full_schedules)
+    with settings(spark, NO_BROADCASTS):
+        read = rows_read(spark, lambda: run_reporting_suite(spark, folder))
+    passes = ["cleaning", "per course", "per student", "latest"]
+    assert round(read / len(full_schedules)) == len(passes)
+
+
+def test_the_suite_writes_what_the_single_jobs_return_on_odd_rows(spark, tmp_path, output_dir):
+    taken = [(1, 1, "24S1"), (1, 1, "25S1"), (1, 1, "25s1 "), (1, 2, "25S1"), (2, 3, "13S2")]
+    unknown = [(3, 1, "24S2"), (3, 9, "26S1"), (9, 1, "24S1")]
+    invalid = [(None, 1, "24S1"), (2, None, "29S2"), (2, 4, None), (2, 4, ""), (2, 4, "85S20")]
+    folder = write_registry(
+        tmp_path,
+        students=[(1, "Ana", "Ruiz"), (1, "Eva", "Sol"), (2, None, "Gil"), (3, "", ""), (None,)],
+        courses=[(1, "Arte"), (1, "Arte"), (2, None), (3, ""), (4, "Ética"), (None, "Data")],
+        enrollments=taken + unknown + invalid,
+    )
+    run_reporting_suite(spark, folder, output_dir)
+    release = Release(spark, output_dir)
+    jobs = {
+        "per_course": enrollments_per_course,
+        "course_by_term": report_course_by_term,
+        "latest_enrollment": report_latest_enrollment,
+    }
+    for name, job in jobs.items():
+        assert bag_of(release.read(name)) == bag_of(job(spark, folder))
+    cells = [("Arte", 2, 1, 1), ("Arte", 2, 1, 1), (None, 0, 0, 1), ("", 0, 0, 0)]
+    assert_rows(release.read("course_by_term"), *cells)
+
+
 @pytest.fixture
 def stopped_suite(spark, school_dir, output_dir, monkeypatch) -> Release:
     with monkeypatch.context() as patch, pytest.raises(Stopped):
